@@ -17,3 +17,7 @@ def array_median(values: Column | str) -> Column:
     """The exact median of a non-empty array. Spark's ``median`` cannot be used over a moving window."""
     ordered, size = F.sort_array(values), F.size(values)
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
+def array_sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

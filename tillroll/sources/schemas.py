@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 INTEGER = LongType()
+REAL = DoubleType()
 FLAG = BooleanType()
 TIME = TimestampNTZType()
 
