@@ -15,7 +15,7 @@ from tillroll.sources.tables import Tables, both_feeds
 from tillroll.vocabulary import FEEDS, MATCHED
 
 ACCEPTED = "accepted"
-QUARANTINED_LINE = columns(**{field.name: field.dataType for field in LINE}, feed=TEXT, outcome=TEXT)
+QUARANTINED_LINE = columns(LINE, feed=TEXT, outcome=TEXT)
 
 
 class LandingZone:

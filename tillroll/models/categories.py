@@ -4,12 +4,12 @@ Every store week in which such a material was scanned casts one vote, split amon
 products beside it. Votes are counted per category, so products are never paired with one another.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.logic import active_with, is_true, present
 from tillroll.models.training import favourite, held_out
-from tillroll.operators.joins import as_lookup
+from tillroll.operators.joins import as_lookup, broadcast_if_small
 from tillroll.plans.catalogue import unknown_lines
 from tillroll.sources.folders import checkpointed
 
@@ -27,17 +27,13 @@ def suggest_categories(lines: DataFrame, roles: DataFrame) -> DataFrame:
     """
     catalogue = _catalogue(roles)
     sightings = checkpointed(unknown_lines(lines, roles).select(*_BASKET, "material_id").distinct())
-    mixes = checkpointed(
+    votes = (
         lines.where(active_with(*_BASKET))
         .join(catalogue, "material_id")
         .groupBy(*_BASKET, "category_id")
         .count()
-        .groupBy(*_BASKET)
-        .agg(F.collect_list(F.struct("category_id", "count")).alias("mix"), F.sum("count").alias("known"))
-    )
-    votes = (
-        sightings.join(mixes, _BASKET)
-        .select("material_id", "known", F.inline("mix"))
+        .join(broadcast_if_small(sightings), _BASKET)
+        .withColumn("known", F.sum("count").over(Window.partitionBy(*_BASKET, "material_id")))
         .groupBy("material_id", "category_id")
         .agg(F.sum(F.ceil(F.col("count") / F.col("known") * _PARTS_PER_VOTE)).alias("votes"))
     )

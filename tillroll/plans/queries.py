@@ -3,11 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import snapshot
+from tillroll.functions.audit import Audit
 from tillroll.functions.time import seconds_text
-from tillroll.plans import calendar, catalogue, config, opt_ins, reporting
+from tillroll.operators.changes import CHANGE_KIND, INSERTED, UPDATED
+from tillroll.plans import calendar, catalogue, config, opt_ins, reporting, status
 from tillroll.plans.warehouse import Warehouse
+from tillroll.sources.schemas import SCHEMAS
 
 
 def shred_setting_xml(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,16 +45,45 @@ def classify_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.classify_materials(Warehouse(spark, data_dir)["sku"])
 
 
+def new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that a submitter load would append."""
+    warehouse = Warehouse(spark, data_dir)
+    return reporting.new_deliveries(warehouse.lines, warehouse["submitter_reporting"])
+
+
 def scan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct materials that each feed holds per store delivery."""
     return reporting.scan_facts(Warehouse(spark, data_dir).lines)
 
 
+def catalog_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flags that catalogued products alone give each store delivery and category."""
+    return _evidence(Warehouse(spark, data_dir)).where("catalogued").drop("catalogued")
+
+
+def raise_placeholder_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue flags after matching placeholders have raised them."""
+    matched = reporting.match_placeholders(_evidence(Warehouse(spark, data_dir)))
+    return reporting.standing_flags(matched.where("catalogued"))
+
+
+def placeholder_only_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flag rows that rest on placeholders alone."""
+    matched = reporting.match_placeholders(_evidence(Warehouse(spark, data_dir)))
+    return reporting.standing_flags(matched.where("NOT catalogued"))
+
+
 def store_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each store delivery reported own and other makers' products, per category."""
     return Warehouse(spark, data_dir).flags()
 
 
+def new_retail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flag rows that a retail load would append."""
+    warehouse = Warehouse(spark, data_dir)
+    return reporting.new_retail_rows(warehouse.flags(), warehouse["retail_reporting"])
+
+
 def supersede_resent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting rows of each store week's latest delivery."""
     return reporting.supersede_resent_weeks(Warehouse(spark, data_dir)["retail_reporting"])
@@ -82,3 +115,25 @@ def status_changes(spark: SparkSession, data_dir: str, run_date: date = snapshot
     """What a status refresh would change, and from when."""
     warehouse = Warehouse(spark, data_dir)
     return warehouse.status_changes(warehouse.first_submissions(), warehouse["store_attribute"], run_date)
+
+
+def close_versions(spark: SparkSession, data_dir: str, run_date: date = snapshot.RUN_DATE) -> DataFrame:
+    """The versions that a status refresh would close, as they would be afterwards."""
+    return _changed_versions(Warehouse(spark, data_dir), run_date, UPDATED)
+
+
+def open_versions(spark: SparkSession, data_dir: str, run_date: date = snapshot.RUN_DATE) -> DataFrame:
+    """The versions that a status refresh would open."""
+    return _changed_versions(Warehouse(spark, data_dir), run_date, INSERTED)
+
+
+def _evidence(warehouse: Warehouse) -> DataFrame:
+    return reporting.flag_evidence(warehouse.lines, warehouse.material_roles)
+
+
+def _changed_versions(warehouse: Warehouse, run_date: date, kind: str) -> DataFrame:
+    history = warehouse["store_attribute"]
+    changes = warehouse.status_changes(warehouse.first_submissions(), history, run_date)
+    versions = status.refreshed_history(history, changes, Audit(snapshot.USER, run_date))
+    changed = versions.where(F.col(CHANGE_KIND) == kind).select(*SCHEMAS["store_attribute"].names)
+    return changed.withColumn("valid_to", seconds_text("valid_to"))

@@ -57,24 +57,25 @@ def combine_evidence(evidence: DataFrame) -> DataFrame:
     return evidence.groupBy(*REPORTING_KEY, "catalogued").agg(*(any_true(f).alias(f) for f in FLAGS))
 
 
-def resolve_flags(evidence: DataFrame) -> DataFrame:
-    """Fold placeholder evidence into the catalogue rows it matches. Where it matches none, it stays a row."""
-    matchable = present(*PLACEHOLDER_KEY)
+def match_placeholders(evidence: DataFrame) -> DataFrame:
+    """Let placeholder rows raise the flags of the catalogue rows they match. They are then ``absorbed``."""
     # Rows with a null in the key match nothing, so each gets a window of its own.
-    alone = F.when(~matchable, F.struct("submitter", "catalogued"))
-    peers = Window.partitionBy(*PLACEHOLDER_KEY, alone)
+    alone = F.when(~present(*PLACEHOLDER_KEY), F.concat_ws(" ", "submitter", "catalogued"))
+    peers = Window.partitionBy(*PLACEHOLDER_KEY, "alone")
     catalogued = F.col("catalogued")
-    raised = {flag: F.col(flag) | (catalogued & F.max(F.col(flag) & ~catalogued).over(peers)) for flag in FLAGS}
-    return (
-        evidence.withColumns(raised | {"absorbed": ~catalogued & F.max(catalogued).over(peers)})
-        .where("NOT absorbed")
-        .select(*REPORTING_KEY, *FLAGS)
-    )
+    raised = {f: F.col(f) | (catalogued & F.max(F.col(f) & ~catalogued).over(peers)) for f in FLAGS}
+    absorbed = ~catalogued & F.max(catalogued).over(peers)
+    return evidence.withColumn("alone", alone).withColumns(raised | {"absorbed": absorbed}).drop("alone")
+
+
+def standing_flags(matched_evidence: DataFrame) -> DataFrame:
+    """The catalogue rows, and the placeholder rows that matched none of them."""
+    return matched_evidence.where("NOT absorbed").select(*REPORTING_KEY, *FLAGS)
 
 
 def store_category_flags(lines: DataFrame, roles: DataFrame) -> DataFrame:
     """Per store delivery and category, whether own and other makers' products were reported."""
-    return resolve_flags(flag_evidence(lines, roles))
+    return standing_flags(match_placeholders(flag_evidence(lines, roles)))
 
 
 def new_retail_rows(flags: DataFrame, recorded: DataFrame) -> DataFrame:

@@ -1,8 +1,3 @@
-WITH catalogued AS ${catalog_flags}, hits AS ${placeholder_flags}
-SELECT c.submitter, store_id, week_end, submitted_at, category_id,
-       bool_or(c.own_reported OR h.own_reported IS TRUE) AS own_reported,
-       bool_or(c.other_reported OR h.other_reported IS TRUE) AS other_reported
-FROM catalogued c LEFT JOIN hits h USING (store_id, week_end, submitted_at, category_id)
-GROUP BY ALL
+FROM ${raise_placeholder_flags}
 UNION ALL
-SELECT * FROM hits ANTI JOIN catalogued USING (store_id, week_end, submitted_at, category_id)
+FROM ${placeholder_only_rows}

@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.time import instant
-from tillroll.operators.joins import point_in_time_join
+from tillroll.functions.audit import Audit
+from tillroll.functions.logic import present
+from tillroll.functions.time import in_effect, instant
+from tillroll.operators.joins import anti_join
+from tillroll.operators.versions import apply_changes
 from tillroll.plans.calendar import CalendarContext
+from tillroll.sources.folders import checkpointed
 from tillroll.sources.schemas import TEXT, TIME, columns, empty_rows
 from tillroll.vocabulary import AUTOMATED, ONBOARDING, STORE_CATEGORY, SUBMITTED, TRANSITION
 
@@ -58,22 +62,23 @@ def status_changes(
     """
     if context is None or type_id is None:
         return empty_rows(statuses.sparkSession, STATUS_CHANGE)
-    versions = history.where(F.col("active") & (F.col("type_id") == type_id)).select(
-        *STORE_CATEGORY,
-        F.col("version_id").alias("replaced_version_id"),
-        F.col("attribute_value").alias("old_status"),
-        "valid_from",
-        "valid_to",
-    )
-    computed = statuses.select(*STORE_CATEGORY, F.col("store_status").alias("new_status"))
+    current = history.where(F.col("active") & (F.col("type_id") == type_id) & in_effect(instant(context.run_date)))
+    current = current.selectExpr(*STORE_CATEGORY, "version_id AS replaced_version_id", "attribute_value AS old_status")
+    computed = checkpointed(statuses.selectExpr(*STORE_CATEGORY, "store_status AS new_status").where(present("new_status")))
+    # Two joins instead of an outer one, which Spark could not split if one store had very many versions.
+    replacing = current.join(computed, STORE_CATEGORY).where("NOT new_status <=> old_status")
     return (
-        point_in_time_join(computed, versions, STORE_CATEGORY, instant(context.run_date))
-        .where(F.col("new_status") != F.coalesce("old_status", F.lit("")))
+        replacing.unionByName(anti_join(computed, current, STORE_CATEGORY), allowMissingColumns=True)
         .withColumns({"type_id": F.lit(type_id), "valid_from": _effective_date(context)})
         .select(*STATUS_CHANGE.names)
     )
 
 
+def refreshed_history(history: DataFrame, changes: DataFrame, audit: Audit) -> DataFrame:
+    """The whole attribute history once the status changes are applied."""
+    return apply_changes(history, changes.withColumnRenamed("new_status", "attribute_value"), audit)
+
+
 def _status(context: CalendarContext) -> Column:
     first = F.col("first_submitted_at")
     last_quarter = instant(context.prev_quarter_start), instant(context.prev_quarter_end)

@@ -1,11 +1,14 @@
 """The declared schema of every table. All columns are nullable."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -19,13 +22,17 @@ REAL = DoubleType()
 FLAG = BooleanType()
 TIME = TimestampNTZType()
 
+# Source databases often keep ids in 32 bits, which Spark widens as it reads.
+_WIDENED = {IntegerType(): INTEGER}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-def columns(**types: DataType) -> StructType:
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+def columns(base: Iterable[StructField] = (), /, **types: DataType) -> StructType:
+    """A schema with the columns of ``base``, followed by the named ones."""
+    return StructType([*base, *(StructField(name, data_type) for name, data_type in types.items())])
 
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -40,20 +47,19 @@ def require_columns(found: StructType, declared: StructType, table: str) -> None
     for field in declared:
         if field.name not in types:
             faults.append(f"{field.name} is missing")
-        elif types[field.name] != field.dataType:
+        elif _WIDENED.get(types[field.name], types[field.name]) != field.dataType:
             actual, expected = types[field.name].simpleString(), field.dataType.simpleString()
             faults.append(f"{field.name} is {actual}, not {expected}")
     if faults:
         raise SchemaMismatch(f"{table}: {'; '.join(faults)}")
 
 
-_STORE_DELIVERY = {"submitter": INTEGER, "store_id": TEXT, "week_end": TIME, "submitted_at": TIME}
-_FLAGGED = {**_STORE_DELIVERY, "category_id": TEXT, "own_reported": FLAG, "other_reported": FLAG}
 _AUDIT = {"created_at": TIME, "created_by": TEXT, "updated_at": TIME, "updated_by": TEXT}
 _VALIDITY = {"valid_from": TIME, "valid_to": TIME}
 
-LINE = columns(**_STORE_DELIVERY, material_id=INTEGER, active=FLAG)
-CATEGORY_FLAGS = columns(**_FLAGGED)
+STORE_DELIVERY_KEY = columns(submitter=INTEGER, store_id=TEXT, week_end=TIME, submitted_at=TIME)
+LINE = columns(STORE_DELIVERY_KEY, material_id=INTEGER, active=FLAG)
+CATEGORY_FLAGS = columns(STORE_DELIVERY_KEY, category_id=TEXT, own_reported=FLAG, other_reported=FLAG)
 
 SCHEMAS = {
     "scan_matched": LINE,
@@ -62,7 +68,7 @@ SCHEMAS = {
     "submitter_reporting": columns(
         submitter=INTEGER, week_end=TIME, submitted_at=TIME, **_AUDIT, active=FLAG
     ),
-    "retail_reporting": columns(**_FLAGGED, **_AUDIT, active=FLAG),
+    "retail_reporting": columns(CATEGORY_FLAGS, **_AUDIT, active=FLAG),
     "store_option": columns(
         store_id=TEXT, initiative_id=TEXT, company_id=TEXT, option_status=TEXT, **_VALIDITY, active=FLAG
     ),

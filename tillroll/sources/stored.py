@@ -48,19 +48,20 @@ class Partitioning:
 
 
 BY_WEEK = Partitioning("week_date", "CAST(week_end AS DATE)")
+BY_MONTH = Partitioning("week_month", "trunc(CAST(week_end AS DATE), 'MONTH')")
 
 
 @dataclass(frozen=True)
 class Commit:
     """One version of a table.
 
-    ``folders`` lists the live folders of each partition, ``written`` those that this commit added, and
+    ``folders`` lists the live folders of each partition, ``written`` the one that this commit added, and
     ``marks`` the progress that jobs have saved so far.
     """
 
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
-    written: list[str] = field(default_factory=list)
+    written: dict[str, str] = field(default_factory=dict)
     marks: dict[str, str | int] = field(default_factory=dict)
     partitioning: dict[str, str] | None = None
 
@@ -139,7 +140,7 @@ class StoredTable:
 
     def written(self, commit: Commit, **extra: DataType) -> DataFrame:
         """The rows that one commit wrote, with ``extra`` columns that it stored beyond the schema."""
-        return self._scan(commit.written, StructType([*self.schema, *columns(**extra)]))
+        return self._scan(list(commit.written.values()), columns(self.schema, **extra))
 
     def added_since(self, version: int) -> DataFrame:
         """The live rows that were written after a version, for consumers that work incrementally."""
@@ -171,7 +172,7 @@ class StoredTable:
         pending = Commit(
             version=version,
             folders=kept | {key: [*kept.get(key, []), path] for key, path in written.items()},
-            written=list(written.values()),
+            written=written,
             marks=self.head.marks | (marks or {}) | ({label: version} if label else {}),
             partitioning=self.head.partitioning,
         )

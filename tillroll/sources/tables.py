@@ -7,11 +7,14 @@ from tillroll.sources.schemas import SCHEMAS, require_columns
 from tillroll.sources.stored import StoredTable
 from tillroll.vocabulary import MATCHED, UNMATCHED
 
+CATALOG_PREFIX = "table:"
+
 
 class Tables:
     """The tables at ``<folder>/<name>.parquet``, except for those that ``locations`` puts elsewhere.
 
-    A location holds either plain Parquet or a ``StoredTable``.
+    A location holds either plain Parquet or a ``StoredTable``. An input may also be ``table:<name>``, a table
+    or view in the session's catalog, which is the way to read straight from a database.
     """
 
     def __init__(self, spark: SparkSession, folder: str, locations: dict[str, str] | None = None):
@@ -26,9 +29,13 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it is now, with its declared schema."""
-        if StoredTable.exists(self.spark, self.location(name)):
+        location = self.location(name)
+        if location.startswith(CATALOG_PREFIX):
+            self.check(name)
+            return self.spark.table(location.removeprefix(CATALOG_PREFIX)).to(SCHEMAS[name])
+        if StoredTable.exists(self.spark, location):
             return self.target(name).read()
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(location)
 
     def target(self, name: str) -> StoredTable:
         """Open a table for writing. It must exist, so that a mistyped location cannot cause a full load."""
@@ -45,8 +52,11 @@ class Tables:
         as every write to them has passed one.
         """
         for name in names:
-            if not StoredTable.exists(self.spark, self.location(name)):
-                require_columns(self.spark.read.parquet(self.location(name)).schema, SCHEMAS[name], name)
+            location = self.location(name)
+            if location.startswith(CATALOG_PREFIX):
+                require_columns(self.spark.table(location.removeprefix(CATALOG_PREFIX)).schema, SCHEMAS[name], name)
+            elif not StoredTable.exists(self.spark, location):
+                require_columns(self.spark.read.parquet(location).schema, SCHEMAS[name], name)
 
 
 def both_feeds(matched: DataFrame, unmatched: DataFrame) -> DataFrame:

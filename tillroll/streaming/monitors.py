@@ -10,10 +10,10 @@ from tillroll.functions.audit import Audit
 from tillroll.functions.logic import active_with
 from tillroll.functions.time import SECONDS_PER_DAY, day_of, instant, midnight, seconds_between, shift
 from tillroll.operators.joins import anti_join
-from tillroll.sources.schemas import FLAG, INTEGER, TEXT, TIME, columns
-from tillroll.sources.stored import StoredTable
+from tillroll.sources.schemas import FLAG, INTEGER, STORE_DELIVERY_KEY, TEXT, TIME, columns
+from tillroll.sources.stored import BY_MONTH, StoredTable
 from tillroll.sources.tables import Tables
-from tillroll.streaming.runner import Stream, replace_keys
+from tillroll.streaming.runner import Stream, upsert_batch
 from tillroll.vocabulary import MATCHED, STORE_DELIVERY, STORE_WEEK, UNMATCHED
 
 DAILY_VOLUME = columns(
@@ -37,10 +37,6 @@ def stream_daily_volume(
     tables: Tables, target: StoredTable, stream: Stream, backlog_hours: int = 168
 ) -> StreamingQuery:
     """Keep ``DAILY_VOLUME`` totals of the matched feed per submitter and day of submission."""
-
-    def store(totals: DataFrame) -> None:
-        replace_keys(target, totals, totals.select("submitter", "window_start"))
-
     totals = (
         stream.read(tables, MATCHED)
         .where(F.isnotnull("submitted_at"))
@@ -52,29 +48,40 @@ def stream_daily_volume(
             F.max("week_end").alias("latest_week_end"),
         )
     )
-    return stream.start(totals, store, "update")
+    return stream.start(totals, lambda batch: upsert_batch(target, batch, ["submitter", "window_start"]))
 
 
 def stream_pair_feeds(
     tables: Tables, target: StoredTable, stream: Stream, max_wait_days: int = 14
 ) -> StreamingQuery:
-    """Store a ``RESEND_PAIR`` for each unmatched store delivery and each matched resend that follows it."""
+    """Store a ``RESEND_PAIR`` for each unmatched store delivery and each matched resend that follows it.
 
-    def store_deliveries(feed: str, sent_at: str) -> DataFrame:
-        lines = stream.read(tables, feed).where(active_with(*STORE_DELIVERY))
-        return lines.select(*STORE_WEEK, F.col("submitted_at").alias(sent_at)).dropDuplicates()
+    Either side may come first, however late, so a stream-stream join could never drop any state. The store
+    deliveries seen so far are kept as Parquet instead, and a batch reads only the months that it touches.
+    """
+    seen = stream.memory(tables.spark, columns(STORE_DELIVERY_KEY, feed=TEXT), BY_MONTH)
 
-    def store(pairs: DataFrame) -> None:
+    def store(lines: DataFrame) -> None:
+        commit = seen.append(lines.distinct())
+        pairs = resend_pairs(seen.read(commit.written), max_wait_days)
         target.append(anti_join(pairs, target.read(), [*STORE_WEEK, "unmatched_at", "resent_at"]))
 
+    lines = stream.read_lines(tables).where(active_with(*STORE_DELIVERY))
+    return stream.start(lines.select(*STORE_DELIVERY, "feed"), store)
+
+
+def resend_pairs(deliveries: DataFrame, max_wait_days: int) -> DataFrame:
+    def of_feed(feed: str, sent_at: str) -> DataFrame:
+        return deliveries.where(F.col("feed") == feed).select(*STORE_WEEK, F.col("submitted_at").alias(sent_at))
+
     resent_at = F.col("resent_at")
-    pairs = (
-        store_deliveries(UNMATCHED, "unmatched_at")
-        .join(store_deliveries(MATCHED, "resent_at"), STORE_WEEK)
+    return (
+        of_feed(UNMATCHED, "unmatched_at")
+        .join(of_feed(MATCHED, "resent_at"), STORE_WEEK)
         .where((resent_at > F.col("unmatched_at")) & (resent_at <= shift("unmatched_at", max_wait_days, "DAY")))
+        .distinct()
         .withColumn("wait_seconds", seconds_between("resent_at", "unmatched_at"))
     )
-    return stream.start(pairs, store, "append")
 
 
 def stream_store_silences(
@@ -87,7 +94,7 @@ def stream_store_silences(
         target.replace(merge_silences(target.read(), lines, now, max_days))
 
     lines = stream.read(tables, MATCHED).where(active_with("store_id", "submitted_at"))
-    return stream.start(lines.select("store_id", "submitted_at"), store, "append")
+    return stream.start(lines.select("store_id", "submitted_at"), store)
 
 
 def merge_silences(silences: DataFrame, lines: DataFrame, now: datetime, max_days: int) -> DataFrame:

@@ -8,15 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.audit import Audit
 from tillroll.functions.logic import active_with, present
-from tillroll.plans.reporting import PLACEHOLDER_KEY, combine_evidence, new_deliveries, resolve_flags
+from tillroll.plans.reporting import (
+    PLACEHOLDER_KEY,
+    combine_evidence,
+    flag_evidence,
+    match_placeholders,
+    new_deliveries,
+    standing_flags,
+)
 from tillroll.plans.status import classify_status, first_submissions
 from tillroll.plans.warehouse import Warehouse
 from tillroll.sources.folders import checkpointed
-from tillroll.sources.schemas import FLAG, TEXT, TIME, columns
+from tillroll.sources.schemas import CATEGORY_FLAGS, FLAG, TEXT, TIME, columns
 from tillroll.sources.stored import StoredTable
-from tillroll.streaming.runner import Stream, replace_keys
-from tillroll.vocabulary import DELIVERY, FLAGS, STORE_CATEGORY
+from tillroll.streaming.runner import Stream, cached, upsert_batch
+from tillroll.vocabulary import DELIVERY, STORE_CATEGORY
 
+LIVE_FLAGS = columns(CATEGORY_FLAGS, catalogued=FLAG, absorbed=FLAG)
 STORE_STATUS = columns(
     store_id=TEXT, category_id=TEXT, first_submitted_at=TIME, opted_in=FLAG, store_status=TEXT
 )
@@ -37,29 +45,30 @@ def stream_submitter_reporting(
         target.append(new_deliveries(lines, target.read()).withColumns(audit.created()))
 
     lines = stream.read_lines(warehouse).where(active_with(*DELIVERY))
-    return stream.start(lines.select("feed", *DELIVERY, "active"), store, "append")
+    return stream.start(lines.select("feed", *DELIVERY, "active"), store)
 
 
 def stream_retail_reporting(warehouse: Warehouse, target: StoredTable, stream: Stream) -> StreamingQuery:
-    """Keep a ``CATEGORY_FLAGS`` table current.
+    """Keep a ``LIVE_FLAGS`` table current. It must be partitioned by week or month of ``week_end``.
 
-    One submitter's line can raise or displace another's row, so the state holds all submitters' evidence per
-    store, delivery time and category. Whenever a line adds to it, the rows of that key are worked out anew.
+    One submitter's line can raise or displace another's row. The table therefore also keeps the evidence that
+    no longer shows, and each batch resolves the partitions it touches anew. Read it with ``current_flags``.
     """
+    roles = warehouse.material_roles
+
+    def store(lines: DataFrame) -> None:
+        with cached(flag_evidence(lines, roles).where(present(*PLACEHOLDER_KEY))) as fresh:
+            touched = target.partitioning.values_in(fresh)
+            # Both sides are aggregated already, so one shuffle can serve the merge and the window after it.
+            evidence = target.read(touched).drop("absorbed").unionByName(fresh).repartition(*PLACEHOLDER_KEY)
+            target.replace(match_placeholders(combine_evidence(evidence)), touched)
+
+    return stream.start(stream.read_lines(warehouse), store)
 
-    def store(groups: DataFrame) -> None:
-        evidence = combine_evidence(groups.select(*PLACEHOLDER_KEY, F.inline("evidence")))
-        flags = resolve_flags(evidence).where(present("submitter"))
-        replace_keys(target, flags, groups.select(*PLACEHOLDER_KEY))
 
-    groups = (
-        stream.read_lines(warehouse)
-        .join(warehouse.material_roles, "material_id")
-        .where(active_with(*PLACEHOLDER_KEY))
-        .groupBy(*PLACEHOLDER_KEY)
-        .agg(F.collect_set(F.struct("submitter", "catalogued", *FLAGS)).alias("evidence"))
-    )
-    return stream.start(groups, store, "update")
+def current_flags(live_flags: DataFrame) -> DataFrame:
+    """The flag rows of a ``LIVE_FLAGS`` table: one per store delivery and category."""
+    return standing_flags(live_flags).where(present("submitter"))
 
 
 def stream_store_status(
@@ -70,7 +79,7 @@ def stream_store_status(
     context = warehouse.calendar_context(run_date)
 
     def store(firsts: DataFrame) -> None:
-        replace_keys(target, classify_status(firsts, opt_ins, context), firsts.select(*STORE_CATEGORY))
+        upsert_batch(target, classify_status(firsts, opt_ins, context), STORE_CATEGORY)
 
     reporting = stream.read(warehouse, "retail_reporting").where(present("store_id"))
-    return stream.start(first_submissions(reporting, warehouse.cutoffs), store, "update")
+    return stream.start(first_submissions(reporting, warehouse.cutoffs), store)

@@ -5,11 +5,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillroll.sources.schemas import SCHEMAS
-from tillroll.sources.stored import StoredTable
+from tillroll.sources.stored import Partitioning, StoredTable
 from tillroll.sources.tables import Tables, both_feeds
 from tillroll.vocabulary import MATCHED, UNMATCHED
 
@@ -42,35 +42,35 @@ class Stream:
     def read_lines(self, tables: Tables) -> DataFrame:
         return both_feeds(self.read(tables, MATCHED), self.read(tables, UNMATCHED))
 
-    def start(self, rows: DataFrame, store: Callable[[DataFrame], None], mode: str) -> StreamingQuery:
-        """Hand each batch to ``store``, which may use it more than once."""
-
-        def on_batch(batch: DataFrame, _batch_id: int) -> None:
-            batch.persist()
-            try:
-                store(batch)
-            finally:
-                batch.unpersist()
-
+    def start(self, rows: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
+        """Hand each batch's new or updated rows to ``store``."""
         spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
         with _settings(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+            return writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query").start()
 
+    def memory(self, spark: SparkSession, schema: StructType, partitioning: Partitioning) -> StoredTable:
+        """A table beside the checkpoint, for state with too many keys to look up one at a time."""
+        return StoredTable.open_or_create(spark, f"{self.checkpoint}/memory", schema, partitioning)
 
-def replace_keys(target: StoredTable, rows: DataFrame, touched: DataFrame) -> None:
-    """Swap the target's rows with a ``touched`` key for ``rows``. Here a null key equals a null key.
 
-    Of a partitioned target, only the partitions with such a key are read and rewritten.
-    """
-    partitions = target.partitioning and target.partitioning.values_in(touched)
-    key = F.struct(*touched.columns)
-    others = target.read(partitions).join(
-        touched.select(key.alias("touched")), key == F.col("touched"), "left_anti"
-    )
-    target.replace(others.unionByName(rows), partitions)
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch's rows while they are used more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def upsert_batch(target: StoredTable, batch: DataFrame, keys: list[str]) -> None:
+    """Store the rows in place of those with the same key. Here a null key equals a null key."""
+    with cached(batch) as rows:
+        stored = target.read()
+        others = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "left_anti")
+        target.replace(others.unionByName(rows).hint("rebalance"))
 
 
 @contextmanager
