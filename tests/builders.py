@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.vocabulary import DEFAULT_CODES, OPEN_END
@@ -17,6 +18,7 @@ WEEK = at("2024-05-04")
 SENT = at("2024-05-06 09:00")
 LONG_AGO = at("2020-01-01")
 SEEDED = {"created_at": LONG_AGO, "created_by": "seed", "updated_at": LONG_AGO, "updated_by": "seed"}
+STAMP = {"user": "etl", "clock": at("2024-05-15 12:00")}
 INPUTS = [name for name in SCHEMAS if name != "job_exception"]
 
 
@@ -144,6 +146,12 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def rows_frame(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables: those given, the master data for the rest, and otherwise no rows."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -34,20 +34,32 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Same columns, types and rows. Repeats count and order does not."""
+def query_sql(sql: str, folder: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
+    """Assert the same columns, types and rows, and return the number of rows."""
     with connect(folder) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES[str(data_type)] for data_type in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert result.dtypes == list(zip(expected.columns, types, strict=True)), result.dtypes
+        rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
 
 
-def assert_same_rows(actual: list, expected: list) -> None:
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
+    """Repeats count and order does not."""
+    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (result.collect(), expected))
     for got, wanted in zip(actual, expected, strict=False):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def stores_in(rows: DataFrame) -> list[str]:
+    return sorted(row.store_id for row in rows.collect())
 
 
 def _sort_key(row: tuple) -> list:

@@ -10,7 +10,7 @@ from datetime import timedelta
 
 from tests import builders as b
 from tests.builders import at
-from tillroll.vocabulary import OPEN_END
+from tillroll.vocabulary import FLAGS, OPEN_END
 
 STORES = ["hot"] * 7 + ["a", "A", "a ", "", "é", 'quo"te,', "line\nbreak"] + [f"s{n}" for n in range(7)]
 SUBMITTERS = [1, 1, 1, 2, 3, 10, -4, 5_000_000_000]
@@ -44,6 +44,15 @@ BOUNDS = [
     at("2024-05-15"),
     at("2024-06-01"),
 ]
+ENROLLED_IN = [
+    ("in-0", "co-0"),
+    ("in-1", "co-1"),
+    ("in-2", "co-0"),
+    ("in-3", "co-3"),
+    ("in-4", "co-0"),
+    ("in-0", "co-1"),
+    ("none", "co-0"),
+]
 NEVER_NULL = {"version_id"}
 
 
@@ -71,12 +80,14 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         return pick(STORES) if rng.random() < 0.7 else f"rare{rng.randrange(80)}"
 
     def flags() -> dict:
-        return {"category_id": pick(CATEGORIES), "own_reported": pick([True, False]), "other_reported": pick([True, False])}
+        return {"category_id": pick(CATEGORIES)} | {flag: pick([True, False]) for flag in FLAGS}
 
     def option(_: int) -> dict:
-        initiative_id, company_id = pick([("in-0", "co-0"), ("in-1", "co-1"), ("in-2", "co-0"), ("in-3", "co-3"), ("in-4", "co-0"), ("in-0", "co-1"), ("none", "co-0")])
+        initiative_id, company_id = pick(ENROLLED_IN)
         status = pick(["Valid"] * 8 + ["valid", "Valid "])
-        return b.option(any_store(), initiative_id=initiative_id, company_id=company_id, option_status=status, **validity())
+        return b.option(
+            any_store(), initiative_id=initiative_id, company_id=company_id, option_status=status, **validity()
+        )
 
     def version(n: int) -> dict:
         return b.version(
@@ -93,7 +104,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "scan_matched": many(1500, lambda _: b.line(pick(STORES), pick(MATERIALS), **delivery())),
         "scan_unmatched": many(600, lambda _: b.line(any_store(), pick(MATERIALS[-12:]), **delivery())),
         "sku": many(40, lambda _: b.sku(pick(MATERIALS[15:-4]), pick(CATEGORIES), pick([True, False]))),
-        "submitter_reporting": many(400, lambda _: b.recorded(created_at=pick(BOUNDS[:2]), created_by=pick(STORES), **delivery())),
+        "submitter_reporting": many(
+            400, lambda _: b.recorded(created_at=pick(BOUNDS[:2]), created_by=pick(STORES), **delivery())
+        ),
         "retail_reporting": many(1200, lambda _: b.recorded(any_store(), **flags(), **delivery())),
         "store_option": many(500, option),
         "store_attribute": many(500, version, repeats=False),

@@ -64,9 +64,11 @@ def land_feeds(raw: Tables, zone: LandingZone, clock: datetime | None = None) ->
     return results
 
 
-def import_extract(spark: SparkSession, extract: str, target: str, quarantine: str) -> list[WriteResult]:
+def import_extract(
+    spark: SparkSession, extract: str, target: str, quarantine: str, line_breaks: bool = True
+) -> list[WriteResult]:
     """Append a delimited extract's readable records to one table and the rest to another, each once."""
-    lines, rejected = read_extract(spark, extract)
+    lines, rejected = read_extract(spark, extract, line_breaks)
     imported = StoredTable.open_or_create(spark, target, LINE)
     set_aside = StoredTable.open_or_create(spark, quarantine, REJECTED_RECORD)
     return [

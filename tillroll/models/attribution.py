@@ -51,7 +51,11 @@ def _place(storeless: DataFrame, evidence: DataFrame) -> DataFrame:
         .join(as_lookup(storeless.select(*_QUESTION).distinct()), ["submitter", "material_id"])
         .join(per_week, ["submitter", "store_id", "week"], "left_semi")
     )
-    bases = {"material": (per_material, _QUESTION), "week": (per_week, _QUESTION[:2]), "submitter": (overall, _QUESTION[:1])}
+    bases = {
+        "material": (per_material, _QUESTION),
+        "week": (per_week, ["submitter", "week"]),
+        "submitter": (overall, ["submitter"]),
+    }
 
     placed = storeless
     for basis, (counts, question) in bases.items():

@@ -59,9 +59,11 @@ def cutoff_config(settings: DataFrame, company: DataFrame, codes: Codes = DEFAUL
 
 
 def category_cutoffs(config: DataFrame) -> DataFrame:
-    """One row per resolved category of ``cutoff_config``. If it is listed twice, the earlier cutoff holds."""
-    resolved = config.where(present("category_id"))
-    return resolved.groupBy("company_id", "category_id").agg(F.min("cutoff").alias("cutoff"))
+    """One row per category of ``cutoff_config``. If it is listed twice, the earlier cutoff holds.
+
+    Unresolved entries stay as one row of nulls. It joins nothing, but their cutoffs are still checked.
+    """
+    return config.groupBy("company_id", "category_id").agg(F.min("cutoff").alias("cutoff"))
 
 
 def active_types(type_code: DataFrame, kind: str, *codes: str) -> DataFrame:

@@ -62,9 +62,14 @@ def status_changes(
     """
     if context is None or type_id is None:
         return empty_rows(statuses.sparkSession, STATUS_CHANGE)
-    current = history.where(F.col("active") & (F.col("type_id") == type_id) & in_effect(instant(context.run_date)))
-    current = current.selectExpr(*STORE_CATEGORY, "version_id AS replaced_version_id", "attribute_value AS old_status")
-    computed = checkpointed(statuses.selectExpr(*STORE_CATEGORY, "store_status AS new_status").where(present("new_status")))
+    current = (
+        history.where(F.col("active") & (F.col("type_id") == type_id))
+        .where(in_effect(instant(context.run_date)))
+        .selectExpr(*STORE_CATEGORY, "version_id AS replaced_version_id", "attribute_value AS old_status")
+    )
+    computed = checkpointed(
+        statuses.where(present("store_status")).selectExpr(*STORE_CATEGORY, "store_status AS new_status")
+    )
     # Two joins instead of an outer one, which Spark could not split if one store had very many versions.
     replacing = current.join(computed, STORE_CATEGORY).where("NOT new_status <=> old_status")
     return (

@@ -3,43 +3,65 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import ascii_lower
+from tillroll.functions.text import ascii_lower, parse_timestamp
 from tillroll.sources.folders import checkpointed
-from tillroll.sources.schemas import LINE, TEXT, columns
+from tillroll.sources.schemas import LINE, TEXT, SchemaMismatch, columns
 
-# RFC 4180 with a header. Quoted fields may hold line breaks, so each file is read by one task.
+# RFC 4180 in UTF-8, with nothing trimmed.
 EXTRACT_FORMAT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+HEADER = ",".join(LINE.names)
 REJECTED_RECORD = columns(file_name=TEXT, raw_text=TEXT)
 
-# Extracts spell booleans as 1 and 0, which Spark's reader does not accept.
-_RECORD = columns(**{field.name: field.dataType for field in LINE} | {"active": TEXT, "raw_text": TEXT})
+_FIELDS = columns(**dict.fromkeys([*LINE.names, "misshapen"], TEXT))
+_KEEP_MISSHAPEN = EXTRACT_FORMAT | {"columnNameOfCorruptRecord": "misshapen"}
 
 
-def read_extract(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """The readable records as typed lines, and the others as ``REJECTED_RECORD`` rows.
+def read_extract(spark: SparkSession, location: str, line_breaks: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The readable records as ``LINE`` rows, and the others as ``REJECTED_RECORD`` rows.
 
     A record is unreadable if it has the wrong number of fields or one that does not fit its column. A file
-    whose header differs from the feed's columns fails the read.
+    with another header is refused. If quoted fields may hold ``line_breaks``, each file is read by one task;
+    otherwise large files are split.
     """
-    reader = spark.read.options(**EXTRACT_FORMAT).schema(_RECORD)
-    records = reader.csv(location, enforceSchema=False, columnNameOfCorruptRecord="raw_text")
-    # Spark parses only the fields that a query uses. The checkpoint makes it judge each record whole, once.
-    records = checkpointed(records.withColumn("file_name", F.col("_metadata.file_path")))
-
-    bad_flag = F.when(~F.col("active").isin("1", "0", ""), F.to_csv(F.struct(*LINE.names), EXTRACT_FORMAT))
-    records = records.withColumn("raw_text", F.coalesce(F.rtrim("raw_text", F.lit("\r\n")), bad_flag))
-    lines = records.where(F.isnull("raw_text")).withColumns(
-        {
-            "store_id": F.nullif(ascii_lower("store_id"), F.lit("")),
-            "active": F.col("active").try_cast("boolean"),
-        }
+    records = _records(spark, location, line_breaks)
+    records = records.withColumn("fields", F.from_csv("raw_text", _FIELDS.toDDL(), _KEEP_MISSHAPEN))
+    text = {name: F.nullif(F.col("fields")[name], F.lit("")) for name in LINE.names}
+    values = {
+        "submitter": text["submitter"].try_cast("long"),
+        "store_id": ascii_lower(text["store_id"]),
+        "week_end": parse_timestamp(text["week_end"]),
+        "submitted_at": parse_timestamp(text["submitted_at"]),
+        "material_id": text["material_id"].try_cast("long"),
+        "active": F.when(text["active"].isin("1", "0"), text["active"] == "1"),
+    }
+    misfits = [text[name].isNotNull() & value.isNull() for name, value in values.items()]
+    records = checkpointed(
+        records.select(
+            *(value.alias(name) for name, value in values.items()),
+            "file_name",
+            F.when(F.greatest(F.isnotnull("fields.misshapen"), *misfits), F.col("raw_text")).alias("raw_text"),
+            (F.concat_ws(",", *text.values()) == HEADER).alias("is_header"),
+        )
     )
-    return lines.select(*LINE.names), records.where(F.isnotnull("raw_text")).select(*REJECTED_RECORD.names)
+    files = records.groupBy("file_name").agg(F.bool_or("is_header").alias("has_header"))
+    if stranger := files.where("NOT has_header").first():
+        raise SchemaMismatch(f"{stranger.file_name} lacks the header {HEADER}")
+    rejected = records.where("raw_text IS NOT NULL AND NOT is_header")
+    return records.where("raw_text IS NULL").to(LINE), rejected.select(*REJECTED_RECORD.names)
+
+
+def _records(spark: SparkSession, location: str, line_breaks: bool) -> DataFrame:
+    """The text of every record, exactly as written."""
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    if line_breaks:
+        # Told to expect one field, the reader hands back each record that has more as it found it.
+        reader = spark.read.schema(columns(value=TEXT, misshapen=TEXT)).options(**_KEEP_MISSHAPEN)
+        rows, raw_text = reader.csv(location, multiLine=True), F.coalesce("misshapen", "value")
+    else:
+        rows, raw_text = spark.read.text(location), F.col("value")
+    return rows.select(file_name, F.btrim(raw_text, F.lit("\r\n")).alias("raw_text")).where("raw_text != ''")

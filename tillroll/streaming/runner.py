@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.session import session_settings
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.stored import Partitioning, StoredTable
 from tillroll.sources.tables import Tables, both_feeds
@@ -48,7 +49,8 @@ class Stream:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with _settings(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}):
+        # The query keeps a copy of the settings that it starts with.
+        with session_settings(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query").start()
 
     def memory(self, spark: SparkSession, schema: StructType, partitioning: Partitioning) -> StoredTable:
@@ -71,19 +73,3 @@ def upsert_batch(target: StoredTable, batch: DataFrame, keys: list[str]) -> None
         stored = target.read()
         others = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "left_anti")
         target.replace(others.unionByName(rows).hint("rebalance"))
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Settings for a query that starts inside the block. It keeps a copy; the session gets its own back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
