@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.time import in_effect
+from tillroll.functions.time import day_of, in_effect, shift
 from tillroll.session import broadcast_row_limit, shuffle_partitions
 from tillroll.sources.folders import checkpointed
 
@@ -67,6 +67,23 @@ def range_join(rows: DataFrame, intervals: DataFrame, at: Column, start: str, en
     return rows.join(listed, same_year & in_effect(at, start, end)).drop("interval_year")
 
 
+def followed_within(
+    first: DataFrame, second: DataFrame, keys: list[str], first_at: str, second_at: str, days: int
+) -> DataFrame:
+    """Pair each row of ``first`` with the rows of its key in ``second`` that come later by at most ``days``.
+
+    Time is cut into spans of that length, and a row looks only into its own span and the next. That splits a
+    hot key and keeps the comparisons in proportion to the matches.
+    """
+    first_span, second_span = (F.floor(F.unix_date(day_of(at)) / days) for at in (first_at, second_at))
+    return (
+        first.withColumn("span", F.explode(F.array(first_span, first_span + 1)))
+        .join(second.withColumn("span", second_span), [*keys, "span"])
+        .where((F.col(second_at) > F.col(first_at)) & (F.col(second_at) <= shift(first_at, days, "DAY")))
+        .drop("span")
+    )
+
+
 def point_in_time_join(rows: DataFrame, versions: DataFrame, keys: list[str], at: Column) -> DataFrame:
     """Pair each row with every version of its key in effect at ``at``. A row without one stays, once."""
     hidden = {name: f"version_{name}" for name in [*keys, "valid_from", "valid_to"]}

@@ -94,20 +94,15 @@ def weekly_flags(reporting: DataFrame) -> DataFrame:
 
 def supersede_resent_weeks(reporting: DataFrame) -> DataFrame:
     """The categories of each store week's latest delivery, so that a resent week counts once."""
-    rows = (
-        reporting.where(active_with(*STORE_DELIVERY))
-        .groupBy(*REPORTING_KEY)
-        .agg(*(any_true(flag).alias(flag) for flag in FLAGS))
+    rows = reporting.where(active_with(*STORE_DELIVERY))
+    latest = rows.groupBy(*STORE_WEEK).agg(
+        F.max("submitted_at").alias("submitted_at"),
+        F.count_distinct("submitted_at").alias("deliveries"),
+        F.min("submitted_at").alias("first_submitted_at"),
     )
-    store_week = Window.partitionBy(*STORE_WEEK)
     return (
-        rows.withColumns(
-            {
-                "deliveries": F.dense_rank().over(store_week.orderBy("submitted_at")).cast("long"),
-                "first_submitted_at": F.min("submitted_at").over(store_week),
-                "last_submitted_at": F.max("submitted_at").over(store_week),
-            }
-        )
-        .where("submitted_at = last_submitted_at")
+        rows.groupBy(*REPORTING_KEY)
+        .agg(*(any_true(flag).alias(flag) for flag in FLAGS))
+        .join(latest, STORE_DELIVERY)
         .select(*STORE_WEEK, "category_id", "submitted_at", *FLAGS, "deliveries", "first_submitted_at")
     )

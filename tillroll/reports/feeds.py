@@ -63,30 +63,24 @@ def reconcile_deliveries(lines: DataFrame, submitter_rows: DataFrame, retail_row
 
 
 def shared_store_weeks(lines: DataFrame) -> DataFrame:
-    """Store weeks sent by several submitters. At the ``same_instant`` they raise one another's flags."""
-    store_week = ["store_id", "week_date"]
-    senders = F.count("submitted_at").over(Window.partitionBy(*store_week, "week_end", "submitted_at"))
-    several = F.min("submitter").over(Window.partitionBy(*store_week)) < F.max("submitter").over(
-        Window.partitionBy(*store_week)
-    )
+    """Store weeks sent by several submitters. At the ``same_instant`` they raise one another's flags.
+
+    A cheap first pass finds those weeks, so submitters are listed only for the few that have more than one.
+    """
+    store_week, instant = ["store_id", "week_date"], ["week_end", "submitted_at"]
+    sent = lines.where(active_with(*STORE_WEEK)).withColumn("week_date", sales_week())
+    several = (F.min("submitter") < F.max("submitter")).alias("several")
+    shared = as_lookup(sent.groupBy(*store_week).agg(several).where("several"))
     return (
-        lines.where(active_with(*STORE_WEEK))
-        .select(*STORE_DELIVERY)
-        .distinct()
-        .withColumn("week_date", sales_week())
-        .withColumn("shared", several)
-        .where("shared")
-        .withColumn("senders_at_instant", senders)
+        sent.join(shared, store_week, "left_semi")
+        .withColumn("sender", F.col("submitter"))
+        .groupingSets([[*store_week, "sender"], [*store_week, *instant]], *store_week, "sender", *instant)
+        .agg(several)
         .groupBy(*store_week)
         .agg(
-            F.sort_array(F.collect_set("submitter")).alias("ids"),
-            (F.max("senders_at_instant") > 1).alias("same_instant"),
-        )
-        .select(
-            *store_week,
-            F.size("ids").cast("long").alias("submitters"),
-            F.array_join("ids", ",").alias("submitter_ids"),
-            "same_instant",
+            F.count("sender").alias("submitters"),
+            F.array_join(F.sort_array(F.collect_list("sender")), ",").alias("submitter_ids"),
+            F.bool_or(F.col("several") & present("submitted_at")).alias("same_instant"),
         )
     )
 

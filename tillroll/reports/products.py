@@ -46,24 +46,19 @@ def top_materials_by_reach(matched: DataFrame, sku: DataFrame, top: int = 10) ->
 
 
 def own_share_by_cycle(matched: DataFrame, sku: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Own products' share of the listings in each store week's latest delivery.
-
-    The catalogue is outer-joined because a delivery of unknown materials still supersedes an earlier one.
-    """
-    per_delivery = (
-        matched.where(active_with(*STORE_DELIVERY, "material_id"))
-        .groupBy(*STORE_WEEK, "material_id")
-        .agg(F.max("submitted_at").alias("submitted_at"))
-        .join(as_lookup(material_categories(sku)), "material_id", "left")
-        .groupBy(*STORE_DELIVERY, "category_id")
-        .agg(F.count("*").alias("listings"), F.count_if("is_own").alias("own_listings"))
-        .withColumn("latest", F.max("submitted_at").over(Window.partitionBy(*STORE_WEEK)))
-        .where("submitted_at = latest AND category_id IS NOT NULL")
+    """Own products' share of the distinct materials in each store week's latest delivery."""
+    lines = matched.where(active_with(*STORE_DELIVERY, "material_id"))
+    latest = lines.groupBy(*STORE_WEEK).agg(F.max("submitted_at").alias("submitted_at"))
+    listings = (
+        lines.select(*STORE_DELIVERY, "material_id")
+        .distinct()
+        .join(latest, STORE_DELIVERY, "left_semi")
+        .join(as_lookup(material_categories(sku)), "material_id")
     )
     return (
-        with_period(per_delivery, cycles, "week_end", "cycle_code")
+        with_period(listings, cycles, "week_end", "cycle_code")
         .groupBy("submitter", "category_id", "cycle_code")
-        .agg(F.sum("listings").alias("listings"), F.sum("own_listings").alias("own_listings"))
+        .agg(F.count("*").alias("listings"), F.count_if("is_own").alias("own_listings"))
         .withColumn("own_share", F.col("own_listings") / F.col("listings"))
     )
 
@@ -90,7 +85,7 @@ def distribution_voids(matched: DataFrame, sku: DataFrame, quarters: DataFrame)
         .join(stores.groupBy(*chain).agg(F.count("*").alias("chain_stores")), chain)
         .where("2 * carrying_stores > chain_stores AND carrying_stores < chain_stores")
     )
-    expected = stores.repartition(*chain, "store_id").join(as_lookup(majority), chain)
+    expected = stores.join(as_lookup(majority), chain)
     return expected.join(listings, [*chain, "store_id", "material_id"], "left_anti")
 
 

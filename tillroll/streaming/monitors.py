@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.audit import Audit
 from tillroll.functions.logic import active_with
 from tillroll.functions.time import SECONDS_PER_DAY, day_of, instant, midnight, seconds_between, shift
-from tillroll.operators.joins import anti_join
+from tillroll.operators.joins import anti_join, followed_within
 from tillroll.sources.schemas import FLAG, INTEGER, STORE_DELIVERY_KEY, TEXT, TIME, columns
 from tillroll.sources.stored import BY_MONTH, StoredTable
 from tillroll.sources.tables import Tables
@@ -48,7 +48,7 @@ def stream_daily_volume(
             F.max("week_end").alias("latest_week_end"),
         )
     )
-    return stream.start(totals, lambda batch: upsert_batch(target, batch, ["submitter", "window_start"]))
+    return stream.start_aggregation(totals, lambda batch: upsert_batch(target, batch, ["submitter", "window_start"]))
 
 
 def stream_pair_feeds(
@@ -63,25 +63,23 @@ def stream_pair_feeds(
 
     def store(lines: DataFrame) -> None:
         commit = seen.append(lines.distinct())
-        pairs = resend_pairs(seen.read(commit.written), max_wait_days)
-        target.append(anti_join(pairs, target.read(), [*STORE_WEEK, "unmatched_at", "resent_at"]))
+        fresh, known = seen.written(commit), seen.read(commit.written)
+        pairs = _resends(fresh, known, max_wait_days).unionByName(_resends(known, fresh, max_wait_days))
+        target.append(anti_join(pairs.distinct(), target.read(), [*STORE_WEEK, "unmatched_at", "resent_at"]))
 
     lines = stream.read_lines(tables).where(active_with(*STORE_DELIVERY))
     return stream.start(lines.select(*STORE_DELIVERY, "feed"), store)
 
 
-def resend_pairs(deliveries: DataFrame, max_wait_days: int) -> DataFrame:
-    def of_feed(feed: str, sent_at: str) -> DataFrame:
+def _resends(earlier: DataFrame, later: DataFrame, max_wait_days: int) -> DataFrame:
+    """Pair the unmatched store deliveries of ``earlier`` with the matched ones of ``later``."""
+
+    def of_feed(deliveries: DataFrame, feed: str, sent_at: str) -> DataFrame:
         return deliveries.where(F.col("feed") == feed).select(*STORE_WEEK, F.col("submitted_at").alias(sent_at))
 
-    resent_at = F.col("resent_at")
-    return (
-        of_feed(UNMATCHED, "unmatched_at")
-        .join(of_feed(MATCHED, "resent_at"), STORE_WEEK)
-        .where((resent_at > F.col("unmatched_at")) & (resent_at <= shift("unmatched_at", max_wait_days, "DAY")))
-        .distinct()
-        .withColumn("wait_seconds", seconds_between("resent_at", "unmatched_at"))
-    )
+    unmatched, resent = of_feed(earlier, UNMATCHED, "unmatched_at"), of_feed(later, MATCHED, "resent_at")
+    pairs = followed_within(unmatched, resent, STORE_WEEK, "unmatched_at", "resent_at", max_wait_days)
+    return pairs.withColumn("wait_seconds", seconds_between("resent_at", "unmatched_at"))
 
 
 def stream_store_silences(

@@ -82,4 +82,4 @@ def stream_store_status(
         upsert_batch(target, classify_status(firsts, opt_ins, context), STORE_CATEGORY)
 
     reporting = stream.read(warehouse, "retail_reporting").where(present("store_id"))
-    return stream.start(first_submissions(reporting, warehouse.cutoffs), store)
+    return stream.start_aggregation(first_submissions(reporting, warehouse.cutoffs), store)

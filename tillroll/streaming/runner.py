@@ -45,13 +45,16 @@ class Stream:
 
     def start(self, rows: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
         """Hand each batch's new or updated rows to ``store``."""
-        spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
+        return writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query").start()
+
+    def start_aggregation(self, totals: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
+        """Like ``start``, for a running aggregation. The query keeps the settings that it starts with."""
+        spark = totals.sparkSession
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        # The query keeps a copy of the settings that it starts with.
         with session_settings(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}):
-            return writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query").start()
+            return self.start(totals, store)
 
     def memory(self, spark: SparkSession, schema: StructType, partitioning: Partitioning) -> StoredTable:
         """A table beside the checkpoint, for state with too many keys to look up one at a time."""
