@@ -29,7 +29,8 @@ def or_fail(parsed: Column, text: Column, message: str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z only, which is all that differs between spellings of one GUID."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    all_ascii = F.length(text) == F.octet_length(text)
+    return F.when(all_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def derived_guid(*parts: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from contextlib import suppress
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +19,10 @@ from tillroll.plans.cleanup import STATUS_TIMELINE
 from tillroll.plans.status import STATUS_CHANGE
 from tillroll.plans.warehouse import Warehouse
 from tillroll.sources.folders import scratch_location
-from tillroll.sources.schemas import INTEGER, SCHEMAS, TEXT, empty_rows
+from tillroll.sources.schemas import SCHEMAS, TEXT, empty_rows
 from tillroll.sources.stored import BY_WEEK, StoredTable
 from tillroll.sources.tables import Tables
-from tillroll.vocabulary import FEEDS, FLAGS, STORE_CATEGORY
+from tillroll.vocabulary import DELIVERY, FEEDS, FLAGS, STORE_CATEGORY
 
 _STAMP = {"user": snapshot.USER, "clock": snapshot.CLOCK}
 _RUN_DATE = str(snapshot.RUN_DATE)
@@ -89,7 +89,7 @@ def log_refresh_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         (misplaced, "archive", _RUN_DATE),
         (trial, "nightly", f"{_RUN_DATE} 17:45:00"),
     ):
-        with suppress(ValueError, AnalysisException):
+        with suppress(ValueError, PySparkException):
             refresh.refresh_store_status(warehouse, interface, run_date, **_STAMP)
     return exception_table(trial).read()
 
@@ -173,7 +173,10 @@ def retract_withdrawn_deliveries(spark: SparkSession, data_dir: str) -> DataFram
 def dedupe_submitter_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compacted submitter target, with the number of copies that each row replaces."""
     trial = on_copies(spark, data_dir, "submitter_reporting")
-    return _written(trial, maintenance.dedupe_submitter_reporting(trial), copies=INTEGER)
+    key = F.struct(*DELIVERY, "active")
+    copies = trial["submitter_reporting"].groupBy(key.alias("key")).agg(F.count("*").alias("copies"))
+    compacted = _written(trial, maintenance.dedupe_submitter_reporting(trial))
+    return compacted.join(copies, key == F.col("key")).drop("key")
 
 
 def rematch_unmatched_lines(spark: SparkSession, data_dir: str) -> DataFrame:

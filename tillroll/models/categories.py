@@ -1,7 +1,9 @@
 """Suggested categories for materials that the catalogue lacks.
 
-Every store week in which such a material was scanned casts one vote, split among the categories of the known
-products beside it. Votes are counted per category, so products are never paired with one another.
+Stores sell some categories much more often than others, and a product tends to sell about as often as the
+rest of its category in the same store. So a material's log volume in each store is compared with the typical
+one of every category there. This is Gaussian naive Bayes with one offset per material, since some products
+sell well everywhere. Products meet categories only, never one another.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,51 +11,70 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.logic import active_with, is_true, present
 from tillroll.models.training import favourite, held_out
-from tillroll.operators.joins import as_lookup, broadcast_if_small
 from tillroll.plans.catalogue import unknown_lines
 from tillroll.sources.folders import checkpointed
 
-_BASKET = ["store_id", "week_end"]
-
-# Votes are split in whole parts, so that their sums and ties do not depend on the order of adding.
-_PARTS_PER_VOTE = 1_000_000
+# The variance of log volumes within a store's category, and that of a material's own offset.
+_STORE_VARIANCE = 0.4
+_OFFSET_VARIANCE = 0.1
 
 
 def suggest_categories(lines: DataFrame, roles: DataFrame) -> DataFrame:
-    """One row per unknown material: a ``category_id``, its share of the votes, and the ``store_weeks`` seen.
+    """One row per unknown material: its likeliest ``category_id``, that probability, and the ``stores`` used.
 
-    A material that never occurs beside a known product gets the catalogue's largest category and no
-    ``confidence``.
+    A material that no store sells beside a known product gets the catalogue's largest category.
     """
     catalogue = _catalogue(roles)
-    sightings = checkpointed(unknown_lines(lines, roles).select(*_BASKET, "material_id").distinct())
-    votes = (
-        lines.where(active_with(*_BASKET))
-        .join(catalogue, "material_id")
-        .groupBy(*_BASKET, "category_id")
-        .count()
-        .join(broadcast_if_small(sightings), _BASKET)
-        .withColumn("known", F.sum("count").over(Window.partitionBy(*_BASKET, "material_id")))
-        .groupBy("material_id", "category_id")
-        .agg(F.sum(F.ceil(F.col("count") / F.col("known") * _PARTS_PER_VOTE)).alias("votes"))
-    )
-    largest = catalogue.agg(F.mode("category_id", deterministic=True)).first()[0]
-    return (
-        sightings.groupBy("material_id")
-        .agg(F.count_if(present(*_BASKET)).alias("store_weeks"))
-        .join(favourite(votes, ["material_id"], "category_id", "votes"), "material_id", "left")
-        .withColumn("category_id", F.coalesce("category_id", F.lit(largest)))
-        .select("material_id", "category_id", "confidence", "store_weeks")
+    # One entry per category. There are as many as the companies have, whatever the data's size.
+    sizes = dict(catalogue.groupBy("category_id").count().collect())
+    categories = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values()))).cast("map<string, long>")
+
+    gap = F.col("volume") - F.coalesce(F.col("by_category")[F.col("category_id")], "overall")
+    stores, gaps, squares = F.count(gap), F.zeroifnull(F.sum(gap)), F.zeroifnull(F.sum(gap * gap))
+    misfit = squares - gaps**2 / (stores + _STORE_VARIANCE / _OFFSET_VARIANCE)
+    # Cut to nine digits, so that ties do not depend on the order in which the gaps were added.
+    score = F.round(F.log("materials") - misfit / (2 * _STORE_VARIANCE), 9)
+    odds = (
+        _volumes(unknown_lines(lines, roles))
+        .join(_typical_volumes(lines, catalogue), "store_id", "left")
+        .select("*", F.explode_outer(categories).alias("category_id", "materials"))
+        .groupBy("material_id", "category_id", "materials")
+        .agg(stores.alias("stores"), score.alias("score"))
+        .withColumn("odds", F.exp(F.col("score") - F.max("score").over(Window.partitionBy("material_id"))))
     )
+    likeliest = favourite(odds, ["material_id", "stores"], "category_id", "odds")
+    return likeliest.select("material_id", "category_id", "confidence", "stores")
 
 
 def held_out_accuracy(lines: DataFrame, roles: DataFrame) -> float | None:
     """Hide a fifth of the catalogue, and return the share of those materials that get a right category."""
     hidden = held_out("material_id")
     truth = _catalogue(roles).where(hidden).groupBy("material_id").agg(F.collect_set("category_id").alias("right"))
-    judged = suggest_categories(lines, as_lookup(roles.where(~hidden))).join(truth, "material_id")
+    judged = suggest_categories(lines, roles.where(~hidden)).join(truth, "material_id")
     return judged.agg(F.avg(is_true(F.array_contains("right", F.col("category_id"))).cast("int"))).first()[0]
 
 
 def _catalogue(roles: DataFrame) -> DataFrame:
     return roles.where(F.col("catalogued") & present("category_id")).select("material_id", "category_id")
+
+
+def _volumes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("store_id", "material_id").agg(F.log(F.count("*")).alias("volume"))
+
+
+def _typical_volumes(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each store's mean volume per product, ``overall`` and ``by_category``. The latter leans on the former."""
+    overall = F.col("overall")
+    per_store = (
+        _volumes(lines.where(active_with("store_id")))
+        .join(catalogue, "material_id")
+        .groupBy("store_id", "category_id")
+        .agg(F.struct(F.sum("volume").alias("volume"), F.count("*").alias("products")).alias("sums"))
+        .groupBy("store_id")
+        .agg(
+            (F.sum("sums.volume") / F.sum("sums.products")).alias("overall"),
+            F.map_from_entries(F.collect_list(F.struct("category_id", "sums"))).alias("sums"),
+        )
+    )
+    by_category = F.transform_values("sums", lambda _, sums: (sums["volume"] + overall) / (sums["products"] + 1))
+    return checkpointed(per_store.select("store_id", overall, by_category.alias("by_category")))

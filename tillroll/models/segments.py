@@ -1,5 +1,7 @@
 """Store segments by the mix of categories that the stores report, from k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from tillroll.functions.numbers import array_sum
 from tillroll.models.training import in_stable_order
 from tillroll.operators.joins import as_lookup
 from tillroll.plans.catalogue import material_categories
+from tillroll.session import side_by_side
 from tillroll.sources.folders import checkpointed
 from tillroll.sources.schemas import INTEGER, REAL, TEXT, columns, empty_rows
 
@@ -34,8 +37,8 @@ def segment_stores(
     shares = F.transform(F.lit(categories), lambda c: F.zeroifnull(F.col("lines")[c]) / F.col("category_lines"))
     stores = mixes.select("store_id", "category_lines", shares.alias("shares"))
     stores = in_stable_order(stores.withColumn("features", array_to_vector("shares")), "store_id")
-    kmeans = KMeans(k=segments, maxIter=50, tol=1e-3, predictionCol="segment_id")
-    models = [kmeans.setSeed(seed).fit(stores) for seed in range(attempts)]
+    kmeans = partial(KMeans, k=segments, maxIter=50, tol=1e-3, predictionCol="segment_id")
+    models = side_by_side(spark, *(partial(kmeans(seed=seed).fit, stores) for seed in range(attempts)))
     assigned = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}")).transform(stores)
     assigned = assigned.withColumn("segment_id", F.col("segment_id").cast("long"))
 

@@ -28,12 +28,12 @@ def withdrawn_deliveries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def first_copies(recorded: DataFrame) -> DataFrame:
-    """The earliest row of each delivery and soft-delete mark, with the number of ``copies`` it stands for."""
+    """The earliest row of each delivery and soft-delete mark."""
     first = first_row("created_at", "updated_at", "created_by", "updated_by")
     return (
         recorded.groupBy(*DELIVERY, "active")
-        .agg(first.alias("first"), F.count("*").alias("copies"))
-        .select(*DELIVERY, "first.*", "active", "copies")
+        .agg(first.alias("first"))
+        .select(*DELIVERY, "first.*", "active")
     )
 
 

@@ -107,13 +107,13 @@ def opt_in_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_status(spark: SparkSession, data_dir: str, run_date: date = snapshot.RUN_DATE) -> DataFrame:
     """The programme status that each submitting store has earned per category."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir).load_status_rules(run_date)
     return warehouse.statuses(warehouse.first_submissions(), run_date)
 
 
 def status_changes(spark: SparkSession, data_dir: str, run_date: date = snapshot.RUN_DATE) -> DataFrame:
     """What a status refresh would change, and from when."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir).load_status_rules(run_date)
     return warehouse.status_changes(warehouse.first_submissions(), warehouse["store_attribute"], run_date)
 
 
@@ -132,7 +132,7 @@ def _evidence(warehouse: Warehouse) -> DataFrame:
 
 
 def _changed_versions(warehouse: Warehouse, run_date: date, kind: str) -> DataFrame:
-    history = warehouse["store_attribute"]
+    history = warehouse.load_status_rules(run_date)["store_attribute"]
     changes = warehouse.status_changes(warehouse.first_submissions(), history, run_date)
     versions = status.refreshed_history(history, changes, Audit(snapshot.USER, run_date))
     changed = versions.where(F.col(CHANGE_KIND) == kind).select(*SCHEMAS["store_attribute"].names)

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import as_lookup
 from tillroll.plans import calendar, catalogue, config, opt_ins, reporting, status
 from tillroll.plans.calendar import CalendarContext
+from tillroll.session import side_by_side
 from tillroll.sources.tables import Tables
 from tillroll.vocabulary import DEFAULT_CODES, Codes
 
@@ -80,6 +82,17 @@ class Warehouse(Tables):
     def calendar_context(self, run_date: date) -> CalendarContext | None:
         return self.calendar_contexts(run_date)[run_date]
 
+    def load_status_rules(self, *run_dates: date) -> Self:
+        """Fetch all that statuses on these dates depend on side by side, rather than piece by piece on first use."""
+        side_by_side(
+            self.spark,
+            lambda: self.calendar_contexts(*run_dates),
+            lambda: self.cutoffs,
+            lambda: self.enrolments,
+            lambda: self.status_type_id,
+        )
+        return self
+
     def flags(self) -> DataFrame:
         return reporting.store_category_flags(self.lines, self.material_roles)
 

@@ -1,8 +1,11 @@
 """Where the tables are, and how they are read."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import side_by_side
 from tillroll.sources.schemas import SCHEMAS, require_columns
 from tillroll.sources.stored import StoredTable
 from tillroll.vocabulary import MATCHED, UNMATCHED
@@ -31,7 +34,7 @@ class Tables:
         """The table as it is now, with its declared schema."""
         location = self.location(name)
         if location.startswith(CATALOG_PREFIX):
-            self.check(name)
+            self._check(name)
             return self.spark.table(location.removeprefix(CATALOG_PREFIX)).to(SCHEMAS[name])
         if StoredTable.exists(self.spark, location):
             return self.target(name).read()
@@ -51,12 +54,14 @@ class Tables:
         Reading with a declared schema would fill a missing column with nulls. Stored tables need no check,
         as every write to them has passed one.
         """
-        for name in names:
-            location = self.location(name)
-            if location.startswith(CATALOG_PREFIX):
-                require_columns(self.spark.table(location.removeprefix(CATALOG_PREFIX)).schema, SCHEMAS[name], name)
-            elif not StoredTable.exists(self.spark, location):
-                require_columns(self.spark.read.parquet(location).schema, SCHEMAS[name], name)
+        side_by_side(self.spark, *(partial(self._check, name) for name in names))
+
+    def _check(self, name: str) -> None:
+        location = self.location(name)
+        if location.startswith(CATALOG_PREFIX):
+            require_columns(self.spark.table(location.removeprefix(CATALOG_PREFIX)).schema, SCHEMAS[name], name)
+        elif not StoredTable.exists(self.spark, location):
+            require_columns(self.spark.read.parquet(location).schema, SCHEMAS[name], name)
 
 
 def both_feeds(matched: DataFrame, unmatched: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def stream_store_status(
     warehouse: Warehouse, target: StoredTable, stream: Stream, run_date: date
 ) -> StreamingQuery:
     """Keep a ``STORE_STATUS`` table current. A late row can move a first submission back, and so the status."""
-    opt_ins = checkpointed(warehouse.opt_ins(run_date))
+    opt_ins = checkpointed(warehouse.load_status_rules(run_date).opt_ins(run_date))
     context = warehouse.calendar_context(run_date)
 
     def store(firsts: DataFrame) -> None:
