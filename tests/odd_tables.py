@@ -100,8 +100,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             **validity(),
         )
 
+    stale_file = [b.line(store, 10, submitter=77, week_end=week) for store in STORES[-5:] for week in WEEKS[-3:]]
     return _odd_master_data() | {
-        "scan_matched": many(1500, lambda _: b.line(pick(STORES), pick(MATERIALS), **delivery())),
+        "scan_matched": many(1500, lambda _: b.line(pick(STORES), pick(MATERIALS), **delivery())) + stale_file,
         "scan_unmatched": many(600, lambda _: b.line(any_store(), pick(MATERIALS[-12:]), **delivery())),
         "sku": many(40, lambda _: b.sku(pick(MATERIALS[15:-4]), pick(CATEGORIES), pick([True, False]))),
         "submitter_reporting": many(

@@ -16,12 +16,12 @@ def data(spark, tmp_path):
 
 def test_from_creating_the_targets_to_a_nightly_batch(spark, data, tmp_path):
     locations = {name: str(tmp_path / name) for name in TARGETS}
-    common = ["--data", data, "--user", "night", *(f"--table={name}={path}" for name, path in locations.items())]
+    common = ["--data", data, *(f"--table={name}={path}" for name, path in locations.items())]
     for name in TARGETS:
         main(["create", name, "--source", f"{data}/{name}.parquet", *common])
     with pytest.raises(FileExistsError):
         main(["create", "retail_reporting", *common])
-    main(["batch", "--run-date", "2024-05-15", *common])
+    main(["batch", "--run-date", "2024-05-15", "--user", "night", *common])
     main(["compact", "retail_reporting", *common])
 
     tables = Tables(spark, data, locations)

@@ -22,7 +22,7 @@ def test_only_new_input_adds_lines(spark, tmp_path):
         land_feeds(Tables(spark, raw), zone, STAMP["clock"])
 
     assert stores_in(zone.lines()) == ["a", "a", "b", "c", "u"]
-    assert_rows(zone.quarantine.read().select("store_id", "outcome"), [("b", "no_material")])
+    assert_rows(zone.quarantine["scan_matched"].read().select("store_id", "outcome"), [("b", "no_material")])
     assert list(zone.accepted["scan_matched"].head.folders) == ["2024-05-04"]
 
 

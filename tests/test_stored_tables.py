@@ -66,6 +66,17 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, tmp_path, lin
     assert second.folders["none"] == first.folders["none"]
 
 
+def test_compaction_rewrites_only_scattered_partitions(spark, tmp_path, lines):
+    table = StoredTable.open_or_create(spark, str(tmp_path), LINE, BY_WEEK)
+    first = table.append(lines("a").union(lines("b", week_end=None)), label="first")
+    table.append(lines("c"))
+
+    assert list(table.compact().written) == ["2024-05-04"]
+    assert table.compact() is None
+    assert stores_in(table.read()) == ["a", "b", "c"] and len(table.read().inputFiles()) == 2
+    assert table.find("first") == first
+
+
 def test_clones_leave_their_source_alone(spark, tmp_path, lines):
     plain = write_tables(tmp_path / "plain", scan_matched=[line("a")]) + "/scan_matched.parquet"
     first = StoredTable.clone(spark, plain, str(tmp_path / "first"), LINE)

@@ -3,10 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from tillroll.functions.audit import Audit
 from tillroll.jobs import batch, landing, loads, maintenance, rebuilds, refresh, targets
 from tillroll.plans.warehouse import Warehouse
 from tillroll.registry import named_queries
@@ -16,142 +15,121 @@ from tillroll.sources.stored import BY_WEEK, StoredTable
 from tillroll.streaming import monitors, reporting
 from tillroll.streaming.runner import Stream
 
-Action = Callable[[Warehouse, argparse.Namespace], object]
 
-# Jobs that need nothing but the locations, the user and the clock.
-_PLAIN_JOBS = {
-    "rebuild-weeks": rebuilds.rebuild_touched_weeks,
-    "upsert-retail": maintenance.upsert_retail_reporting,
-    "retract": maintenance.retract_withdrawn_deliveries,
-}
-_STREAMS = ["submitters", "retail", "status", "daily-volume", "resends", "silences"]
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillroll").setLevel(logging.INFO)
-    args.action(Warehouse(build_session(f"tillroll {args.command}"), args.data, dict(args.table)), args)
-
-
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", required=True, help="folder that holds each table as NAME.parquet")
-    common.add_argument(
-        "--table", type=_pair, action="append", default=[], metavar="NAME=LOCATION", help="a table kept elsewhere"
-    )
-    common.add_argument("--user", help="user for the audit columns (default: the session's)")
-    common.add_argument("--clock", type=datetime.fromisoformat, help="time for the audit columns (default: now)")
+def _pair(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
 
-    parser = argparse.ArgumentParser(prog="tillroll", description="Jobs and reports on point-of-sale submissions.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(name: str, documented: Callable, action: Action) -> argparse.ArgumentParser:
-        text = inspect.getdoc(documented)
-        command = commands.add_parser(name, parents=[common], help=text.splitlines()[0], description=text)
-        command.set_defaults(action=action)
-        return command
+def _land(warehouse: Warehouse, location: str, clock: datetime | None) -> None:
+    """Check both raw feeds, and store their good lines by week and the others in a quarantine."""
+    landing.land_feeds(warehouse, landing.LandingZone(warehouse.spark, location), clock)
 
-    _add_scheduled_jobs(add)
-    _add_upkeep(add)
-    _add_intake(add)
 
-    query = add("query", _query, _query)
-    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--set", type=_pair, action="append", default=[], metavar="PARAMETER=VALUE")
-    query.add_argument("--out", help="new folder for the result as Parquet (default: show its first rows)")
-    return parser
+def _import(warehouse: Warehouse, extract: str, name: str, quarantine: str, line_breaks: bool) -> None:
+    """Append the readable records of comma-separated files to a feed, and quarantine the others."""
+    landing.import_extract(warehouse.spark, extract, warehouse.location(name), quarantine, line_breaks)
 
 
-def _add_scheduled_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
-    dated = [
-        add(name, job, lambda w, a, job=job: job(w, a.interface, a.run_date, **_stamp(a)))
-        for name, job in (("batch", batch.run_all_jobs), ("refresh-status", refresh.refresh_store_status))
-    ]
-    undated = [
-        add(name, job, lambda w, a, job=job: job(w, a.interface, **_stamp(a)))
-        for name, job in (
-            ("load-submitters", loads.load_submitter_reporting),
-            ("load-retail", loads.load_retail_reporting),
-        )
-    ]
-    for command in dated:
-        command.add_argument("--run-date", help="ISO 8601 date (default: today)")
-    for command in dated + undated:
-        command.add_argument("--interface", default="manual", help="who is calling, for the exception table")
-
-
-def _add_upkeep(add: Callable[..., argparse.ArgumentParser]) -> None:
-    create = add("create", targets.create_target, lambda w, a: targets.create_target(w, a.name, a.source, a.by_week))
-    create.add_argument("name", choices=SCHEMAS, metavar="TABLE")
-    create.add_argument("--source", help="Parquet location or table:NAME with the rows to start from")
-    create.add_argument("--by-week", action="store_const", const=BY_WEEK, help="keep one folder per week")
-    compact = add("compact", targets.compact_target, lambda w, a: targets.compact_target(w, a.name))
-    compact.add_argument("name", choices=SCHEMAS, metavar="TABLE")
-
-    for name, job in _PLAIN_JOBS.items():
-        add(name, job, lambda w, a, job=job: job(w, **_stamp(a)))
-    backfill = rebuilds.backfill_retail_reporting
-    add("backfill-retail", backfill, lambda w, a: backfill(w, w.target("retail_reporting"), **_stamp(a)))
-    dedupe, rematch = maintenance.dedupe_submitter_reporting, maintenance.rematch_unmatched_lines
-    add("dedupe-submitters", dedupe, lambda w, _: dedupe(w))
-    add("rematch", rematch, lambda w, _: rematch(w))
-
-    replay, repair = refresh.replay_status_refresh, maintenance.repair_status_history
-    add("replay-status", replay, lambda w, a: replay(w, a.run_dates, user=a.user)).add_argument(
-        "run_dates", type=date.fromisoformat, nargs="+"
-    )
-    add("repair-history", repair, lambda w, a: repair(w, a.location)).add_argument("location")
-
-
-def _add_intake(add: Callable[..., argparse.ArgumentParser]) -> None:
-    land, load = landing.land_feeds, landing.import_extract
-    add("land", land, lambda w, a: land(w, landing.LandingZone(w.spark, a.zone), a.clock)).add_argument("zone")
-    extract = add("import", load, lambda w, a: load(w.spark, a.extract, a.target, a.quarantine))
-    for location in ("extract", "target", "quarantine"):
-        extract.add_argument(location)
-
-    stream = add("stream", _stream, _stream)
-    stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("target", help="stored table to keep current; created if there is none")
-    stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
-    stream.add_argument("--interval", help="such as '5 minutes' (default: work off what is there and end)")
-
-
-def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _query(warehouse: Warehouse, query: str, parameters: list[tuple[str, str]], out: str | None) -> None:
     """Run a named query on the tables in the data folder. It changes none of them."""
-    if args.table:
+    if warehouse.locations:
         raise SystemExit("Named queries read every table from --data and take no --table.")
-    options = {name: value if name == "location" else date.fromisoformat(value) for name, value in args.set}
-    result = named_queries()[args.name](warehouse.spark, args.data, **options)
-    if args.out:
-        result.write.parquet(args.out)
+    options = {name: value if name == "location" else date.fromisoformat(value) for name, value in parameters}
+    result = named_queries()[query](warehouse.spark, warehouse.folder, **options)
+    if out:
+        result.write.parquet(out)
     else:
         result.show(truncate=False)
 
 
-def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
+# Each stream's start function, and the schema and partitioning of the table that it keeps current.
+_STREAMS = {
+    "submitters": (reporting.stream_submitter_reporting, SCHEMAS["submitter_reporting"], None),
+    "retail": (reporting.stream_retail_reporting, reporting.LIVE_FLAGS, BY_WEEK),
+    "status": (reporting.stream_store_status, reporting.STORE_STATUS, None),
+    "daily-volume": (monitors.stream_daily_volume, monitors.DAILY_VOLUME, None),
+    "resends": (monitors.stream_pair_feeds, monitors.RESEND_PAIR, None),
+    "silences": (monitors.stream_store_silences, monitors.STORE_SILENCE, None),
+}
+
+
+def _stream(warehouse: Warehouse, stream: str, location: str, checkpoint: str, interval: str | None) -> None:
     """Keep a table current from the Parquet files that arrive in the input tables' folders."""
-    stream = Stream(args.checkpoint, interval=args.interval)
-    today = Audit.of(warehouse.spark, args.user, args.clock).at.date()
-    start, schema, partitioning, options = {
-        "submitters": (reporting.stream_submitter_reporting, SCHEMAS["submitter_reporting"], None, _stamp(args)),
-        "retail": (reporting.stream_retail_reporting, reporting.LIVE_FLAGS, BY_WEEK, {}),
-        "status": (reporting.stream_store_status, reporting.STORE_STATUS, None, {"run_date": today}),
-        "daily-volume": (monitors.stream_daily_volume, monitors.DAILY_VOLUME, None, {}),
-        "resends": (monitors.stream_pair_feeds, monitors.RESEND_PAIR, None, {}),
-        "silences": (monitors.stream_store_silences, monitors.STORE_SILENCE, None, {"clock": args.clock}),
-    }[args.name]
-    target = StoredTable.open_or_create(warehouse.spark, args.target, schema, partitioning)
-    start(warehouse, target, stream, **options).awaitTermination()
+    start, schema, partitioning = _STREAMS[stream]
+    target = StoredTable.open_or_create(warehouse.spark, location, schema, partitioning)
+    start(warehouse, target, Stream(checkpoint, interval=interval)).awaitTermination()
+
+
+_PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+_ARGUMENTS = {
+    "--data": {"required": True, "help": "folder that holds each table as NAME.parquet"},
+    "--table": _PAIRS | {"help": "the location of a table that is kept elsewhere"},
+    "--conf": _PAIRS | {"help": "a Spark setting"},
+    "--interface": {"default": "manual", "help": "who is calling, for the exception table"},
+    "--user": {"help": "user for the audit columns (default: the session's)"},
+    "--clock": {"type": datetime.fromisoformat, "help": "the time to take as now"},
+    "--run-date": {"help": "ISO 8601 date (default: today)"},
+    "--batch-id": {"help": "jobs that have committed under this id are skipped (default: the run date)"},
+    "--source": {"help": "Parquet location or table:NAME with the rows to start from"},
+    "--by-week": {"dest": "partitioning", "action": "store_const", "const": BY_WEEK, "help": "one folder per week"},
+    "--single-line": {"dest": "line_breaks", "action": "store_false", "help": "no field holds a line break"},
+    "--quarantine": {"required": True, "help": "location of the table of unreadable records"},
+    "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
+    "--interval": {"help": "such as '5 minutes' (default: work off what is there and end)"},
+    "--set": _PAIRS | {"dest": "parameters", "help": "a date or location parameter of the query"},
+    "--out": {"help": "new folder for the result as Parquet (default: show its first rows)"},
+    "name": {"choices": SCHEMAS, "metavar": "TABLE", "help": "one of: %(choices)s"},
+    "query": {"choices": named_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "stream": {"choices": _STREAMS},
+    "extract": {"help": "file or folder to read"},
+    "location": {"help": "where to store the result"},
+    "run_dates": {"type": date.fromisoformat, "nargs": "+"},
+}
+_STAMP = ["--user", "--clock"]
+
+# Each command's function, which takes a warehouse, and the arguments that it takes by name.
+_COMMANDS = {
+    "batch": (batch.run_all_jobs, ["--interface", "--run-date", "--batch-id", *_STAMP]),
+    "load-submitters": (loads.load_submitter_reporting, ["--interface", *_STAMP]),
+    "load-retail": (loads.load_retail_reporting, ["--interface", *_STAMP]),
+    "refresh-status": (refresh.refresh_store_status, ["--interface", "--run-date", *_STAMP]),
+    "backfill-retail": (rebuilds.backfill_retail_reporting, _STAMP),
+    "rebuild-weeks": (rebuilds.rebuild_touched_weeks, _STAMP),
+    "replay-status": (refresh.replay_status_refresh, ["run_dates", "--user"]),
+    "upsert-retail": (maintenance.upsert_retail_reporting, _STAMP),
+    "retract": (maintenance.retract_withdrawn_deliveries, _STAMP),
+    "dedupe-submitters": (maintenance.dedupe_submitter_reporting, []),
+    "rematch": (maintenance.rematch_unmatched_lines, []),
+    "repair-history": (maintenance.repair_status_history, ["location"]),
+    "land": (_land, ["location", "--clock"]),
+    "import": (_import, ["extract", "name", "--quarantine", "--single-line"]),
+    "stream": (_stream, ["stream", "location", "--checkpoint", "--interval"]),
+    "create": (targets.create_target, ["name", "--source", "--by-week"]),
+    "compact": (targets.compact_target, ["name"]),
+    "query": (_query, ["query", "--set", "--out"]),
+}
 
 
-def _stamp(args: argparse.Namespace) -> dict:
-    return {"user": args.user, "clock": args.clock}
+def main(argv: Sequence[str] | None = None) -> None:
+    options = vars(_parser().parse_args(argv))
+    command, conf, data, locations = (options.pop(name) for name in ("command", "conf", "data", "table"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
 
+    spark = build_session(f"tillroll {command}", dict(conf))
+    run, _ = _COMMANDS[command]
+    run(Warehouse(spark, data, dict(locations)), **options)
 
-def _pair(text: str) -> tuple[str, str]:
-    name, separator, value = text.partition("=")
-    if not separator:
-        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
-    return name, value
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillroll", description="Jobs and reports on point-of-sale submissions.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (run, arguments) in _COMMANDS.items():
+        text = inspect.getdoc(run)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        for argument in ("--data", "--table", "--conf", *arguments):
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    return parser

@@ -21,3 +21,8 @@ def array_median(values: Column | str) -> Column:
 
 def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def set_checksum(*names: str) -> Column:
+    """Aggregate: 128 bits that identify a set of distinct rows whatever their order, without gathering it."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *names)) for seed in (1, 2)))

@@ -1,6 +1,8 @@
 """Taking in raw feeds. Nothing is dropped: what cannot be used is quarantined."""
 
 from datetime import datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.audit import Audit
 from tillroll.functions.time import instant
 from tillroll.jobs.results import WriteResult, report_inserts
+from tillroll.session import side_by_side
 from tillroll.sources.delimited import REJECTED_RECORD, read_extract
 from tillroll.sources.schemas import LINE, TEXT, columns
 from tillroll.sources.stored import BY_WEEK, StoredTable
@@ -15,27 +18,27 @@ from tillroll.sources.tables import Tables, both_feeds
 from tillroll.vocabulary import FEEDS, MATCHED
 
 ACCEPTED = "accepted"
-QUARANTINED_LINE = columns(LINE, feed=TEXT, outcome=TEXT)
+QUARANTINED_LINE = columns(LINE, outcome=TEXT)
 
 
 class LandingZone:
-    """Accepted lines at ``<location>/<feed>``, by week and ready to serve as feeds, and a quarantine."""
+    """Per feed, a table of accepted lines, stored by week and ready to serve as that feed, and a quarantine."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.accepted = {
-            feed: StoredTable.open_or_create(spark, f"{location}/{feed}", LINE, BY_WEEK) for feed in FEEDS
-        }
-        self.quarantine = StoredTable.open_or_create(spark, f"{location}/quarantine", QUARANTINED_LINE)
+        table = partial(StoredTable.open_or_create, spark)
+        self.accepted = {feed: table(f"{location}/accepted/{feed}", LINE, BY_WEEK) for feed in FEEDS}
+        self.quarantine = {feed: table(f"{location}/quarantine/{feed}", QUARANTINED_LINE) for feed in FEEDS}
 
     def lines(self) -> DataFrame:
         """Every stored line with its feed and outcome."""
         accepted = both_feeds(*(self.accepted[feed].read() for feed in FEEDS))
-        return accepted.withColumn("outcome", F.lit(ACCEPTED)).unionByName(self.quarantine.read())
+        quarantined = both_feeds(*(self.quarantine[feed].read() for feed in FEEDS))
+        return accepted.withColumn("outcome", F.lit(ACCEPTED)).unionByName(quarantined)
 
 
-def line_outcome(clock: datetime) -> Column:
+def line_outcome(feed: str, clock: datetime) -> Column:
     """The first check that a line fails. Only the matched feed must name a store and a material."""
-    matched = F.col("feed") == MATCHED
+    matched = F.lit(feed == MATCHED)
     return (
         F.when(F.isnull("submitter"), "no_submitter")
         .when(F.isnull("week_end"), "no_week_end")
@@ -50,18 +53,21 @@ def line_outcome(clock: datetime) -> Column:
 
 
 def land_feeds(raw: Tables, zone: LandingZone, clock: datetime | None = None) -> list[WriteResult]:
-    """Check both feeds and add their lines to the zone. Lines that were landed before add nothing."""
+    """Check both feeds and add their lines to the zone. A feed whose content was landed before adds nothing."""
     raw.check(*FEEDS)
-    outcome = line_outcome(clock or Audit.of(raw.spark).at)
-    results = []
-    for feed in FEEDS:
+    clock = clock or Audit.of(raw.spark).at
+
+    def land(feed: str) -> list[WriteResult]:
         lines = raw[feed]
-        label = f"{feed} {_fingerprint(lines)}"
-        judged = lines.withColumn("feed", F.lit(feed)).withColumn("outcome", outcome)
+        label = f"landing {_fingerprint(lines)}"
+        judged = lines.withColumn("outcome", line_outcome(feed, clock))
         good = F.col("outcome") == ACCEPTED
-        results.append(_append_once(feed, zone.accepted[feed], judged.where(good).select(*LINE.names), label))
-        results.append(_append_once(f"{feed} quarantine", zone.quarantine, judged.where(~good), label))
-    return results
+        return [
+            _append_once(feed, zone.accepted[feed], judged.where(good).drop("outcome"), label),
+            _append_once(f"{feed} quarantine", zone.quarantine[feed], judged.where(~good), label),
+        ]
+
+    return list(chain.from_iterable(side_by_side(raw.spark, *(partial(land, feed) for feed in FEEDS))))
 
 
 def import_extract(

@@ -22,12 +22,13 @@ _BACKFILL = "backfill"
 
 
 def backfill_retail_reporting(
-    warehouse: Warehouse, target: StoredTable, *, user: str | None = None, clock: datetime | None = None
+    warehouse: Warehouse, target: StoredTable | None = None, *, user: str | None = None, clock: datetime | None = None
 ) -> list[WriteResult]:
-    """Fill an empty target one calendar quarter at a time, oldest first and lines without a week last.
+    """Fill an empty retail target one calendar quarter at a time, oldest first and lines without a week last.
 
     Each slice is one labelled commit, so a restart carries on with the first slice that is missing.
     """
+    target = target or warehouse.target("retail_reporting")
     if not any(mark.startswith(_BACKFILL) for mark in target.head.marks) and not target.read().isEmpty():
         raise ValueError(f"A backfill needs an empty target, but {target.location} has rows")
     audit = Audit.of(warehouse.spark, user, clock)

@@ -22,6 +22,5 @@ def create_target(
 
 def compact_target(tables: Tables, name: str) -> WriteResult:
     """Rewrite the many small files of past appends as files of a good size. The rows stay the same."""
-    target = tables.target(name)
-    rows = target.read() if target.partitioning else target.read().hint("rebalance")
-    return reported(WriteResult(name, target.replace(rows), note="compacted"))
+    commit = tables.target(name).compact()
+    return reported(WriteResult(name, commit, note="compacted" if commit else "already compact"))

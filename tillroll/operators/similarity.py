@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import at_least
+from tillroll.functions.numbers import at_least, set_checksum
 from tillroll.operators.joins import as_lookup, tiled_join
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.session import group_row_limit
@@ -46,15 +46,14 @@ def similar_sets(rows: DataFrame, owner: str, item: str, threshold: Fraction, mi
 
 def _group_equal_sets(items: DataFrame, min_size: int) -> DataFrame:
     """Each owner with the ``size`` of its set, the set's smallest owner ``set_id`` and its ``copies``."""
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)))
     profiles = checkpointed(
         items.groupBy("owner")
-        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+        .agg(F.count("*").alias("size"), set_checksum("item").alias("checksum"))
         .where(F.col("size") >= min_size)
     )
-    same = ["size", "fingerprint"]
+    same = ["size", "checksum"]
     sets = profiles.groupBy(*same).agg(F.min("owner").alias("set_id"), F.count("*").alias("copies"))
-    return profiles.join(as_lookup(sets), same).drop("fingerprint")
+    return profiles.join(as_lookup(sets), same).drop("checksum")
 
 
 def _matching_sets(items: DataFrame, threshold: Fraction) -> DataFrame:

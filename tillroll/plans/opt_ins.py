@@ -13,19 +13,18 @@ from tillroll.plans.config import active_types, of_type
 from tillroll.vocabulary import DEFAULT_CODES, STORE_CATEGORY, Codes
 
 
-def enrolments(
-    options: DataFrame, initiatives: DataFrame, type_code: DataFrame, codes: Codes = DEFAULT_CODES
-) -> DataFrame:
+def scan_incentives(initiatives: DataFrame, type_code: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """The initiatives, active or not, through which stores opt in to the scan incentive."""
+    typed = of_type(initiatives, "type_id", active_types(type_code, "initiative", codes.incentive_type))
+    return of_type(typed, "subtype_id", active_types(type_code, "initiative_subtype", codes.opt_in_subtype))
+
+
+def enrolments(options: DataFrame, incentives: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """The valid store options for a scan incentive, each cut to the time in which its initiative runs.
 
     An option with a missing date stays, with null bounds, so it is never in effect.
     """
-    incentives = initiatives.where("active")
-    incentives = of_type(incentives, "type_id", active_types(type_code, "initiative", codes.incentive_type))
-    incentives = of_type(
-        incentives, "subtype_id", active_types(type_code, "initiative_subtype", codes.opt_in_subtype)
-    )
-    incentives = as_lookup(incentives.select("initiative_id", "company_id", "end_sell_at", "end_at"))
+    incentives = as_lookup(incentives.where("active").select("initiative_id", "company_id", "end_sell_at", "end_at"))
     dated = present("valid_from", "valid_to", "end_sell_at", "end_at")
     return (
         options.where(active_with("store_id") & (F.col("option_status") == codes.valid_option))

@@ -57,9 +57,13 @@ class Warehouse(Tables):
     def quarters(self) -> DataFrame:
         return calendar.periods(self["fiscal_calendar"], self["type_code"], self.codes.quarter_period)
 
+    @cached_property
+    def incentives(self) -> DataFrame:
+        return opt_ins.scan_incentives(self["initiative"], self["type_code"], self.codes)
+
     @cached_property
     def enrolments(self) -> DataFrame:
-        return opt_ins.enrolments(self["store_option"], self["initiative"], self["type_code"], self.codes)
+        return opt_ins.enrolments(self["store_option"], self.incentives, self.codes)
 
     @cached_property
     def status_types(self) -> DataFrame:

@@ -10,7 +10,7 @@ from tillroll.operators.joins import as_lookup, broadcast_if_small
 from tillroll.plans.catalogue import unknown_lines
 from tillroll.sources.folders import checkpointed
 from tillroll.sources.tables import Tables
-from tillroll.vocabulary import REPORTING_KEY
+from tillroll.vocabulary import REPORTING_KEY, UNMATCHED
 
 # Each referring column, and the table whose ids it should hold.
 FOREIGN_KEYS = {
@@ -78,6 +78,25 @@ def placeholder_reliance(lines: DataFrame, roles: DataFrame) -> DataFrame:
     )
 
 
+def retail_load_funnel(lines: DataFrame, roles: DataFrame) -> DataFrame:
+    """What becomes of each submitter's lines in the retail load: the first step that drops them, or how they count."""
+    uses = roles.groupBy("material_id").agg(
+        F.bool_or(F.col("own_reported") | F.col("other_reported")).alias("raises_flag"),
+        F.bool_or("catalogued").alias("catalogued"),
+    )
+    outcome = (
+        F.when(~is_true("active"), "withdrawn")
+        .when((F.col("feed") == UNMATCHED) & F.isnull("store_id"), "no_store")
+        .when(F.isnull("material_id"), "no_material")
+        .when(F.isnull("catalogued"), "unknown_material")
+        .when(~F.col("raises_flag"), "category_not_configured")
+        .when(F.col("catalogued"), "catalogued")
+        .otherwise("placeholder")
+    )
+    judged = lines.join(as_lookup(uses), "material_id", "left")
+    return judged.groupBy("feed", "submitter", outcome.alias("outcome")).agg(F.count("*").alias("line_count"))
+
+
 def orphan_references(tables: Tables) -> DataFrame:
     """For each of ``FOREIGN_KEYS``, how many live rows hold a null, an unknown id or a deleted row's id."""
     parents = {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.logic import active_with, present, total
-from tillroll.functions.numbers import array_median, at_least
+from tillroll.functions.numbers import array_median, at_least, set_checksum
 from tillroll.functions.time import sales_week
 from tillroll.operators.joins import as_lookup
 from tillroll.operators.ordered import OrderedGroups
@@ -85,6 +85,26 @@ def shared_store_weeks(lines: DataFrame) -> DataFrame:
     )
 
 
+def repeated_week_content(matched: DataFrame, min_listings: int = 5) -> DataFrame:
+    """Deliveries with exactly the same stores and materials as one that the submitter sent for an earlier week.
+
+    That is the mark of an old file sent again under a new date. Deliveries are compared by a 128-bit checksum
+    of their listings. Very small ones can be equal by chance and are left out.
+    """
+    content = ["submitter", "listings", "checksum"]
+    deliveries = checkpointed(
+        matched.where(active_with(*STORE_DELIVERY, "material_id"))
+        .select(*STORE_DELIVERY, "material_id")
+        .distinct()
+        .groupBy(*DELIVERY)
+        .agg(F.count("*").alias("listings"), set_checksum("store_id", "material_id").alias("checksum"))
+        .where(F.col("listings") >= min_listings)
+    )
+    originals = deliveries.groupBy(*content).agg(F.min("week_end").alias("original_week_end"))
+    repeats = deliveries.join(as_lookup(originals), content).where("week_end > original_week_end")
+    return repeats.select(*DELIVERY, "listings", "original_week_end")
+
+
 def resend_differences(matched: DataFrame) -> DataFrame:
     """What each resend added to and dropped from the delivery before it, withdrawn or not.
 

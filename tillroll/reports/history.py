@@ -11,6 +11,7 @@ from tillroll.operators.joins import as_lookup, point_in_time_join, range_join
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.versions import latest_value
 from tillroll.plans.config import active_types
+from tillroll.sources.folders import checkpointed
 from tillroll.vocabulary import DEFAULT_CODES, REPORTING_KEY, STATUSES, STORE_CATEGORY, Codes
 
 
@@ -73,6 +74,22 @@ def status_history_faults(versions: DataFrame) -> DataFrame:
     return compared.select("version_id", F.explode(found).alias("fault"), *STORE_CATEGORY)
 
 
+def unrefreshed_statuses(versions: DataFrame, statuses: DataFrame, cutoffs: DataFrame, run_date: date) -> DataFrame:
+    """Versions in effect that the refresh neither confirms nor replaces, because it computes no status for them."""
+    current = versions.where(present(*STORE_CATEGORY) & in_effect(instant(run_date)))
+    reason = (
+        F.when(F.isnull("cutoff"), "category_not_configured")
+        .when(F.isnull("first_submitted_at"), "no_submission_since_cutoff")
+        .otherwise("no_rule_applies")
+    )
+    return (
+        current.join(checkpointed(statuses), STORE_CATEGORY, "left")
+        .where(F.isnull("store_status"))
+        .join(cutoffs, "category_id", "left")
+        .select("version_id", *STORE_CATEGORY, F.col("attribute_value").alias("store_status"), reason.alias("reason"))
+    )
+
+
 def status_counts_by_cycle(versions: DataFrame, cycles: DataFrame, until: date) -> DataFrame:
     """The number and share of each category's stores in each status at the start of every fiscal cycle."""
     due = cycles.where(F.col("active") & (F.col("start_at") <= instant(until)))

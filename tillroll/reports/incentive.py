@@ -5,21 +5,23 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.logic import present
+from tillroll.functions.logic import active_with, is_true, present
 from tillroll.functions.time import (
     dates_between,
     day_of,
     first_midnight,
     from_seconds,
+    in_effect,
     instant,
     midnight,
     sales_week,
     to_seconds,
 )
 from tillroll.operators.intervals import merge_intervals
+from tillroll.operators.joins import as_lookup, flag_if_exists
 from tillroll.plans.calendar import with_period
 from tillroll.plans.reporting import weekly_flags
-from tillroll.vocabulary import STORE_CATEGORY
+from tillroll.vocabulary import DEFAULT_CODES, STORE_CATEGORY, Codes
 
 
 def daily_opted_in_stores(enrolled: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -93,3 +95,39 @@ def quarterly_reporting_compliance(
         )
         .withColumn("compliance", F.col("complete_weeks") / F.col("owed_weeks"))
     )
+
+
+def ineffective_enrolments(
+    options: DataFrame, incentives: DataFrame, cutoffs: DataFrame, run_date: date, codes: Codes = DEFAULT_CODES
+) -> DataFrame:
+    """Stores that signed up for a company's incentive and are not opted in on the run date, with the reasons.
+
+    Each option is given the first condition that it fails. One option that fails none clears the store.
+    """
+    at = instant(run_date)
+    offers = flag_if_exists(incentives, cutoffs, ["company_id"], "configured").select(
+        "initiative_id",
+        F.col("company_id").alias("offered_by"),
+        "configured",
+        (F.col("active") & in_effect(at, "end_sell_at", "end_at")).alias("running"),
+    )
+    conditions = {
+        "option_not_valid": F.col("option_status") == codes.valid_option,
+        "wrong_company": F.col("company_id") == F.col("offered_by"),
+        "option_not_in_effect": in_effect(at),
+        "initiative_not_running": F.col("running"),
+        "no_category_configured": F.col("configured"),
+    }
+    return (
+        options.where(active_with("store_id"))
+        .join(as_lookup(offers), "initiative_id")
+        .withColumn("reason", F.coalesce(*(F.when(~is_true(met), name) for name, met in conditions.items())))
+        .groupBy("store_id", F.col("offered_by").alias("company_id"))
+        .agg(
+            F.count("*").alias("options"),
+            F.array_join(F.sort_array(F.collect_set("reason")), ",").alias("reasons"),
+            F.bool_or(F.isnull("reason")).alias("opted_in"),
+        )
+        .where("NOT opted_in")
+        .drop("opted_in")
+    )

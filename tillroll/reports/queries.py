@@ -28,6 +28,11 @@ def shared_store_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.shared_store_weeks(Warehouse(spark, data_dir).lines)
 
 
+def repeated_week_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that repeat an earlier week's stores and products exactly, as a stale file would."""
+    return feeds.repeated_week_content(Warehouse(spark, data_dir)[MATCHED])
+
+
 def resend_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores and products that each resent week gained and lost."""
     return feeds.resend_differences(Warehouse(spark, data_dir)[MATCHED])
@@ -66,6 +71,12 @@ def placeholder_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.placeholder_reliance(tables.lines, tables.material_roles)
 
 
+def retail_load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each submitter's lines count in the retail load, and why the others do not."""
+    tables = Warehouse(spark, data_dir)
+    return catalogue.retail_load_funnel(tables.lines, tables.material_roles)
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the large tables that point to a missing or deleted company, initiative or type."""
     return catalogue.orphan_references(Warehouse(spark, data_dir))
@@ -187,6 +198,13 @@ def status_history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_history_faults(Warehouse(spark, data_dir).status_versions())
 
 
+def unrefreshed_statuses(spark: SparkSession, data_dir: str, run_date: date = snapshot.RUN_DATE) -> DataFrame:
+    """Statuses in effect that the refresh no longer looks at, and why."""
+    tables = Warehouse(spark, data_dir).load_status_rules(run_date)
+    statuses = tables.statuses(tables.first_submissions(), run_date)
+    return history.unrefreshed_statuses(tables.status_versions(), statuses, tables.cutoffs, run_date)
+
+
 def status_counts_by_cycle(
     spark: SparkSession, data_dir: str, until: date = snapshot.NEXT_CYCLE_START
 ) -> DataFrame:
@@ -226,3 +244,9 @@ def quarterly_reporting_compliance(
     return incentive.quarterly_reporting_compliance(
         tables.enrolments, tables.cutoffs, tables["retail_reporting"], tables.quarters, last_due_week
     )
+
+
+def ineffective_enrolments(spark: SparkSession, data_dir: str, run_date: date = snapshot.RUN_DATE) -> DataFrame:
+    """Why stores that signed up for a company's scan incentive are not opted in on the run date."""
+    tables = Warehouse(spark, data_dir)
+    return incentive.ineffective_enrolments(tables["store_option"], tables.incentives, tables.cutoffs, run_date)

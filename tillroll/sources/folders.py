@@ -10,8 +10,7 @@ class Folder:
     """The few file operations that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(location)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -27,6 +26,11 @@ class Folder:
         """The sorted last components of the paths that match a glob pattern below this folder."""
         return sorted(entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern)) or [])
 
+    def last_name(self, pattern: str) -> str:
+        """The last of ``names``, without fetching them all."""
+        entries = self._fs.globStatus(self._child(pattern))
+        return entries[len(entries) - 1].getPath().getName()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -85,10 +85,9 @@ class StoredTable:
         self.schema = schema
         self._before_commit = before_commit
         self._folder = Folder(spark, location)
-        commits = self._folder.names("commits/*.json") if self._folder.has(_commit_file(0)) else []
-        if not commits:
+        if not self._folder.has(_commit_file(0)):
             raise FileNotFoundError(f"No stored table has been created at {location}")
-        self.head = self.commit(int(commits[-1].removesuffix(".json")))
+        self.head = self.commit(int(self._folder.last_name("commits/*.json").removesuffix(".json")))
 
     @staticmethod
     def exists(spark: SparkSession, location: str) -> bool:
@@ -143,7 +142,7 @@ class StoredTable:
         return self._scan(list(commit.written.values()), columns(self.schema, **extra))
 
     def added_since(self, version: int) -> DataFrame:
-        """The live rows that were written after a version, for consumers that work incrementally."""
+        """The rows appended after a version. Any that were rewritten since count as new too."""
         old = set(chain.from_iterable(self.commit(version).folders.values()))
         live = chain.from_iterable(self.head.folders.values())
         return self._scan([path for path in live if path not in old], self.schema)
@@ -164,6 +163,11 @@ class StoredTable:
         kept = {} if partitions is None else {key: folders[key] for key in folders if key not in partitions}
         return self._commit(rows, kept, label, marks)
 
+    def compact(self, min_folders: int = 2) -> Commit | None:
+        """Rewrite the partitions that appends have spread over that many folders. The rows stay the same."""
+        scattered = [key for key, paths in self.head.folders.items() if len(paths) >= min_folders]
+        return self.replace(self.read(scattered).hint("rebalance"), scattered) if scattered else None
+
     def _commit(
         self, rows: DataFrame, kept: dict[str, list[str]], label: str | None, marks: dict | None
     ) -> Commit:

@@ -13,7 +13,7 @@ from tillroll.operators.joins import anti_join, followed_within
 from tillroll.sources.schemas import FLAG, INTEGER, STORE_DELIVERY_KEY, TEXT, TIME, columns
 from tillroll.sources.stored import BY_MONTH, StoredTable
 from tillroll.sources.tables import Tables
-from tillroll.streaming.runner import Stream, upsert_batch
+from tillroll.streaming.runner import Stream, append_batch, upsert_batch
 from tillroll.vocabulary import MATCHED, STORE_DELIVERY, STORE_WEEK, UNMATCHED
 
 DAILY_VOLUME = columns(
@@ -62,10 +62,10 @@ def stream_pair_feeds(
     seen = stream.memory(tables.spark, columns(STORE_DELIVERY_KEY, feed=TEXT), BY_MONTH)
 
     def store(lines: DataFrame) -> None:
-        commit = seen.append(lines.distinct())
+        commit = append_batch(seen, lines.distinct())
         fresh, known = seen.written(commit), seen.read(commit.written)
         pairs = _resends(fresh, known, max_wait_days).unionByName(_resends(known, fresh, max_wait_days))
-        target.append(anti_join(pairs.distinct(), target.read(), [*STORE_WEEK, "unmatched_at", "resent_at"]))
+        append_batch(target, anti_join(pairs.distinct(), target.read(), RESEND_PAIR.names))
 
     lines = stream.read_lines(tables).where(active_with(*STORE_DELIVERY))
     return stream.start(lines.select(*STORE_DELIVERY, "feed"), store)

@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.audit import Audit
@@ -20,8 +19,8 @@ from tillroll.plans.status import classify_status, first_submissions
 from tillroll.plans.warehouse import Warehouse
 from tillroll.sources.folders import checkpointed
 from tillroll.sources.schemas import CATEGORY_FLAGS, FLAG, TEXT, TIME, columns
-from tillroll.sources.stored import StoredTable
-from tillroll.streaming.runner import Stream, cached, upsert_batch
+from tillroll.sources.stored import BY_MONTH, BY_WEEK, StoredTable
+from tillroll.streaming.runner import Stream, append_batch, cached, upsert_batch
 from tillroll.vocabulary import DELIVERY, STORE_CATEGORY
 
 LIVE_FLAGS = columns(CATEGORY_FLAGS, catalogued=FLAG, absorbed=FLAG)
@@ -42,7 +41,7 @@ def stream_submitter_reporting(
 
     def store(lines: DataFrame) -> None:
         audit = Audit.of(warehouse.spark, user, clock)
-        target.append(new_deliveries(lines, target.read()).withColumns(audit.created()))
+        append_batch(target, new_deliveries(lines, target.read()).withColumns(audit.created()))
 
     lines = stream.read_lines(warehouse).where(active_with(*DELIVERY))
     return stream.start(lines.select("feed", *DELIVERY, "active"), store)
@@ -54,6 +53,8 @@ def stream_retail_reporting(warehouse: Warehouse, target: StoredTable, stream: S
     One submitter's line can raise or displace another's row. The table therefore also keeps the evidence that
     no longer shows, and each batch resolves the partitions it touches anew. Read it with ``current_flags``.
     """
+    if target.partitioning not in (BY_WEEK, BY_MONTH):
+        raise ValueError(f"{target.location} is not stored by week or month")
     roles = warehouse.material_roles
 
     def store(lines: DataFrame) -> None:
@@ -72,9 +73,14 @@ def current_flags(live_flags: DataFrame) -> DataFrame:
 
 
 def stream_store_status(
-    warehouse: Warehouse, target: StoredTable, stream: Stream, run_date: date
+    warehouse: Warehouse, target: StoredTable, stream: Stream, run_date: date | None = None
 ) -> StreamingQuery:
-    """Keep a ``STORE_STATUS`` table current. A late row can move a first submission back, and so the status."""
+    """Keep a ``STORE_STATUS`` table current. A late row can move a first submission back, and so the status.
+
+    Statuses are as of ``run_date``, by default today. A later date needs a new checkpoint, so that all stores
+    are classified again and not only those with new rows.
+    """
+    run_date = run_date or Audit.of(warehouse.spark).at.date()
     opt_ins = checkpointed(warehouse.load_status_rules(run_date).opt_ins(run_date))
     context = warehouse.calendar_context(run_date)
 

@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from tillroll.session import session_settings
 from tillroll.sources.schemas import SCHEMAS
-from tillroll.sources.stored import Partitioning, StoredTable
+from tillroll.sources.stored import Commit, Partitioning, StoredTable
 from tillroll.sources.tables import Tables, both_feeds
 from tillroll.vocabulary import MATCHED, UNMATCHED
 
+_FOLDERS_BEFORE_COMPACTION = 100
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,6 +71,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def append_batch(target: StoredTable, rows: DataFrame) -> Commit:
+    """Append the rows, and now and then merge the small files that a long-running stream piles up."""
+    commit = target.append(rows)
+    target.compact(min_folders=_FOLDERS_BEFORE_COMPACTION)
+    return commit
+
+
 def upsert_batch(target: StoredTable, batch: DataFrame, keys: list[str]) -> None:
     """Store the rows in place of those with the same key. Here a null key equals a null key."""
     with cached(batch) as rows:
