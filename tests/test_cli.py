@@ -36,8 +36,10 @@ def test_a_query_takes_dates_and_writes_parquet(spark, data, tmp_path):
     assert_rows(spark.read.parquet(out).select("submitter", "missed_weeks"), [(1, 3)])
 
 
-def test_a_stream_works_off_its_inbox(spark, data, tmp_path):
-    inbox, target, progress = (str(tmp_path / name) for name in ("inbox", "target", "progress"))
-    Tables(spark, data)["scan_matched"].write.parquet(inbox)
-    main(["stream", "daily-volume", target, "--checkpoint", progress, "--data", data, f"--table=scan_matched={inbox}"])
+def test_a_stream_works_off_a_single_file_but_refuses_a_stored_table(spark, data, tmp_path):
+    target = str(tmp_path / "target")
+    command = ["stream", "daily-volume", target, "--checkpoint", str(tmp_path / "progress"), "--data", data]
+    main(command)
     assert_rows(StoredTable(spark, target, DAILY_VOLUME).read().select("submitter", "line_count"), [(1, 1)])
+    with pytest.raises(ValueError, match="plain Parquet"):
+        main([*command, f"--table=scan_matched={target}"])

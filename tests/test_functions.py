@@ -40,6 +40,11 @@ def test_sales_week_is_the_saturday_on_or_after(evaluate):
     assert weeks == [date(2024, 5, 4)] * 3 + [date(2024, 5, 11)]
 
 
+def test_a_week_parameter_must_be_a_saturday():
+    with pytest.raises(ValueError, match="2024-05-10 is a Friday"):
+        time.saturday(date(2024, 5, 10))
+
+
 def test_first_midnight_moves_on_after_any_time_of_day(evaluate):
     moments = [at("2024-05-04"), at("2024-05-04 00:00:00.000001")]
     assert evaluate(*(time.first_midnight(instant(m)) for m in moments)) == [date(2024, 5, 4), date(2024, 5, 5)]

@@ -5,6 +5,7 @@ datetime literals pass through the session time zone and shift times that daylig
 library uses these expressions instead.
 """
 
+from calendar import SATURDAY
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -49,6 +50,13 @@ def sales_week(at: Column | str = "week_end") -> Column:
     return F.next_day(F.date_sub(day_of(at), 1), "SAT")
 
 
+def saturday(week: date) -> Column:
+    """A sales week as a literal. Any other weekday would silently match no week, so it is refused."""
+    if week.weekday() != SATURDAY:
+        raise ValueError(f"A sales week is named by its Saturday, but {week} is a {week:%A}")
+    return F.lit(week)
+
+
 def weeks_between(later: Column | str, earlier: Column | str) -> Column:
     return F.floor(F.datediff(later, earlier) / 7)
 

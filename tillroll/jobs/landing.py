@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.audit import Audit
 from tillroll.functions.time import instant
-from tillroll.jobs.results import WriteResult, report_inserts
+from tillroll.jobs.results import WriteResult, report_inserts, reported
 from tillroll.session import side_by_side
 from tillroll.sources.delimited import REJECTED_RECORD, read_extract
 from tillroll.sources.schemas import LINE, TEXT, columns
@@ -85,7 +85,7 @@ def import_extract(
 
 def _append_once(name: str, table: StoredTable, rows: DataFrame, label: str) -> WriteResult:
     if done := table.find(label):
-        return WriteResult(name, done, note="already landed")
+        return reported(WriteResult(name, done, note="already landed"))
     return report_inserts(name, table, table.append(rows, label))
 
 

@@ -10,9 +10,9 @@ from tillroll.jobs.results import WriteResult, report_changes, report_inserts, r
 from tillroll.operators.changes import update_where, upsert
 from tillroll.operators.joins import flag_if_exists
 from tillroll.plans import cleanup
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.warehouse import FLAG_INPUTS, Warehouse
 from tillroll.sources.stored import StoredTable
-from tillroll.vocabulary import DELIVERY, FLAGS, MATCHED, REPORTING_KEY, STORE_DELIVERY, UNMATCHED
+from tillroll.vocabulary import DELIVERY, FEEDS, FLAGS, MATCHED, REPORTING_KEY, STORE_DELIVERY, UNMATCHED
 
 _REMATCH = "rematch"
 
@@ -21,6 +21,7 @@ def upsert_retail_reporting(
     warehouse: Warehouse, *, user: str | None = None, clock: datetime | None = None
 ) -> WriteResult:
     """Revise stale flags and add missing categories, neither of which the retail load does."""
+    warehouse.check(*FLAG_INPUTS)
     target = warehouse.target("retail_reporting")
     source = warehouse.flags().where(present(*REPORTING_KEY))
     merged = upsert(target.read(), source, REPORTING_KEY, FLAGS, Audit.of(warehouse.spark, user, clock))
@@ -31,6 +32,7 @@ def retract_withdrawn_deliveries(
     warehouse: Warehouse, *, user: str | None = None, clock: datetime | None = None
 ) -> list[WriteResult]:
     """Deactivate the rows of both reporting targets whose lines have all been withdrawn."""
+    warehouse.check(*FEEDS)
     deactivated = {"active": F.lit(False)} | Audit.of(warehouse.spark, user, clock).updated()
     deliveries, store_deliveries = cleanup.withdrawn_deliveries(warehouse.lines)
     results = []

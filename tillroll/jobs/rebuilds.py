@@ -4,7 +4,7 @@
 weeks' lines alone, and the filter reaches the scan of the feeds.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tillroll.functions.logic import present
 from tillroll.functions.time import day_of, instant, shift
 from tillroll.jobs.results import WriteResult, report_inserts
 from tillroll.plans.reporting import reportable_lines, store_category_flags
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.warehouse import FLAG_INPUTS, Warehouse
 from tillroll.sources.stored import BY_WEEK, StoredTable
 
 LOADED_UNTIL = "loaded until"
@@ -31,6 +31,7 @@ def backfill_retail_reporting(
     target = target or warehouse.target("retail_reporting")
     if not any(mark.startswith(_BACKFILL) for mark in target.head.marks) and not target.read().isEmpty():
         raise ValueError(f"A backfill needs an empty target, but {target.location} has rows")
+    warehouse.check(*FLAG_INPUTS)
     audit = Audit.of(warehouse.spark, user, clock)
     lines = warehouse.lines
     results = []
@@ -51,6 +52,7 @@ def rebuild_touched_weeks(
     The target must be stored by week. Its mark moves to the clock in the commit that swaps the weeks; without
     a mark, all weeks are rebuilt.
     """
+    warehouse.check(*FLAG_INPUTS)
     audit = Audit.of(warehouse.spark, user, clock)
     target = warehouse.target("retail_reporting")
     if target.partitioning != BY_WEEK:
@@ -86,5 +88,5 @@ def _week_ends_on(days: list[date]) -> Column:
         return F.lit(False)
     week_end = F.col("week_end")
     # The range is implied by the list, but unlike the list it lets Parquet skip row groups.
-    span = (week_end >= instant(min(days))) & (week_end < instant(max(days) + timedelta(days=1)))
+    span = (week_end >= instant(min(days))) & (week_end < shift(instant(max(days)), 1, "DAY"))
     return span & day_of(week_end).isin(days)

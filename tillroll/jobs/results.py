@@ -9,6 +9,8 @@ from tillroll.sources.stored import Commit, StoredTable
 
 log = logging.getLogger(__name__)
 
+EARLIER_RUN = "by an earlier run; nothing was written now"
+
 
 @dataclass(frozen=True)
 class WriteResult:
@@ -39,7 +41,7 @@ def report_inserts(name: str, table: StoredTable, commit: Commit, note: str = ""
     return reported(WriteResult(name, commit, inserted=table.written(commit).count(), note=note))
 
 
-def report_changes(name: str, table: StoredTable, commit: Commit) -> WriteResult:
+def report_changes(name: str, table: StoredTable, commit: Commit, note: str = "") -> WriteResult:
     """Report a commit whose rows say how they changed."""
     counts = dict(table.written(commit, change_kind=TEXT).groupBy(CHANGE_KIND).count().collect())
-    return reported(WriteResult(name, commit, counts.get(INSERTED, 0), counts.get(UPDATED, 0)))
+    return reported(WriteResult(name, commit, counts.get(INSERTED, 0), counts.get(UPDATED, 0), note=note))

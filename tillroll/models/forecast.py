@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.logic import active_with
 from tillroll.functions.numbers import array_median, array_sum
-from tillroll.functions.time import dates_between, sales_week
+from tillroll.functions.time import dates_between, sales_week, saturday
 from tillroll.sources.schemas import INTEGER, REAL, columns
 from tillroll.vocabulary import STORE_WEEK
 
@@ -44,7 +44,7 @@ def fit_weights(volumes: DataFrame, last_known_week: date) -> dict[int, float]:
 def forecast_volumes(volumes: DataFrame, weights: dict[int, float], last_known_week: date) -> DataFrame:
     """The next four weeks of each submitter that sent any of the last four, with the actuals where known."""
     horizon = timedelta(weeks=HORIZON_WEEKS)
-    weeks = dates_between(F.lit(last_known_week + timedelta(weeks=1)), F.lit(last_known_week + horizon), 7)
+    weeks = dates_between(F.date_add(saturday(last_known_week), 7), F.lit(last_known_week + horizon), 7)
     level = sum(weight * _median(window) for window, weight in weights.items())
     return (
         _with_medians(volumes, last_known_week)

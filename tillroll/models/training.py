@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.time import sales_week, weeks_between
+from tillroll.functions.time import sales_week, saturday, weeks_between
 from tillroll.sources.folders import checkpointed
 
 _ROWS_PER_PARTITION = 100_000
@@ -14,7 +14,7 @@ _ROWS_PER_PARTITION = 100_000
 
 def week_number(week_zero: date) -> Column:
     """A line's sales week, counted from the Saturday ``week_zero``. Earlier weeks are negative."""
-    return weeks_between(sales_week(), F.lit(week_zero)).cast("int")
+    return weeks_between(sales_week(), saturday(week_zero)).cast("int")
 
 
 def in_stable_order(stored: DataFrame, *key: str) -> DataFrame:

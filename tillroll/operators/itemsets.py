@@ -16,23 +16,23 @@ from tillroll.sources.folders import checkpointed
 def frequent_itemsets(rows: DataFrame, basket: list[str], item: str, min_support: Fraction) -> DataFrame:
     """The sets ``a < b < c`` in at least that share of baskets, with ``baskets``, ``support`` and ``lift``.
 
-    ``c`` is null for a pair. Baskets are gathered only after dropping infrequent items. However large one is,
-    it then holds at most (mean basket size / ``min_support``) items, and equal baskets are counted as one.
+    ``c`` is null for a pair. Baskets are gathered only after dropping the items with too few rows to be frequent.
+    However large one is, it then holds at most (mean rows per basket / ``min_support``) items. Equal baskets are
+    counted as one, and the sets within them are summed up inside each task, before any shuffle.
     """
-    contents = checkpointed(rows.select(*basket, F.col(item).alias("item")).distinct())
-    all_baskets = contents.select(*basket).distinct().count()
-    frequent = F.col("baskets") >= math.ceil(all_baskets * min_support)
-
-    singles = as_lookup(contents.groupBy("item").agg(F.count("*").alias("baskets")).where(frequent))
+    rows = rows.select(*basket, F.col(item).alias("item"))
+    all_baskets = rows.select(*basket).distinct().count()
+    needed = math.ceil(all_baskets * min_support)
     baskets = checkpointed(
-        contents.join(singles, "item", "left_semi")
+        rows.join(as_lookup(rows.groupBy("item").count().where(F.col("count") >= needed)), "item", "left_semi")
+        .distinct()
         .groupBy(*basket)
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") > 1)
         .groupBy("items")
         .agg(F.count("*").alias("copies"))
     )
-    counted = F.sum("copies").alias("baskets")
+    counted, frequent = F.sum("copies").alias("baskets"), F.col("baskets") >= needed
+    singles = as_lookup(baskets.withColumn("item", F.explode("items")).groupBy("item").agg(counted))
     firsts = baskets.select("*", F.posexplode("items").alias("position", "a"))
     seconds = F.explode(F.slice("items", F.col("position") + 2, F.size("items")))
     pairs = checkpointed(firsts.withColumn("b", seconds).groupBy("a", "b").agg(counted).where(frequent))

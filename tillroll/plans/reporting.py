@@ -3,12 +3,12 @@
 ``lines`` always means both feeds together, with their ``feed`` column.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.logic import active_with, any_true, is_true, present
 from tillroll.functions.time import sales_week
-from tillroll.operators.joins import anti_join
+from tillroll.operators.joins import anti_join, as_lookup
 from tillroll.vocabulary import (
     DELIVERY,
     FLAGS,
@@ -44,6 +44,11 @@ def scan_facts(lines: DataFrame) -> DataFrame:
     return reportable_lines(lines).select("feed", *STORE_DELIVERY, "material_id").distinct()
 
 
+def any_flags() -> list[Column]:
+    """Aggregates: for each flag, whether some row has it."""
+    return [any_true(flag).alias(flag) for flag in FLAGS]
+
+
 def flag_evidence(lines: DataFrame, roles: DataFrame) -> DataFrame:
     """The flags per store delivery and category, apart for ``catalogued`` products and for placeholders.
 
@@ -54,7 +59,7 @@ def flag_evidence(lines: DataFrame, roles: DataFrame) -> DataFrame:
 
 
 def combine_evidence(evidence: DataFrame) -> DataFrame:
-    return evidence.groupBy(*REPORTING_KEY, "catalogued").agg(*(any_true(f).alias(f) for f in FLAGS))
+    return evidence.groupBy(*REPORTING_KEY, "catalogued").agg(*any_flags())
 
 
 def match_placeholders(evidence: DataFrame) -> DataFrame:
@@ -88,21 +93,38 @@ def weekly_flags(reporting: DataFrame) -> DataFrame:
     return (
         reporting.where(active_with(*STORE_CATEGORY, "week_end"))
         .groupBy(*STORE_CATEGORY, sales_week().alias("week"))
-        .agg(*(any_true(flag).alias(flag) for flag in FLAGS))
+        .agg(*any_flags())
+    )
+
+
+def latest_deliveries(rows: DataFrame) -> DataFrame:
+    """The rows of each store week's latest delivery, with its number of ``deliveries`` and ``first_submitted_at``.
+
+    Most weeks are sent once, so only the resent ones are looked up.
+    """
+    resent = (
+        rows.select(*STORE_DELIVERY)
+        .distinct()
+        .groupBy(*STORE_WEEK)
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min("submitted_at").alias("first"),
+            F.max("submitted_at").alias("last"),
+        )
+        .where("deliveries > 1")
+    )
+    return (
+        rows.join(as_lookup(resent), STORE_WEEK, "left")
+        .where("last IS NULL OR submitted_at = last")
+        .select(*rows.columns, "deliveries", F.coalesce("first", "submitted_at").alias("first_submitted_at"))
+        .fillna({"deliveries": 1})
     )
 
 
 def supersede_resent_weeks(reporting: DataFrame) -> DataFrame:
     """The categories of each store week's latest delivery, so that a resent week counts once."""
-    rows = reporting.where(active_with(*STORE_DELIVERY))
-    latest = rows.groupBy(*STORE_WEEK).agg(
-        F.max("submitted_at").alias("submitted_at"),
-        F.count_distinct("submitted_at").alias("deliveries"),
-        F.min("submitted_at").alias("first_submitted_at"),
-    )
     return (
-        rows.groupBy(*REPORTING_KEY)
-        .agg(*(any_true(flag).alias(flag) for flag in FLAGS))
-        .join(latest, STORE_DELIVERY)
-        .select(*STORE_WEEK, "category_id", "submitted_at", *FLAGS, "deliveries", "first_submitted_at")
+        latest_deliveries(reporting.where(active_with(*STORE_DELIVERY)))
+        .groupBy(*STORE_WEEK, "category_id", "submitted_at")
+        .agg(*any_flags(), *(F.min(name).alias(name) for name in ("deliveries", "first_submitted_at")))
     )

@@ -12,7 +12,11 @@ from tillroll.plans import calendar, catalogue, config, opt_ins, reporting, stat
 from tillroll.plans.calendar import CalendarContext
 from tillroll.session import side_by_side
 from tillroll.sources.tables import Tables
-from tillroll.vocabulary import DEFAULT_CODES, Codes
+from tillroll.vocabulary import DEFAULT_CODES, FEEDS, Codes
+
+_CONFIGURATION = ["system_setting", "company"]
+FLAG_INPUTS = [*FEEDS, "sku", *_CONFIGURATION]
+STATUS_INPUTS = ["retail_reporting", "store_option", "initiative", "fiscal_calendar", "type_code", *_CONFIGURATION]
 
 
 class Warehouse(Tables):

@@ -20,8 +20,8 @@ from tillroll.functions.time import (
 from tillroll.operators.intervals import merge_intervals
 from tillroll.operators.joins import as_lookup, flag_if_exists
 from tillroll.plans.calendar import with_period
-from tillroll.plans.reporting import weekly_flags
-from tillroll.vocabulary import DEFAULT_CODES, STORE_CATEGORY, Codes
+from tillroll.plans.reporting import any_flags
+from tillroll.vocabulary import DEFAULT_CODES, FLAGS, STORE_CATEGORY, Codes
 
 
 def daily_opted_in_stores(enrolled: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -82,15 +82,21 @@ def quarterly_reporting_compliance(
         .groupBy(*STORE_CATEGORY, sales_week(first_midnight(owing_from)).alias("first_week"))
         .agg(F.least(day_of(F.max("valid_to")), F.lit(last_due_week)).alias("last_day"))
         .select(*STORE_CATEGORY, F.explode(dates_between("first_week", "last_day", 7)).alias("week"))
-        .distinct()
-        .join(weekly_flags(reporting), [*STORE_CATEGORY, "week"], "left")
+        .withColumn("owed", F.lit(True))
+    )
+    reported = reporting.where("active").select(*STORE_CATEGORY, sales_week().alias("week"), *FLAGS)
+    weeks = (
+        owed.unionByName(reported, allowMissingColumns=True)
+        .groupBy(*STORE_CATEGORY, "week")
+        .agg(F.bool_or("owed").alias("owed"), F.bool_or(F.isnull("owed")).alias("reported"), *any_flags())
+        .where("owed")
     )
     return (
-        with_period(owed, quarters, midnight("week"), "quarter_code")
+        with_period(weeks, quarters, midnight("week"), "quarter_code")
         .groupBy("quarter_code", *STORE_CATEGORY)
         .agg(
             F.count("*").alias("owed_weeks"),
-            F.count("own_reported").alias("reported_weeks"),
+            F.count_if("reported").alias("reported_weeks"),
             F.count_if(F.col("own_reported") & F.col("other_reported")).alias("complete_weeks"),
         )
         .withColumn("compliance", F.col("complete_weeks") / F.col("owed_weeks"))

@@ -11,6 +11,7 @@ from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.joins import as_lookup
 from tillroll.plans.calendar import with_period
 from tillroll.plans.catalogue import material_categories, own_materials
+from tillroll.plans.reporting import latest_deliveries
 from tillroll.sources.folders import checkpointed
 from tillroll.sources.schemas import INTEGER, TEXT, columns
 from tillroll.vocabulary import STORE_DELIVERY, STORE_WEEK
@@ -47,12 +48,10 @@ def top_materials_by_reach(matched: DataFrame, sku: DataFrame, top: int = 10) ->
 
 def own_share_by_cycle(matched: DataFrame, sku: DataFrame, cycles: DataFrame) -> DataFrame:
     """Own products' share of the distinct materials in each store week's latest delivery."""
-    lines = matched.where(active_with(*STORE_DELIVERY, "material_id"))
-    latest = lines.groupBy(*STORE_WEEK).agg(F.max("submitted_at").alias("submitted_at"))
     listings = (
-        lines.select(*STORE_DELIVERY, "material_id")
+        latest_deliveries(matched.where(active_with(*STORE_DELIVERY, "material_id")))
+        .select(*STORE_WEEK, "material_id")
         .distinct()
-        .join(latest, STORE_DELIVERY, "left_semi")
         .join(as_lookup(material_categories(sku)), "material_id")
     )
     return (

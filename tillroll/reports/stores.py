@@ -10,14 +10,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.logic import active_with, any_true, total
-from tillroll.functions.time import dates_between, sales_week, weeks_between
+from tillroll.functions.logic import active_with, total
+from tillroll.functions.time import dates_between, sales_week, saturday, weeks_between
 from tillroll.operators.joins import as_lookup
 from tillroll.operators.similarity import similar_sets
 from tillroll.plans.calendar import with_period
-from tillroll.plans.reporting import weekly_flags
+from tillroll.plans.reporting import any_flags, weekly_flags
 from tillroll.sources.folders import checkpointed
-from tillroll.vocabulary import DEFAULT_CODES, FLAGS, STORE_CATEGORY, STORE_WEEK, Codes
+from tillroll.vocabulary import DEFAULT_CODES, STORE_CATEGORY, STORE_WEEK, Codes
 
 
 def store_submitter_history(matched: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def store_reporting_streaks(reporting: DataFrame, last_due_week: date) -> DataFr
         F.count("*").alias("streaks"),
         F.max("weeks").alias("longest_weeks"),
         F.min_by("first_week", F.struct(-F.col("weeks"), "first_week")).alias("longest_from"),
-        total("weeks", F.col("last_week") == last_due_week).alias("current_weeks"),
+        total("weeks", F.col("last_week") == saturday(last_due_week)).alias("current_weeks"),
     )
 
 
@@ -85,7 +85,7 @@ def rolling_reporting_stores(
     )
     age = F.col("age")
     standing = histogram.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands_for") - 1)))
-    all_weeks = F.explode(dates_between(F.lit(first_week), F.lit(last_week), 7))
+    all_weeks = F.explode(dates_between(saturday(first_week), saturday(last_week), 7))
     grid = histogram.select("category_id").distinct().withColumn("week_date", all_weeks)
     return (
         standing.withColumn("week_date", F.date_add("week", 7 * age))
@@ -110,7 +110,7 @@ def store_cohort_retention(lines: DataFrame, last_week: date) -> DataFrame:
         .groupBy("cohort_week", weeks_between("week", "cohort_week").alias("age_weeks"))
         .agg(F.count("*").alias("reporting_stores"))
     )
-    ages = F.explode(F.sequence(F.lit(0), weeks_between(F.lit(last_week), "cohort_week")))
+    ages = F.explode(F.sequence(F.lit(0), weeks_between(saturday(last_week), "cohort_week")))
     return (
         reporting.where("age_weeks = 0")
         .select("cohort_week", ages.alias("age_weeks"), F.col("reporting_stores").alias("cohort_stores"))
@@ -133,14 +133,13 @@ def category_coverage_rollup(
 
     store_week = ["quarter_code", "store_id", "week_end"]
     levels = ["company_code", "category_code"]
-    flags = [any_true(flag).alias(flag) for flag in FLAGS]
     grain = F.when(F.isnull("company_code"), "total").when(F.isnull("category_code"), "company")
     return (
         with_period(rows, quarters, "week_end", "quarter_code")
         .groupingSets([store_week + levels[:depth] for depth in range(3)], *store_week, *levels)
-        .agg(*flags)
+        .agg(*any_flags())
         .groupBy("quarter_code", *levels, "store_id")
-        .agg(*flags, F.count("*").alias("weeks"))
+        .agg(*any_flags(), F.count("*").alias("weeks"))
         .groupBy("quarter_code", grain.otherwise("category").alias("grain"), *levels)
         .agg(
             F.count("*").alias("stores"),

@@ -1,16 +1,17 @@
 """How promptly and how completely each submitter delivers, and which submitter ids belong together."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.logic import active_with, any_true, present, total
-from tillroll.functions.time import day_of, hours_between, sales_week, weeks_between
+from tillroll.functions.logic import active_with, present, total
+from tillroll.functions.time import day_of, hours_between, sales_week, saturday, weeks_between
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import as_lookup, broadcast_if_small
 from tillroll.operators.quantiles import weighted_quantiles
 from tillroll.plans.calendar import with_period
+from tillroll.plans.reporting import any_flags
 from tillroll.sources.folders import checkpointed
 from tillroll.vocabulary import DELIVERY, FLAGS, STORE_WEEK
 
@@ -56,7 +57,7 @@ def lag_quantiles(lines: DataFrame) -> DataFrame:
 def missing_weeks(lines: DataFrame, last_week: date) -> DataFrame:
     """The runs of weeks without a line, from each submitter's first week through the Saturday ``last_week``."""
     in_order = Window.partitionBy("submitter").orderBy("week")
-    next_sent = F.coalesce(F.lead("week").over(in_order), F.lit(last_week + timedelta(weeks=1)))
+    next_sent = F.coalesce(F.lead("week").over(in_order), F.date_add(saturday(last_week), 7))
     return (
         lines.where(active_with("submitter", "week_end"))
         .select("submitter", sales_week().alias("week"))
@@ -75,7 +76,7 @@ def submitter_flag_coverage(reporting: DataFrame) -> DataFrame:
     coverage = checkpointed(
         reporting.where(active_with(*STORE_WEEK, "category_id"))
         .groupBy(*STORE_WEEK, "category_id")
-        .agg(*(any_true(flag).alias(flag) for flag in FLAGS))
+        .agg(*any_flags())
         .groupBy("submitter", "category_id")
         .agg(
             F.count("*").alias("store_weeks"),

@@ -25,8 +25,8 @@ def read_extract(spark: SparkSession, location: str, line_breaks: bool = True) -
     """The readable records as ``LINE`` rows, and the others as ``REJECTED_RECORD`` rows.
 
     A record is unreadable if it has the wrong number of fields or one that does not fit its column. A file
-    with another header is refused. If quoted fields may hold ``line_breaks``, each file is read by one task;
-    otherwise large files are split.
+    with another header is refused. If quoted fields may hold ``line_breaks``, each file is read by one task,
+    and a quote that is never closed takes the records after it into quarantine. Otherwise large files are split.
     """
     records = _records(spark, location, line_breaks)
     records = records.withColumn("fields", F.from_csv("raw_text", _FIELDS.toDDL(), _KEEP_MISSHAPEN))

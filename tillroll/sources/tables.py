@@ -24,6 +24,7 @@ class Tables:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.locations = dict(locations or {})
+        self._checked: set[str] = set()
         if unknown := sorted(set(self.locations) - set(SCHEMAS)):
             raise ValueError(f"Unknown tables: {', '.join(unknown)}")
 
@@ -51,10 +52,11 @@ class Tables:
     def check(self, *names: str) -> None:
         """Raise if a table is absent or has a missing or mistyped column.
 
-        Reading with a declared schema would fill a missing column with nulls. Stored tables need no check,
-        as every write to them has passed one.
+        Jobs do this before they write, because reading with a declared schema would fill a missing column with
+        nulls. Stored tables need no check, as every write to them has passed one.
         """
-        side_by_side(self.spark, *(partial(self._check, name) for name in names))
+        side_by_side(self.spark, *(partial(self._check, name) for name in names if name not in self._checked))
+        self._checked.update(names)
 
     def _check(self, name: str) -> None:
         location = self.location(name)

@@ -1,5 +1,6 @@
 """Reading tables as streams, starting queries, and merging batches into stored tables."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from tillroll.sources.stored import Commit, Partitioning, StoredTable
 from tillroll.sources.tables import Tables, both_feeds
 from tillroll.vocabulary import MATCHED, UNMATCHED
 
+log = logging.getLogger(__name__)
+
 _FOLDERS_BEFORE_COMPACTION = 100
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,17 +40,27 @@ class Stream:
     state_partitions: int | None = None
 
     def read(self, tables: Tables, name: str) -> DataFrame:
-        """The Parquet files that appear in a table's folder."""
-        reader = tables.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(tables.location(name))
+        """The Parquet files that appear at a table's location."""
+        location = tables.location(name).rstrip("/")
+        if StoredTable.exists(tables.spark, location):
+            raise ValueError(f"A stream needs plain Parquet files, but {location} is a stored table")
+        # Spelled as a glob, the location may be a single file as well as a folder.
+        parent, slash, last = location.rpartition("/")
+        reader = tables.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(parent + slash + "{" + last + "}")
 
     def read_lines(self, tables: Tables) -> DataFrame:
         return both_feeds(self.read(tables, MATCHED), self.read(tables, UNMATCHED))
 
     def start(self, rows: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
         """Hand each batch's new or updated rows to ``store``."""
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            store(batch)
+            log.info("Stored batch %d of the stream at %s", batch_id, self.checkpoint)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
+        writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
         return writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query").start()
 
     def start_aggregation(self, totals: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
