@@ -57,9 +57,10 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, as_
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with session_settings(spark, small_partitions):
-        joined = lines.join(as_lookup(counts), "key")
-        assert joined.toArrow().num_rows == 60_000
-    assert "skew=true" in plan_of(joined)
+        spark.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+        totals = lines.join(as_lookup(counts), "key").groupBy("key").sum("id")
+        assert totals.toArrow().num_rows == 40_001
+    assert "skew=true" in plan_of(totals)
 
 
 def test_scratch_space_is_the_folder_that_the_session_names(spark):

@@ -50,7 +50,7 @@ _STREAMS = {
     "submitters": (reporting.stream_submitter_reporting, SCHEMAS["submitter_reporting"], None),
     "retail": (reporting.stream_retail_reporting, reporting.LIVE_FLAGS, BY_WEEK),
     "status": (reporting.stream_store_status, reporting.STORE_STATUS, None),
-    "daily-volume": (monitors.stream_daily_volume, monitors.DAILY_VOLUME, None),
+    "daily-volume": (monitors.stream_daily_volume, monitors.DAILY_VOLUME, monitors.BY_VOLUME_MONTH),
     "resends": (monitors.stream_pair_feeds, monitors.RESEND_PAIR, None),
     "silences": (monitors.stream_store_silences, monitors.STORE_SILENCE, None),
 }

@@ -2,16 +2,17 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.audit import Audit
 from tillroll.functions.logic import active_with, present
 from tillroll.jobs.results import WriteResult, report_changes, report_inserts, reported
-from tillroll.operators.changes import update_where, upsert
+from tillroll.operators.changes import CHANGE_KIND, update_where, upsert
 from tillroll.operators.joins import flag_if_exists
 from tillroll.plans import cleanup
 from tillroll.plans.warehouse import FLAG_INPUTS, Warehouse
-from tillroll.sources.stored import StoredTable
+from tillroll.sources.stored import Commit, StoredTable
 from tillroll.vocabulary import DELIVERY, FEEDS, FLAGS, MATCHED, REPORTING_KEY, STORE_DELIVERY, UNMATCHED
 
 _REMATCH = "rematch"
@@ -25,7 +26,7 @@ def upsert_retail_reporting(
     target = warehouse.target("retail_reporting")
     source = warehouse.flags().where(present(*REPORTING_KEY))
     merged = upsert(target.read(), source, REPORTING_KEY, FLAGS, Audit.of(warehouse.spark, user, clock))
-    return report_changes("retail_reporting", target, target.replace(merged))
+    return report_changes("retail_reporting", target, _store_changes(target, merged))
 
 
 def retract_withdrawn_deliveries(
@@ -43,7 +44,7 @@ def retract_withdrawn_deliveries(
         target = warehouse.target(name)
         marked = flag_if_exists(target.read(), withdrawn, keys, "withdrawn")
         rows = update_where(marked, F.col("active") & F.col("withdrawn"), deactivated).drop("withdrawn")
-        results.append(report_changes(name, target, target.replace(rows)))
+        results.append(report_changes(name, target, _store_changes(target, rows)))
     return results
 
 
@@ -65,13 +66,14 @@ def rematch_unmatched_lines(warehouse: Warehouse) -> WriteResult:
     commit = matched.find(_REMATCH)
     if commit and unmatched.head.marks.get(_REMATCH) != commit.version:
         moved = matched.written(commit)
-        remaining = unmatched.read().exceptAll(moved).unionByName(moved.withColumn("active", F.lit(False)))
+        deactivated = update_where(moved, F.lit(True), {"active": F.lit(False)})
+        remaining = unmatched.read().exceptAll(moved).unionByName(deactivated, allowMissingColumns=True)
     else:
         lines = flag_if_exists(unmatched.read(), warehouse["sku"].dropna(), ["material_id"], "catalogued")
         moves = active_with("store_id") & F.col("catalogued")
         commit = matched.append(lines.where(moves).drop("catalogued"), _REMATCH)
         remaining = update_where(lines, moves, {"active": F.lit(False)}).drop("catalogued")
-    unmatched.replace(remaining, marks={_REMATCH: commit.version})
+    _store_changes(unmatched, remaining, marks={_REMATCH: commit.version})
     return report_inserts(MATCHED, matched, commit)
 
 
@@ -80,3 +82,11 @@ def repair_status_history(warehouse: Warehouse, location: str) -> WriteResult:
     timeline = StoredTable.open_or_create(warehouse.spark, location, cleanup.STATUS_TIMELINE)
     commit = timeline.replace(cleanup.status_timeline(warehouse.status_versions()))
     return report_inserts("status_timeline", timeline, commit)
+
+
+def _store_changes(target: StoredTable, rows: DataFrame, marks: dict | None = None) -> Commit:
+    """Store the new state of a whole table. If it is partitioned, partitions without a change keep their files."""
+    if target.partitioning is None:
+        return target.replace(rows, marks=marks)
+    changed = target.partitioning.values_in(rows.where(present(CHANGE_KIND)))
+    return target.replace(rows.where(target.partitioning.value().isin(changed)), changed, marks=marks)

@@ -2,7 +2,7 @@
 
 The evidence is the submitter's lines that do name a store. The narrowest ``basis`` that has any decides:
 
-- ``material``: of the stores present that week, the one with the most lines of the material over all weeks;
+- ``material``: the store with the greatest product of its lines of that material and its lines that week;
 - ``week``: the store with the most lines that week;
 - ``submitter``: the store with the most lines overall.
 
@@ -47,9 +47,10 @@ def _place(storeless: DataFrame, evidence: DataFrame) -> DataFrame:
     # A store's count for a material meets at most one question per week, however large its chain is.
     per_material = (
         known.groupBy("submitter", "store_id", "material_id")
-        .count()
+        .agg(F.count("*").alias("of_material"))
         .join(as_lookup(storeless.select(*_QUESTION).distinct()), ["submitter", "material_id"])
-        .join(per_week, ["submitter", "store_id", "week"], "left_semi")
+        .join(per_week, ["submitter", "store_id", "week"])
+        .withColumn("count", F.col("of_material") * F.col("count").cast("double"))
     )
     bases = {
         "material": (per_material, _QUESTION),

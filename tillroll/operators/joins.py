@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.time import day_of, in_effect, shift
-from tillroll.session import broadcast_row_limit, shuffle_partitions
+from tillroll.session import broadcast_row_limit, shuffle_partitions, split_hot_join_keys
 from tillroll.sources.folders import checkpointed
 
 TILE_ROWS = 256
@@ -12,7 +12,11 @@ TILE_ROWS = 256
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark rows that are cheap to count for broadcast if the session's limit allows. Else the join shuffles."""
-    return F.broadcast(stored) if stored.count() <= broadcast_row_limit(stored.sparkSession) else stored
+    spark = stored.sparkSession
+    if stored.count() <= broadcast_row_limit(spark):
+        return F.broadcast(stored)
+    split_hot_join_keys(spark)
+    return stored
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session defaults, and the two size limits that the operators read from the session."""
+"""The Spark session: its defaults, the size limits that operators read from it, and running steps at once."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -13,16 +13,14 @@ Result = TypeVar("Result")
 BROADCAST_ROWS = "spark.tillroll.broadcastRows"
 GROUP_ROWS = "spark.tillroll.groupRows"
 
+_ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where the next aggregation then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _ALWAYS_SPLIT_HOT_KEYS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A batch has more distinct stages than the default of 100, and would compile the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression dominates the time to build a plan.
+    # Recording the Python call site of every column expression doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -49,6 +47,15 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def split_hot_join_keys(spark: SparkSession) -> None:
+    """Have Spark split a hot join key even if the next step then needs a shuffle, unless the user has said no.
+
+    By default it would send the whole key to one task whenever an aggregation on that key follows.
+    """
+    if spark.conf.get(_ALWAYS_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_ALWAYS_SPLIT_HOT_KEYS, "true")
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once and return their results in order. Small ones mostly wait for the scheduler."""
     with ThreadPoolExecutor() as pool:

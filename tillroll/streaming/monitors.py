@@ -11,7 +11,7 @@ from tillroll.functions.logic import active_with
 from tillroll.functions.time import SECONDS_PER_DAY, day_of, instant, midnight, seconds_between, shift
 from tillroll.operators.joins import anti_join, followed_within
 from tillroll.sources.schemas import FLAG, INTEGER, STORE_DELIVERY_KEY, TEXT, TIME, columns
-from tillroll.sources.stored import BY_MONTH, StoredTable
+from tillroll.sources.stored import BY_MONTH, Partitioning, StoredTable
 from tillroll.sources.tables import Tables
 from tillroll.streaming.runner import Stream, append_batch, upsert_batch
 from tillroll.vocabulary import MATCHED, STORE_DELIVERY, STORE_WEEK, UNMATCHED
@@ -24,6 +24,7 @@ DAILY_VOLUME = columns(
     backlog_lines=INTEGER,
     latest_week_end=TIME,
 )
+BY_VOLUME_MONTH = Partitioning("volume_month", "trunc(CAST(window_start AS DATE), 'MONTH')")
 RESEND_PAIR = columns(
     submitter=INTEGER, store_id=TEXT, week_end=TIME, unmatched_at=TIME, resent_at=TIME, wait_seconds=INTEGER
 )

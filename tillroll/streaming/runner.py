@@ -92,8 +92,12 @@ def append_batch(target: StoredTable, rows: DataFrame) -> Commit:
 
 
 def upsert_batch(target: StoredTable, batch: DataFrame, keys: list[str]) -> None:
-    """Store the rows in place of those with the same key. Here a null key equals a null key."""
+    """Store the rows in place of those with the same key. Here a null key equals a null key.
+
+    If the target is partitioned, which must be by part of the key, only the batch's partitions are rewritten.
+    """
     with cached(batch) as rows:
-        stored = target.read()
+        touched = target.partitioning and target.partitioning.values_in(rows)
+        stored = target.read(touched)
         others = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "left_anti")
-        target.replace(others.unionByName(rows).hint("rebalance"))
+        target.replace(others.unionByName(rows).hint("rebalance"), touched)
