@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import sample_tables
-from tillroll.operators.joins import as_lookup
+from tillroll.operators.joins import anti_join, as_lookup
 from tillroll.plans import queries as plans
 from tillroll.reports import queries as reports
 from tillroll.session import BROADCAST_ROWS, session_settings
@@ -48,20 +48,32 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, as_if_huge, plan_of,
         assert join in plan_of(spark.range(1000).join(as_lookup(spark.range(100)), "id"))
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, as_if_huge, plan_of):
-    lines = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
-    counts = lines.groupBy("key").count()
-    small_partitions = {
+@pytest.fixture
+def hot_lines(spark, as_if_huge):
+    """Rows of which a third share one key, in a session with Spark's own skew handling scaled down."""
+    scaled_down = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    with session_settings(spark, small_partitions):
+    with session_settings(spark, scaled_down):
         spark.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
-        totals = lines.join(as_lookup(counts), "key").groupBy("key").sum("id")
-        assert totals.toArrow().num_rows == 40_001
+        yield spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+
+
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(hot_lines, plan_of):
+    totals = hot_lines.join(as_lookup(hot_lines.groupBy("key").count()), "key").groupBy("key").sum("id")
+    assert totals.toArrow().num_rows == 40_001
     assert "skew=true" in plan_of(totals)
 
 
+def test_a_hot_key_is_split_in_an_anti_join(hot_lines, plan_of):
+    unknown = anti_join(hot_lines, hot_lines.where("key > 0"), ["key"])
+    assert unknown.toArrow().num_rows == 20_000
+    assert "skew=true" in plan_of(unknown)
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     assert scratch_location(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir") + "/trial-")

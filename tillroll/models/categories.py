@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.logic import active_with, is_true, present
 from tillroll.models.training import favourite, held_out
+from tillroll.operators.joins import splittable
 from tillroll.plans.catalogue import unknown_lines
-from tillroll.sources.folders import checkpointed
 
 # The variance of log volumes within a store's category, and that of a material's own offset.
 _STORE_VARIANCE = 0.4
@@ -77,4 +77,4 @@ def _typical_volumes(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
         )
     )
     by_category = F.transform_values("sums", lambda _, sums: (sums["volume"] + overall) / (sums["products"] + 1))
-    return checkpointed(per_store.select("store_id", overall, by_category.alias("by_category")))
+    return splittable(per_store.select("store_id", overall, by_category.alias("by_category")))

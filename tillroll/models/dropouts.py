@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.logic import active_with
 from tillroll.models.training import in_stable_order, week_number
-from tillroll.operators.joins import as_lookup
+from tillroll.operators.joins import as_lookup, splittable
 from tillroll.sources.folders import checkpointed
 from tillroll.vocabulary import STORE_WEEK
 
@@ -68,7 +68,7 @@ def dropout_examples(matched: DataFrame, last_known_week: date) -> DataFrame:
         .select("submitter", "store_id", week_number(last_known_week).alias("week"))
         .distinct()
     )
-    delivered = checkpointed(sent.groupBy("submitter").agg(F.collect_set("week").alias("delivered")))
+    delivered = splittable(sent.groupBy("submitter").agg(F.collect_set("week").alias("delivered")))
     periods = (
         sent.groupBy("store_id", (F.ceil(F.col("week") / PERIOD_WEEKS) * PERIOD_WEEKS).alias("period_end"))
         .agg(

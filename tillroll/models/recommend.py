@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.logic import active_with
 from tillroll.functions.time import instant
-from tillroll.operators.joins import as_lookup
+from tillroll.operators.joins import as_lookup, broadcast_if_small, splittable
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.plans.catalogue import own_materials
 from tillroll.sources.folders import checkpointed
@@ -81,12 +81,12 @@ def _candidates(history: DataFrame, picks: int) -> DataFrame:
 
 def _rankings(carried: DataFrame, stores: DataFrame) -> DataFrame:
     """Products by ``votes``: one from each sister store that has it, and one split among all stores."""
-    overall = as_lookup(carried.groupBy("material_id").agg((F.count("*") / stores.count()).alias("votes")))
+    overall = checkpointed(carried.groupBy("material_id").agg((F.count("*") / stores.count()).alias("votes")))
     by_chain = (
-        carried.join(stores.dropna(), "store_id")
+        carried.join(splittable(stores.dropna()), "store_id")
         .groupBy(F.col("chain").alias("peers"), "material_id")
         .count()
-        .join(overall, "material_id")
+        .join(broadcast_if_small(overall), "material_id")
         .select("peers", "material_id", (F.col("count") + F.col("votes")).alias("votes"))
     )
     rankings = by_chain.unionByName(overall.withColumn("peers", F.lit(_ALL_STORES)))

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import as_lookup
+from tillroll.operators.joins import as_lookup, splittable
 from tillroll.sources.folders import checkpointed
 
 
@@ -38,7 +38,7 @@ def frequent_itemsets(rows: DataFrame, basket: list[str], item: str, min_support
     pairs = checkpointed(firsts.withColumn("b", seconds).groupBy("a", "b").agg(counted).where(frequent))
 
     # A triple is counted only if its three pairs are frequent.
-    partners = checkpointed(pairs.groupBy("a").agg(F.collect_list("b").alias("partners")))
+    partners = splittable(pairs.groupBy("a").agg(F.collect_list("b").alias("partners")))
     triples = (
         firsts.join(partners, "a")
         .select("copies", "a", F.array_intersect("items", "partners").alias("items"))

@@ -10,21 +10,25 @@ from tillroll.sources.folders import checkpointed
 TILE_ROWS = 256
 
 
+def splittable(rows: DataFrame) -> DataFrame:
+    """Make Spark forget how one side of a join is partitioned, so that a hot key on the other can be split.
+
+    Adaptive execution splits a key only if both sides come straight from a shuffle. A side that was just
+    aggregated by the join key needs none, and would silently send all of the hot key's rows to one task.
+    """
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark rows that are cheap to count for broadcast if the session's limit allows. Else the join shuffles."""
-    spark = stored.sparkSession
-    if stored.count() <= broadcast_row_limit(spark):
+    if stored.count() <= broadcast_row_limit(stored.sparkSession):
         return F.broadcast(stored)
-    split_hot_join_keys(spark)
-    return stored
+    split_hot_join_keys(stored.sparkSession)
+    return splittable(stored).hint("merge")
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join: compute it once, and broadcast it if it is small enough.
-
-    The checkpoint also matters if it is not. Adaptive execution splits a hot join key only when both sides
-    come straight from a shuffle, and not from an aggregation on the same key.
-    """
+    """Prepare the smaller side of a join: compute it once, and broadcast it if it is small enough."""
     return broadcast_if_small(checkpointed(rows))
 
 
@@ -32,7 +36,7 @@ def anti_join(rows: DataFrame, known: DataFrame, keys: list[str], guard: Column
     """The rows whose key is not in ``known``. Rows for which ``guard`` is not true always stay."""
     known_keys = known.select(*(F.col(key).alias(f"known_{key}") for key in keys)).distinct()
     conditions = [F.col(key) == F.col(f"known_{key}") for key in keys]
-    return rows.join(known_keys, conditions if guard is None else [*conditions, guard], "left_anti")
+    return rows.join(splittable(known_keys), conditions if guard is None else [*conditions, guard], "left_anti")
 
 
 def priority_union(first: DataFrame, second: DataFrame, keys: list[str]) -> DataFrame:

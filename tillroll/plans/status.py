@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.audit import Audit
 from tillroll.functions.logic import present
 from tillroll.functions.time import in_effect, instant
-from tillroll.operators.joins import anti_join
+from tillroll.operators.joins import anti_join, splittable
 from tillroll.operators.versions import apply_changes
 from tillroll.plans.calendar import CalendarContext
 from tillroll.sources.folders import checkpointed
@@ -71,7 +71,7 @@ def status_changes(
         statuses.where(present("store_status")).selectExpr(*STORE_CATEGORY, "store_status AS new_status")
     )
     # Two joins instead of an outer one, which Spark could not split if one store had very many versions.
-    replacing = current.join(computed, STORE_CATEGORY).where("NOT new_status <=> old_status")
+    replacing = current.join(splittable(computed), STORE_CATEGORY).where("NOT new_status <=> old_status")
     return (
         replacing.unionByName(anti_join(computed, current, STORE_CATEGORY), allowMissingColumns=True)
         .withColumns({"type_id": F.lit(type_id), "valid_from": _effective_date(context)})

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.logic import active_with, is_true, present
 from tillroll.functions.time import day_of, in_effect, instant, shift
-from tillroll.operators.joins import as_lookup, point_in_time_join, range_join
+from tillroll.operators.joins import as_lookup, point_in_time_join, range_join, splittable
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.versions import latest_value
 from tillroll.plans.config import active_types
-from tillroll.sources.folders import checkpointed
 from tillroll.vocabulary import DEFAULT_CODES, REPORTING_KEY, STATUSES, STORE_CATEGORY, Codes
 
 
@@ -70,7 +69,7 @@ def status_history_faults(versions: DataFrame) -> DataFrame:
         "gap_before": sound & (F.col("reach") < shift("valid_from", -1, "SECOND")),
     }
     found = F.array_compact(F.array(*(F.when(condition, name) for name, condition in faults.items())))
-    compared = versions.join(neighbours.rows, start, "left")
+    compared = versions.join(splittable(neighbours.rows), start, "left")
     return compared.select("version_id", F.explode(found).alias("fault"), *STORE_CATEGORY)
 
 
@@ -83,7 +82,7 @@ def unrefreshed_statuses(versions: DataFrame, statuses: DataFrame, cutoffs: Data
         .otherwise("no_rule_applies")
     )
     return (
-        current.join(checkpointed(statuses), STORE_CATEGORY, "left")
+        current.join(splittable(statuses), STORE_CATEGORY, "left")
         .where(F.isnull("store_status"))
         .join(cutoffs, "category_id", "left")
         .select("version_id", *STORE_CATEGORY, F.col("attribute_value").alias("store_status"), reason.alias("reason"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import BinaryType
 
 from tillroll.functions.logic import active_with, present
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.joins import as_lookup
+from tillroll.operators.joins import as_lookup, splittable
 from tillroll.plans.calendar import with_period
 from tillroll.plans.catalogue import material_categories, own_materials
 from tillroll.plans.reporting import latest_deliveries
@@ -81,7 +81,7 @@ def distribution_voids(matched: DataFrame, sku: DataFrame, quarters: DataFrame)
         listings.dropna()
         .groupBy(*chain, "material_id")
         .agg(F.count("*").alias("carrying_stores"))
-        .join(stores.groupBy(*chain).agg(F.count("*").alias("chain_stores")), chain)
+        .join(splittable(stores.groupBy(*chain).agg(F.count("*").alias("chain_stores"))), chain)
         .where("2 * carrying_stores > chain_stores AND carrying_stores < chain_stores")
     )
     expected = stores.join(as_lookup(majority), chain)
