@@ -9,6 +9,9 @@ from tillroll.jobs.trials import on_copies
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import BROADCAST_ROWS, GROUP_ROWS, build_session, session_settings
 
+# Take the paths meant for large data: no lookup is broadcast, and groups are split into blocks.
+AS_IF_HUGE = {BROADCAST_ROWS: "0", GROUP_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -35,9 +38,7 @@ def odd_folder(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Take the paths meant for large data: no lookup is broadcast, and groups are split into blocks."""
-    limits = {BROADCAST_ROWS: "0", GROUP_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, limits):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -23,6 +23,8 @@ def test_from_creating_the_targets_to_a_nightly_batch(spark, data, tmp_path):
         main(["create", "retail_reporting", *common])
     main(["batch", "--run-date", "2024-05-15", "--user", "night", *common])
     main(["compact", "retail_reporting", *common])
+    main(["read", "retail_reporting", "--version", "1", "--out", str(tmp_path / "before"), *common])
+    assert stores_in(spark.read.parquet(str(tmp_path / "before"))) == ["old"]
 
     tables = Tables(spark, data, locations)
     assert stores_in(tables["retail_reporting"]) == ["new", "old"]

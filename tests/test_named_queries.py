@@ -1,52 +1,75 @@
 """The named queries against the DuckDB statements that spell them out."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.builders import INPUTS, write_tables
 from tests.compare import assert_matches_sql, sample_tables
+from tests.conftest import AS_IF_HUGE
 from tillroll.registry import named_queries
+from tillroll.session import session_settings
 from tillroll.sql_text import has_sql, load_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
 SLOW_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "CollectLimit"]
+ROWS_WITHOUT_DATA = {"orphan_references": 6, "rerun_load_counts": 6, "log_refresh_failures": 3}
+
+
+@pytest.fixture(scope="class")
+def result_of(request, spark, folder):
+    """Runs the selected queries of a test class a few at a time, since on small tables they mostly wait."""
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        result.collect()
+        return result
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with session_settings(spark, request.cls.settings), ThreadPoolExecutor(max_workers=4) as pool:
+        running = {name: pool.submit(run, name) for name in selected}
+        yield lambda name: running[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
+class TestSampleTables:
+    settings = {}
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder():
+        return sample_tables("sf0.001")
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql(self, result_of, folder, name):
+        assert_matches_sql(result_of(name), load_sql(name), folder)
+
+
+class TestOddRowsByThePathsForLargeData:
+    settings = AS_IF_HUGE
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(odd_folder):
+        return odd_folder
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql_without_slow_operators(self, result_of, folder, capsys, name):
+        assert assert_matches_sql(result_of(name), load_sql(name), folder) > 0
+        result_of(name).explain()
+        plan = capsys.readouterr().out
+        assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+class TestEmptyTables:
+    settings = {}
 
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(tmp_path_factory):
+        return write_tables(tmp_path_factory.mktemp("empty"), **{table: [] for table in INPUTS})
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_sample_tables(spark, name):
-    folder = sample_tables("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), load_sql(name), folder)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_rows_by_the_paths_for_large_data(spark, odd_folder, as_if_huge, capsys, name):
-    result = QUERIES[name](spark, odd_folder)
-    assert assert_matches_sql(result, load_sql(name), odd_folder) > 0
-
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
-
-
-@pytest.mark.parametrize(
-    ("name", "rows"),
-    [
-        ("approx_lag_quantiles", 0),
-        ("attribute_storeless_lines", 0),
-        ("forecast_submitter_volume", 0),
-        ("frequent_material_sets", 0),
-        ("orphan_references", 6),
-        ("predict_store_dropouts", 0),
-        ("rebuild_touched_weeks", 0),
-        ("recommend_own_materials", 0),
-        ("rerun_load_counts", 6),
-        ("resume_retail_backfill", 0),
-        ("segment_stores", 0),
-        ("similar_store_assortments", 0),
-        ("submitter_groups", 0),
-        ("suggest_material_categories", 0),
-    ],
-)
-def test_copes_with_empty_tables(spark, tmp_path, name, rows):
-    folder = write_tables(tmp_path, **{table: [] for table in INPUTS})
-    assert len(QUERIES[name](spark, folder).collect()) == rows
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_copes(self, result_of, name):
+        assert len(result_of(name).collect()) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -6,6 +6,8 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
 from tillroll.jobs import batch, landing, loads, maintenance, rebuilds, refresh, targets
 from tillroll.plans.warehouse import Warehouse
 from tillroll.registry import named_queries
@@ -38,11 +40,19 @@ def _query(warehouse: Warehouse, query: str, parameters: list[tuple[str, str]],
     if warehouse.locations:
         raise SystemExit("Named queries read every table from --data and take no --table.")
     options = {name: value if name == "location" else date.fromisoformat(value) for name, value in parameters}
-    result = named_queries()[query](warehouse.spark, warehouse.folder, **options)
+    _output(named_queries()[query](warehouse.spark, warehouse.folder, **options), out)
+
+
+def _read(warehouse: Warehouse, name: str, version: int | None, out: str | None) -> None:
+    """Show a table, or export it as plain Parquet for other tools."""
+    _output(warehouse[name] if version is None else warehouse.target(name).read(version=version), out)
+
+
+def _output(rows: DataFrame, out: str | None) -> None:
     if out:
-        result.write.parquet(out)
+        rows.write.parquet(out)
     else:
-        result.show(truncate=False)
+        rows.show(truncate=80)
 
 
 # Each stream's start function, and the schema and partitioning of the table that it keeps current.
@@ -80,6 +90,7 @@ _ARGUMENTS = {
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--interval": {"help": "such as '5 minutes' (default: work off what is there and end)"},
     "--set": _PAIRS | {"dest": "parameters", "help": "a date or location parameter of the query"},
+    "--version": {"type": int, "help": "an earlier version of a target"},
     "--out": {"help": "new folder for the result as Parquet (default: show its first rows)"},
     "name": {"choices": SCHEMAS, "metavar": "TABLE", "help": "one of: %(choices)s"},
     "query": {"choices": named_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
@@ -109,6 +120,7 @@ _COMMANDS = {
     "stream": (_stream, ["stream", "location", "--checkpoint", "--interval"]),
     "create": (targets.create_target, ["name", "--source", "--by-week"]),
     "compact": (targets.compact_target, ["name"]),
+    "read": (_read, ["name", "--version", "--out"]),
     "query": (_query, ["query", "--set", "--out"]),
 }
 
