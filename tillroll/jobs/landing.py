@@ -53,7 +53,10 @@ def line_outcome(feed: str, clock: datetime) -> Column:
 
 
 def land_feeds(raw: Tables, zone: LandingZone, clock: datetime | None = None) -> list[WriteResult]:
-    """Check both feeds and add their lines to the zone. A feed whose content was landed before adds nothing."""
+    """Check one drop of both feeds and add its lines to the zone.
+
+    A feed with exactly the content of an earlier drop adds nothing. Any other counts as new, all of it.
+    """
     raw.check(*FEEDS)
     clock = clock or Audit.of(raw.spark).at
 

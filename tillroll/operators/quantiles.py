@@ -1,14 +1,17 @@
 """Quantiles of values that repeat a lot, from their histogram."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import at_least
 from tillroll.operators.joins import as_lookup
 from tillroll.operators.ordered import OrderedGroups
 
 
 def weighted_quantiles(
-    histogram: DataFrame, key: str, value: str, weight: str, quantiles: dict[str, float]
+    histogram: DataFrame, key: str, value: str, weight: str, quantiles: dict[str, Fraction]
 ) -> DataFrame:
     """Per key, null included: the total weight, and for each quantile the first value that reaches it.
 
@@ -19,7 +22,7 @@ def weighted_quantiles(
     running = ordered.sum_before("below", weight).rows
     reached = F.col("below") + F.col(weight)
     firsts = [
-        F.min(F.when(reached >= F.col("total") * share, F.col(value))).alias(name)
+        F.min(F.when(at_least(share, reached, "total"), F.col(value))).alias(name)
         for name, share in quantiles.items()
     ]
     return (

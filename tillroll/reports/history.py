@@ -93,12 +93,14 @@ def status_counts_by_cycle(versions: DataFrame, cycles: DataFrame, until: date)
     """The number and share of each category's stores in each status at the start of every fiscal cycle."""
     due = cycles.where(F.col("active") & (F.col("start_at") <= instant(until)))
     starts = as_lookup(due.select(F.col("start_at").alias("cycle_start")).distinct())
-    bounded = versions.where(present(*STORE_CATEGORY, "valid_to")).withColumn(
-        "valid_to", F.least("valid_to", instant(until))
+    # Open-ended versions are cut to the span of those starts, so that they are listed under a few years only.
+    earliest = due.agg(F.min("start_at")).first()[0] or until
+    bounded = versions.where(present(*STORE_CATEGORY, "valid_from", "valid_to")).withColumns(
+        {"since": F.greatest("valid_from", instant(earliest)), "till": F.least("valid_to", instant(until))}
     )
     category_stores = F.sum("stores").over(Window.partitionBy("cycle_start", "category_id"))
     return (
-        range_join(starts, bounded, F.col("cycle_start"), "valid_from", "valid_to")
+        range_join(starts, bounded, F.col("cycle_start"), "since", "till")
         .groupBy("cycle_start", *STORE_CATEGORY)
         .agg(latest_value("attribute_value").alias("store_status"))
         .groupBy("cycle_start", "category_id", "store_status")

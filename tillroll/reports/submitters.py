@@ -1,6 +1,7 @@
 """How promptly and how completely each submitter delivers, and which submitter ids belong together."""
 
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def lag_quantiles(lines: DataFrame) -> DataFrame:
         .groupingSets([["submitter", "lag"], ["lag"]], "submitter", "lag")
         .agg(F.sum("count").alias("line_count"))
     )
-    quantiles = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
+    quantiles = {f"p{percent}_hours": Fraction(percent, 100) for percent in (50, 90, 99)}
     return weighted_quantiles(histogram, "submitter", "lag", "line_count", quantiles)
 
 

@@ -9,17 +9,20 @@ USER = "etl"
 CLOCK = datetime(2024, 5, 15, 12)
 RUN_DATE = CLOCK.date()
 
+# The span of the feeds. Weeks are named by their Saturday, and the last one is not due yet.
 FIRST_DAY = date(2023, 1, 1)
 FIRST_WEEK = date(2023, 1, 7)
 LAST_WEEK = date(2024, 5, 11)
 LAST_DUE_WEEK = date(2024, 5, 4)
 
+# The days to locate in the fiscal calendar, and the fiscal periods around the run date.
 CALENDAR_FIRST_DAY = date(2022, 1, 1)
 CALENDAR_LAST_DAY = date(2026, 12, 31)
 YEAR_START = date(2023, 12, 31)
 QUARTER_START = date(2024, 3, 31)
 NEXT_CYCLE_START = date(2024, 5, 26)
 
+# Where the incremental load left off, where the models' history ends, and the refreshes to replay.
 LAST_LOAD = datetime(2024, 5, 12)
 LAST_TRAINING_WEEK = date(2024, 3, 2)
 PAST_RUN_DATES = (

@@ -75,4 +75,5 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they survive the loss of an executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new ids. With the old ones, a join back to the source can fail to resolve.
+    return rows.toDF(*rows.columns).checkpoint()

@@ -18,6 +18,8 @@ from tillroll.vocabulary import MATCHED, UNMATCHED
 log = logging.getLogger(__name__)
 
 _FOLDERS_BEFORE_COMPACTION = 100
+# Without this, a small cached batch keeps every one of the session's shuffle partitions.
+_ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,7 +63,8 @@ class Stream:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
-        return writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query").start()
+        with session_settings(rows.sparkSession, _ADAPTIVE_CACHING):
+            return writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query").start()
 
     def start_aggregation(self, totals: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
         """Like ``start``, for a running aggregation. The query keeps the settings that it starts with."""
