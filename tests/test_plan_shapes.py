@@ -9,7 +9,7 @@ from tests.compare import sample_tables
 from tillroll.operators.joins import anti_join, as_lookup
 from tillroll.plans import queries as plans
 from tillroll.reports import queries as reports
-from tillroll.session import BROADCAST_ROWS, session_settings
+from tillroll.session import BROADCAST_BYTES, BROADCAST_ROWS, session_settings
 from tillroll.sources.folders import scratch_location
 
 
@@ -48,6 +48,26 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, as_if_huge, plan_of,
         assert join in plan_of(spark.range(1000).join(as_lookup(spark.range(100)), "id"))
 
 
+@pytest.mark.parametrize("payload", ["{0}", "array({0})", "struct(id, {0} AS text)", "map(id, {0})"])
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, plan_of, payload):
+    def join_with(width):
+        lookup = spark.range(10).withColumn("payload", F.expr(payload.format(f"repeat('x', {width})")))
+        return plan_of(spark.range(1000).join(as_lookup(lookup), "id"))
+
+    with session_settings(spark, {BROADCAST_BYTES: "5000"}):
+        assert "BroadcastHashJoin" in join_with(width=400)
+        assert "SortMergeJoin" in join_with(width=500)
+
+
+def test_building_a_join_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    session.conf.set(BROADCAST_ROWS, "0")
+    before = session.conf.getAll
+    as_lookup(session.range(10))
+    assert session.conf.getAll == before
+
+
 @pytest.fixture
 def hot_lines(spark, as_if_huge):
     """Rows of which a third share one key, in a session with Spark's own skew handling scaled down."""
@@ -56,10 +76,8 @@ def hot_lines(spark, as_if_huge):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with session_settings(spark, scaled_down):
-        spark.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
         yield spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
 
 

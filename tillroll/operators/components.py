@@ -7,7 +7,7 @@ and a chain of n nodes takes about log n passes rather than n.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import as_lookup
+from tillroll.operators.joins import splittable
 from tillroll.sources.folders import checkpointed
 
 
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return as_lookup(links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", node))
+    return splittable(links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", node))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Joins that take more than one call. Keys compare with ``=``, so a null key matches nothing."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.logic import total
+from tillroll.functions.sizes import bytes_of
 from tillroll.functions.time import day_of, in_effect, shift
-from tillroll.session import broadcast_row_limit, shuffle_partitions, split_hot_join_keys
+from tillroll.session import broadcast_byte_limit, broadcast_row_limit, shuffle_partitions
 from tillroll.sources.folders import checkpointed
 
 TILE_ROWS = 256
@@ -19,11 +23,15 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.coalesce(shuffle_partitions(rows.sparkSession))
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark rows that are cheap to count for broadcast if the session's limit allows. Else the join shuffles."""
-    if stored.count() <= broadcast_row_limit(stored.sparkSession):
+def broadcast_if_small(stored: DataFrame, max_bytes: float = math.inf) -> DataFrame:
+    """Measure rows that are cheap to read, and mark them for broadcast if they are few and small enough.
+
+    The limits are the session's, and ``max_bytes`` if that is lower. Beyond them the join shuffles.
+    """
+    spark = stored.sparkSession
+    rows, size = stored.agg(F.count("*"), total(bytes_of(F.struct("*"), stored.schema))).first()
+    if rows <= broadcast_row_limit(spark) and size <= min(max_bytes, broadcast_byte_limit(spark)):
         return F.broadcast(stored)
-    split_hot_join_keys(stored.sparkSession)
     return splittable(stored).hint("merge")
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 BROADCAST_ROWS = "spark.tillroll.broadcastRows"
+BROADCAST_BYTES = "spark.tillroll.broadcastBytes"
 GROUP_ROWS = "spark.tillroll.groupRows"
 
-_ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
-    _ALWAYS_SPLIT_HOT_KEYS: "true",
+    # Otherwise a hot join key goes to one task whenever an aggregation on that key follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A batch has more distinct stages than the default of 100, and would compile the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -47,15 +48,6 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
-def split_hot_join_keys(spark: SparkSession) -> None:
-    """Have Spark split a hot join key even if the next step then needs a shuffle, unless the user has said no.
-
-    By default it would send the whole key to one task whenever an aggregation on that key follows.
-    """
-    if spark.conf.get(_ALWAYS_SPLIT_HOT_KEYS, None) is None:
-        spark.conf.set(_ALWAYS_SPLIT_HOT_KEYS, "true")
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once and return their results in order. Small ones mostly wait for the scheduler."""
     with ThreadPoolExecutor() as pool:
@@ -72,6 +64,11 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
 
 
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    """The most bytes that the values of a lookup table may take and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+
+
 def group_row_limit(spark: SparkSession) -> int:
     """The most rows of one group that a single task may scan in order."""
     return int(spark.conf.get(GROUP_ROWS, "500000"))
