@@ -49,7 +49,7 @@ def stream_daily_volume(
             F.max("week_end").alias("latest_week_end"),
         )
     )
-    return stream.start_aggregation(totals, lambda batch: upsert_batch(target, batch, ["submitter", "window_start"]))
+    return stream.start_aggregation(totals, lambda batch, _: upsert_batch(target, batch, ["submitter", "window_start"]))
 
 
 def stream_pair_feeds(
@@ -62,7 +62,7 @@ def stream_pair_feeds(
     """
     seen = stream.memory(tables.spark, columns(STORE_DELIVERY_KEY, feed=TEXT), BY_MONTH)
 
-    def store(lines: DataFrame) -> None:
+    def store(lines: DataFrame, batch_id: int) -> None:
         commit = append_batch(seen, lines.distinct())
         fresh, known = seen.written(commit), seen.read(commit.written)
         pairs = _resends(fresh, known, max_wait_days).unionByName(_resends(known, fresh, max_wait_days))
@@ -88,7 +88,7 @@ def stream_store_silences(
 ) -> StreamingQuery:
     """Keep a ``STORE_SILENCE`` table current. A late line inside a silence splits or cancels its alert."""
 
-    def store(lines: DataFrame) -> None:
+    def store(lines: DataFrame, batch_id: int) -> None:
         now = clock or Audit.of(tables.spark).at
         target.replace(merge_silences(target.read(), lines, now, max_days))
 

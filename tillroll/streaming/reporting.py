@@ -39,7 +39,7 @@ def stream_submitter_reporting(
 ) -> StreamingQuery:
     """Append each active delivery once. The target is the only memory of what has been seen."""
 
-    def store(lines: DataFrame) -> None:
+    def store(lines: DataFrame, batch_id: int) -> None:
         audit = Audit.of(warehouse.spark, user, clock)
         append_batch(target, new_deliveries(lines, target.read()).withColumns(audit.created()))
 
@@ -57,7 +57,7 @@ def stream_retail_reporting(warehouse: Warehouse, target: StoredTable, stream: S
         raise ValueError(f"{target.location} is not stored by week or month")
     roles = warehouse.material_roles
 
-    def store(lines: DataFrame) -> None:
+    def store(lines: DataFrame, batch_id: int) -> None:
         with cached(flag_evidence(lines, roles).where(present(*PLACEHOLDER_KEY))) as fresh:
             touched = target.partitioning.values_in(fresh)
             # Both sides are aggregated already, so one shuffle can serve the merge and the window after it.
@@ -84,7 +84,7 @@ def stream_store_status(
     opt_ins = checkpointed(warehouse.load_status_rules(run_date).opt_ins(run_date))
     context = warehouse.calendar_context(run_date)
 
-    def store(firsts: DataFrame) -> None:
+    def store(firsts: DataFrame, batch_id: int) -> None:
         upsert_batch(target, classify_status(firsts, opt_ins, context), STORE_CATEGORY)
 
     reporting = stream.read(warehouse, "retail_reporting").where(present("store_id"))

@@ -17,10 +17,12 @@ from tillroll.vocabulary import MATCHED, UNMATCHED
 
 log = logging.getLogger(__name__)
 
+Sink = Callable[[DataFrame, int], None]
+
 _FOLDERS_BEFORE_COMPACTION = 100
 # Without this, a small cached batch keeps every one of the session's shuffle partitions.
 _ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-_STATE_ON_DISK = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -46,19 +48,22 @@ class Stream:
         location = tables.location(name).rstrip("/")
         if StoredTable.exists(tables.spark, location):
             raise ValueError(f"A stream needs plain Parquet files, but {location} is a stored table")
+        return self.read_files(tables.spark, location, SCHEMAS[name])
+
+    def read_files(self, spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
         # Spelled as a glob, the location may be a single file as well as a folder.
-        parent, slash, last = location.rpartition("/")
-        reader = tables.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", self.files_per_batch)
+        parent, slash, last = location.rstrip("/").rpartition("/")
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(parent + slash + "{" + last + "}")
 
     def read_lines(self, tables: Tables) -> DataFrame:
         return both_feeds(self.read(tables, MATCHED), self.read(tables, UNMATCHED))
 
-    def start(self, rows: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Hand each batch's new or updated rows to ``store``."""
+    def start(self, rows: DataFrame, store: Sink) -> StreamingQuery:
+        """Hand each batch's new or updated rows to ``store``, with its number. The last batch may be repeated."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            store(batch)
+            store(batch, batch_id)
             log.info("Stored batch %d of the stream at %s", batch_id, self.checkpoint)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -66,11 +71,11 @@ class Stream:
         with session_settings(rows.sparkSession, _ADAPTIVE_CACHING):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query").start()
 
-    def start_aggregation(self, totals: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
+    def start_aggregation(self, totals: DataFrame, store: Sink) -> StreamingQuery:
         """Like ``start``, for a running aggregation. The query keeps the settings that it starts with."""
         spark = totals.sparkSession
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with session_settings(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}):
+        with session_settings(spark, STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}):
             return self.start(totals, store)
 
     def memory(self, spark: SparkSession, schema: StructType, partitioning: Partitioning) -> StoredTable:
