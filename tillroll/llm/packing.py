@@ -2,7 +2,7 @@
 
 See Ding et al., "Fewer Truncations Improve Language Modeling" (2024). Only documents longer than a sequence are
 cut. The pieces are dealt evenly into shards by a hash, which spreads even the largest source or cluster over all of
-them, and each shard is packed by itself. Only lengths are shuffled, never texts.
+them, and each shard is packed by itself, longest pieces first. Only lengths are shuffled, never texts.
 """
 
 from bisect import bisect_left, insort
@@ -49,7 +49,7 @@ def pack_documents(lengths: DataFrame, capacity: int = 2048, shard_pieces: int =
     pieces = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(n_shards)))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by(longest_first)
+        shard = _largest_group_first(shard.sort_by(longest_first))
         places = best_fit(*(shard[name].to_pylist() for name in ("n_tokens", "source", "cluster_id")), capacity)
         first_id = shard["shard"][0].as_py()
         rows = [(first_id + home.number * n_shards, offset, capacity - home.residual) for home, offset in places]
@@ -93,6 +93,20 @@ def best_fit(
     return places
 
 
+def _largest_group_first(pieces: pa.Table) -> pa.Table:
+    """Move the pieces of the largest source or cluster to the front.
+
+    They need a bin each in any case. Placed late, they would find the compatible bins full and open new ones that
+    nothing is left to fill.
+    """
+    groups = [(name, label) for name in ("source", "cluster_id") for label in pieces[name].drop_null().to_pylist()]
+    if not groups:
+        return pieces
+    (name, largest), _ = Counter(groups).most_common(1)[0]
+    labels = pieces[name].to_pylist()
+    return pieces.take(sorted(range(len(labels)), key=lambda row: labels[row] != largest))
+
+
 def _bits(labels: Sequence[Hashable]) -> list[int]:
     """A bit for each label that can cause a conflict, and 0 for nulls and labels that occur once."""
     repeated = [label for label, count in Counter(labels).items() if count > 1 and label is not None]
