@@ -66,9 +66,9 @@ def encode_and_verify(docs: DataFrame, model_file: str) -> DataFrame:
 class PieceCodec:
     """One model's mapping between texts and ids."""
 
-    def __init__(self, model: bytes, is_bpe: bool, adds_blank: bool, unknown_text: str):
+    def __init__(self, model: bytes, is_bpe: bool, adds_blank: bool, trims_blanks: bool, unknown_text: str):
         self._model = processor = SentencePieceProcessor(model_proto=model)
-        self._prefix = " " if adds_blank else ""
+        self._adds_blank, self._trims_blanks = adds_blank, trims_blanks
         scores, surfaces = {}, []
         self._byte_ids = {}
         self._piece_ids = Memo(self._spell_in_bytes)
@@ -101,7 +101,19 @@ class PieceCodec:
         flat = np.where((flat < 0) | (flat >= len(self._surfaces)), self._model.unk_id(), flat)
         offsets = offsets_of(pc.list_value_length(ids).to_numpy()).astype(np.int32)
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(flat)), b"").to_pylist()
-        return pa.array([text.decode(errors="replace").removeprefix(self._prefix) for text in joined], pa.string())
+        skipped = map(self._leading_blanks, np.split(flat, offsets[1:-1]))
+        return pa.array([text[n:].decode(errors="replace") for text, n in zip(joined, skipped)], pa.string())
+
+    def _leading_blanks(self, ids: np.ndarray) -> int:
+        """How many blanks at the start are no part of the text: the one that the model adds, or all that it trims."""
+        blanks = 0
+        for piece_id in map(int, ids if self._adds_blank or self._trims_blanks else ()):
+            if not self._model.is_control(piece_id):
+                piece = self._model.id_to_piece(piece_id)
+                blanks += piece.startswith(_BLANK)
+                if piece != _BLANK or not self._trims_blanks:
+                    break
+        return blanks
 
     def _encode_text(self, text: str) -> np.ndarray:
         normal = self._model.normalize(text)
@@ -117,7 +129,7 @@ class PieceCodec:
         return array("i", [self._byte_ids.get(byte, self._model.unk_id()) for byte in character.encode()]).tobytes()
 
 
-def codec_settings(model: bytes) -> tuple[bool, bool, str]:
+def codec_settings(model: bytes) -> tuple[bool, bool, bool, str]:
     """The arguments of ``PieceCodec`` after the model. Raises for models that it would get wrong."""
     parsed = sentencepiece_model_pb2.ModelProto.FromString(model)
     spec = parsed.trainer_spec
@@ -125,7 +137,8 @@ def codec_settings(model: bytes) -> tuple[bool, bool, str]:
         raise ValueError("Only unigram and BPE models that put blanks before words are supported")
     if any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in parsed.pieces):
         raise ValueError("Models with user-defined or unused pieces are not supported")
-    return spec.model_type == spec.BPE, parsed.normalizer_spec.add_dummy_prefix, spec.unk_surface
+    blanks = parsed.normalizer_spec
+    return spec.model_type == spec.BPE, blanks.add_dummy_prefix, blanks.remove_extra_whitespaces, spec.unk_surface
 
 
 def _codec(spark: SparkSession, model_file: str) -> Callable[[], PieceCodec]:
