@@ -20,7 +20,12 @@ from tillroll.llm.viterbi import MergeLattice, UnigramLattice
 from tillroll.llm.vocabularies import read_tokenizer_file
 
 _BLANK = "▁"
-_WORD = re.compile(f"{_BLANK}*+[^{_BLANK}]+|{_BLANK}+")
+# Ways to cut a normalised text, finest first: the pairs of characters that are cut apart, and the resulting parts.
+_CUTS = [
+    (re.compile(r"[^▁]▁|[^\W_][.,]"), re.compile(r"▁*+(?:[^\W_]++(?=[▁.,])|[^▁]+)|▁+")),
+    (re.compile(r"[^▁]▁"), re.compile(r"▁*+[^▁]+|▁+")),
+    (re.compile(r"(?!)"), re.compile(r"(?s).+")),
+]
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -87,8 +92,8 @@ class PieceCodec:
                 surfaces.append(piece.replace(_BLANK, " ").encode())
         self._surfaces = pa.array(surfaces, pa.binary())
         self.lattice = MergeLattice(scores) if is_bpe else UnigramLattice(scores)
-        # If no piece spans the start of a word, all paths meet there, and frequent words need be searched only once.
-        self._by_word = all(_WORD.fullmatch(piece) for piece in scores)
+        # All paths meet at a cut that no piece spans, so frequent words need be searched only once.
+        self._parts = next(parts for cut, parts in _CUTS if not any(map(cut.search, scores)))
         self._encoded = Memo(lambda part: b"".join(map(self._piece_ids.__getitem__, self.lattice.segment(part))))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
@@ -116,8 +121,7 @@ class PieceCodec:
         return blanks
 
     def _encode_text(self, text: str) -> np.ndarray:
-        normal = self._model.normalize(text)
-        parts = _WORD.findall(normal) if self._by_word else [normal]
+        parts = self._parts.findall(self._model.normalize(text))
         ids = np.frombuffer(b"".join(map(self._encoded.__getitem__, parts)), np.int32)
         if self._byte_ids:
             return ids
