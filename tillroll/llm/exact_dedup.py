@@ -35,7 +35,9 @@ LEDGER = columns(
 
 _DOCUMENT = "doc_id long, text string"
 _LAST_BATCH = "last_batch"
-_BOUNDED_STATE_MEMORY = {
+# An executor may hold hundreds of state partitions. They share one memory budget, and reserve no disk in advance.
+_LEAN_STATE = {
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
@@ -98,7 +100,7 @@ def stream_exact_dedup(
         if batch_id > ledger.head.marks.get(_LAST_BATCH, -1):
             ledger.append(_outcomes(spark.read.schema(batch.schema).parquet(location)), marks={_LAST_BATCH: batch_id})
 
-    with session_settings(spark, _BOUNDED_STATE_MEMORY):
+    with session_settings(spark, _LEAN_STATE):
         return stream.start_aggregation(hit_state.unionByName(arrivals.withColumn("is_state", F.lit(False))), store)
 
 
