@@ -25,4 +25,4 @@ def array_sum(values: Column | str) -> Column:
 
 def set_checksum(*names: str) -> Column:
     """Aggregate: 128 bits that identify a set of distinct rows whatever their order, without gathering it."""
-    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *names)) for seed in (1, 2)))
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *names, *map(F.isnull, names))) for seed in (1, 2)))

@@ -85,20 +85,20 @@ def shared_store_weeks(lines: DataFrame) -> DataFrame:
     )
 
 
-def repeated_week_content(matched: DataFrame, min_listings: int = 5) -> DataFrame:
+def repeated_week_content(lines: DataFrame) -> DataFrame:
     """Deliveries with exactly the same stores and materials as one that the submitter sent for an earlier week.
 
     That is the mark of an old file sent again under a new date. Deliveries are compared by a 128-bit checksum
-    of their listings. Very small ones can be equal by chance and are left out.
+    of their distinct ``listings`` in both feeds, in which an unrecognised store or material is a value of its own.
+    Very small deliveries can be equal by chance, which that count lets a reader judge.
     """
     content = ["submitter", "listings", "checksum"]
     deliveries = checkpointed(
-        matched.where(active_with(*STORE_DELIVERY, "material_id"))
+        lines.where(active_with(*DELIVERY))
         .select(*STORE_DELIVERY, "material_id")
         .distinct()
         .groupBy(*DELIVERY)
         .agg(F.count("*").alias("listings"), set_checksum("store_id", "material_id").alias("checksum"))
-        .where(F.col("listings") >= min_listings)
     )
     originals = deliveries.groupBy(*content).agg(F.min("week_end").alias("original_week_end"))
     repeats = deliveries.join(as_lookup(originals), content).where("week_end > original_week_end")

@@ -30,7 +30,7 @@ def shared_store_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_week_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that repeat an earlier week's stores and products exactly, as a stale file would."""
-    return feeds.repeated_week_content(Warehouse(spark, data_dir)[MATCHED])
+    return feeds.repeated_week_content(Warehouse(spark, data_dir).lines)
 
 
 def resend_differences(spark: SparkSession, data_dir: str) -> DataFrame:
