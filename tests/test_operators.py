@@ -2,21 +2,25 @@
 
 import random
 from collections import Counter
+from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import combinations, groupby
 from math import prod
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import rows_frame
 from tests.compare import assert_rows
+from tillroll.functions.time import from_seconds
 from tillroll.operators import joins
 from tillroll.operators.components import connected_components
 from tillroll.operators.intervals import flatten_intervals, merge_intervals
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.similarity import similar_sets
+from tillroll.vocabulary import OPEN_END
 
 
 def runs(values):
@@ -131,3 +135,35 @@ def test_null_keys_match_nothing_and_repeats_multiply_nothing(spark, either_size
     assert_rows(joins.anti_join(rows, known, ["key"], F.col("guard")), [(1, None), (2, True), (None, True)])
     flagged = joins.flag_if_exists(rows, known, ["key"], "found").drop("guard")
     assert_rows(flagged, [(1, True), (1, True), (2, False), (None, False)])
+
+
+@pytest.mark.parametrize("versions_per_key", [joins.FEW_VERSIONS, joins.FEW_VERSIONS + 1])
+def test_rows_meet_every_version_in_effect(spark, either_size, versions_per_key):
+    rng = random.Random(7)
+    start = datetime(2024, 3, 10, 2, 30)
+    times = [start + timedelta(microseconds=rng.choice([-1, 1]) * int(10 ** rng.uniform(0, 15))) for _ in range(40)]
+    times += [start, datetime(1, 1, 1), OPEN_END, None]
+    rows = [(key, time) for key in (1, 2, 3, None) for time in times] * 2
+    keys = enumerate([1, 2, None] * versions_per_key)
+    versions = [(key, rng.choice(times), rng.choice(times), number) for number, key in keys]
+    expected = []
+    for key, time in rows:
+        matches = [v[3] for v in versions if None not in (time, *v) and v[0] == key and v[1] <= time <= v[2]]
+        expected += [(key, time, number) for number in matches or [None]]
+    joined = joins.point_in_time_join(
+        rows_frame(spark, rows, "key long, at timestamp_ntz"),
+        rows_frame(spark, versions, "key long, valid_from timestamp_ntz, valid_to timestamp_ntz, number long"),
+        ["key"],
+        "at",
+    )
+    assert_rows(joined, expected)
+
+
+def test_a_key_with_very_many_versions_costs_what_its_result_does(spark, as_if_huge):
+    # Comparing all 4 * 10^10 pairs would take half an hour.
+    hours = spark.range(200_000).withColumns({"key": F.lit(1), "at": from_seconds(F.col("id") * 3600)})
+    versions = hours.selectExpr("key", "id AS number", "at AS valid_from", "at + INTERVAL 59 MINUTES AS valid_to")
+    began = monotonic()
+    joined = joins.point_in_time_join(hours, versions, ["key"], "at")
+    assert_rows(joined.groupBy(F.col("id") == F.col("number")).count(), [(True, 200_000)])
+    assert monotonic() - began < 120

@@ -1,13 +1,16 @@
 """Properties of the physical plans that results alone would not reveal."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import sample_tables
-from tillroll.operators.joins import anti_join, as_lookup
+from tests.builders import line, sku
+from tests.compare import assert_rows, sample_tables
+from tillroll.operators.joins import anti_join, as_lookup, tiled_join
 from tillroll.plans import queries as plans
+from tillroll.reports import products
 from tillroll.reports import queries as reports
 from tillroll.session import BROADCAST_BYTES, BROADCAST_ROWS, session_settings
 from tillroll.sources.folders import scratch_location
@@ -29,6 +32,32 @@ def test_flags_read_each_feed_once_and_combine_lines_before_shuffling(spark, pla
     assert plan.rindex("Exchange hashpartitioning") < plan.index("partial_max") < plan.index("BroadcastHashJoin")
 
 
+@pytest.mark.parametrize("query", [plans.new_retail_rows, plans.new_deliveries])
+def test_a_load_shuffles_the_keys_of_its_target_once(spark, as_if_huge, plan_of, query):
+    plan = plan_of(query(spark, sample_tables("sf0.001")))
+    target_side = plan[plan.index("Sort [known_") :]
+    assert "_reporting" in target_side and target_side.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("query", [plans.classify_status, reports.submitter_timeliness, reports.reporting_with_status])
+def test_the_planner_broadcasts_fixed_tables_without_a_checkpoint(spark, plan_of, query):
+    plan = plan_of(query(spark, sample_tables("sf0.001")))
+    assert "ExistingRDD" not in plan
+    assert all("store_id" in keys for keys in re.findall(r"SortMergeJoin \[(.*?)\]", plan))
+
+
+def test_the_pairs_of_one_large_chain_are_made_by_many_tasks(spark, warehouse_with, either_size, monkeypatch):
+    # Store n lacks product n modulo 5.
+    sold = [line(str(store), material) for store in range(2000) for material in range(5) if material != store % 5]
+    tables = warehouse_with(scan_matched=sold, sku=[sku(material, "cat-0", True) for material in range(5)])
+    pairs = []
+    monkeypatch.setattr(products, "tiled_join", lambda *sides: pairs.append(tiled_join(*sides)) or pairs[0])
+    voids = reports.distribution_voids(spark, tables.folder)
+    assert_rows(voids, [("2024-Q2", 1, str(store), store % 5, 1600, 2000) for store in range(2000)])
+    per_task = Counter(row[0] for row in pairs[0].select(F.spark_partition_id()).collect())
+    assert per_task.total() == 10_000 and max(per_task.values()) < 5000
+
+
 def test_filters_and_columns_reach_the_scan(spark, plan_of):
     plan = plan_of(reports.missing_weeks(spark, sample_tables("sf0.001")), "formatted")
     assert set(re.findall("ReadSchema: (.*)", plan)) == {

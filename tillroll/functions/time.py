@@ -82,6 +82,11 @@ def to_seconds(at: Column | str) -> Column:
     return seconds_between(at, instant(date.min))
 
 
+def to_microseconds(at: Column | str) -> Column:
+    """Microseconds since the start of year 1."""
+    return ((column(at) - instant(date.min)).cast("decimal(18, 6)") * 1_000_000).cast("long")
+
+
 def from_seconds(seconds: Column | str) -> Column:
     """The inverse of ``to_seconds``."""
     return F.timestamp_add("SECOND", column(seconds), instant(date.min))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.logic import total
 from tillroll.functions.sizes import bytes_of
-from tillroll.functions.time import day_of, in_effect, shift
+from tillroll.functions.time import day_of, in_effect, shift, to_microseconds
 from tillroll.session import broadcast_byte_limit, broadcast_row_limit, shuffle_partitions
 from tillroll.sources.folders import checkpointed
 
 TILE_ROWS = 256
+FEW_VERSIONS = 64
 
 
 def splittable(rows: DataFrame) -> DataFrame:
@@ -40,11 +41,16 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpointed(rows))
 
 
-def anti_join(rows: DataFrame, known: DataFrame, keys: list[str], guard: Column | None = None) -> DataFrame:
-    """The rows whose key is not in ``known``. Rows for which ``guard`` is not true always stay."""
+def anti_join(
+    rows: DataFrame, known: DataFrame, keys: list[str], guard: Column | None = None, hot_keys: bool = True
+) -> DataFrame:
+    """The rows whose key is not in ``known``. Rows for which ``guard`` is not true always stay.
+
+    If no key can have many ``rows``, turn ``hot_keys`` off: ``known`` is then shuffled once instead of twice.
+    """
     known_keys = known.select(*(F.col(key).alias(f"known_{key}") for key in keys)).distinct()
-    conditions = [F.col(key) == F.col(f"known_{key}") for key in keys]
-    return rows.join(splittable(known_keys), conditions if guard is None else [*conditions, guard], "left_anti")
+    conditions = [F.col(key) == F.col(f"known_{key}") for key in keys] + ([] if guard is None else [guard])
+    return rows.join(splittable(known_keys) if hot_keys else known_keys, conditions, "left_anti")
 
 
 def priority_union(first: DataFrame, second: DataFrame, keys: list[str]) -> DataFrame:
@@ -58,7 +64,7 @@ def flag_if_exists(rows: DataFrame, source: DataFrame, keys: list[str], flag: st
     return rows.join(found, keys, "left").select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str, spread_by: str) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], size: str, spread_by: str) -> DataFrame:
     """An equi join for keys that are hot on both sides, where few input rows make a lot of output.
 
     Both sides carry the key's ``size``. The right rows of a key are dealt into tiles by ``spread_by``, and
@@ -67,8 +73,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str, spread_by
     tiles = F.ceil(F.col(size) / TILE_ROWS)
     visits = left.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     dealt = right.withColumn("tile", F.pmod(F.xxhash64(spread_by), tiles)).drop(size)
-    spread = visits.repartition(shuffle_partitions(left.sparkSession), key, "tile")
-    return spread.join(dealt, [key, "tile"]).drop("tile")
+    spread = visits.repartition(shuffle_partitions(left.sparkSession), *keys, "tile")
+    # A broadcast of the visits would undo their spreading.
+    return spread.join(dealt.hint("merge"), [*keys, "tile"]).drop("tile")
 
 
 def range_join(rows: DataFrame, intervals: DataFrame, at: Column, start: str, end: str) -> DataFrame:
@@ -100,9 +107,35 @@ def followed_within(
     )
 
 
-def point_in_time_join(rows: DataFrame, versions: DataFrame, keys: list[str], at: Column) -> DataFrame:
-    """Pair each row with every version of its key in effect at ``at``. A row without one stays, once."""
+def point_in_time_join(rows: DataFrame, versions: DataFrame, keys: list[str], at: str) -> DataFrame:
+    """Pair each row with every version of its key in effect at its ``at``. A row without one stays, once.
+
+    While no key has more than ``FEW_VERSIONS``, a row is simply compared with all of its key's. Otherwise time goes
+    into the join key, and each instant meets only the versions around it.
+    """
+    if not versions.groupBy(*keys).count().dropna().where(F.col("count") > FEW_VERSIONS).isEmpty():
+        matches = _versions_at(rows.select(*keys, at).dropna().distinct(), versions, keys, at)
+        return rows.join(matches, [*keys, at], "left").select(*rows.columns, *matches.drop(*keys, at).columns)
     hidden = {name: f"version_{name}" for name in [*keys, "valid_from", "valid_to"]}
     conditions = [F.col(key) == F.col(hidden[key]) for key in keys]
-    conditions.append(in_effect(at, hidden["valid_from"], hidden["valid_to"]))
+    conditions.append(in_effect(F.col(at), hidden["valid_from"], hidden["valid_to"]))
     return rows.join(versions.withColumnsRenamed(hidden), conditions, "left").drop(*hidden.values())
+
+
+def _versions_at(instants: DataFrame, versions: DataFrame, keys: list[str], at: str) -> DataFrame:
+    """Pair instants with the versions in effect, by an equi join on cells of time.
+
+    Cells come in widths of 8^n microseconds. A version is listed under the one or two cells that it touches of the
+    first width above its length, so no more than nine disjoint versions share a cell. An instant looks into its own
+    cell of each width that its key uses.
+    """
+    length = to_microseconds("valid_to") - to_microseconds("valid_from")
+    sized = versions.where(length >= 0).withColumn("cell_bits", (F.ceil(F.length(F.bin(length)) / 3) * 3).cast("int"))
+
+    def cell(time: str) -> Column:
+        return F.call_function("shiftright", to_microseconds(time), F.col("cell_bits"))
+
+    listed = sized.withColumn("cell", F.explode(F.sequence(cell("valid_from"), cell("valid_to"))))
+    looking = instants.join(splittable(sized.select(*keys, "cell_bits").distinct()), keys).withColumn("cell", cell(at))
+    near = looking.join(listed, [*keys, "cell_bits", "cell"])
+    return near.where(in_effect(F.col(at))).drop("cell_bits", "cell", "valid_from", "valid_to")

@@ -35,7 +35,7 @@ def similar_sets(rows: DataFrame, owner: str, item: str, threshold: Fraction, mi
     pairs = matches.unionByName(repeated.withColumn("jaccard", F.lit(1.0)))
     for side in "ab":
         owners = _suffixed(members.select("set_id", "copies", "owner"), side)
-        pairs = tiled_join(pairs, owners, f"set_id_{side}", f"copies_{side}", f"owner_{side}")
+        pairs = tiled_join(pairs, owners, [f"set_id_{side}"], f"copies_{side}", f"owner_{side}")
     return pairs.where("set_id_a != set_id_b OR owner_a < owner_b").select(
         F.least("owner_a", "owner_b").alias("a"),
         F.greatest("owner_a", "owner_b").alias("b"),
@@ -96,7 +96,7 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     pair = [f"{name}_{side}" for side in "ab" for name in ("set_id", "size", "copies")]
     at_most = F.col("found") + F.col("rest") - 1
     return (
-        tiled_join(larger, smaller, "item", "holders", "set_id_b")
+        tiled_join(larger, smaller, ["item"], "holders", "set_id_b")
         .where("size_a > size_b OR (size_a = size_b AND set_id_a > set_id_b)")
         .where(at_least(threshold, "size_b", "size_a"))
         .groupBy(*pair)

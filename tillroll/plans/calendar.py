@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.logic import active_with, column, first_row
 from tillroll.functions.time import dates_between, day_of, first_midnight, shift
-from tillroll.operators.joins import as_lookup, range_join
+from tillroll.operators.joins import range_join
 from tillroll.plans.config import active_types, of_type
 
 
@@ -84,5 +84,5 @@ def with_period(rows: DataFrame, calendar: DataFrame, at: Column | str, name: st
         F.greatest("start_at", shift(covered_until, 1, "MICROSECOND")).alias("period_start"),
         F.col("end_at").alias("period_end"),
     )
-    joined = range_join(rows, as_lookup(disjoint), column(at), "period_start", "period_end")
+    joined = range_join(rows, disjoint, column(at), "period_start", "period_end")
     return joined.drop("period_start", "period_end")

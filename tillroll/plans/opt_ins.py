@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.logic import active_with, present
 from tillroll.functions.time import from_seconds, in_effect, instant, to_seconds
 from tillroll.operators.intervals import merge_intervals
-from tillroll.operators.joins import as_lookup
 from tillroll.plans.config import active_types, of_type
 from tillroll.vocabulary import DEFAULT_CODES, STORE_CATEGORY, Codes
 
@@ -24,7 +23,7 @@ def enrolments(options: DataFrame, incentives: DataFrame, codes: Codes = DEFAULT
 
     An option with a missing date stays, with null bounds, so it is never in effect.
     """
-    incentives = as_lookup(incentives.where("active").select("initiative_id", "company_id", "end_sell_at", "end_at"))
+    incentives = incentives.where("active").select("initiative_id", "company_id", "end_sell_at", "end_at")
     dated = present("valid_from", "valid_to", "end_sell_at", "end_at")
     return (
         options.where(active_with("store_id") & (F.col("option_status") == codes.valid_option))

@@ -31,7 +31,8 @@ def new_deliveries(lines: DataFrame, recorded: DataFrame) -> DataFrame:
     """
     recognisable = is_true(active_with(*DELIVERY))
     candidates = lines.select(*DELIVERY, "active", F.when(~recognisable, F.col("feed")).alias("feed"))
-    return anti_join(candidates.distinct().drop("feed"), recorded.where("active"), DELIVERY, F.col("active"))
+    deliveries = candidates.distinct().drop("feed")
+    return anti_join(deliveries, recorded.where("active"), DELIVERY, F.col("active"), hot_keys=False)
 
 
 def reportable_lines(lines: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def store_category_flags(lines: DataFrame, roles: DataFrame) -> DataFrame:
 
 def new_retail_rows(flags: DataFrame, recorded: DataFrame) -> DataFrame:
     """The flag rows of unseen store deliveries. One active target row blocks all categories of its own."""
-    return anti_join(flags, recorded.where("active"), STORE_DELIVERY)
+    return anti_join(flags, recorded.where("active"), STORE_DELIVERY, hot_keys=False)
 
 
 def weekly_flags(reporting: DataFrame) -> DataFrame:

@@ -15,15 +15,16 @@ from tillroll.sources.tables import Tables
 from tillroll.vocabulary import DEFAULT_CODES, FEEDS, Codes
 
 _CONFIGURATION = ["system_setting", "company"]
+_STATUS_RULES = ["store_option", "initiative", "fiscal_calendar", "type_code", *_CONFIGURATION]
 FLAG_INPUTS = [*FEEDS, "sku", *_CONFIGURATION]
-STATUS_INPUTS = ["retail_reporting", "store_option", "initiative", "fiscal_calendar", "type_code", *_CONFIGURATION]
+STATUS_INPUTS = ["retail_reporting", *_STATUS_RULES]
 
 
 class Warehouse(Tables):
     """One run's view of the tables.
 
-    Configuration is read on first use and then kept, so all steps of a run agree on it. Make a new
-    ``Warehouse`` to pick up changes. Feeds and targets are read afresh each time.
+    The files of the configuration are listed on first use and then kept, so all steps of a run agree on it.
+    Make a new ``Warehouse`` to pick up changes. Feeds and targets are read afresh each time.
     """
 
     def __init__(
@@ -43,6 +44,7 @@ class Warehouse(Tables):
 
     @cached_property
     def material_roles(self) -> DataFrame:
+        self.check("sku", *_CONFIGURATION)
         return as_lookup(catalogue.material_roles(self["sku"], self.placeholders))
 
     @cached_property
@@ -51,7 +53,7 @@ class Warehouse(Tables):
 
     @cached_property
     def cutoffs(self) -> DataFrame:
-        return as_lookup(config.category_cutoffs(self.cutoff_entries))
+        return config.category_cutoffs(self.cutoff_entries)
 
     @cached_property
     def cycles(self) -> DataFrame:
@@ -80,7 +82,7 @@ class Warehouse(Tables):
 
     def status_versions(self) -> DataFrame:
         """The active versions of the programme status."""
-        return config.of_type(self["store_attribute"].where("active"), "type_id", as_lookup(self.status_types))
+        return config.of_type(self["store_attribute"].where("active"), "type_id", self.status_types)
 
     def calendar_contexts(self, *run_dates: date) -> dict[date, CalendarContext | None]:
         if new := [day for day in run_dates if day not in self._contexts]:
@@ -92,6 +94,7 @@ class Warehouse(Tables):
 
     def load_status_rules(self, *run_dates: date) -> Self:
         """Fetch all that statuses on these dates depend on side by side, rather than piece by piece on first use."""
+        self.check(*_STATUS_RULES)
         side_by_side(
             self.spark,
             lambda: self.calendar_contexts(*run_dates),

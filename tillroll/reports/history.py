@@ -28,7 +28,7 @@ def store_attributes_as_of(
     ]
     return (
         history.where(active_with(*STORE_CATEGORY) & in_effect(instant(at)))
-        .join(as_lookup(active_types(type_code, "attribute", *attributes.values())), "type_id")
+        .join(active_types(type_code, "attribute", *attributes.values()), "type_id")
         .groupBy(*STORE_CATEGORY)
         .agg(*values, F.count("*").alias("version_count"))
     )
@@ -40,7 +40,7 @@ def reporting_with_status(reporting: DataFrame, versions: DataFrame) -> DataFram
         *STORE_CATEGORY, "valid_from", "valid_to", "version_id", F.col("attribute_value").alias("store_status")
     )
     rows = reporting.where("active").select(*REPORTING_KEY)
-    return point_in_time_join(rows, statuses, STORE_CATEGORY, F.col("submitted_at"))
+    return point_in_time_join(rows, statuses, STORE_CATEGORY, "submitted_at")
 
 
 def status_history_faults(versions: DataFrame) -> DataFrame:

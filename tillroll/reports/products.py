@@ -8,7 +8,7 @@ from pyspark.sql.types import BinaryType
 
 from tillroll.functions.logic import active_with, present
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.joins import as_lookup, splittable
+from tillroll.operators.joins import as_lookup, tiled_join
 from tillroll.plans.calendar import with_period
 from tillroll.plans.catalogue import material_categories, own_materials
 from tillroll.plans.reporting import latest_deliveries
@@ -65,7 +65,8 @@ def own_share_by_cycle(matched: DataFrame, sku: DataFrame, cycles: DataFrame) ->
 def distribution_voids(matched: DataFrame, sku: DataFrame, quarters: DataFrame) -> DataFrame:
     """The stores that lack an own product which more than half of their chain sold in a fiscal quarter.
 
-    Stores are paired with those majority products only, so the pairs are fewer than twice the listings.
+    Stores are paired with those majority products only, so the pairs are fewer than twice the listings. A large
+    chain's stores are dealt into tiles, so that many tasks share its pairs.
     """
     chain = ["quarter_code", "submitter"]
     own = as_lookup(own_materials(sku).withColumn("own_id", F.col("material_id")))
@@ -77,15 +78,17 @@ def distribution_voids(matched: DataFrame, sku: DataFrame, quarters: DataFrame)
         .distinct()
     )
     stores = checkpointed(listings.select(*chain, "store_id").distinct())
+    sizes = as_lookup(stores.groupBy(*chain).agg(F.count("*").alias("chain_stores")))
     majority = (
         listings.dropna()
         .groupBy(*chain, "material_id")
         .agg(F.count("*").alias("carrying_stores"))
-        .join(splittable(stores.groupBy(*chain).agg(F.count("*").alias("chain_stores"))), chain)
+        .join(sizes, chain)
         .where("2 * carrying_stores > chain_stores AND carrying_stores < chain_stores")
     )
-    expected = stores.join(as_lookup(majority), chain)
-    return expected.join(listings, [*chain, "store_id", "material_id"], "left_anti")
+    expected = tiled_join(majority, stores.join(sizes, chain), chain, "chain_stores", "store_id")
+    voids = expected.join(listings, [*chain, "store_id", "material_id"], "left_anti")
+    return voids.select(*chain, "store_id", "material_id", "carrying_stores", "chain_stores")
 
 
 def frequent_material_sets(matched: DataFrame, min_support: Fraction = Fraction(1, 100)) -> DataFrame:
