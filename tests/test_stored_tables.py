@@ -3,7 +3,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, line, write_tables
-from tests.compare import stores_in
+from tests.compare import assert_rows, stores_in
 from tillroll.jobs.trials import Stopped, stop_before
 from tillroll.sources.schemas import LINE, SchemaMismatch
 from tillroll.sources.stored import BY_WEEK, StaleTable, StoredTable
@@ -77,6 +77,25 @@ def test_compaction_rewrites_only_scattered_partitions(spark, tmp_path, lines):
     assert table.find("first") == first
 
 
+def test_the_latest_amendment_of_a_key_wins_in_clones_and_after_compaction(spark, tmp_path, table, lines):
+    table.append(lines("a", "b"))
+    table.amend(lines("b", "c", submitter=2), "store_id")
+    assert stores_in(table.written(table.amend(lines("c", submitter=3), "store_id"))) == ["c"]
+    with pytest.raises(ValueError, match="not an append"):
+        table.added_since(1)
+
+    clone = StoredTable.clone(spark, table.location, str(tmp_path / "clone"), LINE)
+    assert table.compact().amendments == []
+    for rows in (table.read(version=3), reopened(table).read(), clone.read()):
+        assert_rows(rows.select("store_id", "submitter"), [("a", 1), ("b", 2), ("c", 3)])
+
+
+def test_a_missing_column_is_not_read_as_nulls(spark, tmp_path, lines):
+    lines("a").drop("active").write.parquet(str(tmp_path / "scan_matched.parquet"))
+    with pytest.raises(SchemaMismatch, match="active is missing"):
+        Tables(spark, str(tmp_path))["scan_matched"]
+
+
 def test_clones_leave_their_source_alone(spark, tmp_path, lines):
     plain = write_tables(tmp_path / "plain", scan_matched=[line("a")]) + "/scan_matched.parquet"
     first = StoredTable.clone(spark, plain, str(tmp_path / "first"), LINE)

@@ -134,6 +134,6 @@ def _evidence(warehouse: Warehouse) -> DataFrame:
 def _changed_versions(warehouse: Warehouse, run_date: date, kind: str) -> DataFrame:
     history = warehouse.load_status_rules(run_date)["store_attribute"]
     changes = warehouse.status_changes(warehouse.first_submissions(), history, run_date)
-    versions = status.refreshed_history(history, changes, Audit(snapshot.USER, run_date))
+    versions = status.status_version_changes(history, changes, Audit(snapshot.USER, run_date))
     changed = versions.where(F.col(CHANGE_KIND) == kind).select(*SCHEMAS["store_attribute"].names)
     return changed.withColumn("valid_to", seconds_text("valid_to"))

@@ -7,7 +7,7 @@ from tillroll.functions.audit import Audit
 from tillroll.functions.logic import present
 from tillroll.functions.time import in_effect, instant
 from tillroll.operators.joins import anti_join, splittable
-from tillroll.operators.versions import apply_changes
+from tillroll.operators.versions import changed_versions
 from tillroll.plans.calendar import CalendarContext
 from tillroll.sources.folders import checkpointed
 from tillroll.sources.schemas import TEXT, TIME, columns, empty_rows
@@ -38,7 +38,7 @@ def first_submissions(reporting: DataFrame, cutoffs: DataFrame) -> DataFrame:
 def mark_opt_ins(firsts: DataFrame, opt_ins: DataFrame) -> DataFrame:
     """Add ``opted_in`` to the first submissions. Both inputs have one row per store and category."""
     marked = firsts.join(opt_ins.withColumn("opted_in", F.lit(True)), STORE_CATEGORY, "left")
-    return marked.select(*STORE_CATEGORY, "first_submitted_at", F.isnotnull("opted_in").alias("opted_in"))
+    return marked.drop("company_id").withColumn("opted_in", F.isnotnull("opted_in"))
 
 
 def classify_status(firsts: DataFrame, opt_ins: DataFrame, context: CalendarContext | None) -> DataFrame:
@@ -73,15 +73,15 @@ def status_changes(
     # Two joins instead of an outer one, which Spark could not split if one store had very many versions.
     replacing = current.join(splittable(computed), STORE_CATEGORY).where("NOT new_status <=> old_status")
     return (
-        replacing.unionByName(anti_join(computed, current, STORE_CATEGORY), allowMissingColumns=True)
+        replacing.unionByName(anti_join(computed, current, STORE_CATEGORY, hot_keys=False), allowMissingColumns=True)
         .withColumns({"type_id": F.lit(type_id), "valid_from": _effective_date(context)})
         .select(*STATUS_CHANGE.names)
     )
 
 
-def refreshed_history(history: DataFrame, changes: DataFrame, audit: Audit) -> DataFrame:
-    """The whole attribute history once the status changes are applied."""
-    return apply_changes(history, changes.withColumnRenamed("new_status", "attribute_value"), audit)
+def status_version_changes(history: DataFrame, changes: DataFrame, audit: Audit) -> DataFrame:
+    """The versions that the status changes close and open, as they are afterwards."""
+    return changed_versions(history, changes.withColumnRenamed("new_status", "attribute_value"), audit)
 
 
 def _status(context: CalendarContext) -> Column:

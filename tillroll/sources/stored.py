@@ -13,19 +13,22 @@ in the same file as its rows, so the two cannot disagree. Nothing is overwritten
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
-from itertools import chain
+from dataclasses import asdict, dataclass, field, replace
+from itertools import chain, pairwise
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tillroll.sources.folders import Folder
-from tillroll.sources.schemas import columns, empty_rows, require_columns
+from tillroll.sources.schemas import INTEGER, columns, empty_rows, require_columns
+
+COMMIT_FILES = "commits/*.json"
 
 _UNPARTITIONED = ""
 _NULL_PARTITION = "none"
+_AMENDMENT = "amendment"
 
 
 class StaleTable(RuntimeError):
@@ -56,14 +59,22 @@ class Commit:
     """One version of a table.
 
     ``folders`` lists the live folders of each partition, ``written`` the one that this commit added, and
-    ``marks`` the progress that jobs have saved so far.
+    ``marks`` the progress that jobs have saved so far. Rows in the ``amendments`` folders supersede those with
+    the same ``key``. A ``compaction`` moves rows to new files and changes none.
     """
 
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     written: dict[str, str] = field(default_factory=dict)
-    marks: dict[str, str | int] = field(default_factory=dict)
+    marks: dict[str, str | int | list] = field(default_factory=dict)
     partitioning: dict[str, str] | None = None
+    amendments: list[str] = field(default_factory=list)
+    key: str | None = None
+    compaction: bool = False
+
+    @property
+    def paths(self) -> list[str]:
+        return list(chain.from_iterable(self.folders.values()))
 
 
 class StoredTable:
@@ -87,7 +98,7 @@ class StoredTable:
         self._folder = Folder(spark, location)
         if not self._folder.has(_commit_file(0)):
             raise FileNotFoundError(f"No stored table has been created at {location}")
-        self.head = self.commit(int(self._folder.last_name("commits/*.json").removesuffix(".json")))
+        self.head = self.commit(int(self._folder.last_name(COMMIT_FILES).removesuffix(".json")))
 
     @staticmethod
     def exists(spark: SparkSession, location: str) -> bool:
@@ -113,7 +124,8 @@ class StoredTable:
         if cls.exists(spark, source):
             original = cls(spark, source, schema)
             folders = {key: original._absolute(paths) for key, paths in original.head.folders.items()}
-            first = Commit(folders=folders, partitioning=original.head.partitioning)
+            amendments = original._absolute(original.head.amendments)
+            first = replace(original.head, version=0, folders=folders, written={}, marks={}, amendments=amendments)
         else:
             require_columns(spark.read.parquet(source).schema, schema, source)
             first = Commit(folders={_UNPARTITIONED: [source]})
@@ -133,23 +145,51 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of all or some partitions, now or in an earlier version."""
-        folders = (self.head if version is None else self.commit(version)).folders
-        chosen = folders if partitions is None else partitions
-        return self._scan([path for key in chosen for path in folders.get(key, [])], self.schema)
+        commit = self.head if version is None else self.commit(version)
+        chosen = commit.folders if partitions is None else partitions
+        rows = self._scan([path for key in chosen for path in commit.folders.get(key, [])], self.schema)
+        if not commit.amendments:
+            return rows
+        amended = self._scan(commit.amendments, columns(self.schema, **{_AMENDMENT: INTEGER}))
+        age = F.row_number().over(Window.partitionBy(commit.key).orderBy(F.desc(_AMENDMENT)))
+        latest = amended.withColumn(_AMENDMENT, age).where(F.col(_AMENDMENT) == 1).drop(_AMENDMENT)
+        return latest.unionByName(rows.join(amended, commit.key, "left_anti"))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The partitions that the given rows fall into, or the whole table if it has none."""
+        return self.read(self.partitioning and self.partitioning.values_in(rows))
 
     def written(self, commit: Commit, **extra: DataType) -> DataFrame:
         """The rows that one commit wrote, with ``extra`` columns that it stored beyond the schema."""
         return self._scan(list(commit.written.values()), columns(self.schema, **extra))
 
-    def added_since(self, version: int) -> DataFrame:
-        """The rows appended after a version. Any that were rewritten since count as new too."""
-        old = set(chain.from_iterable(self.commit(version).folders.values()))
-        live = chain.from_iterable(self.head.folders.values())
-        return self._scan([path for path in live if path not in old], self.schema)
+    def added_since(self, version: int, until: int | None = None) -> DataFrame:
+        """The rows appended after a version, up to another or to now. Raises if any were changed or removed."""
+        paths = []
+        last = self.head.version if until is None else until
+        for before, commit in pairwise(map(self.commit, range(version, last + 1))):
+            if commit.compaction:
+                continue
+            if commit.amendments != before.amendments or not set(before.paths) <= set(commit.paths):
+                raise ValueError(f"Version {commit.version} of {self.location} is not an append")
+            paths.extend(commit.written.values())
+        return self._scan(paths, self.schema)
 
     def append(self, rows: DataFrame, label: str | None = None, marks: dict | None = None) -> Commit:
         """Add rows. Columns beyond the schema are stored, but only ``written`` shows them."""
-        return self._commit(rows, self.head.folders, label, marks)
+        return self._add(rows, self.head.folders, label, marks)
+
+    def amend(self, rows: DataFrame, key: str, label: str | None = None) -> Commit:
+        """Add rows in place of any with the same primary ``key``, without writing the others again."""
+        if self.partitioning or self.head.key not in (None, key):
+            raise ValueError(f"{self.location} is partitioned or has another key than {key}")
+        written = self._write(rows.withColumn(_AMENDMENT, F.lit(len(self.head.amendments)).cast(INTEGER)))
+        amendments = [*self.head.amendments, *written.values()]
+        return self._commit(label, None, written=written, amendments=amendments, key=key)
+
+    def mark(self, label: str | None) -> Commit:
+        """Record that a job has run and had nothing to write."""
+        return self._commit(label, None, written={})
 
     def replace(
         self,
@@ -159,27 +199,36 @@ class StoredTable:
         marks: dict | None = None,
     ) -> Commit:
         """Swap the whole table, or the given partitions, for the rows. They may derive from the table."""
+        return self._add(rows, self._all_but(partitions), label, marks, amendments=[])
+
+    def compact(
+        self, min_folders: int = 2, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Commit | None:
+        """Rewrite the partitions that are spread over that many folders. Unless ``combine`` merges rows, all stay."""
+        spread = {key: len(paths) for key, paths in self.head.folders.items()}
+        if self.head.amendments:
+            spread = {_UNPARTITIONED: len(self.head.paths + self.head.amendments)}
+        scattered = [key for key, folders in spread.items() if folders >= min_folders]
+        if not scattered:
+            return None
+        rows = (combine(self.read(scattered)) if combine else self.read(scattered)).hint("rebalance")
+        return self._add(rows, self._all_but(scattered), None, None, amendments=[], compaction=combine is None)
+
+    def _all_but(self, partitions: Collection[str] | None) -> dict[str, list[str]]:
         folders = self.head.folders
-        kept = {} if partitions is None else {key: folders[key] for key in folders if key not in partitions}
-        return self._commit(rows, kept, label, marks)
-
-    def compact(self, min_folders: int = 2) -> Commit | None:
-        """Rewrite the partitions that appends have spread over that many folders. The rows stay the same."""
-        scattered = [key for key, paths in self.head.folders.items() if len(paths) >= min_folders]
-        return self.replace(self.read(scattered).hint("rebalance"), scattered) if scattered else None
+        return {} if partitions is None else {key: folders[key] for key in folders if key not in partitions}
 
-    def _commit(
-        self, rows: DataFrame, kept: dict[str, list[str]], label: str | None, marks: dict | None
+    def _add(
+        self, rows: DataFrame, kept: dict[str, list[str]], label: str | None, marks: dict | None, **changes
     ) -> Commit:
         written = self._write(rows)
+        folders = kept | {key: [*kept.get(key, []), path] for key, path in written.items()}
+        return self._commit(label, marks, written=written, folders=folders, **changes)
+
+    def _commit(self, label: str | None, marks: dict | None, compaction: bool = False, **changes) -> Commit:
         version = self.head.version + 1
-        pending = Commit(
-            version=version,
-            folders=kept | {key: [*kept.get(key, []), path] for key, path in written.items()},
-            written=written,
-            marks=self.head.marks | (marks or {}) | ({label: version} if label else {}),
-            partitioning=self.head.partitioning,
-        )
+        marks = self.head.marks | (marks or {}) | ({label: version} if label else {})
+        pending = replace(self.head, version=version, marks=marks, compaction=compaction, **changes)
         if self._before_commit:
             self._before_commit(pending)
         _publish(self._folder, pending)

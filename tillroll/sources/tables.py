@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +34,9 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it is now, with its declared schema."""
+        self._check(name)
         location = self.location(name)
         if location.startswith(CATALOG_PREFIX):
-            self._check(name)
             return self.spark.table(location.removeprefix(CATALOG_PREFIX)).to(SCHEMAS[name])
         if StoredTable.exists(self.spark, location):
             return self.target(name).read()
@@ -47,23 +48,31 @@ class Tables:
 
     @property
     def lines(self) -> DataFrame:
+        self.check(MATCHED, UNMATCHED)
         return both_feeds(self[MATCHED], self[UNMATCHED])
 
     def check(self, *names: str) -> None:
         """Raise if a table is absent or has a missing or mistyped column.
 
-        Jobs do this before they write, because reading with a declared schema would fill a missing column with
-        nulls. Stored tables need no check, as every write to them has passed one.
+        Reading with a declared schema would fill a missing column with nulls, so every table is checked when it is
+        first read, and jobs check all their inputs before they write. Stored tables passed a check with every write.
         """
-        side_by_side(self.spark, *(partial(self._check, name) for name in names if name not in self._checked))
-        self._checked.update(names)
+        side_by_side(self.spark, *(partial(self._check, name) for name in names))
 
     def _check(self, name: str) -> None:
+        if name in self._checked:
+            return
         location = self.location(name)
         if location.startswith(CATALOG_PREFIX):
             require_columns(self.spark.table(location.removeprefix(CATALOG_PREFIX)).schema, SCHEMAS[name], name)
         elif not StoredTable.exists(self.spark, location):
-            require_columns(self.spark.read.parquet(location).schema, SCHEMAS[name], name)
+            try:
+                require_columns(self.spark.read.parquet(location).schema, SCHEMAS[name], name)
+            except AnalysisException as error:
+                # A folder that no file has arrived in yet is an empty table.
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+        self._checked.add(name)
 
 
 def both_feeds(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
