@@ -1,14 +1,19 @@
+from datetime import timedelta
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import SENT, STAMP, WEEK, at, line, write_tables
+from tests.builders import SENT, STAMP, WEEK, arrow_table, at, line, write_tables
 from tests.compare import assert_rows, stores_in
 from tillroll.jobs.landing import LandingZone, import_extract, land_feeds
+from tillroll.jobs.trials import Stopped, stop_before
 from tillroll.session import session_settings
 from tillroll.sources.delimited import REJECTED_RECORD, read_extract
 from tillroll.sources.schemas import LINE, SchemaMismatch
 from tillroll.sources.stored import StoredTable
 from tillroll.sources.tables import Tables
+from tillroll.vocabulary import MATCHED
 
 HEADER = ",".join(LINE.names)
 TIMES = "2024-05-04T00:00:00,2024-05-06T09:00:00.000000"
@@ -26,6 +31,35 @@ def test_only_new_input_adds_lines(spark, tmp_path):
     assert list(zone.accepted["scan_matched"].head.folders) == ["2024-05-04"]
 
 
+@pytest.mark.parametrize("stopped_at", ["files", "accepted", "quarantine"])
+def test_a_stopped_landing_loses_nothing_when_clock_and_feed_have_moved_on(spark, tmp_path, stopped_at):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    raw = Tables(spark, write_tables(tmp_path / "raw"), {MATCHED: str(inbox)})
+    soon = STAMP["clock"] + timedelta(minutes=30)
+    pq.write_table(arrow_table(MATCHED, [line("a"), line("soon", submitted_at=soon)]), inbox / "1.parquet")
+    zone = LandingZone(spark, str(tmp_path / "zone"))
+    doomed = getattr(zone, stopped_at)
+    doomed[MATCHED] = StoredTable(spark, doomed[MATCHED].location, doomed[MATCHED].schema, stop_before(version=1))
+    with pytest.raises(Stopped):
+        land_feeds(raw, zone, STAMP["clock"])
+
+    pq.write_table(arrow_table(MATCHED, [line("a")]), inbox / "2.parquet")
+    zone = LandingZone(spark, str(tmp_path / "zone"))
+    for _ in range(2):
+        land_feeds(raw, zone, STAMP["clock"] + timedelta(hours=1))
+    expected = [("a", "accepted"), ("a", "accepted"), ("soon", "accepted" if stopped_at == "files" else "future")]
+    assert_rows(zone.lines().select("store_id", "outcome"), expected)
+
+
+def test_a_rewritten_file_adds_only_the_lines_that_it_gained(spark, tmp_path):
+    zone, lines = LandingZone(spark, str(tmp_path / "zone")), []
+    for gained in ([line("a"), line("b", None)], [line("a")], [], [line("b", None), line("c")]):
+        lines += gained
+        land_feeds(Tables(spark, write_tables(tmp_path / "raw", scan_matched=lines)), zone, STAMP["clock"])
+        assert stores_in(zone.lines()) == sorted(row["store_id"] for row in lines)
+
+
 def test_a_mistyped_feed_is_refused_before_either_is_landed(spark, tmp_path):
     raw = Tables(spark, write_tables(tmp_path / "raw", scan_matched=[line()]))
     raw["scan_matched"].withColumn("active", F.lit(1)).write.parquet(str(tmp_path / "mistyped"))

@@ -12,22 +12,26 @@ from tillroll.functions.time import instant
 from tillroll.jobs.results import WriteResult, report_inserts, reported
 from tillroll.session import side_by_side
 from tillroll.sources.delimited import REJECTED_RECORD, read_extract
-from tillroll.sources.schemas import LINE, TEXT, columns
-from tillroll.sources.stored import BY_WEEK, StoredTable
-from tillroll.sources.tables import Tables, both_feeds
+from tillroll.sources.folders import Folder, checkpointed
+from tillroll.sources.schemas import INTEGER, LINE, TEXT, columns
+from tillroll.sources.stored import BY_WEEK, Commit, StoredTable
+from tillroll.sources.tables import CATALOG_PREFIX, Tables, both_feeds
 from tillroll.vocabulary import FEEDS, MATCHED
 
 ACCEPTED = "accepted"
 QUARANTINED_LINE = columns(LINE, outcome=TEXT)
+# A drop is the files that one run took in, and is numbered by the version of this table that lists them.
+LANDED_FILE = columns(source_file=TEXT, file_size=INTEGER, modified_ms=INTEGER, drop=INTEGER)
 
 
 class LandingZone:
-    """Per feed, a table of accepted lines, stored by week and ready to serve as that feed, and a quarantine."""
+    """Per feed: its accepted lines, stored by week and fit to serve as that feed, a quarantine, and the files seen."""
 
     def __init__(self, spark: SparkSession, location: str):
         table = partial(StoredTable.open_or_create, spark)
         self.accepted = {feed: table(f"{location}/accepted/{feed}", LINE, BY_WEEK) for feed in FEEDS}
         self.quarantine = {feed: table(f"{location}/quarantine/{feed}", QUARANTINED_LINE) for feed in FEEDS}
+        self.files = {feed: table(f"{location}/files/{feed}", LANDED_FILE) for feed in FEEDS}
 
     def lines(self) -> DataFrame:
         """Every stored line with its feed and outcome."""
@@ -53,23 +57,22 @@ def line_outcome(feed: str, clock: datetime) -> Column:
 
 
 def land_feeds(raw: Tables, zone: LandingZone, clock: datetime | None = None) -> list[WriteResult]:
-    """Check one drop of both feeds and add its lines to the zone.
+    """Check the Parquet files of both feeds that the zone has not seen, and add their lines to it.
 
-    A feed with exactly the content of an earlier drop adds nothing. Any other counts as new, all of it.
+    A file that was rewritten adds only the lines that it gained. A feed that is a copy of an earlier drop adds nothing.
+    The files and the clock are recorded before any line is stored, so a stopped run is completed exactly as it began.
     """
     raw.check(*FEEDS)
     clock = clock or Audit.of(raw.spark).at
 
     def land(feed: str) -> list[WriteResult]:
-        lines = raw[feed]
-        label = f"landing {_fingerprint(lines)}"
-        judged = lines.withColumn("outcome", line_outcome(feed, clock))
-        good = F.col("outcome") == ACCEPTED
-        return [
-            _append_once(feed, zone.accepted[feed], judged.where(good).drop("outcome"), label),
-            _append_once(f"{feed} quarantine", zone.quarantine[feed], judged.where(~good), label),
-        ]
+        completed = _store_last_drop(zone, feed)
+        _record_drop(zone, feed, raw, clock)
+        return completed + _store_last_drop(zone, feed) or [reported(WriteResult(feed, note="nothing new to land"))]
 
+    for feed in FEEDS:
+        if raw.location(feed).startswith(CATALOG_PREFIX) or StoredTable.exists(raw.spark, raw.location(feed)):
+            raise ValueError(f"Landing takes plain Parquet files, which {raw.location(feed)} is not")
     return list(chain.from_iterable(side_by_side(raw.spark, *(partial(land, feed) for feed in FEEDS))))
 
 
@@ -86,6 +89,59 @@ def import_extract(
     ]
 
 
+def _record_drop(zone: LandingZone, feed: str, raw: Tables, clock: datetime) -> None:
+    """List the feed's new and changed files, if there are any, as the next drop."""
+    seen, lines = zone.files[feed], raw[feed]
+    described = [_source_file(), "_metadata.file_size", F.unix_millis("_metadata.file_modification_time")]
+    listing = raw.spark.read.load(raw.location(feed), "binaryFile").select(*described).toDF(*LANDED_FILE.names[:-1])
+    new = checkpointed(listing.join(seen.read(), listing.columns, "left_anti"))
+    if n_new := new.count():
+        marks = {"location": Folder(raw.spark, raw.location(feed)).uri, "clock": clock.isoformat(), "is_copy": False}
+        drop = seen.head.version + 1
+        if n_new == len(lines.inputFiles()):
+            # Contents are compared only with those of earlier drops that had the same number of lines.
+            size = f"drops of {lines.count()} lines"
+            alike = seen.head.marks.get(size, [])
+            is_copy = any(_fingerprint(lines) == _fingerprint(_stored(zone, feed, n).to(LINE)) for n in alike)
+            marks |= {"is_copy": is_copy, size: alike if is_copy else [*alike, drop]}
+        seen.append(new.withColumn("drop", F.lit(drop).cast(INTEGER)).repartition(1), marks=marks)
+
+
+def _store_last_drop(zone: LandingZone, feed: str) -> list[WriteResult]:
+    """Store whatever is still missing of the lines of the latest drop."""
+    seen = zone.files[feed]
+    drop, label = seen.head, f"drop {seen.head.version}"
+    if not drop.version or drop.marks["is_copy"] or zone.quarantine[feed].find(label):
+        return []
+    files = seen.written(drop).select("source_file")
+    # Spark holds a scan's file names in one place anyway. As literals, they spare it from opening the other files.
+    in_drop = F.col("source_file").isin([row.source_file for row in files.collect()])
+    lines = seen.spark.read.schema(LINE).parquet(drop.marks["location"]).select(*LINE.names, _source_file())
+    lines = lines.where(in_drop)
+    rewritten = seen.read(version=drop.version - 1).join(files, "source_file")
+    for (earlier,) in rewritten.select("drop").distinct().collect():
+        lines = lines.exceptAll(_stored(zone, feed, earlier))
+    judged = lines.withColumn("outcome", line_outcome(feed, datetime.fromisoformat(drop.marks["clock"])))
+    good = F.col("outcome") == ACCEPTED
+    return [
+        _append_once(feed, zone.accepted[feed], judged.where(good).drop("outcome"), label),
+        _append_once(f"{feed} quarantine", zone.quarantine[feed], judged.where(~good), label),
+    ]
+
+
+def _stored(zone: LandingZone, feed: str, drop: int) -> DataFrame:
+    """The lines that a drop added to either table, with their ``source_file``."""
+    accepted, quarantined = (
+        table.written(table.find(f"drop {drop}") or Commit(), source_file=TEXT).drop("outcome")
+        for table in (zone.accepted[feed], zone.quarantine[feed])
+    )
+    return accepted.unionByName(quarantined)
+
+
+def _source_file() -> Column:
+    return F.col("_metadata.file_path").alias("source_file")
+
+
 def _append_once(name: str, table: StoredTable, rows: DataFrame, label: str) -> WriteResult:
     if done := table.find(label):
         return reported(WriteResult(name, done, note="already landed"))
