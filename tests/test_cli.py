@@ -38,10 +38,9 @@ def test_a_query_takes_dates_and_writes_parquet(spark, data, tmp_path):
     assert_rows(spark.read.parquet(out).select("submitter", "missed_weeks"), [(1, 3)])
 
 
-def test_a_stream_works_off_a_single_file_but_refuses_a_stored_table(spark, data, tmp_path):
-    target = str(tmp_path / "target")
-    command = ["stream", "daily-volume", target, "--checkpoint", str(tmp_path / "progress"), "--data", data]
-    main(command)
+def test_a_stream_works_off_a_single_file_and_its_result_can_be_read(spark, data, tmp_path):
+    target, out = str(tmp_path / "target"), str(tmp_path / "out")
+    main(["stream", "daily-volume", target, "--checkpoint", str(tmp_path / "progress"), "--data", data])
     assert_rows(StoredTable(spark, target, DAILY_VOLUME).read().select("submitter", "line_count"), [(1, 1)])
-    with pytest.raises(ValueError, match="plain Parquet"):
-        main([*command, f"--table=scan_matched={target}"])
+    main(["read-stream", "daily-volume", target, "--out", out, "--data", data])
+    assert_rows(spark.read.parquet(out).select("submitter", "line_count"), [(1, 1)])

@@ -55,24 +55,36 @@ def _output(rows: DataFrame, out: str | None) -> None:
         rows.show(truncate=80)
 
 
-# Each stream's start function, and the schema and partitioning of the table that it keeps current.
+# Each stream's start function, the schema and partitioning of the table that it keeps, and how to read that.
 _STREAMS = {
-    "submitters": (reporting.stream_submitter_reporting, SCHEMAS["submitter_reporting"], None),
-    "retail": (reporting.stream_retail_reporting, reporting.LIVE_FLAGS, BY_WEEK),
-    "status": (reporting.stream_store_status, reporting.STORE_STATUS, None),
-    "daily-volume": (monitors.stream_daily_volume, monitors.DAILY_VOLUME, monitors.BY_VOLUME_MONTH),
-    "resends": (monitors.stream_pair_feeds, monitors.RESEND_PAIR, None),
-    "silences": (monitors.stream_store_silences, monitors.STORE_SILENCE, None),
+    "submitters": (reporting.stream_submitter_reporting, SCHEMAS["submitter_reporting"], BY_WEEK, None),
+    "retail": (reporting.stream_retail_reporting, reporting.LIVE_FLAGS, BY_WEEK, reporting.current_flags),
+    "status": (reporting.stream_store_status, reporting.STORE_STATUS, None, reporting.current_statuses),
+    "daily-volume": (
+        monitors.stream_daily_volume,
+        monitors.DAILY_VOLUME,
+        monitors.BY_VOLUME_MONTH,
+        monitors.daily_volume,
+    ),
+    "resends": (monitors.stream_pair_feeds, monitors.RESEND_PAIR, BY_WEEK, None),
+    "silences": (monitors.stream_store_silences, monitors.ACTIVE_STRETCH, None, monitors.silence_alerts),
 }
 
 
 def _stream(warehouse: Warehouse, stream: str, location: str, checkpoint: str, interval: str | None) -> None:
-    """Keep a table current from the Parquet files that arrive in the input tables' folders."""
-    start, schema, partitioning = _STREAMS[stream]
+    """Keep a table current from the files that arrive in the input tables, or the rows appended to stored ones."""
+    start, schema, partitioning, _ = _STREAMS[stream]
     target = StoredTable.open_or_create(warehouse.spark, location, schema, partitioning)
     start(warehouse, target, Stream(checkpoint, interval=interval)).awaitTermination()
 
 
+def _read_stream(warehouse: Warehouse, stream: str, location: str, out: str | None) -> None:
+    """Show or export what a stream has worked out so far, as of now."""
+    _, schema, _, resolve = _STREAMS[stream]
+    rows = StoredTable(warehouse.spark, location, schema).read()
+    _output(resolve(rows) if resolve else rows, out)
+
+
 _PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 _ARGUMENTS = {
     "--data": {"required": True, "help": "folder that holds each table as NAME.parquet"},
@@ -96,7 +108,7 @@ _ARGUMENTS = {
     "query": {"choices": named_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": _STREAMS},
     "extract": {"help": "file or folder to read"},
-    "location": {"help": "where to store the result"},
+    "location": {"help": "where the result is stored"},
     "run_dates": {"type": date.fromisoformat, "nargs": "+"},
 }
 _STAMP = ["--user", "--clock"]
@@ -118,6 +130,7 @@ _COMMANDS = {
     "land": (_land, ["location", "--clock"]),
     "import": (_import, ["extract", "name", "--quarantine", "--single-line"]),
     "stream": (_stream, ["stream", "location", "--checkpoint", "--interval"]),
+    "read-stream": (_read_stream, ["stream", "location", "--out"]),
     "create": (targets.create_target, ["name", "--source", "--by-week"]),
     "compact": (targets.compact_target, ["name"]),
     "read": (_read, ["name", "--version", "--out"]),

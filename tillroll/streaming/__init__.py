@@ -1,6 +1,6 @@
 """Structured Streaming versions of the jobs, and monitors on the feeds.
 
 Lines arrive months late and some are dated in the future, so no watermark could be both safe and useful.
-The streams use none and drop nothing. What they remember is reduced to keys, never lines, and lives on disk:
-in RocksDB or in stored tables. Every sink is idempotent, so a batch replayed after a stop does no harm.
+The streams use none and drop nothing. What they remember is reduced to keys, never lines, and lives in stored
+tables, of which a batch reads at most the weeks that it touches. A batch replayed after a stop does no harm.
 """

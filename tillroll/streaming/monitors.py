@@ -1,20 +1,21 @@
 """Streams that watch the feeds: daily volume, resends of unmatched deliveries, and silent stores."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.audit import Audit
-from tillroll.functions.logic import active_with
+from tillroll.functions.logic import active_with, is_true
 from tillroll.functions.time import SECONDS_PER_DAY, day_of, instant, midnight, seconds_between, shift
 from tillroll.operators.joins import anti_join, followed_within
 from tillroll.sources.schemas import FLAG, INTEGER, STORE_DELIVERY_KEY, TEXT, TIME, columns
-from tillroll.sources.stored import BY_MONTH, Partitioning, StoredTable
+from tillroll.sources.stored import BY_WEEK, Partitioning, StoredTable
 from tillroll.sources.tables import Tables
-from tillroll.streaming.runner import Stream, append_batch, upsert_batch
-from tillroll.vocabulary import MATCHED, STORE_DELIVERY, STORE_WEEK, UNMATCHED
+from tillroll.streaming.runner import Stream, append_batch
+from tillroll.vocabulary import FEEDS, MATCHED, STORE_DELIVERY, STORE_WEEK, UNMATCHED
 
 DAILY_VOLUME = columns(
     submitter=INTEGER,
@@ -28,28 +29,32 @@ BY_VOLUME_MONTH = Partitioning("volume_month", "trunc(CAST(window_start AS DATE)
 RESEND_PAIR = columns(
     submitter=INTEGER, store_id=TEXT, week_end=TIME, unmatched_at=TIME, resent_at=TIME, wait_seconds=INTEGER
 )
-# One row per stretch of regular submissions and the silence after it. Only the latest can be no alert.
-STORE_SILENCE = columns(
-    store_id=TEXT, active_from=TIME, silent_from=TIME, resumed_at=TIME, silent_days=INTEGER, is_alert=FLAG
-)
+# A time in which a store's submissions followed one another closely enough. Silences lie between these.
+ACTIVE_STRETCH = columns(store_id=TEXT, active_from=TIME, silent_from=TIME)
+MAX_SILENT_DAYS = 21
 
 
 def stream_daily_volume(
     tables: Tables, target: StoredTable, stream: Stream, backlog_hours: int = 168
 ) -> StreamingQuery:
-    """Keep ``DAILY_VOLUME`` totals of the matched feed per submitter and day of submission."""
-    totals = (
-        stream.read(tables, MATCHED)
-        .where(F.isnotnull("submitted_at"))
-        .groupBy("submitter", midnight("submitted_at").alias("window_start"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if("active").alias("active_lines"),
-            F.count_if(F.col("submitted_at") > shift("week_end", backlog_hours, "HOUR")).alias("backlog_lines"),
-            F.max("week_end").alias("latest_week_end"),
-        )
-    )
-    return stream.start_aggregation(totals, lambda batch, _: upsert_batch(target, batch, ["submitter", "window_start"]))
+    """Count the matched feed per submitter and day into a ``DAILY_VOLUME`` table. Read it with ``daily_volume``."""
+
+    def prepare(lines: DataFrame) -> DataFrame:
+        in_backlog = F.col("submitted_at") > shift("week_end", backlog_hours, "HOUR")
+        ones = (is_true(counted).cast("long") for counted in (F.lit(True), F.col("active"), in_backlog))
+        dated = lines.where(F.isnotnull("submitted_at"))
+        return dated.select("submitter", midnight("submitted_at"), *ones, "week_end").toDF(*DAILY_VOLUME.names)
+
+    def store(lines: DataFrame, batch_id: int) -> None:
+        stream.accumulate(target, daily_volume(lines), batch_id, daily_volume)
+
+    return stream.follow(tables, [MATCHED], prepare, store)
+
+
+def daily_volume(counts: DataFrame) -> DataFrame:
+    """Add ``DAILY_VOLUME`` rows up to one per submitter and day."""
+    sums = (F.sum(name).alias(name) for name in ("line_count", "active_lines", "backlog_lines"))
+    return counts.groupBy("submitter", "window_start").agg(*sums, F.max("latest_week_end").alias("latest_week_end"))
 
 
 def stream_pair_feeds(
@@ -58,18 +63,21 @@ def stream_pair_feeds(
     """Store a ``RESEND_PAIR`` for each unmatched store delivery and each matched resend that follows it.
 
     Either side may come first, however late, so a stream-stream join could never drop any state. The store
-    deliveries seen so far are kept as Parquet instead, and a batch reads only the months that it touches.
+    deliveries seen so far are kept as Parquet instead, and a batch reads only the weeks that it touches, of them
+    and of a target that is stored by week.
     """
-    seen = stream.memory(tables.spark, columns(STORE_DELIVERY_KEY, feed=TEXT), BY_MONTH)
+    seen = stream.memory(tables.spark, columns(STORE_DELIVERY_KEY, feed=TEXT), BY_WEEK)
 
     def store(lines: DataFrame, batch_id: int) -> None:
         commit = append_batch(seen, lines.distinct())
         fresh, known = seen.written(commit), seen.read(commit.written)
         pairs = _resends(fresh, known, max_wait_days).unionByName(_resends(known, fresh, max_wait_days))
-        append_batch(target, anti_join(pairs.distinct(), target.read(), RESEND_PAIR.names))
+        append_batch(target, anti_join(pairs.distinct(), target.read_near(fresh), RESEND_PAIR.names, hot_keys=False))
 
-    lines = stream.read_lines(tables).where(active_with(*STORE_DELIVERY))
-    return stream.start(lines.select(*STORE_DELIVERY, "feed"), store)
+    def prepare(lines: DataFrame) -> DataFrame:
+        return lines.where(active_with(*STORE_DELIVERY)).select(*STORE_DELIVERY, "feed")
+
+    return stream.follow(tables, FEEDS, prepare, store)
 
 
 def _resends(earlier: DataFrame, later: DataFrame, max_wait_days: int) -> DataFrame:
@@ -84,44 +92,51 @@ def _resends(earlier: DataFrame, later: DataFrame, max_wait_days: int) -> DataFr
 
 
 def stream_store_silences(
-    tables: Tables, target: StoredTable, stream: Stream, clock: datetime | None = None, max_days: int = 21
+    tables: Tables, target: StoredTable, stream: Stream, max_days: int = MAX_SILENT_DAYS
 ) -> StreamingQuery:
-    """Keep a ``STORE_SILENCE`` table current. A late line inside a silence splits or cancels its alert."""
+    """Keep an ``ACTIVE_STRETCH`` table current. Read it with ``silence_alerts``.
+
+    What is stored does not depend on the clock, so a line dated in the future counts as soon as its time has come.
+    """
+
+    def prepare(lines: DataFrame) -> DataFrame:
+        return lines.where(active_with("store_id", "submitted_at")).select("store_id", "submitted_at")
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        now = clock or Audit.of(tables.spark).at
-        target.replace(merge_silences(target.read(), lines, now, max_days))
+        # Only the first and last line of each day matter, so the calendar bounds a store's window.
+        bounds = F.min("submitted_at").alias("active_from"), F.max("submitted_at").alias("silent_from")
+        days = lines.groupBy("store_id", day_of("submitted_at")).agg(*bounds)
+        merge = partial(_merge_stretches, max_days=max_days)
+        stream.accumulate(target, merge(days), batch_id, merge)
 
-    lines = stream.read(tables, MATCHED).where(active_with("store_id", "submitted_at"))
-    return stream.start(lines.select("store_id", "submitted_at"), store)
+    return stream.follow(tables, [MATCHED], prepare, store)
 
 
-def merge_silences(silences: DataFrame, lines: DataFrame, now: datetime, max_days: int) -> DataFrame:
-    """Add submissions to the known stretches of activity, joining those no more than ``max_days`` apart.
+def silence_alerts(stretches: DataFrame, clock: datetime | None = None, max_days: int = MAX_SILENT_DAYS) -> DataFrame:
+    """The silences of more than ``max_days`` as of the clock, by default now. That limit may not be below the stream's.
 
-    Lines are first cut to the first and last of each day, so the calendar bounds a store's window.
+    A silence without a ``resumed_at`` is still running. It shows once it is long enough, with or without new lines.
     """
-    days = (
-        lines.where(F.col("submitted_at") <= instant(now))
-        .groupBy("store_id", day_of("submitted_at"))
-        .agg(F.min("submitted_at").alias("active_from"), F.max("submitted_at").alias("silent_from"))
+    now = instant(clock or Audit.of(stretches.sparkSession).at)
+    resumed_at = F.lead("active_from").over(Window.partitionBy("store_id").orderBy("active_from"))
+    silent_until = F.coalesce("resumed_at", now)
+    return (
+        _merge_stretches(stretches, max_days)
+        .where(F.col("active_from") <= now)
+        .select("store_id", "silent_from", resumed_at.alias("resumed_at"))
+        .where(silent_until > shift("silent_from", max_days, "DAY"))
+        .withColumn("silent_days", F.floor(seconds_between(silent_until, "silent_from") / SECONDS_PER_DAY))
     )
-    stretch = ["store_id", "active_from", "silent_from"]
+
+
+def _merge_stretches(stretches: DataFrame, max_days: int) -> DataFrame:
+    """Join each store's stretches that are no more than ``max_days`` apart."""
     in_order = Window.partitionBy("store_id").orderBy("active_from")
     last_heard = F.max("silent_from").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    silent_until = F.coalesce("resumed_at", instant(now))
     return (
-        days.select(*stretch)
-        .unionByName(silences.select(*stretch))
-        .withColumn("resumes", F.col("active_from") > shift(last_heard, max_days, "DAY"))
+        stretches.withColumn("resumes", F.col("active_from") > shift(last_heard, max_days, "DAY"))
         .withColumn("stretch", F.count_if("resumes").over(in_order))
         .groupBy("store_id", "stretch")
         .agg(F.min("active_from").alias("active_from"), F.max("silent_from").alias("silent_from"))
-        .select(*stretch, F.lead("active_from").over(in_order).alias("resumed_at"))
-        .withColumn("silent_days", F.floor(seconds_between(silent_until, "silent_from") / SECONDS_PER_DAY))
-        .withColumn("is_alert", silent_until > shift("silent_from", max_days, "DAY"))
+        .drop("stretch")
     )
-
-
-def silence_alerts(silences: DataFrame) -> DataFrame:
-    return silences.where("is_alert").select("store_id", "silent_from", "resumed_at", "silent_days")

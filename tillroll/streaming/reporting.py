@@ -3,29 +3,31 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.audit import Audit
-from tillroll.functions.logic import active_with, present
+from tillroll.functions.logic import active_with, first_row, present
+from tillroll.operators.joins import as_lookup
 from tillroll.plans.reporting import (
     PLACEHOLDER_KEY,
     combine_evidence,
     flag_evidence,
     match_placeholders,
     new_deliveries,
+    reportable_lines,
     standing_flags,
 )
-from tillroll.plans.status import classify_status, first_submissions
+from tillroll.plans.status import classify_status
 from tillroll.plans.warehouse import Warehouse
-from tillroll.sources.folders import checkpointed
-from tillroll.sources.schemas import CATEGORY_FLAGS, FLAG, TEXT, TIME, columns
+from tillroll.sources.schemas import CATEGORY_FLAGS, FLAG, INTEGER, TEXT, TIME, columns
 from tillroll.sources.stored import BY_MONTH, BY_WEEK, StoredTable
-from tillroll.streaming.runner import Stream, append_batch, cached, upsert_batch
-from tillroll.vocabulary import DELIVERY, STORE_CATEGORY
+from tillroll.streaming.runner import Stream, append_batch, cached
+from tillroll.vocabulary import DELIVERY, FEEDS, STORE_CATEGORY
 
 LIVE_FLAGS = columns(CATEGORY_FLAGS, catalogued=FLAG, absorbed=FLAG)
 STORE_STATUS = columns(
-    store_id=TEXT, category_id=TEXT, first_submitted_at=TIME, opted_in=FLAG, store_status=TEXT
+    store_id=TEXT, category_id=TEXT, first_submitted_at=TIME, opted_in=FLAG, store_status=TEXT, followed_rows=INTEGER
 )
 
 
@@ -37,14 +39,17 @@ def stream_submitter_reporting(
     user: str | None = None,
     clock: datetime | None = None,
 ) -> StreamingQuery:
-    """Append each active delivery once. The target is the only memory of what has been seen."""
+    """Append each active delivery once. If the target is stored by week, a batch reads only its own weeks."""
 
     def store(lines: DataFrame, batch_id: int) -> None:
         audit = Audit.of(warehouse.spark, user, clock)
-        append_batch(target, new_deliveries(lines, target.read()).withColumns(audit.created()))
+        with cached(lines.distinct()) as deliveries:
+            append_batch(target, new_deliveries(deliveries, target.read_near(deliveries)).withColumns(audit.created()))
 
-    lines = stream.read_lines(warehouse).where(active_with(*DELIVERY))
-    return stream.start(lines.select("feed", *DELIVERY, "active"), store)
+    def prepare(lines: DataFrame) -> DataFrame:
+        return lines.where(active_with(*DELIVERY)).select("feed", *DELIVERY, "active")
+
+    return stream.follow(warehouse, FEEDS, prepare, store)
 
 
 def stream_retail_reporting(warehouse: Warehouse, target: StoredTable, stream: Stream) -> StreamingQuery:
@@ -64,7 +69,7 @@ def stream_retail_reporting(warehouse: Warehouse, target: StoredTable, stream: S
             evidence = target.read(touched).drop("absorbed").unionByName(fresh).repartition(*PLACEHOLDER_KEY)
             target.replace(match_placeholders(combine_evidence(evidence)), touched)
 
-    return stream.start(stream.read_lines(warehouse), store)
+    return stream.follow(warehouse, FEEDS, reportable_lines, store)
 
 
 def current_flags(live_flags: DataFrame) -> DataFrame:
@@ -77,15 +82,35 @@ def stream_store_status(
 ) -> StreamingQuery:
     """Keep a ``STORE_STATUS`` table current. A late row can move a first submission back, and so the status.
 
-    Statuses are as of ``run_date``, by default today. A later date needs a new checkpoint, so that all stores
-    are classified again and not only those with new rows.
+    A batch writes a row for each store and category in it, and ``current_statuses`` lets the earliest win. Statuses
+    are as of ``run_date``, by default today. A later date needs a new checkpoint, so that all stores are classified
+    again and not only those with new rows.
     """
     run_date = run_date or Audit.of(warehouse.spark).at.date()
-    opt_ins = checkpointed(warehouse.load_status_rules(run_date).opt_ins(run_date))
+    opt_ins = as_lookup(warehouse.load_status_rules(run_date).opt_ins(run_date))
     context = warehouse.calendar_context(run_date)
 
-    def store(firsts: DataFrame, batch_id: int) -> None:
-        upsert_batch(target, classify_status(firsts, opt_ins, context), STORE_CATEGORY)
+    def prepare(reporting: DataFrame) -> DataFrame:
+        return reporting.where(active_with("store_id")).select(*STORE_CATEGORY, "submitted_at")
+
+    def store(reporting: DataFrame, batch_id: int) -> None:
+        first = F.min(F.when(F.col("submitted_at") >= F.col("cutoff"), F.col("submitted_at")))
+        seen = reporting.join(warehouse.cutoffs, "category_id").groupBy(*STORE_CATEGORY)
+        firsts = seen.agg(first.alias("first_submitted_at"), F.count("*").alias("followed_rows"))
+        stream.accumulate(target, classify_status(firsts, opt_ins, context), batch_id, _combine_statuses)
+
+    return stream.follow(warehouse, ["retail_reporting"], prepare, store)
+
+
+def current_statuses(stored: DataFrame) -> DataFrame:
+    """One row per store and category of a ``STORE_STATUS`` table that has submitted since the cutoff.
+
+    ``followed_rows`` counts its active reporting rows, also those from before the cutoff.
+    """
+    return _combine_statuses(stored).where(present("first_submitted_at"))
+
 
-    reporting = stream.read(warehouse, "retail_reporting").where(present("store_id"))
-    return stream.start_aggregation(first_submissions(reporting, warehouse.cutoffs), store)
+def _combine_statuses(stored: DataFrame) -> DataFrame:
+    earliest = first_row("first_submitted_at", "opted_in", "store_status").alias("earliest")
+    combined = stored.groupBy(*STORE_CATEGORY).agg(earliest, F.sum("followed_rows").alias("followed_rows"))
+    return combined.select(*STORE_CATEGORY, "earliest.*", "followed_rows")

@@ -1,19 +1,22 @@
 """Reading tables as streams, starting queries, and merging batches into stored tables."""
 
+import json
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.session import session_settings
+from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import SCHEMAS
-from tillroll.sources.stored import Commit, Partitioning, StoredTable
-from tillroll.sources.tables import Tables, both_feeds
-from tillroll.vocabulary import MATCHED, UNMATCHED
+from tillroll.sources.stored import COMMIT_FILES, Commit, Partitioning, StoredTable
+from tillroll.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -43,22 +46,43 @@ class Stream:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def read(self, tables: Tables, name: str) -> DataFrame:
-        """The Parquet files that appear at a table's location."""
-        location = tables.location(name).rstrip("/")
-        if StoredTable.exists(tables.spark, location):
-            raise ValueError(f"A stream needs plain Parquet files, but {location} is a stored table")
-        return self.read_files(tables.spark, location, SCHEMAS[name])
+    def follow(
+        self, tables: Tables, names: Sequence[str], prepare: Callable[[DataFrame], DataFrame], store: Sink
+    ) -> StreamingQuery:
+        """Hand the rows that are added to some tables to ``store``, each once and with its table's name in ``feed``.
+
+        ``prepare`` filters and narrows them first. The tables are either all plain Parquet or all stored tables.
+        Of the latter the commits are followed, so no uncommitted row is seen. The first batch then holds a table
+        as it is, and any later commit that is not an append or a compaction stops the stream.
+        """
+        spark = tables.spark
+        tables.check(*names)
+        stored = [StoredTable.exists(spark, tables.location(name)) for name in names]
+        if not any(stored):
+            files = {name: self.read_files(spark, tables.location(name), SCHEMAS[name]) for name in names}
+            return self.start(prepare(_together(files)), store)
+        if not all(stored):
+            raise ValueError(f"Of {' and '.join(names)}, only some are stored tables")
+
+        def store_commits(commits: DataFrame, batch_id: int) -> None:
+            added = {}
+            for name, first, last in commits.groupBy("feed").agg(F.min("version"), F.max("version")).collect():
+                table = tables.target(name)
+                added[name] = table.added_since(first - 1, until=last) if first else table.read(version=last)
+            store(prepare(_together(added)), batch_id)
+
+        reader = spark.readStream.schema("version long")
+        commits = {name: reader.json(f"{tables.location(name)}/{COMMIT_FILES}") for name in names}
+        return self.start(_together(commits), store_commits)
 
     def read_files(self, spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
+        """The Parquet files that appear at a location."""
         # Spelled as a glob, the location may be a single file as well as a folder.
         parent, slash, last = location.rstrip("/").rpartition("/")
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        # By default, a file would be passed over if it were a week older than the newest.
+        reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         return reader.parquet(parent + slash + "{" + last + "}")
 
-    def read_lines(self, tables: Tables) -> DataFrame:
-        return both_feeds(self.read(tables, MATCHED), self.read(tables, UNMATCHED))
-
     def start(self, rows: DataFrame, store: Sink) -> StreamingQuery:
         """Hand each batch's new or updated rows to ``store``, with its number. The last batch may be repeated."""
 
@@ -78,6 +102,24 @@ class Stream:
         with session_settings(spark, STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}):
             return self.start(totals, store)
 
+    def progress(self, target: StoredTable, batch_id: int) -> dict[str, int] | None:
+        """The marks to commit along with a batch, or None if the target has it already."""
+        query_id = json.loads(Folder(target.spark, self.checkpoint).read_text("query/metadata"))["id"]
+        mark = f"last batch of {query_id}"
+        return {mark: batch_id} if batch_id > target.head.marks.get(mark, -1) else None
+
+    def accumulate(
+        self, target: StoredTable, partial: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Append a batch's partial results, once, to a table whose readers ``combine`` them. Nothing is read.
+
+        Now and then the stored rows are combined too. A new checkpoint reads all input again, so its first batch
+        starts the table afresh.
+        """
+        if marks := self.progress(target, batch_id):
+            (target.append if batch_id else target.replace)(partial, marks=marks)
+            target.compact(_FOLDERS_BEFORE_COMPACTION, combine)
+
     def memory(self, spark: SparkSession, schema: StructType, partitioning: Partitioning) -> StoredTable:
         """A table beside the checkpoint, for state with too many keys to look up one at a time."""
         return StoredTable.open_or_create(spark, f"{self.checkpoint}/memory", schema, partitioning)
@@ -92,20 +134,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def append_batch(target: StoredTable, rows: DataFrame) -> Commit:
+def append_batch(target: StoredTable, rows: DataFrame, marks: dict | None = None) -> Commit:
     """Append the rows, and now and then merge the small files that a long-running stream piles up."""
-    commit = target.append(rows)
+    commit = target.append(rows, marks=marks)
     target.compact(min_folders=_FOLDERS_BEFORE_COMPACTION)
     return commit
 
 
-def upsert_batch(target: StoredTable, batch: DataFrame, keys: list[str]) -> None:
-    """Store the rows in place of those with the same key. Here a null key equals a null key.
-
-    If the target is partitioned, which must be by part of the key, only the batch's partitions are rewritten.
-    """
-    with cached(batch) as rows:
-        touched = target.partitioning and target.partitioning.values_in(rows)
-        stored = target.read(touched)
-        others = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "left_anti")
-        target.replace(others.unionByName(rows).hint("rebalance"), touched)
+def _together(tables: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (rows.withColumn("feed", F.lit(name)) for name, rows in tables.items()))
