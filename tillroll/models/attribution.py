@@ -9,6 +9,8 @@ The evidence is the submitter's lines that do name a store. The narrowest ``basi
 Lines of one submitter, week and material cannot be told apart, so that question is answered once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tillroll.operators.joins import as_lookup
 from tillroll.sources.folders import checkpointed
 from tillroll.vocabulary import STORE_DELIVERY, UNMATCHED
 
+BASES = ("material", "week", "submitter")
+
 _QUESTION = ["submitter", "week", "material_id"]
 
 
@@ -28,18 +32,18 @@ def attribute_storeless_lines(lines: DataFrame) -> DataFrame:
     All three are null if the line has no submitter, or one that never named a store.
     """
     storeless = lines.where(F.col("active") & (F.col("feed") == UNMATCHED) & F.isnull("store_id"))
-    placed = _place(storeless.drop("store_id"), lines)
+    placed = _place(storeless.drop("store_id"), lines, BASES)
     return placed.select(*STORE_DELIVERY, "material_id", "basis", "confidence")
 
 
-def held_out_accuracy(lines: DataFrame) -> float | None:
-    """Hide the store of a fifth of the unmatched lines, and return the share that is found again."""
+def held_out_accuracy(lines: DataFrame, bases: Sequence[str] = BASES) -> float | None:
+    """Hide the store of a fifth of the unmatched lines, and return the share that the given bases find again."""
     hidden = active_with("store_id") & (F.col("feed") == UNMATCHED) & held_out(*STORE_DELIVERY, "material_id")
-    placed = _place(lines.where(hidden).withColumnRenamed("store_id", "right"), lines.where(~hidden))
+    placed = _place(lines.where(hidden).withColumnRenamed("store_id", "right"), lines.where(~hidden), bases)
     return placed.agg(F.avg(is_true(F.col("store_id") == F.col("right")).cast("int"))).first()[0]
 
 
-def _place(storeless: DataFrame, evidence: DataFrame) -> DataFrame:
+def _place(storeless: DataFrame, evidence: DataFrame, bases: Sequence[str]) -> DataFrame:
     storeless = storeless.withColumn("week", sales_week())
     known = evidence.where(active_with("submitter", "store_id"))
     per_week = checkpointed(known.groupBy("submitter", "store_id", sales_week().alias("week")).count())
@@ -52,14 +56,15 @@ def _place(storeless: DataFrame, evidence: DataFrame) -> DataFrame:
         .join(per_week, ["submitter", "store_id", "week"])
         .withColumn("count", F.col("of_material") * F.col("count").cast("double"))
     )
-    bases = {
+    votes = {
         "material": (per_material, _QUESTION),
         "week": (per_week, ["submitter", "week"]),
         "submitter": (overall, ["submitter"]),
     }
 
     placed = storeless
-    for basis, (counts, question) in bases.items():
+    for basis in bases:
+        counts, question = votes[basis]
         answer = F.struct("store_id", F.lit(basis).alias("basis"), "confidence").alias(f"by_{basis}")
         answers = favourite(counts.where(present(*question)), question, "store_id", "count")
         placed = placed.join(as_lookup(answers.select(*question, answer)), question, "left")

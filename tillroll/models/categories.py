@@ -6,37 +6,49 @@ one of every category there. This is Gaussian naive Bayes with one offset per ma
 sell well everywhere. Products meet categories only, never one another.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.logic import active_with, is_true, present
+from tillroll.functions.logic import active_with, is_true, total
 from tillroll.models.training import favourite, held_out
 from tillroll.operators.joins import splittable
 from tillroll.plans.catalogue import unknown_lines
+from tillroll.sources.folders import checkpointed
+
+# Keeps the fit finite where volumes do not vary, or are too few to tell.
+_LEAST_VARIANCE = 0.01
+
 
-# The variance of log volumes within a store's category, and that of a material's own offset.
-_STORE_VARIANCE = 0.4
-_OFFSET_VARIANCE = 0.1
+class Variances(NamedTuple):
+    """Of a material's log volume from store to store, and of its own offset from its category."""
 
+    store: float
+    offset: float
 
-def suggest_categories(lines: DataFrame, roles: DataFrame) -> DataFrame:
-    """One row per unknown material: its likeliest ``category_id``, that probability, and the ``stores`` used.
 
-    A material that no store sells beside a known product gets the catalogue's largest category.
+def suggest_categories(lines: DataFrame, roles: DataFrame, company: DataFrame) -> DataFrame:
+    """One row per unknown material: its likeliest active ``category_id``, that probability, and the ``stores`` used.
+
+    A material that no store sells beside a known product gets the largest category.
     """
-    catalogue = _catalogue(roles)
-    # One entry per category. There are as many as the companies have, whatever the data's size.
+    catalogue = _catalogue(roles, company)
+    # At most one entry per row of the company table.
     sizes = dict(catalogue.groupBy("category_id").count().collect())
     categories = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values()))).cast("map<string, long>")
+    known = checkpointed(_volumes(lines.where(active_with("store_id"))).join(catalogue, "material_id"))
+    store_sums = splittable(checkpointed(_store_sums(known)))
+    variances = fit_variances(known.join(store_sums, "store_id").select("material_id", _gap(own=1).alias("gap")))
 
-    gap = F.col("volume") - F.coalesce(F.col("by_category")[F.col("category_id")], "overall")
+    gap = _gap(own=0)
     stores, gaps, squares = F.count(gap), F.zeroifnull(F.sum(gap)), F.zeroifnull(F.sum(gap * gap))
-    misfit = squares - gaps**2 / (stores + _STORE_VARIANCE / _OFFSET_VARIANCE)
+    misfit = squares - gaps**2 / (stores + variances.store / variances.offset)
     # Cut to nine digits, so that ties do not depend on the order in which the gaps were added.
-    score = F.round(F.log("materials") - misfit / (2 * _STORE_VARIANCE), 9)
+    score = F.round(F.log("materials") - misfit / (2 * variances.store), 9)
     odds = (
         _volumes(unknown_lines(lines, roles))
-        .join(_typical_volumes(lines, catalogue), "store_id", "left")
+        .join(store_sums, "store_id", "left")
         .select("*", F.explode_outer(categories).alias("category_id", "materials"))
         .groupBy("material_id", "category_id", "materials")
         .agg(stores.alias("stores"), score.alias("score"))
@@ -46,29 +58,42 @@ def suggest_categories(lines: DataFrame, roles: DataFrame) -> DataFrame:
     return likeliest.select("material_id", "category_id", "confidence", "stores")
 
 
-def held_out_accuracy(lines: DataFrame, roles: DataFrame) -> float | None:
+def fit_variances(gaps: DataFrame) -> Variances:
+    """A one-way analysis of variance of the ``gap`` of each ``material_id`` in each store."""
+    n, mean = F.col("stores"), F.col("mean")
+    per_material = gaps.groupBy("material_id").agg(
+        F.count("*").alias("stores"), F.avg("gap").alias("mean"), F.var_pop("gap").alias("spread")
+    )
+    materials, count, within, between = per_material.agg(
+        F.count("*"), total(n), total(n * F.col("spread")), total(n * mean * mean)
+    ).first()
+    store = within / max(count - materials, 1)
+    offset = (between - materials * store) / max(count, 1)
+    return Variances(*(round(max(variance, _LEAST_VARIANCE), 6) for variance in (store, offset)))
+
+
+def held_out_accuracy(lines: DataFrame, roles: DataFrame, company: DataFrame) -> float | None:
     """Hide a fifth of the catalogue, and return the share of those materials that get a right category."""
     hidden = held_out("material_id")
-    truth = _catalogue(roles).where(hidden).groupBy("material_id").agg(F.collect_set("category_id").alias("right"))
-    judged = suggest_categories(lines, roles.where(~hidden)).join(truth, "material_id")
+    right = F.collect_set("category_id").alias("right")
+    truth = _catalogue(roles, company).where(hidden).groupBy("material_id").agg(right)
+    judged = suggest_categories(lines, roles.where(~hidden), company).join(truth, "material_id")
     return judged.agg(F.avg(is_true(F.array_contains("right", F.col("category_id"))).cast("int"))).first()[0]
 
 
-def _catalogue(roles: DataFrame) -> DataFrame:
-    return roles.where(F.col("catalogued") & present("category_id")).select("material_id", "category_id")
+def _catalogue(roles: DataFrame, company: DataFrame) -> DataFrame:
+    live = company.where("active").select(F.col("company_id").alias("category_id"))
+    return roles.where("catalogued").join(live, "category_id", "left_semi").select("material_id", "category_id")
 
 
 def _volumes(lines: DataFrame) -> DataFrame:
     return lines.groupBy("store_id", "material_id").agg(F.log(F.count("*")).alias("volume"))
 
 
-def _typical_volumes(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each store's mean volume per product, ``overall`` and ``by_category``. The latter leans on the former."""
-    overall = F.col("overall")
-    per_store = (
-        _volumes(lines.where(active_with("store_id")))
-        .join(catalogue, "material_id")
-        .groupBy("store_id", "category_id")
+def _store_sums(known: DataFrame) -> DataFrame:
+    """Each store's ``overall`` mean volume per product, and a map of its ``sums`` by category."""
+    return (
+        known.groupBy("store_id", "category_id")
         .agg(F.struct(F.sum("volume").alias("volume"), F.count("*").alias("products")).alias("sums"))
         .groupBy("store_id")
         .agg(
@@ -76,5 +101,13 @@ def _typical_volumes(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("category_id", "sums"))).alias("sums"),
         )
     )
-    by_category = F.transform_values("sums", lambda _, sums: (sums["volume"] + overall) / (sums["products"] + 1))
-    return splittable(per_store.select("store_id", overall, by_category.alias("by_category")))
+
+
+def _gap(own: int) -> Column:
+    """A volume less the mean of its category's other products in the store, with the store's mean as one more.
+
+    ``own`` is 1 if the volume is itself among the sums, and 0 if not.
+    """
+    sums = F.col("sums")[F.col("category_id")]
+    others = F.zeroifnull(sums["volume"]) - own * F.col("volume") + F.col("overall")
+    return F.col("volume") - others / (F.zeroifnull(sums["products"]) - own + 1)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillroll import snapshot
 from tillroll.models import attribution, categories, dropouts, forecast, recommend, segments
 from tillroll.plans.warehouse import Warehouse
-from tillroll.sources.folders import checkpointed, scratch_location
+from tillroll.sources.folders import Folder, checkpointed, scratch_location
 from tillroll.sources.stored import StoredTable
 from tillroll.vocabulary import MATCHED
 
@@ -34,10 +34,15 @@ def predict_store_dropouts(
     last_known_week: date = snapshot.LAST_TRAINING_WEEK,
     location: str | None = None,
 ) -> DataFrame:
-    """Each reporting store's risk of missing a delivery in the next four weeks, and whether it did."""
+    """Each reporting store's risk of missing a delivery in the next four weeks, and whether it did.
+
+    Each run saves its model in a new numbered folder below ``location``.
+    """
     result = dropouts.predict_dropouts(Warehouse(spark, data_dir)[MATCHED], last_known_week)
     if result.model:
-        result.model.save(location or scratch_location(spark, "dropouts"))
+        models = Folder(spark, location or scratch_location(spark, "dropouts"))
+        last = max(map(int, models.names("[0-9]" * 6)), default=0)
+        result.model.save(f"{models.uri}/{last + 1:06d}")
     log.info("Dropout risk: area under the ROC curve on the held-out weeks is %s", result.area_under_roc())
     return result.risks
 
@@ -77,7 +82,7 @@ def recommend_own_materials(
 def suggest_material_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely category for each scanned material that the catalogue lacks."""
     tables = Warehouse(spark, data_dir)
-    return categories.suggest_categories(tables.lines, tables.material_roles)
+    return categories.suggest_categories(tables.lines, tables.material_roles, tables["company"])
 
 
 def attribute_storeless_lines(spark: SparkSession, data_dir: str) -> DataFrame:

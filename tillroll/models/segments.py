@@ -16,6 +16,9 @@ from tillroll.session import side_by_side
 from tillroll.sources.folders import checkpointed
 from tillroll.sources.schemas import INTEGER, REAL, TEXT, columns, empty_rows
 
+# Each category is one position of a dense vector.
+MAX_CATEGORIES = 10_000
+
 SEGMENT_PROFILE = columns(segment_id=INTEGER, category_id=TEXT, mean_share=REAL)
 STORE_SEGMENT = columns(store_id=TEXT, category_lines=INTEGER, segment_id=INTEGER, segment_distance=REAL)
 
@@ -29,8 +32,10 @@ def segment_stores(
     """
     spark = matched.sparkSession
     mixes = checkpointed(category_mixes(matched, sku))
-    # One vector position per category. There are as many as the companies have, whatever the data's size.
-    categories = sorted(row[0] for row in mixes.select(F.explode(F.map_keys("lines"))).distinct().collect())
+    found = mixes.select(F.explode(F.map_keys("lines"))).distinct().take(MAX_CATEGORIES + 1)
+    categories = sorted(row[0] for row in found)
+    if len(categories) > MAX_CATEGORIES:
+        raise ValueError(f"The catalogue names over {MAX_CATEGORIES} categories; see the orphan_references report")
     if not categories:
         return empty_rows(spark, STORE_SEGMENT), empty_rows(spark, SEGMENT_PROFILE)
 

@@ -1,26 +1,23 @@
 """What the models have in common."""
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.time import sales_week, saturday, weeks_between
+from tillroll.session import training_partitions
 from tillroll.sources.folders import checkpointed
 
-_ROWS_PER_PARTITION = 100_000
-
 
 def week_number(week_zero: date) -> Column:
     """A line's sales week, counted from the Saturday ``week_zero``. Earlier weeks are negative."""
     return weeks_between(sales_week(), saturday(week_zero)).cast("int")
 
 
-def in_stable_order(stored: DataFrame, *key: str) -> DataFrame:
+def in_stable_order(rows: DataFrame, *key: str) -> DataFrame:
     """Lay rows out by their key alone. MLlib's seeds repeat a result only if the partitions repeat too."""
-    partitions = math.ceil(stored.count() / _ROWS_PER_PARTITION) or 1
-    return checkpointed(stored.repartition(partitions, *key).sortWithinPartitions(*key))
+    return checkpointed(rows.repartition(training_partitions(rows.sparkSession), *key).sortWithinPartitions(*key))
 
 
 def held_out(*key: str, one_in: int = 5) -> Column:

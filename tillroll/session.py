@@ -13,6 +13,7 @@ Result = TypeVar("Result")
 BROADCAST_ROWS = "spark.tillroll.broadcastRows"
 BROADCAST_BYTES = "spark.tillroll.broadcastBytes"
 GROUP_ROWS = "spark.tillroll.groupRows"
+TRAINING_PARTITIONS = "spark.tillroll.trainingPartitions"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -72,3 +73,8 @@ def broadcast_byte_limit(spark: SparkSession) -> int:
 def group_row_limit(spark: SparkSession) -> int:
     """The most rows of one group that a single task may scan in order."""
     return int(spark.conf.get(GROUP_ROWS, "500000"))
+
+
+def training_partitions(spark: SparkSession) -> int:
+    """The number of tasks that fit a model. A seeded result depends on it, so it follows neither data nor cluster."""
+    return int(spark.conf.get(TRAINING_PARTITIONS, "16"))
