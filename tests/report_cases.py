@@ -449,4 +449,43 @@ INCENTIVE_CASES = {
     ),
 }
 
-CASES = FEED_CASES | CATALOGUE_CASES | SUBMITTER_CASES | STORE_CASES | PRODUCT_CASES | HISTORY_CASES | INCENTIVE_CASES
+TREND_CASES = {
+    "impute_store_weeks": case(
+        ("a", saturday(-3), 1.0, False, 0),
+        ("a", saturday(-2), 4 / 3, True, 2),
+        ("a", saturday(-1), 5 / 3, True, 2),
+        ("a", saturday(0), 2.0, False, 0),
+        ("b", saturday(1), 1.0, False, 0),
+        scan_matched=[
+            *(line("a", m, week_end=week(n)) for m, n in ((10, -3), (10, -3), (None, -2), (10, 0), (10, 2))),
+            line("a", 900, submitter=None, week_end=WEEK - DAY),
+            line("b", week_end=week(1)),
+        ],
+    ),
+    "same_store_growth": case(
+        (saturday(0), "cat-0", True, 3, 2, 1, 2.0),
+        (saturday(0), "cat-0", False, 3, 0, 1, 0.0),
+        (saturday(0), "cat-5", False, 3, 1, 0, None),
+        scan_matched=[
+            *(line(*sold) for sold in (("a", 10), ("a", 10), ("b", 10), ("b", 12), ("c", 99), ("new", 10))),
+            *(line(*sold, week_end=week(-52)) for sold in (("a", 10), ("b", 11), ("c", 99), ("closed", 10))),
+            line("new", week_end=week(-51)),
+        ],
+    ),
+    "opt_in_effect": case(
+        ("cat-0", saturday(-8), 1, 2, 2.0, -0.5, 2.5),
+        store_option=[
+            option(store, valid_from=week(n))
+            for store, n in (("joins", -8), ("joins", -1), ("too new", -8), ("joins soon", 0), ("joins later", 1))
+        ],
+        retail_reporting=[
+            *(recorded(store, week_end=week(-16)) for store in ("joins", "joins soon", "joins later")),
+            *(recorded("joins", week_end=week(n), **BOTH) for n in (-17, -8, -7, 0, 1)),
+            recorded("never", week_end=week(-16), **BOTH),
+            recorded("too new", week_end=week(-15), **BOTH),
+        ],
+    ),
+}
+
+CASES = FEED_CASES | CATALOGUE_CASES | SUBMITTER_CASES | STORE_CASES | PRODUCT_CASES
+CASES |= HISTORY_CASES | INCENTIVE_CASES | TREND_CASES

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import snapshot
 from tillroll.plans.warehouse import Warehouse
-from tillroll.reports import catalogue, feeds, history, incentive, products, stores, submitters
+from tillroll.reports import catalogue, feeds, history, incentive, products, stores, submitters, trends
 from tillroll.sources.folders import scratch_location
 from tillroll.sources.stored import StoredTable
 from tillroll.vocabulary import MATCHED
@@ -250,3 +250,20 @@ def ineffective_enrolments(spark: SparkSession, data_dir: str, run_date: date =
     """Why stores that signed up for a company's scan incentive are not opted in on the run date."""
     tables = Warehouse(spark, data_dir)
     return incentive.ineffective_enrolments(tables["store_option"], tables.incentives, tables.cutoffs, run_date)
+
+
+def impute_store_weeks(spark: SparkSession, data_dir: str, last_week: date = snapshot.LAST_WEEK) -> DataFrame:
+    """Each store's weekly listings, with estimates for the weeks that it skipped."""
+    return trends.impute_store_weeks(Warehouse(spark, data_dir)[MATCHED], last_week)
+
+
+def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's listings per category against a year earlier, in the stores that reported both weeks."""
+    tables = Warehouse(spark, data_dir)
+    return trends.same_store_growth(tables[MATCHED], tables["sku"])
+
+
+def opt_in_effect(spark: SparkSession, data_dir: str, last_due_week: date = snapshot.LAST_DUE_WEEK) -> DataFrame:
+    """Whether stores report more completely after opting in, against stores that have not opted in yet."""
+    tables = Warehouse(spark, data_dir)
+    return trends.opt_in_effect(tables["retail_reporting"], tables.enrolments, tables.cutoffs, last_due_week)
