@@ -109,6 +109,27 @@ def replay_status_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_history_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that each of several refreshes in a row closes and opens, as their consumers read them."""
+    trial = on_copies(spark, data_dir, refresh.HISTORY)
+    originals = trial[refresh.HISTORY].select(F.col("version_id").alias("original_version_id"))
+    deltas = []
+    for day in snapshot.COMING_RUN_DATES:
+        refresh.refresh_store_status(trial, run_date=str(day), label=str(day), **_STAMP)
+        stored = refresh.stored_changes(trial.target(refresh.HISTORY), str(day))
+        deltas.append(stored.withColumn("run_date", F.lit(day)))
+    changes = reduce(DataFrame.unionByName, deltas)
+    return changes.join(originals, F.col("version_id") == F.col("original_version_id"), "left").select(
+        "run_date",
+        CHANGE_KIND,
+        "original_version_id",
+        *STORE_CATEGORY,
+        F.col("attribute_value").alias("store_status"),
+        "valid_from",
+        *(seconds_text(end).alias(end) for end in ("valid_to", "previous_valid_to")),
+    )
+
+
 def resume_retail_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retail target, per week and category, after a backfill that is cut off once and restarted."""
     warehouse = Warehouse(spark, data_dir)

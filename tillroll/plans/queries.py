@@ -9,7 +9,7 @@ from tillroll import snapshot
 from tillroll.functions.audit import Audit
 from tillroll.functions.time import seconds_text
 from tillroll.operators.changes import CHANGE_KIND, INSERTED, UPDATED
-from tillroll.plans import calendar, catalogue, config, opt_ins, reporting, status
+from tillroll.plans import calendar, catalogue, config, opt_ins, reporting, status, what_if
 from tillroll.plans.warehouse import Warehouse
 from tillroll.sources.schemas import SCHEMAS
 
@@ -127,6 +127,13 @@ def open_versions(spark: SparkSession, data_dir: str, run_date: date = snapshot.
     return _changed_versions(Warehouse(spark, data_dir), run_date, INSERTED)
 
 
+def assess_setting_change(spark: SparkSession, data_dir: str, run_date: date = snapshot.RUN_DATE) -> DataFrame:
+    """The stores and categories whose flags or status the draft of the jobs' setting would change."""
+    warehouse = Warehouse(spark, data_dir)
+    live = warehouse.codes.setting_name
+    return what_if.assess_setting_change(warehouse, live, f"{live}-DRAFT", run_date)
+
+
 def _evidence(warehouse: Warehouse) -> DataFrame:
     return reporting.flag_evidence(warehouse.lines, warehouse.material_roles)
 

@@ -35,6 +35,11 @@ def first_submissions(reporting: DataFrame, cutoffs: DataFrame) -> DataFrame:
     )
 
 
+def first_since_cutoff() -> Column:
+    """Aggregate: ``first_submitted_at``, for when the rows before the ``cutoff`` are needed too. Null if all are."""
+    return F.min(F.when(F.col("submitted_at") >= F.col("cutoff"), F.col("submitted_at"))).alias("first_submitted_at")
+
+
 def mark_opt_ins(firsts: DataFrame, opt_ins: DataFrame) -> DataFrame:
     """Add ``opted_in`` to the first submissions. Both inputs have one row per store and category."""
     marked = firsts.join(opt_ins.withColumn("opted_in", F.lit(True)), STORE_CATEGORY, "left")

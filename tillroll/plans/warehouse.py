@@ -1,5 +1,6 @@
 """The tables together with the lookups that jobs and reports derive from them."""
 
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 from typing import Self
@@ -38,6 +39,10 @@ class Warehouse(Tables):
         self.codes = codes
         self._contexts: dict[date, CalendarContext | None] = {}
 
+    def with_setting(self, name: str) -> Self:
+        """The same tables, steered by another stored setting."""
+        return type(self)(self.spark, self.folder, self.locations, replace(self.codes, setting_name=name))
+
     @cached_property
     def placeholders(self) -> DataFrame:
         return config.placeholder_config(self["system_setting"], self["company"], self.codes)

@@ -33,3 +33,6 @@ PAST_RUN_DATES = (
     date(2024, 5, 15),
     date(2024, 5, 16),
 )
+
+# The refreshes whose changes are published one by one. The last lies beyond the fiscal calendar.
+COMING_RUN_DATES = (RUN_DATE, NEXT_CYCLE_START, date(2024, 6, 30), date(2026, 6, 1))
