@@ -7,6 +7,7 @@ from tillroll.jobs.batch import TARGETS
 from tillroll.sources.stored import StoredTable
 from tillroll.sources.tables import Tables
 from tillroll.streaming.monitors import DAILY_VOLUME
+from tillroll.vocabulary import DEFAULT_CODES
 
 
 @pytest.fixture
@@ -30,6 +31,20 @@ def test_from_creating_the_targets_to_a_nightly_batch(spark, data, tmp_path):
     assert stores_in(tables["retail_reporting"]) == ["new", "old"]
     assert len(tables["retail_reporting"].inputFiles()) == 1
     assert_rows(tables["store_attribute"].select("attribute_value", "created_by"), [("S", "night")] * 2)
+    main(["changes", "--label", "batch 2024-05-15", "--out", str(tmp_path / "changes"), *common])
+    assert_rows(spark.read.parquet(str(tmp_path / "changes")).select("change_kind"), [("opened",)] * 2)
+
+
+def test_assessing_a_setting_and_carrying_a_wave(spark, data, tmp_path):
+    common = ["--data", data, f"--table=retail_reporting={tmp_path}/retail"]
+    live = DEFAULT_CODES.setting_name
+    main(["assess-setting", live, "none", "--run-date=2024-05-15", f"--out={tmp_path}/a", *common])
+    assert_rows(spark.read.parquet(f"{tmp_path}/a").select("live_status", "draft_status"), [("S", None)])
+
+    main(["create", "retail_reporting", *common])
+    main(["carry", f"{tmp_path}/chain", "--clock", "2024-05-15T12:00", *common])
+    main(["read-stream", "status", f"{tmp_path}/chain/statuses/2024-05-15", f"--out={tmp_path}/b", *common])
+    assert_rows(spark.read.parquet(f"{tmp_path}/b").select("store_id", "store_status"), [("new", "S")])
 
 
 def test_a_query_takes_dates_and_writes_parquet(spark, data, tmp_path):

@@ -8,13 +8,16 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from tillroll.functions.audit import Audit
 from tillroll.jobs import batch, landing, loads, maintenance, rebuilds, refresh, targets
 from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.what_if import assess_setting_change
 from tillroll.registry import named_queries
 from tillroll.session import build_session
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.stored import BY_WEEK, StoredTable
 from tillroll.streaming import monitors, reporting
+from tillroll.streaming.chain import carry_to_status
 from tillroll.streaming.runner import Stream
 
 
@@ -48,6 +51,28 @@ def _read(warehouse: Warehouse, name: str, version: int | None, out: str | None)
     _output(warehouse[name] if version is None else warehouse.target(name).read(version=version), out)
 
 
+def _changes(warehouse: Warehouse, label: str | None, out: str | None) -> None:
+    """Show or export the versions that one labelled status refresh closed and opened."""
+    history = warehouse.target(refresh.HISTORY)
+    if not history.find(label):
+        raise SystemExit(f"No refresh has committed under the label {label!r}.")
+    _output(refresh.stored_changes(history, label), out)
+
+
+def _assess(warehouse: Warehouse, live: str, draft: str, run_date: str | None, out: str | None) -> None:
+    """Show which stores' flags and statuses would change if the draft setting replaced the live one."""
+    _output(assess_setting_change(warehouse, live, draft, _day(warehouse, run_date)), out)
+
+
+def _carry(warehouse: Warehouse, location: str, run_date: str | None, user: str | None, clock: datetime | None) -> None:
+    """Land the feeds' new files, load them into the retail target, and bring the statuses up to date."""
+    carry_to_status(warehouse, location, _day(warehouse, run_date, clock), user=user, clock=clock)
+
+
+def _day(warehouse: Warehouse, run_date: str | None, clock: datetime | None = None) -> date:
+    return refresh.parse_run_date(run_date, Audit.of(warehouse.spark, clock=clock).at.date())
+
+
 def _output(rows: DataFrame, out: str | None) -> None:
     if out:
         rows.write.parquet(out)
@@ -95,6 +120,7 @@ _ARGUMENTS = {
     "--clock": {"type": datetime.fromisoformat, "help": "the time to take as now"},
     "--run-date": {"help": "ISO 8601 date (default: today)"},
     "--batch-id": {"help": "jobs that have committed under this id are skipped (default: the run date)"},
+    "--label": {"help": "names a refresh, which then runs at most once; that of a batch is 'batch BATCH_ID'"},
     "--source": {"help": "Parquet location or table:NAME with the rows to start from"},
     "--by-week": {"dest": "partitioning", "action": "store_const", "const": BY_WEEK, "help": "one folder per week"},
     "--single-line": {"dest": "line_breaks", "action": "store_false", "help": "no field holds a line break"},
@@ -107,6 +133,8 @@ _ARGUMENTS = {
     "name": {"choices": SCHEMAS, "metavar": "TABLE", "help": "one of: %(choices)s"},
     "query": {"choices": named_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": _STREAMS},
+    "live": {"help": "name of the setting in use"},
+    "draft": {"help": "name of the setting to compare with it"},
     "extract": {"help": "file or folder to read"},
     "location": {"help": "where the result is stored"},
     "run_dates": {"type": date.fromisoformat, "nargs": "+"},
@@ -118,7 +146,9 @@ _COMMANDS = {
     "batch": (batch.run_all_jobs, ["--interface", "--run-date", "--batch-id", *_STAMP]),
     "load-submitters": (loads.load_submitter_reporting, ["--interface", *_STAMP]),
     "load-retail": (loads.load_retail_reporting, ["--interface", *_STAMP]),
-    "refresh-status": (refresh.refresh_store_status, ["--interface", "--run-date", *_STAMP]),
+    "refresh-status": (refresh.refresh_store_status, ["--interface", "--run-date", "--label", *_STAMP]),
+    "changes": (_changes, ["--label", "--out"]),
+    "assess-setting": (_assess, ["live", "draft", "--run-date", "--out"]),
     "backfill-retail": (rebuilds.backfill_retail_reporting, _STAMP),
     "rebuild-weeks": (rebuilds.rebuild_touched_weeks, _STAMP),
     "replay-status": (refresh.replay_status_refresh, ["run_dates", "--user"]),
@@ -131,6 +161,7 @@ _COMMANDS = {
     "import": (_import, ["extract", "name", "--quarantine", "--single-line"]),
     "stream": (_stream, ["stream", "location", "--checkpoint", "--interval"]),
     "read-stream": (_read_stream, ["stream", "location", "--out"]),
+    "carry": (_carry, ["location", "--run-date", *_STAMP]),
     "create": (targets.create_target, ["name", "--source", "--by-week"]),
     "compact": (targets.compact_target, ["name"]),
     "read": (_read, ["name", "--version", "--out"]),

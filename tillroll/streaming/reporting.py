@@ -15,10 +15,12 @@ from tillroll.plans.reporting import (
     flag_evidence,
     match_placeholders,
     new_deliveries,
+    new_retail_rows,
     reportable_lines,
     standing_flags,
+    store_category_flags,
 )
-from tillroll.plans.status import classify_status
+from tillroll.plans.status import classify_status, first_since_cutoff
 from tillroll.plans.warehouse import Warehouse
 from tillroll.sources.schemas import CATEGORY_FLAGS, FLAG, INTEGER, TEXT, TIME, columns
 from tillroll.sources.stored import BY_MONTH, BY_WEEK, StoredTable
@@ -52,6 +54,29 @@ def stream_submitter_reporting(
     return stream.follow(warehouse, FEEDS, prepare, store)
 
 
+def stream_retail_load(
+    warehouse: Warehouse,
+    target: StoredTable,
+    stream: Stream,
+    *,
+    user: str | None = None,
+    clock: datetime | None = None,
+) -> StreamingQuery:
+    """Run the retail load on each batch, into the target that the scheduled load writes.
+
+    The load never revises a store delivery, so all its lines must come in one batch. Where they may not, use
+    ``stream_retail_reporting``. If the target is stored by week, a batch reads only its own weeks.
+    """
+
+    def store(lines: DataFrame, batch_id: int) -> None:
+        if marks := stream.progress(target, batch_id):
+            stamp = Audit.of(warehouse.spark, user, clock).created_active()
+            with cached(store_category_flags(lines, warehouse.material_roles)) as flags:
+                append_batch(target, new_retail_rows(flags, target.read_near(flags)).withColumns(stamp), marks)
+
+    return stream.follow(warehouse, FEEDS, reportable_lines, store)
+
+
 def stream_retail_reporting(warehouse: Warehouse, target: StoredTable, stream: Stream) -> StreamingQuery:
     """Keep a ``LIVE_FLAGS`` table current. It must be partitioned by week or month of ``week_end``.
 
@@ -94,9 +119,8 @@ def stream_store_status(
         return reporting.where(active_with("store_id")).select(*STORE_CATEGORY, "submitted_at")
 
     def store(reporting: DataFrame, batch_id: int) -> None:
-        first = F.min(F.when(F.col("submitted_at") >= F.col("cutoff"), F.col("submitted_at")))
         seen = reporting.join(warehouse.cutoffs, "category_id").groupBy(*STORE_CATEGORY)
-        firsts = seen.agg(first.alias("first_submitted_at"), F.count("*").alias("followed_rows"))
+        firsts = seen.agg(first_since_cutoff(), F.count("*").alias("followed_rows"))
         stream.accumulate(target, classify_status(firsts, opt_ins, context), batch_id, _combine_statuses)
 
     return stream.follow(warehouse, ["retail_reporting"], prepare, store)
