@@ -1,4 +1,4 @@
-"""Reading tables as streams, starting queries, and merging batches into stored tables."""
+"""Reading tables as streams, starting queries, and adding batches to stored tables."""
 
 import json
 import logging
@@ -25,7 +25,7 @@ Sink = Callable[[DataFrame, int], None]
 _FOLDERS_BEFORE_COMPACTION = 100
 # Without this, a small cached batch keeps every one of the session's shuffle partitions.
 _ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -99,7 +99,7 @@ class Stream:
         """Like ``start``, for a running aggregation. The query keeps the settings that it starts with."""
         spark = totals.sparkSession
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with session_settings(spark, STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}):
+        with session_settings(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}):
             return self.start(totals, store)
 
     def progress(self, target: StoredTable, batch_id: int) -> dict[str, int] | None:
@@ -109,7 +109,7 @@ class Stream:
         return {mark: batch_id} if batch_id > target.head.marks.get(mark, -1) else None
 
     def accumulate(
-        self, target: StoredTable, partial: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+        self, target: StoredTable, partial: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame] | None
     ) -> None:
         """Append a batch's partial results, once, to a table whose readers ``combine`` them. Nothing is read.
 
