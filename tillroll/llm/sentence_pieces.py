@@ -18,14 +18,10 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tillroll.llm.tasks import SLICE_BYTES, Memo, for_texts, offsets_of, once_per_worker, slices
 from tillroll.llm.viterbi import MergeLattice, UnigramLattice
 from tillroll.llm.vocabularies import read_tokenizer_file
+from tillroll.llm.words import BLANKS, STOPS, Words
 
 _BLANK = "▁"
-# Ways to cut a normalised text, finest first: the pairs of characters that are cut apart, and the resulting parts.
-_CUTS = [
-    (re.compile(r"[^▁]▁|[^\W_][.,]"), re.compile(r"▁*+(?:[^\W_]++(?=[▁.,])|[^▁]+)|▁+")),
-    (re.compile(r"[^▁]▁"), re.compile(r"▁*+[^▁]+|▁+")),
-    (re.compile(r"(?!)"), re.compile(r"(?s).+")),
-]
+_MARK_AT_CUT = re.compile(rf"(?<=[^{_BLANK}])[{_BLANK}{BLANKS}]|(?<=[A-Za-z])[{STOPS}]")
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -58,9 +54,9 @@ def encode_and_verify(docs: DataFrame, model_file: str) -> DataFrame:
     """
     codec = _codec(docs.sparkSession, model_file)
 
-    def there_and_back(texts: list[str]) -> pa.Array:
+    def there_and_back(texts: pa.Array) -> pa.Array:
         ids = codec().encode(texts)
-        same = pc.equal(codec().decode(ids), pa.array(texts, pa.string()))
+        same = pc.equal(codec().decode(ids), texts)
         n_tokens = pc.list_value_length(ids).cast(pa.int64())
         return pa.StructArray.from_arrays([ids, n_tokens, same], ["ids", "n_tokens", "round_trip"])
 
@@ -93,13 +89,18 @@ class PieceCodec:
         self._surfaces = pa.array(surfaces, pa.binary())
         self.lattice = MergeLattice(scores) if is_bpe else UnigramLattice(scores)
         # All paths meet at a cut that no piece spans, so frequent words need be searched only once.
-        self._parts = next(parts for cut, parts in _CUTS if not any(map(cut.search, scores)))
-        self._encoded = Memo(lambda part: b"".join(map(self._piece_ids.__getitem__, self.lattice.segment(part))))
-
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        encoded = [self._encode_text(text) for text in texts]
-        offsets = offsets_of([len(ids) for ids in encoded]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *encoded]))
+        spanned = {mark.replace(_BLANK, " ") for piece in scores for mark in _MARK_AT_CUT.findall(piece)}
+        self._marks = "".join(mark for mark in BLANKS + STOPS if mark not in spanned)
+        self._encoded = Memo(self._encode_word)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        normal = [self._model.normalize(text).replace(_BLANK, " ") for text in texts.to_pylist()]
+        words = Words.of(pa.array(normal, pa.string()), self._marks)
+        data, bounds = words.joined(self._encoded.each(words.distinct))
+        ids = pa.ListArray.from_arrays(np.int32(bounds // 4), data.view(np.int32))
+        if self._byte_ids:
+            return ids
+        return pa.array([self._fuse_unknowns(row.values.to_numpy()) for row in ids], ids.type)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -120,11 +121,10 @@ class PieceCodec:
                     break
         return blanks
 
-    def _encode_text(self, text: str) -> np.ndarray:
-        parts = self._parts.findall(self._model.normalize(text))
-        ids = np.frombuffer(b"".join(map(self._encoded.__getitem__, parts)), np.int32)
-        if self._byte_ids:
-            return ids
+    def _encode_word(self, word: str) -> bytes:
+        return b"".join(self._piece_ids.each(self.lattice.segment(word.replace(" ", _BLANK))))
+
+    def _fuse_unknowns(self, ids: np.ndarray) -> np.ndarray:
         unknown = ids == self._model.unk_id()
         return np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1]))
 
@@ -136,12 +136,13 @@ class PieceCodec:
 def codec_settings(model: bytes) -> tuple[bool, bool, bool, str]:
     """The arguments of ``PieceCodec`` after the model. Raises for models that it would get wrong."""
     parsed = sentencepiece_model_pb2.ModelProto.FromString(model)
-    spec = parsed.trainer_spec
-    if spec.model_type not in (spec.UNIGRAM, spec.BPE) or spec.treat_whitespace_as_suffix:
-        raise ValueError("Only unigram and BPE models that put blanks before words are supported")
+    spec, blanks = parsed.trainer_spec, parsed.normalizer_spec
+    if spec.model_type not in (spec.UNIGRAM, spec.BPE):
+        raise ValueError("Only unigram and BPE models are supported")
+    if spec.treat_whitespace_as_suffix or not blanks.escape_whitespaces:
+        raise ValueError(f"Only models that start words with {_BLANK} are supported")
     if any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in parsed.pieces):
         raise ValueError("Models with user-defined or unused pieces are not supported")
-    blanks = parsed.normalizer_spec
     return spec.model_type == spec.BPE, blanks.add_dummy_prefix, blanks.remove_extra_whitespaces, spec.unk_surface
 
 

@@ -1,6 +1,6 @@
 """Running Python over texts inside Spark tasks, in bounded memory."""
 
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from itertools import pairwise
 from typing import Any, TypeVar
 
@@ -38,11 +38,11 @@ def text_slices(texts: pa.Array) -> list[slice]:
     return slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
 
 
-def for_texts(text: Column | str, compute: Callable[[list[str]], pa.Array], result_type: str) -> Column:
+def for_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply a function to the texts of a column, a few megabytes at a time. No text is cut."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows].to_pylist()) for rows in text_slices(texts)])
+        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
 
     return F.arrow_udf(apply, result_type)(text_of(text))
 
@@ -50,7 +50,7 @@ def for_texts(text: Column | str, compute: Callable[[list[str]], pa.Array], resu
 def for_each_text(text: Column | str, compute: Callable[[str], Any], result_type: str) -> Column:
     """Like ``for_texts``, for a function from one text to a plain Python value."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
-    return for_texts(text, lambda texts: pa.array(list(map(compute, texts)), arrow_type), result_type)
+    return for_texts(text, lambda texts: pa.array(list(map(compute, texts.to_pylist())), arrow_type), result_type)
 
 
 def once_per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: Any) -> Callable[[], Built]:
@@ -77,6 +77,9 @@ class Memo(dict):
     def __init__(self, compute: Callable[[Any], Any]):
         self._compute = compute
 
+    def each(self, keys: Iterable[Hashable]) -> list:
+        return list(map(self.__getitem__, keys))
+
     def __missing__(self, key: Hashable) -> Any:
         value = self._compute(key)
         if len(self) < self.MAX_ENTRIES and len(key) <= self.MAX_KEY_LENGTH:

@@ -4,14 +4,14 @@ Being in the vocabulary does not make a string one token, since the merges may n
 tried once, before the job. Pre-tokens that match a proven entry count as one, and only the others are merged.
 """
 
-import re
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.tasks import Memo, for_each_text, once_per_worker, text_of
-from tillroll.llm.vocabularies import WORD, encodes_words_alone, load_tokenizer, read_tokenizer_file
+from tillroll.llm.tasks import Memo, for_texts, once_per_worker, text_of
+from tillroll.llm.vocabularies import PreTokenizer, encodes_words_alone, load_tokenizer, read_tokenizer_file
+from tillroll.llm.words import Words
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> DataFrame:
@@ -32,7 +32,7 @@ def token_count(spark: SparkSession, text: Column | str, tokenizer_file: str) ->
     if not encodes_words_alone(definition):
         raise ValueError(f"{tokenizer_file} is not known to split texts between words")
     counter = once_per_worker(spark, TokenCounter, definition, whole_tokens(load_tokenizer(definition)))
-    return for_each_text(text, lambda whole_text: counter().count(whole_text), "long")
+    return for_texts(text, lambda texts: counter().count(texts), "long")
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -49,18 +49,16 @@ class TokenCounter:
     def __init__(self, definition: bytes, whole: frozenset[str]):
         self._tokenizer = tokenizer = load_tokenizer(definition)
         self._whole = whole
-        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._pre_tokens = PreTokenizer(tokenizer).parts
         self._merge = tokenizer.model.tokenize
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._find_added = re.compile("|".join(map(re.escape, {*added, *map(self._normalize, added)})) or "(?!)").search
         self._counts = Memo(self._count_word)
 
-    def count(self, text: str) -> int:
-        return sum(map(self._counts.__getitem__, WORD.findall(text)))
+    def count(self, texts: pa.Array) -> pa.Array:
+        words = Words.of(texts)
+        return pa.array(words.summed(self._counts.each(words.distinct)))
 
     def _count_word(self, word: str) -> int:
-        normal = self._normalize(word)
-        if self._find_added(word) or self._find_added(normal):
+        parts = self._pre_tokens(word)
+        if parts is None:
             return len(self._tokenizer.encode(word, add_special_tokens=False))
-        return sum([1 if part in self._whole else len(self._merge(part)) for part, _ in self._pre_tokenize(normal)])
+        return sum([1 if part in self._whole else len(self._merge(part)) for part in parts])

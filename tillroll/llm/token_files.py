@@ -16,7 +16,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from typing import BinaryIO, Self
 from urllib.parse import quote
 
@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.elias_fano import EliasFano
-from tillroll.llm.tasks import Memo, arrow_schema, offsets_of, once_per_worker, slices, text_of
-from tillroll.llm.vocabularies import WORD, encodes_words_alone, load_tokenizer, read_tokenizer_file
+from tillroll.llm.tasks import Memo, arrow_schema, offsets_of, once_per_worker, slices, text_of, text_slices
+from tillroll.llm.vocabularies import PreTokenizer, encodes_words_alone, load_tokenizer, read_tokenizer_file
+from tillroll.llm.words import Words
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.sources.folders import Folder
 
@@ -60,8 +61,11 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        rows = chain.from_iterable(zip(batch["doc_id"], batch["text"], strict=True) for batch in batches)
-        encoded = ((doc_id.as_py(), encoder().encode(text.as_py())) for doc_id, text in rows)
+        encoded = chain.from_iterable(
+            zip(batch["doc_id"][rows].to_pylist(), encoder().encode(batch["text"][rows]), strict=True)
+            for batch in batches
+            for rows in text_slices(batch["text"])
+        )
         for part, first in enumerate(encoded):
             shard = f"{task:06d}-{part:04d}-{uuid.uuid4().hex[:12]}"
             summary = _write_shard(_files(uri), shard, chain([first], encoded), encoder().width, shard_tokens)
@@ -97,21 +101,34 @@ def read_token_files(
 
 
 class IdEncoder:
-    """Turns a text into the bytes of its ids. Where the tokenizer allows, frequent words are encoded only once."""
+    """Turns texts into the bytes of their ids. Where the tokenizer allows, frequent words are encoded only once."""
 
     def __init__(self, definition: bytes, by_word: bool, end_id: int):
         self._tokenizer = load_tokenizer(definition)
-        self._by_word = by_word
+        self._merge = self._tokenizer.model.tokenize
+        self._pre_tokens = PreTokenizer(self._tokenizer).parts if by_word else None
         self.width = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else 4
-        self._id_type = np.dtype(f"<u{self.width}")
-        self._end = np.array([end_id], self._id_type).tobytes()
-        self._encoded = Memo(self._encode_part)
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self._encoded.__getitem__, WORD.findall(text) if self._by_word else [text])) + self._end
-
-    def _encode_part(self, part: str) -> bytes:
-        return np.array(self._tokenizer.encode(part, add_special_tokens=False).ids, self._id_type).tobytes()
+        self._end = self._pack([end_id])
+        self._encoded = Memo(self._encode_word)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if self._pre_tokens is None:
+            return [self._encode_whole(text) + self._end for text in texts.to_pylist()]
+        words = Words.of(texts)
+        data, bounds = words.joined(self._encoded.each(words.distinct))
+        return [data[start:stop].tobytes() + self._end for start, stop in pairwise(bounds)]
+
+    def _encode_word(self, word: str) -> bytes:
+        parts = self._pre_tokens(word)
+        if parts is None:
+            return self._encode_whole(word)
+        return self._pack([token.id for part in parts for token in self._merge(part)])
+
+    def _encode_whole(self, text: str) -> bytes:
+        return self._pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
 
 @dataclass(frozen=True)

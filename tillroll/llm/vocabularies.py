@@ -9,18 +9,18 @@ from tokenizers import Tokenizer
 
 MAX_FILE_BYTES = 64 << 20
 
-# A word with the white space before it. It ends only at a blank or line feed that follows a visible character.
-WORD = re.compile(r"\s*+\S++(?:[^\S \n]\s*+\S*+)*+|\s+")
+# Latin, Greek and Cyrillic letters that are still one letter when lower-cased, and that NFC joins to no other.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-џ]"
+_PLAIN_WORD = re.compile(f" ?{_LETTER}+")
 
 # The split pattern of lower-case BPE vocabularies with word ends. None of its matches holds white space.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Normalizers and pre-tokenizers that never look across the end of a WORD. The first group also splits there.
+# Normalizers and pre-tokenizers that never look across a cut that ``Words`` makes. The first ones split there too.
 _SPLITTING_STEPS = [
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_END_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 ]
 _LOCAL_STEPS = [
     *_SPLITTING_STEPS,
@@ -52,7 +52,7 @@ def load_tokenizer(definition: bytes) -> Tokenizer:
 
 
 def encodes_words_alone(definition: bytes) -> bool:
-    """Whether the ids of a text are known to be those of its ``WORD`` matches, each encoded by itself."""
+    """Whether the ids of a text are known to be those of its ``Words``, each encoded by itself."""
     settings = json.loads(definition)
     steps = _steps(settings["normalizer"]) + _steps(settings["pre_tokenizer"])
     added = settings["added_tokens"]
@@ -60,11 +60,39 @@ def encodes_words_alone(definition: bytes) -> bool:
         all(_is_one_of(step, _LOCAL_STEPS) for step in steps)
         and any(_is_one_of(step, _SPLITTING_STEPS) for step in _steps(settings["pre_tokenizer"])[:1])
         and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
-        and not any(re.search(r"\s", token["content"]) for token in added)
+        and not any(re.search(r"[\s.,]", token["content"]) for token in added)
         and not settings["model"].get("dropout")
     )
 
 
+class PreTokenizer:
+    """Gives the strings that a tokenizer hands to its model for one word, if it encodes words alone.
+
+    A run of plain letters is one such string, and each letter is spelled the same wherever it stands. Asking the
+    library once per letter takes a fraction of the time that asking it for every word would.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._find_added = re.compile("|".join(map(re.escape, {*added, *map(self._normalize, added)})) or "(?!)").search
+        self._spelling = {}
+        if not any(map(_PLAIN_WORD.fullmatch, added)):
+            letters = re.findall(_LETTER, "".join(map(chr, range(0x500))))
+            blank = self.parts(" a")[0].removesuffix("a")
+            self._spelling = {ord(letter): self.parts(letter)[0] for letter in letters} | {ord(" "): blank}
+
+    def parts(self, word: str) -> list[str] | None:
+        """None if the word may hold an added token, which only the whole tokenizer can tell."""
+        if self._spelling and _PLAIN_WORD.fullmatch(word):
+            return [word.translate(self._spelling)]
+        normal = self._normalize(word)
+        if self._find_added(word) or self._find_added(normal):
+            return None
+        return [part for part, _ in self._split(normal)]
+
+
 def _steps(step: dict | None) -> list[dict]:
     if step is None:
         return []
