@@ -34,7 +34,7 @@ LEDGER = columns(
 )
 
 _DOCUMENT = "doc_id long, text string"
-_LAST_BATCH = "last_batch"
+_ALL_FILES = 2**31 - 1
 # An executor may hold hundreds of state partitions. They share one memory budget, and reserve no disk in advance.
 _LEAN_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
@@ -48,10 +48,10 @@ def sha256(content: Column) -> Column:
 
 
 def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
-    """Stream the Parquet files at ``source`` through a fresh state, and return their ``duplicate_groups``."""
+    """Stream the Parquet files at ``source`` through a fresh state at once, and return their ``duplicate_groups``."""
     location = scratch_location(spark, "exact-dedup")
     ledger = StoredTable.open_or_create(spark, f"{location}/ledger", LEDGER)
-    stream_exact_dedup(source, ledger, Stream(location)).awaitTermination()
+    stream_exact_dedup(source, ledger, Stream(location, files_per_batch=_ALL_FILES)).awaitTermination()
     return duplicate_groups(ledger.read())
 
 
@@ -82,7 +82,11 @@ def duplicate_groups(ledger: DataFrame) -> DataFrame:
 def stream_exact_dedup(
     source: str, ledger: StoredTable, stream: Stream, digest: Callable[[Column], Column] = sha256
 ) -> StreamingQuery:
-    """Append a ``LEDGER`` row for each document that arrives at ``source``. A ledger belongs to one checkpoint."""
+    """Append a ``LEDGER`` row for each document that arrives at ``source``. A new checkpoint starts the ledger afresh.
+
+    Parquet cannot fetch a single row, so a batch scans every earlier file that holds the first row of one of its hits.
+    Few large batches are therefore much cheaper than many small ones.
+    """
     spark = ledger.spark
     files = stream.read_files(spark, source, _DOCUMENT)
     # The state and the ledger both read this one shuffle, so each text is hashed once.
@@ -97,8 +101,7 @@ def stream_exact_dedup(
         # Writing commits the state. Reading back leaves the stream's session, which would not split hot join keys.
         location = scratch_location(spark, "exact-dedup-batch")
         batch.write.parquet(location)
-        if batch_id > ledger.head.marks.get(_LAST_BATCH, -1):
-            ledger.append(_outcomes(spark.read.schema(batch.schema).parquet(location)), marks={_LAST_BATCH: batch_id})
+        stream.accumulate(ledger, _outcomes(spark.read.schema(batch.schema).parquet(location)), batch_id, combine=None)
 
     with session_settings(spark, _LEAN_STATE):
         return stream.start_aggregation(hit_state.unionByName(arrivals.withColumn("is_state", F.lit(False))), store)
