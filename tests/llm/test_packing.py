@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tests.builders import rows_frame
 from tests.compare import assert_rows
 from tests.llm.corpus import with_clashing_columns
-from tillroll.llm.packing import best_fit, pack_documents
+from tillroll.llm.packing import best_fit, fill_sequences, pack_documents
 
 LENGTHS = "doc_id long, n_tokens long, source string, cluster_id long"
 LABELS = st.none() | st.integers(0, 5)
@@ -49,10 +49,23 @@ def test_each_item_takes_the_tightest_compatible_bin(items):
 
 
 def test_the_search_goes_on_past_tighter_bins_with_a_conflict(spark):
-    rows = [(1, 8, "a", 1), (2, 7, "b", 2), (3, 6, "c", 3), (4, 5, "d", 4), (5, 2, "a", 2)]
+    # The first document's three pieces are the largest group, so the others are placed in order of length.
+    rows = [(0, 30, "z", 0), (1, 8, "a", 1), (2, 7, "b", 2), (3, 6, "c", 3), (4, 5, "d", 4), (5, 2, "a", 2)]
     packed = pack_documents(rows_frame(spark, rows, LENGTHS), capacity=10)
-    expected = [(1, 0, 0, 8), (2, 1, 0, 7), (3, 2, 0, 8), (4, 3, 0, 5), (5, 2, 6, 8)]
-    assert_rows(packed.select("doc_id", "bin_id", "bin_offset", "bin_tokens"), expected)
+    expected = [(1, 3, 0, 8), (2, 4, 0, 7), (3, 5, 0, 8), (4, 6, 0, 5), (5, 5, 6, 8)]
+    assert_rows(packed.where("doc_id > 0").select("doc_id", "bin_id", "bin_offset", "bin_tokens"), expected)
+
+
+def test_a_plan_becomes_sequences_of_ids(spark):
+    encoded = rows_frame(spark, [(1, [1, 2, 3, 4, 5, 6, 7]), (2, [8]), (3, [9, 10])], "doc_id long, ids array<int>")
+    lengths = encoded.selectExpr("doc_id", "size(ids) AS n_tokens", "doc_id AS source", "doc_id AS cluster_id")
+    sequences = fill_sequences(pack_documents(lengths, capacity=4), with_clashing_columns(encoded))
+    assert_rows(sequences, [(0, [1, 2, 3, 4], [0]), (1, [5, 6, 7, 8], [0, 3]), (2, [9, 10], [0])])
+
+
+def test_a_rule_is_lifted_by_a_column_of_nulls(spark):
+    lengths = spark.range(3).selectExpr("id AS doc_id", "1 AS n_tokens", "NULL AS source", "NULL AS cluster_id")
+    assert_rows(pack_documents(lengths).select("doc_id", "bin_id", "bin_offset"), [(0, 0, 0), (1, 0, 1), (2, 0, 2)])
 
 
 def test_odd_rows_all_get_a_place(spark):

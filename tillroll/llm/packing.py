@@ -61,6 +61,19 @@ def pack_documents(lengths: DataFrame, capacity: int = 2048, shard_pieces: int =
     return pieces.groupBy("shard").applyInArrow(pack_shard, placed).drop("copy", "shard")
 
 
+def fill_sequences(plan: DataFrame, encoded: DataFrame) -> DataFrame:
+    """``(bin_id, ids, starts)``: the sequences that a plan describes, and where each of their pieces starts.
+
+    ``encoded`` holds the ``(doc_id, ids)`` whose lengths were packed. Here a doc id must name one document. Pieces
+    whose id is null or not among them are left out.
+    """
+    pieces = plan.join(encoded.select("doc_id", "ids"), "doc_id")
+    piece = F.struct("bin_offset", F.slice("ids", F.col("token_start") + 1, "n_tokens").alias("ids"))
+    filled = pieces.select("bin_id", piece.alias("piece")).groupBy("bin_id")
+    in_order = filled.agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+    return in_order.select("bin_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.bin_offset").alias("starts"))
+
+
 @dataclass
 class Bin:
     """``sources`` and ``clusters`` are bitmaps of what the bin holds."""
