@@ -16,24 +16,12 @@ from tests.llm.corpus import prose, sample_rows, with_clashing_columns
 from tests.llm.test_packing import checked_bins
 from tests.llm.test_toxicity import insulting
 from tillroll.llm import queries
+from tillroll.llm.__main__ import main
 from tillroll.llm.vocabularies import tokenizer_path
 from tillroll.sql_text import load_sql
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 TABLES = ["documents", "labels", "pages", "embeddings"]
-QUERIES = [
-    queries.packed_documents,
-    queries.piece_ids,
-    queries.near_duplicate_groups,
-    queries.url_verdicts,
-    queries.exact_duplicate_groups,
-    queries.token_file_checksums,
-    queries.document_token_counts,
-    queries.toxicity_scores,
-    queries.nearest_embeddings,
-    queries.quality_likeness,
-    corpus_pipeline.run,
-]
 
 
 def write_corpus(folder, **tables):
@@ -57,14 +45,17 @@ def held_out_labels(name):
     return {row["doc_id"]: row[name] for row in sample_rows("labels", "sf0.1") if held_out(row["doc_id"])}
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.exact_duplicate_groups, "exact_duplicate_groups"), (queries.url_verdicts, "url_verdicts_without_aliases")],
+    [
+        (queries.exact_duplicate_groups, "exact_duplicate_groups"),
+        (queries.url_verdicts, "url_verdicts_without_aliases"),
+    ],
 )
 def test_queries_match_their_sql(spark, query, statement):
     folder = sample_tables("sf0.01")
@@ -76,6 +67,12 @@ def test_queries_match_their_sql(spark, query, statement):
         assert_rows(result, expected.fetchall())
 
 
+def test_the_command_line_writes_a_result(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[{"doc_id": 1, "text": "Hello world"}])
+    main(["document_token_counts", "--data", folder, "--out", f"{folder}/out"])
+    assert_rows(spark.read.parquet(f"{folder}/out"), [(1, 11, 2, False)])
+
+
 def test_toxicity_is_recognised_in_held_out_documents(spark):
     rows = {row.doc_id: row for row in queries.toxicity_scores(spark, sample_tables("sf0.1")).collect()}
     assert all(row.held_out == held_out(row.doc_id) and row.predicted == (row.score >= 0.5) for row in rows.values())

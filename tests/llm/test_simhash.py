@@ -30,7 +30,7 @@ def plain_components(fingerprints, radius=3):
     for first in range(len(fingerprints)):
         pending = [] if first in smallest else [first]
         for at in pending:
-            near = [other for other, value in enumerate(fingerprints) if (value ^ fingerprints[at]).bit_count() <= radius]
+            near = [i for i, value in enumerate(fingerprints) if (value ^ fingerprints[at]).bit_count() <= radius]
             pending.extend(other for other in near if other not in smallest)
             smallest |= dict.fromkeys(near, first)
     return [smallest[at] for at in range(len(fingerprints))]

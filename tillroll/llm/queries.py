@@ -105,3 +105,17 @@ def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
     good = read_table(spark, folder, "labels").where((F.col("quality") == 1) & ~is_held_out())
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return cross_entropy.cross_entropy_difference(flag_if_exists(docs, good, ["doc_id"], "is_good"), "is_good")
+
+
+QUERIES = [
+    packed_documents,
+    piece_ids,
+    near_duplicate_groups,
+    exact_duplicate_groups,
+    url_verdicts,
+    token_file_checksums,
+    document_token_counts,
+    toxicity_scores,
+    nearest_embeddings,
+    quality_likeness,
+]
