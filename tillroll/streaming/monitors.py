@@ -11,7 +11,7 @@ from tillroll.functions.audit import Audit
 from tillroll.functions.logic import active_with, is_true
 from tillroll.functions.time import SECONDS_PER_DAY, day_of, instant, midnight, seconds_between, shift
 from tillroll.operators.joins import anti_join, followed_within
-from tillroll.sources.schemas import FLAG, INTEGER, STORE_DELIVERY_KEY, TEXT, TIME, columns
+from tillroll.sources.schemas import INTEGER, STORE_DELIVERY_KEY, TEXT, TIME, columns
 from tillroll.sources.stored import BY_WEEK, Partitioning, StoredTable
 from tillroll.sources.tables import Tables
 from tillroll.streaming.runner import Stream, append_batch
