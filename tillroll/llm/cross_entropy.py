@@ -40,8 +40,7 @@ def cross_entropy_difference(
     order: int = 2,
     prior: float = 1000.0,
     min_share: float = 2e-6,
-    bucket_ngrams: int = 1 << 20,
-    fan_in: int = 1024,
+    max_ways: int = 512,
 ) -> DataFrame:
     """``(doc_id, n_tokens, n_unknown, target_entropy, background_entropy, score)`` for every row.
 
@@ -50,29 +49,29 @@ def cross_entropy_difference(
     are lower-cased words between white space, and one for the end, which is all that a null or empty text has.
     Repeated rows are counted and scored each. Without a target both models are uniform and all scores are 0.
 
-    See ``shared_vocabulary`` for ``min_share``. ``bucket_ngrams`` and ``fan_in`` size the tasks that add up the
-    counts, and do not affect the result. An n-gram must fit 62 bits, which allows an order of 3 for a million words.
+    See ``shared_vocabulary`` for ``min_share``. ``max_ways`` shapes the exchange in ``ngram_counts`` and does
+    not affect the result. An n-gram must fit 62 bits, which allows an order of 3 for a million words.
     """
     doc_id = F.col("doc_id").cast("long")
     texts = docs.select(doc_id, text_of("text").alias("text"), is_true(in_target).alias("in_target"))
     vocabulary = shared_vocabulary(texts.where("in_target"), min_share)
     token_bits = (len(vocabulary) + _FIRST_WORD).bit_length()
-    if not 1 <= order <= 62 // token_bits or fan_in < 2:
-        raise ValueError(f"The order must be from 1 to {62 // token_bits} for this vocabulary, and fan_in at least 2")
+    if not 1 <= order <= 62 // token_bits or max_ways < 2:
+        raise ValueError(f"The order must be from 1 to {62 // token_bits} for this vocabulary, and max_ways above 1")
     slices = checkpointed(_encode(texts, vocabulary).withColumn("slice", F.monotonically_increasing_id()))
     n_slices, n_target, n_all = slices.agg(F.count("*"), total("n_target"), total("n_all")).first()
     models = _Models(order, prior, token_bits, len(vocabulary) + _FIRST_WORD - 1, n_target, n_all)
-    bucket_width = (1 << order * token_bits) // (n_all * order // bucket_ngrams + 1) + 1
+    exchange = ngram_counts.Exchange.between(n_slices, order * token_bits, max_ways)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield ngram_counts.questions(row["slice"], *models.count(row), bucket_width)
+                yield from exchange.questions(row["slice"], *models.count(row)).to_batches()
 
     def score(stored: pa.Table, answered: pa.Table) -> pa.Table:
         return models.score(stored.to_pylist()[0], ngram_counts.totals_in(answered))
 
-    answers = ngram_counts.answers(slices.mapInArrow(ask, ngram_counts.BLOCKS), n_slices, fan_in)
+    answers = ngram_counts.answers(slices.mapInArrow(ask, ngram_counts.BLOCKS), exchange)
     return slices.groupBy("slice").cogroup(answers.groupBy("sender")).applyInArrow(score, _SCORES)
 
 

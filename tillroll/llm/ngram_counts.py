@@ -1,12 +1,17 @@
 """Corpus-wide counts for the n-grams of each slice of a corpus, without a table that any one machine holds.
 
-Each slice counts its distinct n-grams and sends them, in compressed blocks, to the buckets that own them. A bucket
-adds up what it gets and answers every block with the totals, in the order asked. So the most frequent n-gram costs
-one entry a slice, and if there are many slices their blocks are merged in groups first. All counts are exact.
+Each slice counts its distinct n-grams and cuts them by key into a few hundred compressed blocks. A task adds up the
+blocks that a few hundred slices have for one range of keys. If those are all the slices, it answers each block with
+the totals, in the order asked. Otherwise it cuts its sums finer and asks the next level in the same way.
+
+So at any size a task holds about as many entries as one slice has, blocks stay large, and the most frequent n-gram
+is one entry in a block. Two levels reach a terabyte of text, and three half a petabyte. All counts are exact.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -31,25 +36,50 @@ def unpack(block: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).view("<i8").reshape(block[0], -1)
 
 
-def questions(sender: int, keys: np.ndarray, counts: np.ndarray, bucket_width: int) -> pa.RecordBatch:
-    """One slice's ascending keys and their counts, cut into a block for each range of ``bucket_width`` keys."""
-    buckets, firsts = np.unique(keys // bucket_width, return_index=True)
-    blocks = [pack(part) for part in np.split(np.vstack([keys, counts]), firsts[1:], axis=1)]
-    return pa.record_batch({"bucket": buckets, "sender": np.full(len(buckets), sender), "block": blocks})
+@dataclass(frozen=True)
+class Exchange:
+    """The ``levels`` still to go, at each of which keys are cut and senders merged that many ``ways``."""
+
+    levels: int
+    ways: int
+    finest_width: int
+
+    @classmethod
+    def between(cls, n_senders: int, key_bits: int, max_ways: int) -> Self:
+        levels = max(math.ceil(math.log(n_senders or 1, max_ways)), 1)
+        ways = max(math.ceil(n_senders ** (1 / levels)), 1)
+        return cls(levels, ways, (1 << key_bits) // ways**levels + 1)
+
+    def questions(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A sender's ascending keys and their counts, as one block for each bucket."""
+        buckets, firsts = np.unique(keys // (self.finest_width * self.n_groups), return_index=True)
+        blocks = [pack(part) for part in np.split(np.vstack([keys, counts]), firsts[1:], axis=1)]
+        return pa.table({"bucket": buckets, "sender": np.full(len(buckets), sender), "block": blocks})
+
+    def pass_on(self, blocks: pa.Table) -> pa.Table:
+        """The questions of a group of the level before, about the sums of its blocks."""
+        keys, sums, _ = _merge(blocks)
+        return self.questions(blocks["group"][0].as_py(), keys, sums)
+
+    @property
+    def n_groups(self) -> int:
+        return self.ways ** (self.levels - 1)
 
 
-def answers(asked: DataFrame, n_senders: int, fan_in: int) -> DataFrame:
-    """For each block, the totals of its keys over all blocks. No task reads many more than ``fan_in`` at a time."""
-    n_groups = max(math.ceil(n_senders / fan_in), 1)
-    groups = asked.withColumn("group", F.pmod(F.xxhash64("sender"), F.lit(n_groups))).groupBy("bucket", "group")
-    if n_groups == 1:
+def answers(asked: DataFrame, exchange: Exchange) -> DataFrame:
+    """For each block, the totals of its keys over all blocks."""
+    group = F.pmod(F.xxhash64("sender"), F.lit(exchange.n_groups))
+    groups = asked.withColumn("group", group).groupBy("bucket", "group")
+    if exchange.levels == 1:
         return groups.applyInArrow(lambda blocks: _answer(blocks, None), BLOCKS)
-    from_above = answers(groups.applyInArrow(_pass_on, BLOCKS), n_groups, fan_in)
-    return groups.cogroup(from_above.groupBy("bucket", "sender")).applyInArrow(_answer, BLOCKS)
+    finer = replace(exchange, levels=exchange.levels - 1)
+    passed_back = answers(groups.applyInArrow(lambda blocks: finer.pass_on(blocks), BLOCKS), finer)
+    passed_back = passed_back.withColumn("parent", F.expr(f"bucket DIV {exchange.ways}"))
+    return groups.cogroup(passed_back.groupBy("parent", "sender")).applyInArrow(_answer, BLOCKS)
 
 
 def totals_in(answered: pa.Table) -> np.ndarray:
-    """All answers to one slice, aligned with its keys."""
+    """All answers to one sender, aligned with its keys."""
     return np.hstack(list(_unpacked(answered.sort_by("bucket"))))
 
 
@@ -72,8 +102,8 @@ def _pass_on(blocks: pa.Table) -> pa.Table:
     return pa.table({"bucket": blocks["bucket"][:1], "sender": blocks["group"][:1], "block": block})
 
 
-def _answer(blocks: pa.Table, from_above: pa.Table | None) -> pa.Table:
+def _answer(blocks: pa.Table, passed_back: pa.Table | None) -> pa.Table:
     _, sums, positions = _merge(blocks)
-    totals = sums if from_above is None else totals_in(from_above)
+    totals = sums if passed_back is None else totals_in(passed_back)
     replies = [pack(totals[:, position]) for position in positions]
     return pa.table({"bucket": blocks["bucket"], "sender": blocks["sender"], "block": replies})
