@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.logic import active_with, total
 from tillroll.functions.time import dates_between, sales_week, saturday, weeks_between
-from tillroll.operators.joins import as_lookup
 from tillroll.operators.similarity import similar_sets
 from tillroll.plans.calendar import with_period
 from tillroll.plans.reporting import any_flags, weekly_flags
@@ -129,7 +128,7 @@ def category_coverage_rollup(
         F.substring("code", 1, codes.company_code_length).alias("company_code"),
         F.col("code").alias("category_code"),
     )
-    rows = reporting.where(active_with("store_id")).join(as_lookup(categories), "category_id")
+    rows = reporting.where(active_with("store_id")).join(categories, "category_id")
 
     store_week = ["quarter_code", "store_id", "week_end"]
     levels = ["company_code", "category_code"]
