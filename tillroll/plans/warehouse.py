@@ -12,6 +12,7 @@ from tillroll.operators.joins import as_lookup
 from tillroll.plans import calendar, catalogue, config, opt_ins, reporting, status
 from tillroll.plans.calendar import CalendarContext
 from tillroll.session import side_by_side
+from tillroll.sources.schemas import as_literals
 from tillroll.sources.tables import Tables
 from tillroll.vocabulary import DEFAULT_CODES, FEEDS, Codes
 
@@ -58,7 +59,8 @@ class Warehouse(Tables):
 
     @cached_property
     def cutoffs(self) -> DataFrame:
-        return config.category_cutoffs(self.cutoff_entries)
+        """At most one row for each of the company table's, and one for all unresolved entries."""
+        return as_literals(config.category_cutoffs(self.cutoff_entries))
 
     @cached_property
     def cycles(self) -> DataFrame:

@@ -51,6 +51,8 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once and return their results in order. Small ones mostly wait for the scheduler."""
+    if len(steps) < 2:
+        return [step() for step in steps]
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

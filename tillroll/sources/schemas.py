@@ -1,5 +1,6 @@
 """The declared schema of every table. All columns are nullable."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,14 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
+def as_literals(rows: DataFrame) -> DataFrame:
+    """Work out a few rows of plain values now, and write them into the plan. Their number must be bounded."""
+    texts = json.dumps(rows.select(*(F.col(name).cast("string") for name in rows.columns)).collect())
+    each = F.explode(F.from_json(F.lit(texts), "array<array<string>>")).alias("row")
+    typed = (F.col("row")[at].cast(field.dataType).alias(field.name) for at, field in enumerate(rows.schema))
+    return rows.sparkSession.range(1, numPartitions=1).select(each).select(*typed)
+
+
 def require_columns(found: StructType, declared: StructType, table: str) -> None:
     """Raise unless every declared column is there with its type. Further columns do no harm."""
     types = {field.name: field.dataType for field in found}

@@ -25,7 +25,7 @@ class Tables:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.locations = dict(locations or {})
-        self._checked: set[str] = set()
+        self._checked_at: dict[str, str] = {}
         if unknown := sorted(set(self.locations) - set(SCHEMAS)):
             raise ValueError(f"Unknown tables: {', '.join(unknown)}")
 
@@ -34,7 +34,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it is now, with its declared schema."""
-        self._check(name)
+        self.check(name)
         location = self.location(name)
         if location.startswith(CATALOG_PREFIX):
             return self.spark.table(location.removeprefix(CATALOG_PREFIX)).to(SCHEMAS[name])
@@ -57,11 +57,10 @@ class Tables:
         Reading with a declared schema would fill a missing column with nulls, so every table is checked when it is
         first read, and jobs check all their inputs before they write. Stored tables passed a check with every write.
         """
-        side_by_side(self.spark, *(partial(self._check, name) for name in names if name not in self._checked))
+        unchecked = [name for name in names if self._checked_at.get(name) != self.location(name)]
+        side_by_side(self.spark, *(partial(self._check, name) for name in unchecked))
 
     def _check(self, name: str) -> None:
-        if name in self._checked:
-            return
         location = self.location(name)
         if location.startswith(CATALOG_PREFIX):
             require_columns(self.spark.table(location.removeprefix(CATALOG_PREFIX)).schema, SCHEMAS[name], name)
@@ -72,7 +71,7 @@ class Tables:
                 # A folder that no file has arrived in yet is an empty table.
                 if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                     raise
-        self._checked.add(name)
+        self._checked_at[name] = location
 
 
 def both_feeds(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
