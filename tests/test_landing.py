@@ -44,8 +44,14 @@ def test_a_stopped_landing_loses_nothing_when_clock_and_feed_have_moved_on(spark
     with pytest.raises(Stopped):
         land_feeds(raw, zone, STAMP["clock"])
 
-    pq.write_table(arrow_table(MATCHED, [line("a")]), inbox / "2.parquet")
     zone = LandingZone(spark, str(tmp_path / "zone"))
+    if stopped_at == "quarantine":
+        mislaid = (inbox / "1.parquet").rename(tmp_path / "mislaid")
+        with pytest.raises(FileNotFoundError, match="before all its lines"):
+            land_feeds(raw, zone)
+        mislaid.rename(inbox / "1.parquet")
+
+    pq.write_table(arrow_table(MATCHED, [line("a")]), inbox / "2.parquet")
     for _ in range(2):
         land_feeds(raw, zone, STAMP["clock"] + timedelta(hours=1))
     expected = [("a", "accepted"), ("a", "accepted"), ("soon", "accepted" if stopped_at == "files" else "future")]

@@ -59,8 +59,9 @@ def line_outcome(feed: str, clock: datetime) -> Column:
 def land_feeds(raw: Tables, zone: LandingZone, clock: datetime | None = None) -> list[WriteResult]:
     """Check the Parquet files of both feeds that the zone has not seen, and add their lines to it.
 
-    A file that was rewritten adds only the lines that it gained. A feed that is a copy of an earlier drop adds nothing.
-    The files and the clock are recorded before any line is stored, so a stopped run is completed exactly as it began.
+    A file that was rewritten adds the lines beyond those landed from it before. A feed that is a copy of an earlier
+    drop adds nothing, as long as its files stay as they are. The files and the clock are recorded before any line is
+    stored, so a stopped run is completed exactly as it began.
     """
     raw.check(*FEEDS)
     clock = clock or Audit.of(raw.spark).at
@@ -92,8 +93,7 @@ def import_extract(
 def _record_drop(zone: LandingZone, feed: str, raw: Tables, clock: datetime) -> None:
     """List the feed's new and changed files, if there are any, as the next drop."""
     seen, lines = zone.files[feed], raw[feed]
-    described = [_source_file(), "_metadata.file_size", F.unix_millis("_metadata.file_modification_time")]
-    listing = raw.spark.read.load(raw.location(feed), "binaryFile").select(*described).toDF(*LANDED_FILE.names[:-1])
+    listing = _listing(raw.spark, raw.location(feed))
     new = checkpointed(listing.join(seen.read(), listing.columns, "left_anti"))
     if n_new := new.count():
         marks = {"location": Folder(raw.spark, raw.location(feed)).uri, "clock": clock.isoformat(), "is_copy": False}
@@ -114,6 +114,8 @@ def _store_last_drop(zone: LandingZone, feed: str) -> list[WriteResult]:
     if not drop.version or drop.marks["is_copy"] or zone.quarantine[feed].find(label):
         return []
     files = seen.written(drop).select("source_file")
+    if gone := files.join(_listing(seen.spark, drop.marks["location"]), "source_file", "left_anti").first():
+        raise FileNotFoundError(f"{gone.source_file} was removed before all its lines were landed")
     # Spark holds a scan's file names in one place anyway. As literals, they spare it from opening the other files.
     in_drop = F.col("source_file").isin([row.source_file for row in files.collect()])
     lines = seen.spark.read.schema(LINE).parquet(drop.marks["location"]).select(*LINE.names, _source_file())
@@ -138,6 +140,11 @@ def _stored(zone: LandingZone, feed: str, drop: int) -> DataFrame:
     return accepted.unionByName(quarantined)
 
 
+def _listing(spark: SparkSession, location: str) -> DataFrame:
+    described = [_source_file(), "_metadata.file_size", F.unix_millis("_metadata.file_modification_time")]
+    return spark.read.load(location, "binaryFile").select(*described).toDF(*LANDED_FILE.names[:-1])
+
+
 def _source_file() -> Column:
     return F.col("_metadata.file_path").alias("source_file")
 
