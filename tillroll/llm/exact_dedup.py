@@ -35,11 +35,13 @@ LEDGER = columns(
 
 _DOCUMENT = "doc_id long, text string"
 _ALL_FILES = 2**31 - 1
-# An executor may hold hundreds of state partitions. They share one memory budget, and reserve no disk in advance.
+# An executor may get hundreds of state partitions. Each is open only while its task runs, within one memory budget
+# for all, and reserves no disk in advance.
 _LEAN_STATE = {
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "64",
 }
 
 
