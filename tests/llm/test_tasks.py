@@ -1,9 +1,11 @@
-from hypothesis import given
+import pyarrow as pa
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents
 from tillroll.llm.tasks import SLICE_BYTES, Memo, for_each_text, slices
+from tillroll.llm.words import WordMemo
 
 
 @given(st.lists(st.integers(0, 30)), st.integers(1, 20))
@@ -30,3 +32,13 @@ def test_a_full_memo_still_answers(monkeypatch):
     memo = Memo(len)
     assert [memo[key] for key in ("x" * 99, "a", "bb", "ccc")] == [99, 1, 2, 3]
     assert list(memo) == ["a", "bb"]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.text("abc", max_size=3), unique=True)), st.sampled_from([0, 60, 10**6]))
+def test_remembered_words_give_the_same_results_and_are_computed_once_if_there_is_room(batches, max_bytes):
+    computed = []
+    memo = WordMemo(lambda word: computed.append(word) or word.upper(), pa.string(), max_bytes)
+    for words in batches:
+        assert memo.each(pa.array(words, pa.large_string())).to_pylist() == [word.upper() for word in words]
+    assert max_bytes < 10**6 or len(computed) == len(set(computed))

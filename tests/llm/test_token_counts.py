@@ -18,7 +18,7 @@ FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 ᠎aB1'.,İǅЙéΣ́字", "  ", "'s",
 
 def words_of(text):
     words = Words.of(pa.array([text]))
-    return [words.distinct[code] for code in words.codes]
+    return words.distinct.take(words.codes).to_pylist()
 
 
 def test_no_kind_of_white_space_is_parted_from_the_blank_after_it():

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tillroll.llm.tasks import SLICE_BYTES, Memo, for_texts, offsets_of, once_per_worker, slices
 from tillroll.llm.viterbi import MergeLattice, UnigramLattice
 from tillroll.llm.vocabularies import read_tokenizer_file
-from tillroll.llm.words import BLANKS, STOPS, Words
+from tillroll.llm.words import BLANKS, STOPS, WordMemo, Words
 
 _BLANK = "▁"
 _MARK_AT_CUT = re.compile(rf"(?<=[^{_BLANK}])[{_BLANK}{BLANKS}]|(?<=[A-Za-z])[{STOPS}]")
@@ -91,7 +91,7 @@ class PieceCodec:
         # All paths meet at a cut that no piece spans, so frequent words need be searched only once.
         spanned = {mark.replace(_BLANK, " ") for piece in scores for mark in _MARK_AT_CUT.findall(piece)}
         self._marks = "".join(mark for mark in BLANKS + STOPS if mark not in spanned)
-        self._encoded = Memo(self._encode_word)
+        self._encoded = WordMemo(self._encode_word, pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normal = [self._model.normalize(text).replace(_BLANK, " ") for text in texts.to_pylist()]
@@ -122,7 +122,7 @@ class PieceCodec:
         return blanks
 
     def _encode_word(self, word: str) -> bytes:
-        return b"".join(self._piece_ids.each(self.lattice.segment(word.replace(" ", _BLANK))))
+        return b"".join(map(self._piece_ids.__getitem__, self.lattice.segment(word.replace(" ", _BLANK))))
 
     def _fuse_unknowns(self, ids: np.ndarray) -> np.ndarray:
         unknown = ids == self._model.unk_id()

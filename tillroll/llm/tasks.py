@@ -1,6 +1,6 @@
 """Running Python over texts inside Spark tasks, in bounded memory."""
 
-from collections.abc import Callable, Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from itertools import pairwise
 from typing import Any, TypeVar
 
@@ -42,7 +42,12 @@ def for_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
     """Apply a function to the texts of a column, a few megabytes at a time. No text is cut."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        results = []
+        for rows in text_slices(texts):
+            results.append(compute(texts[rows]))
+            # Workers outlive their tasks, and would otherwise hold on to their peak.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, result_type)(text_of(text))
 
@@ -77,9 +82,6 @@ class Memo(dict):
     def __init__(self, compute: Callable[[Any], Any]):
         self._compute = compute
 
-    def each(self, keys: Iterable[Hashable]) -> list:
-        return list(map(self.__getitem__, keys))
-
     def __missing__(self, key: Hashable) -> Any:
         value = self._compute(key)
         if len(self) < self.MAX_ENTRIES and len(key) <= self.MAX_KEY_LENGTH:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.tasks import Memo, for_texts, once_per_worker, text_of
+from tillroll.llm.tasks import for_texts, once_per_worker, text_of
 from tillroll.llm.vocabularies import PreTokenizer, encodes_words_alone, load_tokenizer, read_tokenizer_file
-from tillroll.llm.words import Words
+from tillroll.llm.words import WordMemo, Words
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> DataFrame:
@@ -51,7 +51,7 @@ class TokenCounter:
         self._whole = whole
         self._pre_tokens = PreTokenizer(tokenizer).parts
         self._merge = tokenizer.model.tokenize
-        self._counts = Memo(self._count_word)
+        self._counts = WordMemo(self._count_word, pa.int32())
 
     def count(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)

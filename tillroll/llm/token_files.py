@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.elias_fano import EliasFano
-from tillroll.llm.tasks import Memo, arrow_schema, offsets_of, once_per_worker, slices, text_of, text_slices
+from tillroll.llm.tasks import arrow_schema, offsets_of, once_per_worker, slices, text_of, text_slices
 from tillroll.llm.vocabularies import PreTokenizer, encodes_words_alone, load_tokenizer, read_tokenizer_file
-from tillroll.llm.words import Words
+from tillroll.llm.words import WordMemo, Words
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.sources.folders import Folder
 
@@ -109,7 +109,7 @@ class IdEncoder:
         self._pre_tokens = PreTokenizer(self._tokenizer).parts if by_word else None
         self.width = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else 4
         self._end = self._pack([end_id])
-        self._encoded = Memo(self._encode_word)
+        self._encoded = WordMemo(self._encode_word, pa.binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if self._pre_tokens is None:

@@ -1,12 +1,13 @@
 """Working on each distinct word of some texts once, and putting the results back together text by text."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillroll.llm.tasks import offsets_of
 
@@ -20,7 +21,7 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 class Words:
     """Text i is made up of ``distinct[code]`` for the ``codes`` from ``bounds[i]`` up to ``bounds[i + 1]``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -41,19 +42,43 @@ class Words:
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, starts))
+        return cls(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, starts))
 
-    def summed(self, values: Sequence[int]) -> np.ndarray:
+    def summed(self, values: pa.Array) -> np.ndarray:
         """Given a number for each distinct word, the sum for each text."""
-        return np.diff(offsets_of(np.array(values, np.int64)[self.codes])[self.bounds])
+        return np.diff(offsets_of(values.to_numpy()[self.codes])[self.bounds])
 
-    def joined(self, values: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def joined(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Given bytes for each distinct word, those of all the texts in a row, and where each text's start and end."""
-        data, starts = _content(pa.array(values, pa.large_binary()).take(self.codes))
+        data, starts = _content(values.take(self.codes))
         return data, starts[self.bounds]
 
 
+class WordMemo:
+    """A function of a word that remembers its results until they fill ``max_bytes``. Frequent words come early.
+
+    They are kept in Arrow arrays, which take a fifth of the memory that a dictionary would.
+    """
+
+    def __init__(self, compute: Callable[[str], Any], result_type: pa.DataType, max_bytes: int = 20 << 20):
+        self._compute, self._room = compute, max_bytes
+        self._words, self._results = pa.array([], pa.large_string()), pa.array([], result_type)
+
+    def each(self, distinct: pa.Array) -> pa.Array:
+        asked_at = pc.index_in(self._words, distinct)
+        place = np.full(len(distinct), -1)
+        place[asked_at.drop_null().to_numpy()] = np.flatnonzero(asked_at.is_valid())
+        is_new = place < 0
+        new_words = distinct.filter(is_new)
+        new_results = pa.array(map(self._compute, new_words.to_numpy(zero_copy_only=False)), self._results.type)
+        place[is_new] = len(self._results) + np.arange(len(new_words))
+        results = pa.concat_arrays([self._results, new_results])
+        if (size := new_words.nbytes + new_results.nbytes) <= self._room:
+            self._words, self._results = pa.concat_arrays([self._words, new_words]), results
+            self._room -= size
+        return results.take(place)
+
+
 def _content(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an Arrow array without nulls, and the offsets of its values in them."""
     strings = strings.cast(pa.large_binary())
