@@ -1,7 +1,9 @@
 """Addresses for rows whose ids may be null or repeat: the Parquet file that holds them, and their place in it."""
 
 from dataclasses import dataclass
+from fnmatch import fnmatch
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ def file_of(located: str) -> Column:
 
 @dataclass(frozen=True)
 class StagedDocuments:
-    """Documents written to the shared folder, so that single rows can be fetched and removed by their locators."""
+    """Documents in a Parquet folder, so that single rows can be fetched and removed by their locators."""
 
     location: str
     stored: DataFrame
@@ -30,14 +32,30 @@ class StagedDocuments:
 
     @classmethod
     def of(cls, docs: DataFrame) -> Self:
-        spark = docs.sparkSession
-        location = scratch_location(spark, "documents")
-        # Other columns are stored by position, so that none can clash with a name used on the way.
-        plain = docs.toDF(*(name if name in ("doc_id", "text") else f"c{at}" for at, name in enumerate(docs.columns)))
-        plain.write.parquet(location)
-        return cls(location, spark.read.schema(plain.schema).parquet(location).select("*", locator()), docs.columns)
+        """Use the documents where they lie if they are just such a folder, and else write them to the shared one."""
+        # Other columns go by position, so that none can clash with a name used on the way.
+        plain = [name if name in ("doc_id", "text") else f"c{at}" for at, name in enumerate(docs.columns)]
+        location, scan = _folder_behind(docs), docs
+        if location is None:
+            location, renamed = scratch_location(docs.sparkSession, "documents"), docs.toDF(*plain)
+            renamed.write.parquet(location)
+            scan = docs.sparkSession.read.schema(renamed.schema).parquet(location)
+        return cls(location, scan.select("*", locator()).toDF(*plain, "locator"), docs.columns)
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The documents with all their columns, less those whose ``locator`` is among the given rows."""
         kept = self.stored.join(as_lookup(dropped.select("locator")), "locator", "left_anti")
         return kept.drop("locator").toDF(*self.names)
+
+
+def _folder_behind(docs: DataFrame) -> str | None:
+    """The folder that the documents are an unaltered scan of, unless a column of theirs hides the rows' metadata."""
+    files = docs.inputFiles()
+    folder, _, name = unquote(min(files, default="")).rpartition("/")
+    if not fnmatch(name, "part-*.parquet") or "_metadata" in map(str.lower, docs.columns):
+        return None
+    for spelling in (folder, folder.removeprefix("file://")):
+        candidate = docs.sparkSession.read.schema(docs.schema).parquet(spelling)
+        if candidate.sameSemantics(docs) and sorted(candidate.inputFiles()) == sorted(files):
+            return spelling
+    return None
