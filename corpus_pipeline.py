@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return rows of their input unchanged, with every column. Null texts count as empty, so of all the texts without words
 one stays. Rows with null or repeated ids are documents like any other. An empty table gives an empty plan.
+
+The stages that pass texts to Python lower the session's Arrow batch size. It must still hold when their result is
+written, so only ``run`` puts it back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +15,18 @@ from tillroll.llm.exact_dedup import drop_exact_duplicates
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.queries import read_table, sequence_tokens, toxicity_model
 from tillroll.llm.simhash import drop_near_duplicates
-from tillroll.llm.tasks import text_of
+from tillroll.llm.tasks import SLICE_BYTES, text_of
 from tillroll.llm.toxicity import drop_toxic
+from tillroll.session import session_settings
 from tillroll.sources.folders import scratch_location
 
+# An executor copies each batch several times outside its heap, and keeps that memory from stage to stage.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents takes for toxic."""
+    spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -29,11 +37,13 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
+    spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every token a place in a sequence. Near copies are gone by now, so a cluster is just one text."""
+    spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     cluster_id = F.xxhash64(text_of("text")).alias("cluster_id")
     return pack_documents(docs.select("doc_id", "source", cluster_id, sequence_tokens(spark)))
 
@@ -50,7 +60,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read from there."""
     location = scratch_location(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{location}/{name}")
-        docs = spark.read.parquet(f"{location}/{name}")
+    with session_settings(spark, {_BATCH_BYTES: str(SLICE_BYTES)}):
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{location}/{name}")
+            docs = spark.read.parquet(f"{location}/{name}")
     return docs
