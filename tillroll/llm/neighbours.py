@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.kmeans_tree import KMeansTree
 from tillroll.llm.tasks import offsets_of, once_per_worker
 from tillroll.operators.joins import as_lookup
+from tillroll.session import shuffle_partitions
 from tillroll.sources.folders import checkpointed
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,7 @@ class VectorIndex:
     sizes: np.ndarray
 
     @classmethod
-    def build(cls, vectors: DataFrame, branching: int = 32, leaf_size: int = 32, sample_values: int = 1 << 21) -> Self:
+    def build(cls, vectors: DataFrame, branching: int = 32, leaf_size: int = 64, sample_values: int = 1 << 21) -> Self:
         """Index every vector. The tree is fitted on as many, chosen by a hash, as have ``sample_values`` components."""
         lengths = _valid(vectors).groupBy(F.size("embedding").alias("length")).count()
         commonest = lengths.orderBy(F.desc("count"), "length").first()
@@ -170,7 +171,9 @@ def _route(
         return pa.concat_arrays([pa.array([list(leaves_by_block(row).items())], calls) for row in _matrix(embeddings)])
 
     routes = F.arrow_udf(route, "array<struct<block:long,leaves:array<int>>>")("embedding")
-    return queries.select("vec_id", "embedding", F.inline_outer(routes))
+    # Queries are small but slow to route, so they are spread by number rather than by size.
+    spread = queries.repartition(shuffle_partitions(queries.sparkSession), F.xxhash64("vec_id"))
+    return spread.select("vec_id", "embedding", F.inline_outer(routes))
 
 
 def _brute_force(members: DataFrame, queries: pa.Table, k: int) -> DataFrame:
