@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tillroll.functions.audit import Audit
-from tillroll.jobs import batch, landing, loads, maintenance, rebuilds, refresh, targets
+from tillroll.jobs import batch, landing, loads, maintenance, rebuilds, refresh, retention, targets
 from tillroll.plans.warehouse import Warehouse
 from tillroll.plans.what_if import assess_setting_change
 from tillroll.registry import named_queries
@@ -69,6 +69,11 @@ def _carry(warehouse: Warehouse, location: str, run_date: str | None, user: str
     carry_to_status(warehouse, location, _day(warehouse, run_date, clock), user=user, clock=clock)
 
 
+def _archive(warehouse: Warehouse, location: str, run_date: str | None, weeks: int) -> None:
+    """Move expired weeks of the feeds and reporting targets to an archive, and name the folders that can go."""
+    retention.archive_expired_weeks(warehouse, location, _day(warehouse, run_date), weeks)
+
+
 def _day(warehouse: Warehouse, run_date: str | None, clock: datetime | None = None) -> date:
     return refresh.parse_run_date(run_date, Audit.of(warehouse.spark, clock=clock).at.date())
 
@@ -121,6 +126,7 @@ _ARGUMENTS = {
     "--run-date": {"help": "ISO 8601 date (default: today)"},
     "--batch-id": {"help": "jobs that have committed under this id are skipped (default: the run date)"},
     "--label": {"help": "names a refresh, which then runs at most once; that of a batch is 'batch BATCH_ID'"},
+    "--weeks": {"type": int, "default": 52, "help": "weeks of retention (default: %(default)s)"},
     "--source": {"help": "Parquet location or table:NAME with the rows to start from"},
     "--by-week": {"dest": "partitioning", "action": "store_const", "const": BY_WEEK, "help": "one folder per week"},
     "--single-line": {"dest": "line_breaks", "action": "store_false", "help": "no field holds a line break"},
@@ -157,6 +163,7 @@ _COMMANDS = {
     "dedupe-submitters": (maintenance.dedupe_submitter_reporting, []),
     "rematch": (maintenance.rematch_unmatched_lines, []),
     "repair-history": (maintenance.repair_status_history, ["location"]),
+    "archive": (_archive, ["location", "--run-date", "--weeks"]),
     "land": (_land, ["location", "--clock"]),
     "import": (_import, ["extract", "name", "--quarantine", "--single-line"]),
     "stream": (_stream, ["stream", "location", "--checkpoint", "--interval"]),

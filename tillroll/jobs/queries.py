@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll import snapshot
 from tillroll.functions.logic import is_true
 from tillroll.functions.time import day_of, seconds_text
-from tillroll.jobs import batch, landing, loads, maintenance, rebuilds, refresh
+from tillroll.jobs import batch, landing, loads, maintenance, rebuilds, refresh, retention
 from tillroll.jobs.failures import exception_table
 from tillroll.jobs.results import WriteResult
 from tillroll.jobs.trials import Stopped, on_copies, redirected, stop_before
@@ -222,6 +222,23 @@ def validate_and_land_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_outcome.agg(F.count("*").alias("line_count"))
 
 
+def archive_expired_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each table and week are kept, pinned as first submissions, or archived after 52 weeks."""
+    trial, location = on_copies(spark, data_dir, *retention.EXPIRING), scratch_location(spark, "archive")
+    retention.archive_expired_weeks(trial, location, snapshot.RUN_DATE)
+    stayed = F.when(retention.has_expired(snapshot.RUN_DATE), "pinned").otherwise("kept")
+    stored = [
+        rows.select(F.lit(name).alias("table_name"), day_of("week_end").alias("week_date"), outcome.alias("outcome"))
+        for name in retention.EXPIRING
+        for rows, outcome in (
+            (trial[name], stayed),
+            (retention.archive_of(spark, location, name).read(), F.lit("archived")),
+        )
+    ]
+    by_outcome = reduce(DataFrame.unionByName, stored).groupBy("table_name", "week_date", "outcome")
+    return by_outcome.agg(F.count("*").alias("row_count"))
+
+
 def _written(tables: Tables, result: WriteResult, **extra) -> DataFrame:
     return tables.target(result.target_name).written(result.commit, **extra)
 

@@ -155,9 +155,25 @@ class StoredTable:
         latest = amended.withColumn(_AMENDMENT, age).where(F.col(_AMENDMENT) == 1).drop(_AMENDMENT)
         return latest.unionByName(rows.join(amended, commit.key, "left_anti"))
 
+    def partitions_of(self, rows: DataFrame) -> list[str] | None:
+        """The partitions that the given rows fall into, or None if the table has none."""
+        return self.partitioning and self.partitioning.values_in(rows)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The partitions that the given rows fall into, or the whole table if it has none."""
-        return self.read(self.partitioning and self.partitioning.values_in(rows))
+        return self.read(self.partitions_of(rows))
+
+    def superseded(self) -> list[str]:
+        """The table's own folders that this version does not read. Earlier versions and clones of them still do."""
+        used = {*self.head.paths, *self.head.amendments}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        folders = []
+        for write in (f"data/{name}" for name in self._folder.names("data/*")):
+            if write in partly_used:
+                folders.extend(f"{write}/{name}" for name in self._folder.names(f"{write}/*=*"))
+            else:
+                folders.append(write)
+        return self._absolute(folder for folder in folders if folder not in used)
 
     def written(self, commit: Commit, **extra: DataType) -> DataFrame:
         """The rows that one commit wrote, with ``extra`` columns that it stored beyond the schema."""
