@@ -39,6 +39,20 @@ def test_a_load_shuffles_the_keys_of_its_target_once(spark, as_if_huge, plan_of,
     assert "_reporting" in target_side and target_side.count("Exchange") == 1
 
 
+def test_the_placeholder_match_and_the_check_against_the_target_share_a_shuffle(spark, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(plans.new_retail_rows(spark, sample_tables("sf0.001")))
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("Window")]
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_flags_with_null_keys_are_spread_over_the_tasks(spark, warehouse_with):
+    warehouse = warehouse_with(scan_matched=[line(None, 11, submitter=submitter) for submitter in range(400)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = Counter(row[0] for row in warehouse.flags().select(F.spark_partition_id()).collect())
+    assert per_task.total() == 400 and max(per_task.values()) < 100
+
+
 @pytest.mark.parametrize("query", [plans.classify_status, reports.submitter_timeliness, reports.reporting_with_status])
 def test_the_planner_broadcasts_fixed_tables_without_a_checkpoint(spark, plan_of, query):
     plan = plan_of(query(spark, sample_tables("sf0.001")))

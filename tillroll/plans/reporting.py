@@ -20,7 +20,8 @@ from tillroll.vocabulary import (
 )
 
 # Affiliates send unmatched lines under their own id, so placeholders are matched without the submitter.
-PLACEHOLDER_KEY = ["store_id", "week_end", "submitted_at", "category_id"]
+_SENDING = ["store_id", "week_end", "submitted_at"]
+PLACEHOLDER_KEY = [*_SENDING, "category_id"]
 
 
 def new_deliveries(lines: DataFrame, recorded: DataFrame) -> DataFrame:
@@ -63,11 +64,19 @@ def combine_evidence(evidence: DataFrame) -> DataFrame:
     return evidence.groupBy(*REPORTING_KEY, "catalogued").agg(*any_flags())
 
 
+def _sending_key() -> list[Column]:
+    """The key of the one shuffle that serves both the placeholder match and the check against the target.
+
+    Its last part spreads the rows that have a null in the others, and so match nothing, by their submitter.
+    """
+    return [*map(F.col, _SENDING), F.when(present(*_SENDING), 0).otherwise(F.col("submitter"))]
+
+
 def match_placeholders(evidence: DataFrame) -> DataFrame:
     """Let placeholder rows raise the flags of the catalogue rows they match. They are then ``absorbed``."""
     # Rows with a null in the key match nothing, so each gets a window of its own.
     alone = F.when(~present(*PLACEHOLDER_KEY), F.concat_ws(" ", "submitter", "catalogued"))
-    peers = Window.partitionBy(*PLACEHOLDER_KEY, "alone")
+    peers = Window.partitionBy(*_sending_key(), "category_id", "alone")
     catalogued = F.col("catalogued")
     raised = {f: F.col(f) | (catalogued & F.max(F.col(f) & ~catalogued).over(peers)) for f in FLAGS}
     absorbed = ~catalogued & F.max(catalogued).over(peers)
@@ -81,12 +90,20 @@ def standing_flags(matched_evidence: DataFrame) -> DataFrame:
 
 def store_category_flags(lines: DataFrame, roles: DataFrame) -> DataFrame:
     """Per store delivery and category, whether own and other makers' products were reported."""
-    return standing_flags(match_placeholders(flag_evidence(lines, roles)))
+    return standing_flags(match_placeholders(flag_evidence(lines, roles).repartition(*_sending_key())))
 
 
 def new_retail_rows(flags: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The flag rows of unseen store deliveries. One active target row blocks all categories of its own."""
-    return anti_join(flags, recorded.where("active"), STORE_DELIVERY, hot_keys=False)
+    """The flag rows of unseen store deliveries. One active target row blocks all categories of its own.
+
+    The submitter is kept out of the join key, so that the flags stay where they are. It is looked up among the
+    distinct submitters that sent the same store and week at the same instant.
+    """
+    key = {f"known_{position}": part for position, part in enumerate(_sending_key())}
+    known = recorded.where(active_with(*STORE_DELIVERY)).groupBy(*(part.alias(name) for name, part in key.items()))
+    conditions = [part == F.col(name) for name, part in key.items()]
+    conditions.append(F.array_contains("submitters", F.col("submitter")))
+    return flags.join(known.agg(F.collect_set("submitter").alias("submitters")), conditions, "left_anti")
 
 
 def weekly_flags(reporting: DataFrame) -> DataFrame:
