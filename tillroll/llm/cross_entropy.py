@@ -18,15 +18,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.logic import is_true, total
 from tillroll.llm import ngram_counts
 from tillroll.llm.tasks import arrow_schema, offsets_of, text_of, text_slices
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.sources.folders import checkpointed
 
-MAX_WORD_BYTES = 64
+# As in the paper. The words that the target has only once teach its model how likely an unknown word is.
+MIN_COUNT = 2
 
 # Token ids. The boundary ends each document and is the context of its first word; 0 is left for "no token".
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
@@ -39,7 +41,6 @@ def cross_entropy_difference(
     in_target: Column | str,
     order: int = 2,
     prior: float = 1000.0,
-    min_share: float = 2e-6,
     max_ways: int = 512,
 ) -> DataFrame:
     """``(doc_id, n_tokens, n_unknown, target_entropy, background_entropy, score)`` for every row.
@@ -49,18 +50,20 @@ def cross_entropy_difference(
     are lower-cased words between white space, and one for the end, which is all that a null or empty text has.
     Repeated rows are counted and scored each. Without a target both models are uniform and all scores are 0.
 
-    See ``shared_vocabulary`` for ``min_share``. ``max_ways`` shapes the exchange in ``ngram_counts`` and does
-    not affect the result. An n-gram must fit 62 bits, which allows an order of 3 for a million words.
+    Words outside the ``shared_vocabulary`` are counted and scored as one unknown word. ``max_ways`` shapes the
+    exchange in ``ngram_counts`` and does not affect the result. An n-gram must fit 62 bits, which allows an order
+    of 2 for two billion words and of 3 for a million. A higher order is refused; no word is dropped to fit it.
     """
     doc_id = F.col("doc_id").cast("long")
     texts = docs.select(doc_id, text_of("text").alias("text"), is_true(in_target).alias("in_target"))
-    vocabulary = shared_vocabulary(texts.where("in_target"), min_share)
-    token_bits = (len(vocabulary) + _FIRST_WORD).bit_length()
+    vocabulary = shared_vocabulary(texts.where("in_target"))
+    n_words = vocabulary.count()
+    token_bits = (n_words + _FIRST_WORD).bit_length()
     if not 1 <= order <= 62 // token_bits or max_ways < 2:
         raise ValueError(f"The order must be from 1 to {62 // token_bits} for this vocabulary, and max_ways above 1")
-    slices = checkpointed(_encode(texts, vocabulary).withColumn("slice", F.monotonically_increasing_id()))
+    slices = checkpointed(_encode(texts, vocabulary))
     n_slices, n_target, n_all = slices.agg(F.count("*"), total("n_target"), total("n_all")).first()
-    models = _Models(order, prior, token_bits, len(vocabulary) + _FIRST_WORD - 1, n_target, n_all)
+    models = _Models(order, prior, token_bits, n_words + _FIRST_WORD - 1, n_target, n_all)
     exchange = ngram_counts.Exchange.between(n_slices, order * token_bits, max_ways)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,11 +78,10 @@ def cross_entropy_difference(
     return slices.groupBy("slice").cogroup(answers.groupBy("sender")).applyInArrow(score, _SCORES)
 
 
-def shared_vocabulary(target: DataFrame, min_share: float) -> pa.Array:
-    """The words that occur at least twice in the target's texts and make up at least ``min_share`` of their words.
+def shared_vocabulary(target: DataFrame) -> DataFrame:
+    """``(word, token)`` for every word that occurs at least twice in the target's texts, however many or long.
 
-    There can be no more than 1 / ``min_share`` of them, of ``MAX_WORD_BYTES`` each, which bounds their broadcast.
-    All other words are counted and scored as one unknown word.
+    Token ids have no gaps, and the most frequent words have the lowest, which compress best.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,10 +90,14 @@ def shared_vocabulary(target: DataFrame, min_share: float) -> pa.Array:
                 yield pa.record_batch(_split(batch["text"][rows])[0].value_counts().flatten(), ["word", "n"])
 
     counted = target.select(text_of("text").alias("text")).mapInArrow(count, "word string, n long")
-    counts = checkpointed(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    needed = max(2, counts.agg(total("n")).first()[0] * min_share)
-    frequent = counts.where((F.col("n") >= needed) & (F.octet_length("word") <= MAX_WORD_BYTES))
-    return frequent.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"].combine_chunks()
+    repeated = counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+    position = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")
+    ranked = checkpointed(repeated.orderBy(F.desc("n"), "word").select("word", *position))
+    # Places are consecutive within a partition, so the window needs only one row for each partition.
+    parts = ranked.groupBy("part").agg(F.count("*").alias("size"), F.min("place").alias("first"))
+    first_token = F.sum("size").over(Window.orderBy("part")) - F.col("size") + _FIRST_WORD
+    shifts = checkpointed(parts.select("part", (first_token - F.col("first")).alias("shift")))
+    return ranked.join(F.broadcast(shifts), "part").select("word", (F.col("place") + F.col("shift")).alias("token"))
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -101,24 +107,44 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.flatten().filter(is_word), parts.value_parent_indices().filter(is_word).to_numpy()
 
 
-def _encode(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """A row for every few megabytes of documents, with their token ids."""
-    shared, schema = texts.sparkSession.sparkContext.broadcast(vocabulary), arrow_schema(_SLICE)
+def _slice(texts: DataFrame) -> DataFrame:
+    """A row for every few megabytes of documents. Its tokens number its own distinct ``words``, which spaces part."""
+    columns = f"{_SLICE}, words string"
+    schema = arrow_schema(columns)
 
     def encode_slice(docs: pa.RecordBatch) -> pa.RecordBatch:
         words, doc_of_word = _split(docs["text"])
-        word_ids = pc.add(pc.index_in(words, shared.value), _FIRST_WORD).fill_null(_UNKNOWN)
+        numbered = words.dictionary_encode()
         tokens = np.full(len(words) + len(docs), _BOUNDARY)
-        tokens[np.arange(len(words)) + doc_of_word] = word_ids
+        tokens[np.arange(len(words)) + doc_of_word] = numbered.indices.to_numpy() + _FIRST_WORD
         in_target = np.asarray(docs["in_target"])
         n_target = in_target.sum() + in_target[doc_of_word].sum()
         row = [docs["doc_id"].to_pylist(), in_target, ngram_counts.pack(tokens[None]), n_target, len(tokens)]
+        row.append(" ".join(numbered.dictionary.to_numpy(zero_copy_only=False)))
         return pa.record_batch([[value] for value in row], schema=schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (encode_slice(batch[rows]) for batch in batches for rows in text_slices(batch["text"]))
 
-    return texts.mapInArrow(encode, _SLICE)
+    return texts.mapInArrow(encode, columns).withColumn("slice", F.monotonically_increasing_id())
+
+
+def _encode(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The slices with the vocabulary's token ids. Each looks up only its distinct words, once each."""
+    slices = checkpointed(_slice(texts))
+    words = slices.select("slice", F.posexplode(F.split("words", " ")).alias("place", "word"))
+    known = words.join(broadcast_if_small(vocabulary), "word").select("slice", "place", "token")
+
+    def renumber(stored: pa.Table, found: pa.Table) -> pa.Table:
+        own = ngram_counts.unpack(stored["tokens"][0].as_py())
+        shared = np.full(own.max() + 1, _UNKNOWN)
+        shared[_BOUNDARY] = _BOUNDARY
+        shared[found["place"].to_numpy() + _FIRST_WORD] = found["token"].to_numpy()
+        tokens = pa.array([ngram_counts.pack(shared[own])], stored["tokens"].type)
+        return stored.set_column(stored.column_names.index("tokens"), "tokens", tokens)
+
+    found = known.withColumnRenamed("slice", "asker").groupBy("asker")
+    return slices.drop("words").groupBy("slice").cogroup(found).applyInArrow(renumber, f"{_SLICE}, slice long")
 
 
 @dataclass(frozen=True)
