@@ -1,10 +1,15 @@
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, line, write_tables
+from tests.builders import at, frame, line, version, write_tables
 from tests.compare import assert_rows, stores_in
+from tillroll.jobs.targets import compact_target
 from tillroll.jobs.trials import Stopped, stop_before
+from tillroll.sources.history import HISTORY, as_next_run
 from tillroll.sources.schemas import LINE, SchemaMismatch
 from tillroll.sources.stored import BY_WEEK, StaleTable, StoredTable
 from tillroll.sources.tables import Tables
@@ -77,17 +82,38 @@ def test_compaction_rewrites_only_scattered_partitions(spark, tmp_path, lines):
     assert table.find("first") == first
 
 
-def test_the_latest_amendment_of_a_key_wins_in_clones_and_after_compaction(spark, tmp_path, table, lines):
-    table.append(lines("a", "b"))
-    table.amend(lines("b", "c", submitter=2), "store_id")
-    assert stores_in(table.written(table.amend(lines("c", submitter=3), "store_id"))) == ["c"]
-    with pytest.raises(ValueError, match="not an append"):
-        table.added_since(1)
+def append_run(tables, value, *stores):
+    history = tables.target(HISTORY)
+    changed = frame(tables.spark, HISTORY, [version(store, value) for store in stores])
+    return history.written(history.append(as_next_run(changed, history.read())))
 
-    clone = StoredTable.clone(spark, table.location, str(tmp_path / "clone"), LINE)
-    assert table.compact().amendments == []
-    for rows in (table.read(version=3), reopened(table).read(), clone.read()):
-        assert_rows(rows.select("store_id", "submitter"), [("a", 1), ("b", 2), ("c", 3)])
+
+def test_the_latest_run_of_a_version_wins_in_clones_and_after_compaction(spark, tmp_path, warehouse_with):
+    tables = warehouse_with(HISTORY, store_attribute=[version("a", "1"), version("b", "1")])
+    append_run(tables, "2", "b", "c")
+    assert stores_in(append_run(tables, "3", "c")) == ["c"]
+
+    clone = Tables(spark, tables.folder, {HISTORY: str(tmp_path / "clone")})
+    StoredTable.clone(spark, tables.location(HISTORY), clone.location(HISTORY), tables.target(HISTORY).schema)
+    compact_target(tables, HISTORY)
+    with pytest.raises(ValueError, match="not an append"):
+        tables.target(HISTORY).added_since(1)
+    for rows in (tables.read_target(HISTORY, 2), tables[HISTORY], tables.target(HISTORY).read(), clone[HISTORY]):
+        assert_rows(rows.select("store_id", "attribute_value"), [("a", "1"), ("b", "2"), ("c", "3")])
+
+    clone.target(HISTORY).compact()
+    append_run(clone, "4", "c")
+    assert_rows(clone[HISTORY].select("store_id", "attribute_value"), [("a", "1"), ("b", "2"), ("c", "4")])
+
+
+def test_a_commit_file_that_lists_amendments_apart_is_still_read(warehouse_with):
+    tables = warehouse_with(HISTORY, store_attribute=[version("a", "1"), version("b", "1")])
+    append_run(tables, "2", "b")
+    commits = Path(tables.location(HISTORY), "commits")
+    saved = json.loads((commits / "0000000001.json").read_text())
+    older = {"version": 2, "key": "version_id", "amendments": [saved["folders"][""].pop()]}
+    (commits / "0000000002.json").write_text(json.dumps(saved | older))
+    assert_rows(tables[HISTORY].select("store_id", "attribute_value"), [("a", "1"), ("b", "2")])
 
 
 def test_a_missing_column_is_not_read_as_nulls(spark, tmp_path, lines):

@@ -48,7 +48,7 @@ def _query(warehouse: Warehouse, query: str, parameters: list[tuple[str, str]],
 
 def _read(warehouse: Warehouse, name: str, version: int | None, out: str | None) -> None:
     """Show a table, or export it as plain Parquet for other tools."""
-    _output(warehouse[name] if version is None else warehouse.target(name).read(version=version), out)
+    _output(warehouse[name] if version is None else warehouse.read_target(name, version), out)
 
 
 def _changes(warehouse: Warehouse, label: str | None, out: str | None) -> None:

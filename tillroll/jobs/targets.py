@@ -1,6 +1,7 @@
 """Setting targets up and keeping their files in shape."""
 
 from tillroll.jobs.results import WriteResult, reported
+from tillroll.sources.history import HISTORY, folded
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.stored import Partitioning, StoredTable
 from tillroll.sources.tables import Tables
@@ -22,5 +23,5 @@ def create_target(
 
 def compact_target(tables: Tables, name: str) -> WriteResult:
     """Rewrite the many small files of past appends as files of a good size. The rows stay the same."""
-    commit = tables.target(name).compact()
+    commit = tables.target(name).compact(combine=folded if name == HISTORY else None)
     return reported(WriteResult(name, commit, note="compacted" if commit else "already compact"))

@@ -17,18 +17,17 @@ from dataclasses import asdict, dataclass, field, replace
 from itertools import chain, pairwise
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tillroll.sources.folders import Folder
-from tillroll.sources.schemas import INTEGER, columns, empty_rows, require_columns
+from tillroll.sources.schemas import columns, empty_rows, require_columns
 
 COMMIT_FILES = "commits/*.json"
 
 _UNPARTITIONED = ""
 _NULL_PARTITION = "none"
-_AMENDMENT = "amendment"
 
 
 class StaleTable(RuntimeError):
@@ -59,8 +58,7 @@ class Commit:
     """One version of a table.
 
     ``folders`` lists the live folders of each partition, ``written`` the one that this commit added, and
-    ``marks`` the progress that jobs have saved so far. Rows in the ``amendments`` folders supersede those with
-    the same ``key``. A ``compaction`` moves rows to new files and changes none.
+    ``marks`` the progress that jobs have saved so far. A ``compaction`` moves rows to new files and changes none.
     """
 
     version: int = 0
@@ -68,8 +66,6 @@ class Commit:
     written: dict[str, str] = field(default_factory=dict)
     marks: dict[str, str | int | list] = field(default_factory=dict)
     partitioning: dict[str, str] | None = None
-    amendments: list[str] = field(default_factory=list)
-    key: str | None = None
     compaction: bool = False
 
     @property
@@ -124,8 +120,7 @@ class StoredTable:
         if cls.exists(spark, source):
             original = cls(spark, source, schema)
             folders = {key: original._absolute(paths) for key, paths in original.head.folders.items()}
-            amendments = original._absolute(original.head.amendments)
-            first = replace(original.head, version=0, folders=folders, written={}, marks={}, amendments=amendments)
+            first = replace(original.head, version=0, folders=folders, written={}, marks={})
         else:
             require_columns(spark.read.parquet(source).schema, schema, source)
             first = Commit(folders={_UNPARTITIONED: [source]})
@@ -137,7 +132,12 @@ class StoredTable:
         return self.head.partitioning and Partitioning(**self.head.partitioning)
 
     def commit(self, version: int) -> Commit:
-        return Commit(**json.loads(self._folder.read_text(_commit_file(version))))
+        saved = json.loads(self._folder.read_text(_commit_file(version)))
+        # Older commit files name a key, and list the folders that refreshes appended apart from the others.
+        saved.pop("key", None)
+        if appended := saved.pop("amendments", None):
+            saved["folders"].setdefault(_UNPARTITIONED, []).extend(appended)
+        return Commit(**saved)
 
     def find(self, label: str | None) -> Commit | None:
         """The commit made under a label, if there is one. Jobs use it to skip what they have done."""
@@ -147,13 +147,7 @@ class StoredTable:
         """The rows of all or some partitions, now or in an earlier version."""
         commit = self.head if version is None else self.commit(version)
         chosen = commit.folders if partitions is None else partitions
-        rows = self._scan([path for key in chosen for path in commit.folders.get(key, [])], self.schema)
-        if not commit.amendments:
-            return rows
-        amended = self._scan(commit.amendments, columns(self.schema, **{_AMENDMENT: INTEGER}))
-        age = F.row_number().over(Window.partitionBy(commit.key).orderBy(F.desc(_AMENDMENT)))
-        latest = amended.withColumn(_AMENDMENT, age).where(F.col(_AMENDMENT) == 1).drop(_AMENDMENT)
-        return latest.unionByName(rows.join(amended, commit.key, "left_anti"))
+        return self._scan([path for key in chosen for path in commit.folders.get(key, [])], self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that the given rows fall into, or None if the table has none."""
@@ -165,7 +159,7 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The table's own folders that this version does not read. Earlier versions and clones of them still do."""
-        used = {*self.head.paths, *self.head.amendments}
+        used = set(self.head.paths)
         partly_used = {path.rpartition("/")[0] for path in used}
         folders = []
         for write in (f"data/{name}" for name in self._folder.names("data/*")):
@@ -186,7 +180,7 @@ class StoredTable:
         for before, commit in pairwise(map(self.commit, range(version, last + 1))):
             if commit.compaction:
                 continue
-            if commit.amendments != before.amendments or not set(before.paths) <= set(commit.paths):
+            if not set(before.paths) <= set(commit.paths):
                 raise ValueError(f"Version {commit.version} of {self.location} is not an append")
             paths.extend(commit.written.values())
         return self._scan(paths, self.schema)
@@ -195,14 +189,6 @@ class StoredTable:
         """Add rows. Columns beyond the schema are stored, but only ``written`` shows them."""
         return self._add(rows, self.head.folders, label, marks)
 
-    def amend(self, rows: DataFrame, key: str, label: str | None = None) -> Commit:
-        """Add rows in place of any with the same primary ``key``, without writing the others again."""
-        if self.partitioning or self.head.key not in (None, key):
-            raise ValueError(f"{self.location} is partitioned or has another key than {key}")
-        written = self._write(rows.withColumn(_AMENDMENT, F.lit(len(self.head.amendments)).cast(INTEGER)))
-        amendments = [*self.head.amendments, *written.values()]
-        return self._commit(label, None, written=written, amendments=amendments, key=key)
-
     def mark(self, label: str | None) -> Commit:
         """Record that a job has run and had nothing to write."""
         return self._commit(label, None, written={})
@@ -215,20 +201,17 @@ class StoredTable:
         marks: dict | None = None,
     ) -> Commit:
         """Swap the whole table, or the given partitions, for the rows. They may derive from the table."""
-        return self._add(rows, self._all_but(partitions), label, marks, amendments=[])
+        return self._add(rows, self._all_but(partitions), label, marks)
 
     def compact(
         self, min_folders: int = 2, combine: Callable[[DataFrame], DataFrame] | None = None
     ) -> Commit | None:
         """Rewrite the partitions that are spread over that many folders. Unless ``combine`` merges rows, all stay."""
-        spread = {key: len(paths) for key, paths in self.head.folders.items()}
-        if self.head.amendments:
-            spread = {_UNPARTITIONED: len(self.head.paths + self.head.amendments)}
-        scattered = [key for key, folders in spread.items() if folders >= min_folders]
+        scattered = [key for key, paths in self.head.folders.items() if len(paths) >= min_folders]
         if not scattered:
             return None
         rows = (combine(self.read(scattered)) if combine else self.read(scattered)).hint("rebalance")
-        return self._add(rows, self._all_but(scattered), None, None, amendments=[], compaction=combine is None)
+        return self._add(rows, self._all_but(scattered), None, None, compaction=combine is None)
 
     def _all_but(self, partitions: Collection[str] | None) -> dict[str, list[str]]:
         folders = self.head.folders

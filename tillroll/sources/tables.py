@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import side_by_side
+from tillroll.sources.history import HISTORY, current_versions, stored_schema
 from tillroll.sources.schemas import SCHEMAS, require_columns
 from tillroll.sources.stored import StoredTable
 from tillroll.vocabulary import MATCHED, UNMATCHED
@@ -39,12 +40,17 @@ class Tables:
         if location.startswith(CATALOG_PREFIX):
             return self.spark.table(location.removeprefix(CATALOG_PREFIX)).to(SCHEMAS[name])
         if StoredTable.exists(self.spark, location):
-            return self.target(name).read()
+            return self.read_target(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(location)
 
     def target(self, name: str) -> StoredTable:
         """Open a table for writing. It must exist, so that a mistyped location cannot cause a full load."""
-        return StoredTable(self.spark, self.location(name), SCHEMAS[name])
+        return StoredTable(self.spark, self.location(name), stored_schema(name))
+
+    def read_target(self, name: str, version: int | None = None) -> DataFrame:
+        """A target with its declared schema, now or in an earlier version."""
+        rows = self.target(name).read(version=version)
+        return current_versions(rows) if name == HISTORY else rows
 
     @property
     def lines(self) -> DataFrame:
