@@ -11,9 +11,13 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import odd_tables
 from tillroll.operators.lookups import Lookup
 from tillroll.operators.spreading import spread
+from tillroll.plans.warehouse import Warehouse
 from tillroll.registry import named_queries
 from tillroll.session import BROADCAST_BYTES, BROADCAST_ROWS, PACKED_BYTES, TASK_ROWS, session_settings
+from tillroll.sources.stored import BY_MONTH, StoredTable
 from tillroll.sql_text import load_sql
+from tillroll.streaming import reporting as streams
+from tillroll.streaming.runner import Stream
 
 READ_THE_CATALOGUE = [
     "rerun_load_counts",
@@ -83,3 +87,14 @@ def test_more_rows_are_spread_over_more_tasks(spark):
 def test_lines_are_shuffled_neither_by_material_nor_per_category(spark, large_catalogue, shuffles, name):
     shuffled = checked_shuffles(spark, name, large_catalogue, shuffles)
     assert not having("material_id", shuffled) and not having("submitted_at, category_id", shuffled)
+
+
+def test_a_stream_merges_and_writes_its_flags_with_one_shuffle(spark, large_catalogue, shuffles, tmp_path):
+    target = StoredTable.open_or_create(spark, str(tmp_path / "flags"), streams.LIVE_FLAGS, BY_MONTH)
+    stream = Stream(str(tmp_path / "progress"))
+    streams.stream_retail_reporting(Warehouse(spark, large_catalogue), target, stream).awaitTermination()
+    shuffled = shuffles()
+    assert len(having("rangepartitioning", shuffled)) == 1
+    assert not having("material_id", shuffled) and not having("REBALANCE", shuffled)
+    flags = streams.current_flags(target.read())
+    assert assert_matches_sql(flags, load_sql("keyed_category_flags"), large_catalogue) > 0

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.audit import Audit
 from tillroll.functions.logic import active_with, first_row, present
 from tillroll.operators.joins import as_lookup
+from tillroll.operators.spreading import spread
 from tillroll.plans.reporting import (
     PLACEHOLDER_KEY,
     combine_evidence,
@@ -85,14 +86,15 @@ def stream_retail_reporting(warehouse: Warehouse, target: StoredTable, stream: S
     """
     if target.partitioning not in (BY_WEEK, BY_MONTH):
         raise ValueError(f"{target.location} is not stored by week or month")
-    roles = warehouse.material_roles
+    roles = warehouse.role_lookup
 
     def store(lines: DataFrame, batch_id: int) -> None:
         with cached(flag_evidence(lines, roles).where(present(*PLACEHOLDER_KEY))) as fresh:
             touched = target.partitioning.values_in(fresh)
-            # Both sides are aggregated already, so one shuffle can serve the merge and the window after it.
-            evidence = target.read(touched).drop("absorbed").unionByName(fresh).repartition(*PLACEHOLDER_KEY)
-            target.replace(match_placeholders(combine_evidence(evidence)), touched)
+            evidence = target.read(touched).drop("absorbed").unionByName(fresh)
+            # One shuffle serves the merge, the window and the write, since each task gets adjoining weeks.
+            evidence = spread(evidence, evidence.count(), "week_end", "store_id", by_range=True)
+            target.replace(match_placeholders(combine_evidence(evidence)), touched, rebalance=False)
 
     return stream.follow(warehouse, FEEDS, reportable_lines, store)
 
