@@ -98,3 +98,8 @@ def test_a_stream_merges_and_writes_its_flags_with_one_shuffle(spark, large_cata
     assert not having("material_id", shuffled) and not having("REBALANCE", shuffled)
     flags = streams.current_flags(target.read())
     assert assert_matches_sql(flags, load_sql("keyed_category_flags"), large_catalogue) > 0
+
+
+def test_updates_and_inserts_come_from_one_shuffle(spark, large_catalogue, shuffles):
+    merge, flags = checked_shuffles(spark, "upsert_retail_reporting", large_catalogue, shuffles)
+    assert "category_id" not in merge and "material_id" not in flags

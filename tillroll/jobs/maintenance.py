@@ -25,7 +25,8 @@ def upsert_retail_reporting(
     warehouse.check(*FLAG_INPUTS)
     target = warehouse.target("retail_reporting")
     source = warehouse.flags().where(present(*REPORTING_KEY))
-    merged = upsert(target.read(), source, REPORTING_KEY, FLAGS, Audit.of(warehouse.spark, user, clock))
+    audit = Audit.of(warehouse.spark, user, clock)
+    merged = upsert(target.read(), source, REPORTING_KEY, FLAGS, audit, together=STORE_DELIVERY)
     return report_changes("retail_reporting", target, _store_changes(target, merged))
 
 
