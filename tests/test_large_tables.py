@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import rows_frame, sku, write_tables
+from tests.builders import STAMP, rows_frame, sku, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import odd_tables
+from tillroll.jobs.trials import on_copies
 from tillroll.operators.lookups import Lookup
 from tillroll.operators.spreading import spread
 from tillroll.plans.warehouse import Warehouse
@@ -104,3 +105,12 @@ def test_a_stream_merges_and_writes_its_flags_with_one_shuffle(spark, large_cata
 def test_updates_and_inserts_come_from_one_shuffle(spark, large_catalogue, shuffles):
     merge, flags = checked_shuffles(spark, "upsert_retail_reporting", large_catalogue, shuffles)
     assert "category_id" not in merge and "material_id" not in flags
+
+
+def test_a_streamed_load_does_not_shuffle_lines_by_material(spark, large_catalogue, shuffles, tmp_path):
+    trial = on_copies(spark, large_catalogue, "retail_reporting")
+    target = trial.target("retail_reporting")
+    streams.stream_retail_load(trial, target, Stream(str(tmp_path / "progress")), **STAMP).awaitTermination()
+    shuffled = shuffles()
+    assert shuffled and not having("material_id", shuffled) and not having("category_id", shuffled)
+    assert assert_matches_sql(target.added_since(0), load_sql("load_retail_reporting"), large_catalogue) > 0

@@ -12,6 +12,7 @@ from tillroll.operators.joins import as_lookup
 from tillroll.operators.spreading import spread
 from tillroll.plans.reporting import (
     PLACEHOLDER_KEY,
+    beside_flags,
     combine_evidence,
     flag_evidence,
     match_placeholders,
@@ -72,8 +73,9 @@ def stream_retail_load(
     def store(lines: DataFrame, batch_id: int) -> None:
         if marks := stream.progress(target, batch_id):
             stamp = Audit.of(warehouse.spark, user, clock).created_active()
-            with cached(store_category_flags(lines, warehouse.material_roles)) as flags:
-                append_batch(target, new_retail_rows(flags, target.read_near(flags)).withColumns(stamp), marks)
+            with cached(store_category_flags(lines, warehouse.role_lookup)) as flags:
+                recorded = beside_flags(target.read_near(flags), lines, warehouse.role_lookup)
+                append_batch(target, new_retail_rows(flags, recorded).withColumns(stamp), marks)
 
     return stream.follow(warehouse, FEEDS, reportable_lines, store)
 
