@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.logic import is_true
 from tillroll.functions.time import instant
 from tillroll.jobs.results import WriteResult, reported
-from tillroll.operators.joins import flag_if_exists
+from tillroll.operators.joins import as_lookup
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import side_by_side
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.stored import BY_MONTH, Commit, StoredTable
-from tillroll.vocabulary import FEEDS, STORE_CATEGORY
+from tillroll.vocabulary import FEEDS
 
 log = logging.getLogger(__name__)
 
@@ -70,12 +70,14 @@ def _move(
 ) -> Commit | None:
     """Append to the archive, then remove from the table. Partitions without expired rows keep their files."""
     partitions = live.partitions_of(live.read().where(expired))
-    rows = pin(live.read(partitions))
-    leaves = expired & ~F.col("pinned")
-    if rows.where(leaves).isEmpty():
+    rows = live.read(partitions)
+    old = pin(rows.where(expired))
+    leaving = old.where("NOT pinned").drop("pinned")
+    if leaving.isEmpty():
         return None
-    commit = archive.append(rows.where(leaves).drop("pinned"), _LAST_MOVE)
-    live.replace(rows.where(~is_true(leaves)).drop("pinned"), partitions, marks=_receipt(archive, commit))
+    commit = archive.append(leaving, _LAST_MOVE)
+    staying = rows.where(~is_true(expired)).unionByName(old.where("pinned").drop("pinned"))
+    live.replace(staying, partitions, marks=_receipt(archive, commit))
     return commit
 
 
@@ -100,7 +102,9 @@ def _pin_nothing(rows: DataFrame) -> DataFrame:
 
 
 def _pin_first_submissions(firsts: DataFrame, rows: DataFrame) -> DataFrame:
-    # Inside a struct, null stores compare as equal.
-    submission = F.struct(*STORE_CATEGORY, "submitted_at", "active").alias("submission")
-    pins = firsts.withColumns({"submitted_at": F.col("first_submitted_at"), "active": F.lit(True)}).select(submission)
-    return flag_if_exists(rows.select("*", submission), pins, ["submission"], "pinned").drop("submission")
+    """The join is by store alone, which keeps a store's rows together. It has one pin per configured category."""
+    submission = F.struct("category_id", "submitted_at")
+    by_store = firsts.selectExpr("store_id AS pinned_store", "category_id", "first_submitted_at AS submitted_at")
+    pins = by_store.groupBy("pinned_store").agg(F.collect_list(submission).alias("pins"))
+    near = rows.join(as_lookup(pins), F.col("store_id").eqNullSafe(F.col("pinned_store")), "left")
+    return near.select(*rows.columns, is_true(F.col("active") & F.array_contains("pins", submission)).alias("pinned"))
