@@ -23,6 +23,7 @@ from tillroll.streaming.runner import Stream
 READ_THE_CATALOGUE = [
     "rerun_load_counts",
     "assess_setting_change",
+    "catalog_flags",
 ]
 
 
