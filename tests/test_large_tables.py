@@ -24,6 +24,7 @@ READ_THE_CATALOGUE = [
     "rerun_load_counts",
     "assess_setting_change",
     "catalog_flags",
+    "resume_retail_backfill",
 ]
 
 

@@ -38,7 +38,7 @@ def backfill_retail_reporting(
     for name, in_slice in _quarter_slices(lines).items():
         label = f"{_BACKFILL} {name}"
         if not target.find(label):
-            flags = store_category_flags(lines.where(in_slice), warehouse.material_roles)
+            flags = store_category_flags(lines.where(in_slice), warehouse.role_lookup)
             commit = target.append(flags.withColumns(audit.created_active()), label)
             results.append(report_inserts("retail_reporting", target, commit, note=name))
     return results
@@ -64,7 +64,7 @@ def rebuild_touched_weeks(
     touched = BY_WEEK.values_in(lines.where(recent & present("week_end")))
     days = [date.fromisoformat(value) for value in touched]
 
-    flags = store_category_flags(lines.where(_week_ends_on(days)), warehouse.material_roles)
+    flags = store_category_flags(lines.where(_week_ends_on(days)), warehouse.role_lookup)
     marks = {LOADED_UNTIL: max(mark, audit.at).isoformat()}
     commit = target.replace(flags.withColumns(audit.created_active()), touched, marks=marks)
     return report_inserts("retail_reporting", target, commit, note=f"{len(days)} weeks rebuilt"), days
