@@ -25,6 +25,7 @@ READ_THE_CATALOGUE = [
     "assess_setting_change",
     "catalog_flags",
     "resume_retail_backfill",
+    "run_all_jobs",
 ]
 
 
