@@ -26,6 +26,7 @@ READ_THE_CATALOGUE = [
     "catalog_flags",
     "resume_retail_backfill",
     "run_all_jobs",
+    "raise_placeholder_flags",
 ]
 
 
