@@ -118,3 +118,7 @@ def test_a_streamed_load_does_not_shuffle_lines_by_material(spark, large_catalog
     shuffled = shuffles()
     assert shuffled and not having("material_id", shuffled) and not having("category_id", shuffled)
     assert assert_matches_sql(target.added_since(0), load_sql("load_retail_reporting"), large_catalogue) > 0
+
+
+def test_flags_take_one_shuffle(spark, large_catalogue, shuffles):
+    assert len(checked_shuffles(spark, "store_category_flags", large_catalogue, shuffles)) == 1
