@@ -123,3 +123,9 @@ def test_a_streamed_load_does_not_shuffle_lines_by_material(spark, large_catalog
 
 def test_flags_take_one_shuffle(spark, large_catalogue, shuffles):
     assert len(checked_shuffles(spark, "store_category_flags", large_catalogue, shuffles)) == 1
+
+
+@pytest.mark.parametrize("task_rows", ["20", "500000"])
+def test_new_rows_take_one_shuffle_of_the_lines_and_one_of_the_target(spark, large_catalogue, shuffles, task_rows):
+    with session_settings(spark, {TASK_ROWS: task_rows}):
+        assert len(checked_shuffles(spark, "new_retail_rows", large_catalogue, shuffles)) == 2
