@@ -28,6 +28,7 @@ READ_THE_CATALOGUE = [
     "run_all_jobs",
     "raise_placeholder_flags",
     "load_retail_reporting",
+    "placeholder_reliance",
 ]
 
 

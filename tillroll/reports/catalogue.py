@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.logic import active_with, any_true, is_true, present, total
 from tillroll.operators.joins import as_lookup, broadcast_if_small
-from tillroll.plans.catalogue import unknown_lines
+from tillroll.operators.lookups import Lookup
+from tillroll.plans.catalogue import by_material, unknown_lines
 from tillroll.sources.folders import checkpointed
 from tillroll.sources.tables import Tables
-from tillroll.vocabulary import REPORTING_KEY, UNMATCHED
+from tillroll.vocabulary import REPORTING_KEY, STORE_DELIVERY, UNMATCHED
 
 # Each referring column, and the table whose ids it should hold.
 FOREIGN_KEYS = {
@@ -61,10 +62,11 @@ def unknown_materials(lines: DataFrame, sku: DataFrame, roles: DataFrame) -> Dat
     return listed.join(usage, "material_id", "right").fillna({"reason": "unlisted"})
 
 
-def placeholder_reliance(lines: DataFrame, roles: DataFrame) -> DataFrame:
+def placeholder_reliance(lines: DataFrame, roles: DataFrame | Lookup) -> DataFrame:
     """Per submitter and category, the share of store deliveries reported through placeholders alone."""
     return (
-        lines.join(roles, "material_id")
+        by_material(roles)
+        .join(lines, together=STORE_DELIVERY)
         .where(active_with(*REPORTING_KEY))
         .groupBy(*REPORTING_KEY)
         .agg(F.bool_or("catalogued").alias("by_catalogue"), F.bool_and("catalogued").alias("catalogue_only"))

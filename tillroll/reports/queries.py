@@ -68,7 +68,7 @@ def unknown_materials(spark: SparkSession, data_dir: str) -> DataFrame:
 def placeholder_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each submitter's reporting rests on placeholders, per category."""
     tables = Warehouse(spark, data_dir)
-    return catalogue.placeholder_reliance(tables.lines, tables.material_roles)
+    return catalogue.placeholder_reliance(tables.lines, tables.role_lookup)
 
 
 def retail_load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
