@@ -29,6 +29,7 @@ READ_THE_CATALOGUE = [
     "raise_placeholder_flags",
     "load_retail_reporting",
     "placeholder_reliance",
+    "placeholder_only_rows",
 ]
 
 
