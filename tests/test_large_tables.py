@@ -12,6 +12,7 @@ from tests.odd_tables import odd_tables
 from tillroll.jobs.trials import on_copies
 from tillroll.operators.lookups import Lookup
 from tillroll.operators.spreading import spread
+from tillroll.plans.catalogue import unknown_lines
 from tillroll.plans.warehouse import Warehouse
 from tillroll.registry import named_queries
 from tillroll.session import BROADCAST_BYTES, BROADCAST_ROWS, PACKED_BYTES, TASK_ROWS, session_settings
@@ -30,6 +31,7 @@ READ_THE_CATALOGUE = [
     "load_retail_reporting",
     "placeholder_reliance",
     "placeholder_only_rows",
+    "retail_load_funnel",
 ]
 
 
@@ -131,3 +133,9 @@ def test_flags_take_one_shuffle(spark, large_catalogue, shuffles):
 def test_new_rows_take_one_shuffle_of_the_lines_and_one_of_the_target(spark, large_catalogue, shuffles, task_rows):
     with session_settings(spark, {TASK_ROWS: task_rows}):
         assert len(checked_shuffles(spark, "new_retail_rows", large_catalogue, shuffles)) == 2
+
+
+def test_lines_of_known_materials_are_dropped_before_any_shuffle(spark, large_catalogue, shuffles):
+    tables = Warehouse(spark, large_catalogue)
+    assert shuffles(unknown_lines(tables.lines, tables.material_roles)) == []
+    checked_shuffles(spark, "unknown_materials", large_catalogue, shuffles)

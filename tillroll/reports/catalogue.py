@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.logic import active_with, any_true, is_true, present, total
-from tillroll.operators.joins import as_lookup, broadcast_if_small
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.lookups import Lookup
 from tillroll.plans.catalogue import by_material, unknown_lines
 from tillroll.sources.folders import checkpointed
@@ -45,7 +45,7 @@ def sku_conflicts(lines: DataFrame, sku: DataFrame) -> DataFrame:
     return conflicts.join(affected, "material_id", "left").fillna(0, ["line_count", "stores"])
 
 
-def unknown_materials(lines: DataFrame, sku: DataFrame, roles: DataFrame) -> DataFrame:
+def unknown_materials(lines: DataFrame, sku: DataFrame, roles: DataFrame | Lookup) -> DataFrame:
     """Scanned materials that raise no flag: ``unflagged`` if the catalogue has them, else ``unlisted``."""
     listed = sku.where(F.isnull("is_own")).select("material_id", F.lit("unflagged").alias("reason")).distinct()
     usage = (
@@ -95,7 +95,7 @@ def retail_load_funnel(lines: DataFrame, roles: DataFrame) -> DataFrame:
         .when(F.col("catalogued"), "catalogued")
         .otherwise("placeholder")
     )
-    judged = lines.join(as_lookup(uses), "material_id", "left")
+    judged = by_material(uses).join(lines, "left")
     return judged.groupBy("feed", "submitter", outcome.alias("outcome")).agg(F.count("*").alias("line_count"))
 
 

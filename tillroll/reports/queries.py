@@ -62,7 +62,7 @@ def sku_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scanned materials that the retail load ignores, as a work list for the catalogue team."""
     tables = Warehouse(spark, data_dir)
-    return catalogue.unknown_materials(tables.lines, tables["sku"], tables.material_roles)
+    return catalogue.unknown_materials(tables.lines, tables["sku"], tables.role_lookup)
 
 
 def placeholder_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
