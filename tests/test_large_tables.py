@@ -32,6 +32,7 @@ READ_THE_CATALOGUE = [
     "placeholder_reliance",
     "placeholder_only_rows",
     "retail_load_funnel",
+    "same_store_growth",
 ]
 
 

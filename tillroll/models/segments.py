@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.logic import active_with
 from tillroll.functions.numbers import array_sum
 from tillroll.models.training import in_stable_order
-from tillroll.operators.joins import as_lookup
-from tillroll.plans.catalogue import material_categories
+from tillroll.plans.catalogue import by_material, material_categories
 from tillroll.session import side_by_side
 from tillroll.sources.folders import checkpointed
 from tillroll.sources.schemas import INTEGER, REAL, TEXT, columns, empty_rows
@@ -59,7 +58,7 @@ def category_mixes(matched: DataFrame, sku: DataFrame) -> DataFrame:
     """Per store, a map of its ``lines`` in each category, and their total."""
     return (
         matched.where(active_with("store_id"))
-        .join(as_lookup(material_categories(sku)), "material_id")
+        .transform(by_material(material_categories(sku)).join)
         .groupBy("store_id", "category_id")
         .count()
         .groupBy("store_id")

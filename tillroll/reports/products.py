@@ -10,7 +10,7 @@ from tillroll.functions.logic import active_with, present
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.joins import as_lookup, tiled_join
 from tillroll.plans.calendar import with_period
-from tillroll.plans.catalogue import material_categories, own_materials
+from tillroll.plans.catalogue import by_material, material_categories, own_materials
 from tillroll.plans.reporting import latest_deliveries
 from tillroll.sources.folders import checkpointed
 from tillroll.sources.schemas import INTEGER, TEXT, columns
@@ -29,7 +29,7 @@ def top_materials_by_reach(matched: DataFrame, sku: DataFrame, top: int = 10) ->
         matched.where(active_with("store_id", "material_id"))
         .select("store_id", "material_id")
         .distinct()
-        .join(as_lookup(material_categories(sku)), "material_id")
+        .transform(by_material(material_categories(sku)).join)
         .groupingSets([product, ["category_id"]], *product)
         .agg(F.count_distinct("store_id").alias("stores"))
     )
@@ -52,7 +52,7 @@ def own_share_by_cycle(matched: DataFrame, sku: DataFrame, cycles: DataFrame) ->
         latest_deliveries(matched.where(active_with(*STORE_DELIVERY, "material_id")))
         .select(*STORE_WEEK, "material_id")
         .distinct()
-        .join(as_lookup(material_categories(sku)), "material_id")
+        .transform(by_material(material_categories(sku)).join)
     )
     return (
         with_period(listings, cycles, "week_end", "cycle_code")

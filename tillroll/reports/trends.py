@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.logic import active_with, is_true, present, total
 from tillroll.functions.time import sales_week, saturday, to_seconds, weeks_between
 from tillroll.operators.joins import as_lookup
-from tillroll.plans.catalogue import material_categories
+from tillroll.operators.spreading import spread
+from tillroll.plans.catalogue import by_material, material_categories
 from tillroll.plans.reporting import weekly_flags
 from tillroll.sources.folders import checkpointed
 from tillroll.vocabulary import STORE_CATEGORY
@@ -22,7 +23,8 @@ _DAYS_IN_FISCAL_YEAR = 52 * 7
 def impute_store_weeks(matched: DataFrame, last_week: date) -> DataFrame:
     """Each store's distinct materials in every week from its first to its last, on a straight line across gaps."""
     reported = (
-        _listings(matched)
+        _weekly_lines(matched)
+        .distinct()
         .where(F.col("week") <= saturday(last_week))
         .groupBy("store_id", "week")
         .agg(F.count("*").alias("reported"))
@@ -47,25 +49,33 @@ def impute_store_weeks(matched: DataFrame, last_week: date) -> DataFrame:
 def same_store_growth(matched: DataFrame, sku: DataFrame) -> DataFrame:
     """Own and other listings per category and week against 52 weeks before, in the stores that reported both weeks."""
     prior = F.col("is_prior")
-    store_week = Window.partitionBy("store_id", "week_date")
+    # Weeks a year apart have the same season, so one shuffle serves every step up to the totals.
+    store_season = ["store_id", "season"]
+    lines = _weekly_lines(matched).withColumn("season", F.pmod(F.unix_date("week"), F.lit(_DAYS_IN_FISCAL_YEAR)))
+    listings = spread(lines, matched.count(), *store_season).distinct()
+    store_week = Window.partitionBy(*store_season, "week_date")
     # Products without a category stay as one row, which keeps their store comparable.
-    comparable = checkpointed(
-        _listings(matched)
-        .join(as_lookup(material_categories(sku)), "material_id", "left")
-        .groupBy("store_id", "week", "category_id", "is_own")
+    comparable = (
+        by_material(material_categories(sku))
+        .join(listings, "left")
+        .groupBy(*store_season, "week", "category_id", "is_own")
         .count()
         .withColumn("is_prior", F.explode(F.lit([False, True])))
         .withColumn("week_date", F.date_add("week", prior.cast("int") * _DAYS_IN_FISCAL_YEAR))
         .withColumn("in_both", F.min(prior).over(store_week) != F.max(prior).over(store_week))
         .where("in_both")
+        .withColumn("stands_for_store", F.row_number().over(store_week.orderBy("is_prior")) == 1)
     )
-    stores = comparable.groupBy("week_date").agg(F.count_distinct("store_id").alias("comparable_stores"))
     key = ["week_date", "category_id", "is_own"]
     return (
-        comparable.where(present("category_id"))
-        .groupBy(*key)
-        .agg(total("count", ~prior).alias("listings"), total("count", prior).alias("prior_listings"))
-        .join(stores, "week_date")
+        comparable.groupBy(*key)
+        .agg(
+            F.count_if("stands_for_store").alias("stores"),
+            total("count", ~prior).alias("listings"),
+            total("count", prior).alias("prior_listings"),
+        )
+        .withColumn("comparable_stores", F.sum("stores").over(Window.partitionBy("week_date")))
+        .where(present("category_id"))
         .select(*key, "comparable_stores", "listings", "prior_listings")
         .withColumn("growth_factor", F.try_divide("listings", "prior_listings"))
     )
@@ -118,6 +128,6 @@ def opt_in_effect(
     )
 
 
-def _listings(matched: DataFrame) -> DataFrame:
+def _weekly_lines(matched: DataFrame) -> DataFrame:
     lines = matched.where(active_with("store_id", "week_end", "material_id"))
-    return lines.select("store_id", sales_week().alias("week"), "material_id").distinct()
+    return lines.select("store_id", sales_week().alias("week"), "material_id")
