@@ -140,3 +140,10 @@ def test_lines_of_known_materials_are_dropped_before_any_shuffle(spark, large_ca
     tables = Warehouse(spark, large_catalogue)
     assert shuffles(unknown_lines(tables.lines, tables.material_roles)) == []
     checked_shuffles(spark, "unknown_materials", large_catalogue, shuffles)
+
+
+def test_the_rollup_groups_store_weeks_in_tasks_of_bounded_size(spark, odd_folder, shuffles):
+    rows = Warehouse(spark, odd_folder)["retail_reporting"].count()
+    with session_settings(spark, {TASK_ROWS: str(rows // 10)}):
+        (by_store,) = having("store_id", checked_shuffles(spark, "category_coverage_rollup", odd_folder, shuffles))
+    assert "week_end" not in by_store and int(re.search(r"store_id, (\d+)", by_store)[1]) >= 30

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.logic import active_with, total
 from tillroll.functions.time import dates_between, sales_week, saturday, weeks_between
 from tillroll.operators.similarity import similar_sets
+from tillroll.operators.spreading import spread
 from tillroll.plans.calendar import with_period
 from tillroll.plans.reporting import any_flags, weekly_flags
 from tillroll.sources.folders import checkpointed
@@ -133,9 +134,14 @@ def category_coverage_rollup(
     store_week = ["quarter_code", "store_id", "week_end"]
     levels = ["company_code", "category_code"]
     grain = F.when(F.isnull("company_code"), "total").when(F.isnull("category_code"), "company")
+    depths = list(range(len(levels) + 1))
+    dated = with_period(rows, quarters, "week_end", "quarter_code")
+    # Rows are repeated for each grain only after the shuffle. Grouping sets would have to shuffle them again.
     return (
-        with_period(rows, quarters, "week_end", "quarter_code")
-        .groupingSets([store_week + levels[:depth] for depth in range(3)], *store_week, *levels)
+        spread(dated, len(depths) * reporting.count(), "quarter_code", "store_id")
+        .withColumn("depth", F.explode(F.lit(depths)))
+        .withColumns({level: F.when(F.col("depth") > at, F.col(level)) for at, level in enumerate(levels)})
+        .groupBy(*store_week, *levels)
         .agg(*any_flags())
         .groupBy("quarter_code", *levels, "store_id")
         .agg(*any_flags(), F.count("*").alias("weeks"))
