@@ -102,7 +102,8 @@ def shared_vocabulary(target: DataFrame) -> DataFrame:
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the number of each word's text."""
-    parts = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Arrow reads past white space that ends the last text, and leaves it in the word if stray bytes follow.
+    parts = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts)))
     is_word = pc.not_equal(parts.flatten(), "")
     return parts.flatten().filter(is_word), parts.value_parent_indices().filter(is_word).to_numpy()
 
