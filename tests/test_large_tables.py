@@ -16,6 +16,7 @@ from tillroll.plans.catalogue import unknown_lines
 from tillroll.plans.warehouse import Warehouse
 from tillroll.registry import named_queries
 from tillroll.session import BROADCAST_BYTES, BROADCAST_ROWS, PACKED_BYTES, TASK_ROWS, session_settings
+from tillroll.sources.history import current_versions
 from tillroll.sources.stored import BY_MONTH, StoredTable
 from tillroll.sql_text import load_sql
 from tillroll.streaming import reporting as streams
@@ -147,3 +148,14 @@ def test_the_rollup_groups_store_weeks_in_tasks_of_bounded_size(spark, odd_folde
     with session_settings(spark, {TASK_ROWS: str(rows // 10)}):
         (by_store,) = having("store_id", checked_shuffles(spark, "category_coverage_rollup", odd_folder, shuffles))
     assert "week_end" not in by_store and int(re.search(r"store_id, (\d+)", by_store)[1]) >= 30
+
+
+@pytest.mark.parametrize(("limit", "n_shuffles"), [("2", 1), ("1", 3)], ids=["few", "many"])
+def test_unchanged_versions_are_shuffled_only_if_many_others_changed(spark, shuffles, limit, n_shuffles):
+    unchanged = [(f"v-{number % 50}", "S") for number in range(60)] + [(None, "S")]
+    rows = [(*row, None) for row in unchanged] + [("v", "S", None), ("v", "T", 1), ("v", "C", 2)]
+    stored = rows_frame(spark, rows, "version_id string, attribute_value string, amendment long")
+    with session_settings(spark, {BROADCAST_ROWS: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        versions = current_versions(stored)
+        assert len(shuffles(versions)) == n_shuffles
+        assert_rows(versions, [*unchanged, ("v", "C")])
