@@ -1,5 +1,6 @@
 """What is shuffled once lookups are too large to broadcast as they are, and that the rows stay the same."""
 
+import math
 import re
 
 import pytest
@@ -13,6 +14,7 @@ from tillroll.jobs.trials import on_copies
 from tillroll.operators.lookups import Lookup
 from tillroll.operators.spreading import spread
 from tillroll.plans.catalogue import unknown_lines
+from tillroll.plans.reporting import reportable_lines
 from tillroll.plans.warehouse import Warehouse
 from tillroll.registry import named_queries
 from tillroll.session import BROADCAST_BYTES, BROADCAST_ROWS, PACKED_BYTES, TASK_ROWS, session_settings
@@ -46,6 +48,13 @@ def large_catalogue(spark, tmp_path):
         yield write_tables(tmp_path / "large", **tables | {"sku": tables["sku"] + unsold})
 
 
+@pytest.fixture
+def many_lines(spark, odd_folder):
+    """The odd tables, with a small catalogue but more lines than the session's shuffle partitions can take."""
+    with session_settings(spark, {TASK_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield odd_folder
+
+
 @pytest.fixture
 def shuffles(capsys, monkeypatch):
     """Lists the shuffles of the given results and of all that was written so far, without column numbers."""
@@ -159,3 +168,14 @@ def test_unchanged_versions_are_shuffled_only_if_many_others_changed(spark, shuf
         versions = current_versions(stored)
         assert len(shuffles(versions)) == n_shuffles
         assert_rows(versions, [*unchanged, ("v", "C")])
+
+
+def test_many_lines_are_matched_in_bounded_tasks_even_with_a_small_catalogue(spark, many_lines, shuffles):
+    (by_sending,) = checked_shuffles(spark, "raise_placeholder_flags", many_lines, shuffles)
+    n_lines = reportable_lines(Warehouse(spark, many_lines).lines).count()
+    assert "category_id" not in by_sending and f", {math.ceil(n_lines / 20)})" in by_sending
+
+
+def test_reliance_on_placeholders_takes_one_shuffle_of_many_lines(spark, many_lines, shuffles):
+    (by_delivery,) = having("store_id", checked_shuffles(spark, "placeholder_reliance", many_lines, shuffles))
+    assert "category_id" not in by_delivery
