@@ -179,3 +179,7 @@ def test_many_lines_are_matched_in_bounded_tasks_even_with_a_small_catalogue(spa
 def test_reliance_on_placeholders_takes_one_shuffle_of_many_lines(spark, many_lines, shuffles):
     (by_delivery,) = having("store_id", checked_shuffles(spark, "placeholder_reliance", many_lines, shuffles))
     assert "category_id" not in by_delivery
+
+
+def test_flags_of_many_lines_take_one_shuffle_even_with_a_small_catalogue(spark, many_lines, shuffles):
+    assert len(checked_shuffles(spark, "store_category_flags", many_lines, shuffles)) == 1
