@@ -183,3 +183,9 @@ def test_reliance_on_placeholders_takes_one_shuffle_of_many_lines(spark, many_li
 
 def test_flags_of_many_lines_take_one_shuffle_even_with_a_small_catalogue(spark, many_lines, shuffles):
     assert len(checked_shuffles(spark, "store_category_flags", many_lines, shuffles)) == 1
+
+
+def test_a_load_of_many_lines_spreads_its_target_like_them(spark, many_lines, shuffles):
+    shuffled = having("store_id", checked_shuffles(spark, "load_retail_reporting", many_lines, shuffles))
+    n_lines = reportable_lines(Warehouse(spark, many_lines).lines).count()
+    assert len(shuffled) == 2 and having(f", {math.ceil(n_lines / 20)}), REPARTITION_BY_NUM", shuffled) == shuffled
