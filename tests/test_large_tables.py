@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import STAMP, rows_frame, sku, write_tables
+from tests.builders import STAMP, line, rows_frame, sku, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import odd_tables
 from tillroll.jobs.trials import on_copies
 from tillroll.operators.lookups import Lookup
 from tillroll.operators.spreading import spread
 from tillroll.plans.catalogue import unknown_lines
-from tillroll.plans.reporting import reportable_lines
+from tillroll.plans.reporting import combine_evidence, reportable_lines
 from tillroll.plans.warehouse import Warehouse
 from tillroll.registry import named_queries
 from tillroll.session import BROADCAST_BYTES, BROADCAST_ROWS, PACKED_BYTES, TASK_ROWS, session_settings
@@ -189,3 +189,15 @@ def test_a_load_of_many_lines_spreads_its_target_like_them(spark, many_lines, sh
     shuffled = having("store_id", checked_shuffles(spark, "load_retail_reporting", many_lines, shuffles))
     n_lines = reportable_lines(Warehouse(spark, many_lines).lines).count()
     assert len(shuffled) == 2 and having(f", {math.ceil(n_lines / 20)}), REPARTITION_BY_NUM", shuffled) == shuffled
+
+
+def test_placeholder_rows_combine_no_lines_of_other_categories(spark, warehouse_with, either_size, monkeypatch):
+    # Material 12 is in a category without placeholders, and the category of placeholder 912 is unknown.
+    lines = [line("a", 900), line("a", 12), line("b", 900), line("b", 11), line("c", 912), line("c", 12)]
+    combined = []
+    monkeypatch.setattr(
+        "tillroll.plans.reporting.combine_evidence", lambda rows: combined.append(rows) or combine_evidence(rows)
+    )
+    rows = named_queries()["placeholder_only_rows"](spark, warehouse_with(scan_matched=lines).folder)
+    assert_rows(rows.select("store_id", "category_id"), [("a", "cat-0"), ("c", None)])
+    assert_rows(combined[0].select("store_id", "material_id"), [("a", 900), ("b", 900), ("b", 11), ("c", 912)])
